@@ -74,4 +74,4 @@ def catalogue_in_parts(warehouse: Warehouse, items_per_part: int = ITEMS_PER_PAR
         .fillna({"n_parts": 1})
         .withColumn("part_no", F.explode(F.sequence(F.lit(1), "n_parts")))
     )
-    return _nest(records, dealt, ["asin", "part_no"])
+    return _nest(records, dealt, ["asin", "part_no"]).select(*records.columns, *lists)

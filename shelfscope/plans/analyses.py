@@ -15,7 +15,7 @@ from shelfscope.analytics import (
     timelines,
 )
 from shelfscope.ingest import strict
-from shelfscope.plans.dumps import read_dump_lines
+from shelfscope.sources.dump_files import read_dump_lines
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import (

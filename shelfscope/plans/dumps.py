@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.ingest import audit, lenient, strict
 from shelfscope.loading import flat
+from shelfscope.sources.dump_files import read_dump_lines
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
-from shelfscope.tables import DUMP_LINES, DUMP_ORDER, PRODUCT_VALUES, RAW_REVIEW_COLUMNS, Table
-
-
-def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump as it is stored, one row per line."""
-    return Warehouse(spark, data_dir).read(DUMP_LINES)
+from shelfscope.tables import DUMP_ORDER, PRODUCT_VALUES, RAW_REVIEW_COLUMNS, Table
 
 
 def parse_products(spark: SparkSession, data_dir: str) -> DataFrame:

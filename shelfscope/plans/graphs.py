@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.graph import communities, components, doubling, pagerank, spreading
 from shelfscope.ingest import strict
-from shelfscope.plans.dumps import read_dump_lines
+from shelfscope.sources.dump_files import read_dump_lines
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import PRODUCT, PRODUCT_GROUP, PRODUCT_SIMILAR
 

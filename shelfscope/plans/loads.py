@@ -16,8 +16,7 @@ from shelfscope.loading import (
     removal,
 )
 from shelfscope.loading.load import Batch, LoadResult, load_batch, prepare_batch
-from shelfscope.plans.dumps import read_dump_lines
-from shelfscope.sources.dump_files import DumpFiles
+from shelfscope.sources.dump_files import DumpFiles, read_dump_lines
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import (
     CATEGORY,

@@ -21,11 +21,15 @@ def _shared_parts(sql: str, folder: Path) -> dict[str, str]:
     return parts
 
 
+def with_shared_parts(sql: str, folder: Path = FOLDER) -> str:
+    """Make a statement complete by putting the parts that it uses in front of it."""
+    shared = ",\n".join(_shared_parts(sql, folder).values())
+    return f"WITH\n{shared}\nSELECT * FROM (\n{sql})" if shared else sql
+
+
 def statements(folder: Path = FOLDER) -> dict[str, str]:
-    """A complete statement for each `.sql` file of a folder, by the file's name."""
-    complete = {}
-    for path in sorted(folder.glob("*.sql")):
-        sql = path.read_text(encoding="utf-8")
-        shared = ",\n".join(_shared_parts(sql, folder).values())
-        complete[path.stem] = f"WITH\n{shared}\nSELECT * FROM (\n{sql})" if shared else sql
-    return complete
+    """The complete statement of each `.sql` file in a folder, by the file's name."""
+    return {
+        path.stem: with_shared_parts(path.read_text(encoding="utf-8"), folder)
+        for path in sorted(folder.glob("*.sql"))
+    }

@@ -19,6 +19,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfscope.errors import DumpReadError
 from shelfscope.sources.scratch import materialize_measuring
+from shelfscope.sources.warehouse import Warehouse
+from shelfscope.tables import DUMP_LINES
 
 NUMBER_IN_NAME = re.compile(r"(?:^-)?[0-9]+")
 MAX_BROADCAST_BLOCKS = 2_000_000
@@ -33,6 +35,11 @@ class DumpFiles:
     undecodable: list[int] = field(default_factory=list)
 
 
+def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of a dump that a folder keeps as the table `dump_lines`, numbered already."""
+    return Warehouse(spark, data_dir).read(DUMP_LINES)
+
+
 def read_dump_folder(spark: SparkSession, folder: str) -> DumpFiles:
     """Read a folder of plain or compressed dump files, or a single file."""
     try:
