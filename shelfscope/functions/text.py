@@ -29,7 +29,7 @@ def strip_right(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The blank-separated words, as an array."""
-    return F.regexp_extract_all(text, F.lit(UNICODE + r"\S+"), 0)
+    return capture_all(text, r"\S+", 0)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -41,6 +41,11 @@ def capture(text: Column, pattern: str) -> Column:
     return F.regexp_extract(text, UNICODE + pattern, 1)
 
 
+def capture_all(text: Column, pattern: str, group: int) -> Column:
+    """One group of every match, as an array."""
+    return F.regexp_extract_all(text, F.lit(UNICODE + pattern), group)
+
+
 def capture_number(text: Column, pattern: str) -> Column:
     """The first group as a 64-bit integer; null without a match or if it does not fit."""
     return capture(text, pattern).try_cast("bigint")

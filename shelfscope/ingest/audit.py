@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.rules import bad_rating, beyond_int, first_that_applies
+from shelfscope.functions.rules import any_of, bad_rating, beyond_int, first_that_applies
 from shelfscope.functions.text import capture_number, matches
 from shelfscope.ingest import lenient
-from shelfscope.ingest.lines import RECORD, is_kind
+from shelfscope.ingest.lines import CONTENT, RECORD, is_kind
 from shelfscope.tables import DUMP_ORDER
 
 # The lines on which a record declares the size of a section.
@@ -56,7 +56,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
     return (
         lines.select("file_id")
         .distinct()
-        .join(_fault_counts(lenient.parse(lines)), "file_id", "left")
+        .join(_fault_counts(lenient.parse(lines, ["review"])), "file_id", "left")
         .fillna(0)
         .withColumn("loadable", F.greatest(*FAULTS) == 0)
     )
@@ -73,17 +73,18 @@ def refusals(dump: lenient.ParsedDump) -> dict[int, str]:
 
 def dropped_lines(lines: DataFrame) -> DataFrame:
     """The lines that carry something but reach no table, each with the first reason that fits."""
+    known = any_of(map(lenient.line_is, ["review", "path", "empty", *lenient.LABELS]))
     reasons = {
-        "unknown_line": is_kind("other"),
-        "bad_review": is_kind("review") & ~F.col("fits_review"),
+        "bad_review": is_kind("review") & (F.trim("text") == ""),
         "bad_date": is_kind("review") & F.isnull("review"),
-        "no_asin": F.isnull("asin") | (is_kind("similar", "path", "review") & ~F.col("counts")),
+        "no_asin": F.isnull("asin") | (is_kind(*CONTENT) & ~F.col("counts")),
     }
     return (
-        lenient.read_lines(lenient.frame_lines(lines))
-        .where(~is_kind("id", "asin", "categories", "reviews"))
+        lenient.read_lines(lines, [*CONTENT, "title", "group", "salesrank"], "line_text")
+        .where(~is_kind("record"))
         .select(*DUMP_ORDER, first_that_applies(reasons).alias("reason"), "line_text")
         .where(F.isnotnull("reason"))
+        .unionByName(lines.where(~known).withColumn("reason", F.lit("unknown_line")))
     )
 
 
@@ -105,16 +106,15 @@ def count_mismatches(lines: DataFrame) -> DataFrame:
             found[section].alias("n_found"),
         )
 
-    framed = lenient.frame_lines(lines)
     mismatches = (
-        lenient.read_lines(framed)
+        lenient.read_lines(lines, [*CONTENT, "categories", "reviews"])
         .where(F.isnotnull("asin"))
-        .groupBy(*RECORD, "asin")
+        .groupBy("file_id", "record.record_start", "asin")
         .agg(F.array(*map(comparison, DECLARED_TOTALS)).alias("sections"))
         .select(*RECORD, "asin", F.inline("sections"))
         .where(F.col("n_declared") != F.col("n_found"))
     )
-    numbers = lenient.number_records(framed.select(*RECORD).distinct())
+    numbers = lenient.record_texts(lines, "record_start")
     return mismatches.join(numbers, list(RECORD)).select(
         "file_id", "record_no", "asin", "section", "n_declared", "n_found"
     )

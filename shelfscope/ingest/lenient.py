@@ -7,23 +7,26 @@ count from its first ASIN line on. The totals that the dump prints are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.rules import first_that_applies
+from shelfscope.functions.rules import any_of, first_that_applies
 from shelfscope.functions.text import capture_number, strip, strip_left, strip_right, words
 from shelfscope.ingest.lines import (
+    CONTENT,
     RECORD,
     carry_down,
+    condensed,
     is_kind,
     last_line,
     line_chunk,
+    place_in_records,
     review_rows,
-    with_review,
+    typed_review,
 )
-from shelfscope.operators.joins import lookup
 from shelfscope.operators.running import number_rows
 from shelfscope.tables import DUMP_ORDER, PRODUCT_VALUES
 
@@ -37,67 +40,89 @@ LABELS = {
     "similar": "  similar:",
     "categories": "  categories:",
     "reviews": "  reviews:",
-    "review": "    ",
 }
+REVIEW_INDENT = "    "
 REVIEW_LINE = (
     r"(?i).*?([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\s+(?:cutomer|customer):\s*(\S+)"
     r"\s+rating:\s*([0-9]+)\s+votes:\s*([0-9]+)\s+helpful:\s*([0-9]+)"
 )
 
+FIELDS = ("asin", "title", "group", "salesrank")
 
-def frame_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines with their `record_start`, `kind`, and `text` without trailing blanks."""
-    text = strip_right(F.col("line_text"))
-    opens_record = (text == "") | F.col("line_text").startswith(LABELS["id"])
-    kinds = {
-        "path": strip_left(F.col("line_text")).startswith("|"),
-        **{kind: F.col("line_text").startswith(label) for kind, label in LABELS.items()},
-        "other": F.lit(True),
-    }
-    return (
-        carry_down(lines, record_start=F.when(opens_record, F.col("line_no")))
-        .fillna({"record_start": 0})
-        .withColumns({"text": text, "kind": first_that_applies(kinds)})
-        .where(F.col("text") != "")
+
+def line_is(kind: str) -> Column:
+    """Whether `line_text` is `empty`, a `path`, a `review`, or of a kind in LABELS."""
+    text = F.col("line_text")
+    if kind in LABELS:
+        return text.startswith(LABELS[kind])
+    if kind == "review":
+        return text.startswith(REVIEW_INDENT) & ~line_is("path") & ~line_is("empty")
+    # The first test of each pair is implied by the second, and spares most lines the trimming.
+    if kind == "path":
+        return text.contains("|") & strip_left(text).startswith("|")
+    return ~text.contains(":") & (strip_left(text) == "")
+
+
+def lines_of(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The lines of some kinds, with their `kind`."""
+    tests = {kind: line_is(kind) for kind in kinds}
+    return lines.where(any_of(tests.values())).withColumns(
+        {"kind": first_that_applies(tests), "text": F.col("line_text")}
     )
 
 
-def product_records(framed: DataFrame) -> DataFrame:
-    """One row per product record: its fields, and its first ASIN line as `asin_line`."""
+def with_record_start(lines: DataFrame) -> DataFrame:
+    """Add the number of the last empty or `Id:` line so far, or -1 above the first."""
+    opens_record = line_is("id") | line_is("empty")
+    started = carry_down(lines, record_start=F.when(opens_record, F.col("line_no")))
+    return started.fillna({"record_start": -1})
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """One row per record start, with the fields and first ASIN line. Only products have an asin."""
 
     def value(kind: str) -> Column:
         return strip(F.substr(last_line(kind), F.lit(len(LABELS[kind]) + 1)))
 
     return (
-        framed.where(is_kind("asin", "title", "group", "salesrank"))
+        with_record_start(lines_of(lines, ["id", *FIELDS, "empty"]))
         .groupBy(*RECORD)
         .agg(
             F.min(F.when(is_kind("asin"), F.col("line_no"))).alias("asin_line"),
-            value("asin").alias("asin"),
+            F.nullif(value("asin"), F.lit("")).alias("asin"),
             value("title").alias("title"),
             capture_number(value("salesrank"), r"^([+-]?[0-9]+)\z").alias("salesrank"),
             value("group").alias("group_name"),
         )
-        .where(F.col("asin") != "")
     )
 
 
-def read_lines(framed: DataFrame) -> DataFrame:
-    """Add what each line holds (`product`, `links`, `tokens` or `review`) and its record's `asin`.
+def product_records(lines: DataFrame) -> DataFrame:
+    """(file_id, asin, title, salesrank, group_name) for each product record."""
+    return _records(lines).where(F.isnotnull("asin")).select("file_id", "asin", *PRODUCT_VALUES)
+
+
+def read_lines(lines: DataFrame, kinds: Sequence[str], *kept: str) -> DataFrame:
+    """The lines of some kinds with their `record` and what they hold, and a row for each record.
 
-    `counts` is true for the lines of a product from its first ASIN line on.
+    A row holds a `product`, `links`, `tokens` or a `review`. `counts` is true for a product, and
+    for its lines below its first ASIN line.
     """
     text = F.col("text")
-    links = F.slice(words(text), 3, F.length(text))
-    tokens = F.array_remove(F.split(strip_left(text), r"\|"), "")
-    placed = lookup(framed, product_records(framed), RECORD, "left")
-    return with_review(placed, REVIEW_LINE).withColumns(
-        {
-            "counts": F.col("line_no") >= F.col("asin_line"),
-            "product": F.when(F.col("line_no") == F.col("asin_line"), F.struct(*PRODUCT_VALUES)),
-            "links": F.when(is_kind("similar"), links),
-            "tokens": F.when(is_kind("path"), tokens),
-        }
+    wanted = lines_of(lines, kinds).select(*DUMP_ORDER, "kind", condensed(REVIEW_LINE), *kept)
+    records = _records(lines).select(
+        *RECORD,
+        F.struct("record_start", "asin", "asin_line").alias("record"),
+        F.struct(*PRODUCT_VALUES).alias("product"),
+    )
+    in_place = is_kind("record") | (F.col("line_no") > F.col("record.asin_line"))
+    return place_in_records(wanted, records).select(
+        "*",
+        "record.asin",
+        (F.isnotnull("record.asin") & in_place).alias("counts"),
+        F.when(is_kind("similar"), F.slice(words(text), 3, F.length(text))).alias("links"),
+        F.when(is_kind("path"), F.array_remove(F.split(strip(text), r"\|"), "")).alias("tokens"),
+        typed_review(),
     )
 
 
@@ -124,27 +149,14 @@ class ParsedDump:
         return review_rows(self.entries)
 
 
-def parse(lines: DataFrame) -> ParsedDump:
-    """Read rows of (file_id, line_no, line_text) leniently."""
-    entries = read_lines(frame_lines(lines)).where(
-        F.col("counts") & is_kind("asin", "similar", "path", "review")
-    )
+def parse(lines: DataFrame, content: Sequence[str] = CONTENT) -> ParsedDump:
+    """Read rows of (file_id, line_no, line_text): the products, and the chosen kinds of content."""
+    entries = read_lines(lines, content).where("counts")
     return ParsedDump(entries.select(*DUMP_ORDER, "asin", "product", "links", "tokens", "review"))
 
 
-def number_records(records: DataFrame) -> DataFrame:
-    """Add `record_no` to one row per record, counting each file's records from 1."""
-    return number_rows(
-        records,
-        "record_no",
-        groups=["file_id"],
-        chunk=line_chunk("record_start"),
-        order=["record_start"],
-    )
-
-
-def record_texts(lines: DataFrame) -> DataFrame:
-    """One row per record: (file_id, record_no, n_lines, record_text).
+def record_texts(lines: DataFrame, *kept: str) -> DataFrame:
+    """One row per record: (file_id, record_no, n_lines, record_text), counted from 1 in each file.
 
     A long record is put in order piece by piece in many tasks; only the pieces are joined in one.
     """
@@ -153,10 +165,17 @@ def record_texts(lines: DataFrame) -> DataFrame:
         return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n")
 
     records = (
-        frame_lines(lines)
+        with_record_start(lines)
+        .withColumn("text", strip_right(F.col("line_text")))
+        .where(~line_is("empty"))
         .groupBy(*RECORD, line_chunk().alias("piece"))
         .agg(F.count("*").alias("n_lines"), joined("line_no").alias("text"))
-        .groupBy(*RECORD)
+        .withColumn("first_piece", line_chunk("record_start"))
+        .repartition("file_id", "first_piece")
+        .groupBy(*RECORD, "first_piece")
         .agg(F.sum("n_lines").alias("n_lines"), joined("piece").alias("record_text"))
     )
-    return number_records(records).select("file_id", "record_no", "n_lines", "record_text")
+    numbered = number_rows(
+        records, "record_no", groups=["file_id"], chunk=F.col("first_piece"), order=["record_start"]
+    )
+    return numbered.select("file_id", "record_no", "n_lines", "record_text", *kept)

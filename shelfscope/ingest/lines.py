@@ -1,7 +1,9 @@
 """What the two readings of a dump share: finding each line's record, and reading review lines.
 
-A record is known by (file_id, record_start), the number of the line that opened it. Lines stay
-separate rows throughout, so neither a huge file nor a huge record ends up in one task.
+A record is known by (file_id, record_start), the number of the line that opened it. Both readings
+first work out the records from their few, short header lines. The bulk of the dump, its reviews,
+paths and links, is then shuffled once to meet them. Lines stay separate rows throughout, so neither
+a huge file nor a huge record ends up in one task.
 """
 
 from __future__ import annotations
@@ -12,11 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import UNICODE
+from shelfscope.operators.joins import union_all
 from shelfscope.operators.running import latest, with_running
+from shelfscope.tables import DUMP_ORDER, REVIEW_VALUES
 
 RECORD = ("file_id", "record_start")
 CHUNK_BITS = 14
 
+# The kinds of line that hold a record's links, categories and reviews.
+CONTENT = ("similar", "path", "review")
+
 
 def line_chunk(line_no: str = "line_no") -> Column:
     """Number of the run of 16,384 lines in which a line lies: the unit of parallel work."""
@@ -29,6 +36,16 @@ def carry_down(lines: DataFrame, **marks: Column) -> DataFrame:
     return with_running(lines, filled, groups=["file_id"], chunk=line_chunk(), order=["line_no"])
 
 
+def place_in_records(lines: DataFrame, records: DataFrame, **marks: Column) -> DataFrame:
+    """Give each line the struct `record` of the last of `records` that starts above it.
+
+    The records stay in the result as rows of kind `record`. Further `marks` are carried down too.
+    """
+    starts = records.withColumnRenamed("record_start", "line_no")
+    merged = union_all([starts.withColumn("kind", F.lit("record")), lines])
+    return carry_down(merged, record=F.col("record"), **marks)
+
+
 def is_kind(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 
@@ -38,33 +55,31 @@ def last_line(kind: str) -> Column:
     return F.max_by("text", F.when(is_kind(kind), F.col("line_no")))
 
 
-def with_review(lines: DataFrame, pattern: str) -> DataFrame:
-    """Read lines of kind `review` with a pattern that captures the five fields in dump order.
+def condensed(review_pattern: str) -> Column:
+    """A line's `text`, with a review line cut down to the five fields that the pattern captures.
 
-    Adds `fits_review`, and the struct `review`, which is null unless the date is possible too.
+    The fields hold no blanks, so they are joined by spaces. Without a match all five are empty.
     """
-    # One match rewrites the line to its five fields, which hold no blanks; without a match all five
-    # are empty. Passing them through `explode` keeps the optimizer from repeating the match in
-    # every filter and column that uses a field.
-    rewritten = F.regexp_replace("text", f"{UNICODE}^(?:{pattern})?.*", "$1 $2 $3 $4 $5")
-    fields = F.when(is_kind("review"), F.split(rewritten, " "))
-    day, customer, rating, votes, helpful = (F.col("fields")[index] for index in range(5))
+    fields = F.regexp_replace("text", f"{UNICODE}^(?:{review_pattern})?.*", "$1 $2 $3 $4 $5")
+    return F.when(is_kind("review"), fields).otherwise(F.col("text")).alias("text")
+
+
+def typed_review() -> Column:
+    """The review on a `condensed` line; null for any other line, or if the date is impossible."""
+    day, customer, *numbers = (
+        F.substring_index(F.substring_index("text", " ", nth), " ", -1) for nth in range(1, 6)
+    )
     review_date = day.try_cast("date")
     review = F.struct(
         review_date.alias("review_date"),
         customer.alias("customer_id"),
-        rating.try_cast("bigint").alias("rating"),
-        votes.try_cast("bigint").alias("votes"),
-        helpful.try_cast("bigint").alias("helpful"),
-    )
-    return (
-        lines.withColumn("fields", F.explode(F.array(fields)))
-        .withColumn("fits_review", day != "")
-        .withColumn("review", F.when(F.year(review_date) >= date.min.year, review))
-        .drop("fields")
+        *(number.try_cast("bigint").alias(name) for number, name in zip(numbers, REVIEW_VALUES)),
     )
+    is_possible = F.year(review_date) >= date.min.year
+    return F.when(is_kind("review") & is_possible, review).alias("review")
 
 
 def review_rows(entries: DataFrame) -> DataFrame:
     """(file_id, line_no, asin, review_date, customer_id, rating, votes, helpful) per review."""
-    return entries.where(F.isnotnull("review")).select("file_id", "line_no", "asin", "review.*")
+    reviews = entries.select(*DUMP_ORDER, "asin", "review.*")
+    return reviews.where(F.isnotnull("review_date"))

@@ -6,77 +6,84 @@ A record runs from one `Id:` line to the next. Indents and labels must be exact,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.rules import first_that_applies
-from shelfscope.functions.text import capture, capture_number, matches, strip, words
+from shelfscope.functions.rules import any_of, first_that_applies
+from shelfscope.functions.text import capture, capture_all, capture_number, matches, strip, words
 from shelfscope.ingest.lines import (
+    CONTENT,
     RECORD,
     carry_down,
+    condensed,
     is_kind,
     last_line,
     line_chunk,
+    place_in_records,
     review_rows,
-    with_review,
+    typed_review,
 )
-from shelfscope.operators.joins import lookup
 from shelfscope.operators.running import number_rows
 from shelfscope.tables import DUMP_ORDER
 
-# The dump format: each kind of line, with its value captured. "cutomer" is its own spelling.
-PATTERNS = {
-    "id": r"^Id:(?:\s*([0-9]+)\s*\z)?",
-    "asin": r"^ASIN:\s+(\S+)",
-    "title": r"^\s{2}title:\s(.*)",
-    "group": r"^\s{2}group:\s+([\p{L}0-9_]+)",
-    "salesrank": r"^\s{2}salesrank:\s+([0-9]+|NA)",
-    "similar": r"^\s{2}similar:\s+([0-9]+)\s",
-    "categories": r"^\s{2}categories:\s+[0-9]",
-    "path": r"^\s{3}\|",
-    "reviews": r"^\s{2}reviews:",
+# The dump format: for each kind of line, its label and its pattern, which captures the value.
+# "cutomer" is the format's own spelling. The CR of a CRLF file is not the blank after "title:".
+SYNTAX = {
+    "id": ("Id:", r"^Id:(?:\s*([0-9]+)\s*\z)?"),
+    "asin": ("ASIN:", r"^ASIN:\s+(\S+)"),
+    "title": ("title:", r"^\s{2}title:(?!\r\z)\s(.*)"),
+    "group": ("group:", r"^\s{2}group:\s+([\p{L}0-9_]+)"),
+    "salesrank": ("salesrank:", r"^\s{2}salesrank:\s+([0-9]+|NA)"),
+    "similar": ("similar:", r"^\s{2}similar:\s+([0-9]+)\s"),
+    "categories": ("categories:", r"^\s{2}categories:\s+[0-9]"),
+    "path": ("|", r"^\s{3}\|.*\[[0-9]+\]"),
+    "reviews": ("reviews:", r"^\s{2}reviews:"),
+    "review": ("cutomer:", r"^\s{4}[0-9]"),
 }
-REVIEW_START = r"^\s{4}[0-9]"
 REVIEW_LINE = (
     r"\s{4}([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\s+cutomer:\s+(\S+)"
     r"\s+rating:\s+([0-9])\s+votes:\s+([0-9]+)\s+helpful:\s+([0-9]+)"
 )
-NODE_ID = r"\[([0-9]+)\]"
-NODE_LABEL = r"^(.*?)\[[0-9]+\]"
+NODE = r"\|([^|]*?)\[([0-9]+)\]"
 
-FIELD_KINDS = ("id", "asin", "title", "group", "salesrank")
+FIELDS = ("id", "asin", "title", "group", "salesrank")
+SECTIONS = ("categories", "reviews")
+PATH_TYPE = "array<struct<label: string, node_id: bigint>>"
 PRODUCT_FIELDS = ("product_id", "title", "group_name", "salesrank")
 
 
-def _frame_lines(lines: DataFrame) -> DataFrame:
-    """The lines inside records, with `record_start`, `kind`, and `text` without a final CR."""
-    raw, text = F.col("line_text"), F.col("text")
+def _lines_of(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The lines of some kinds, with their `kind` and condensed `text`."""
+    text = F.col("text")
 
-    def is_header(kind: str) -> Column:
-        return raw.contains(f"{kind}:") & matches(raw, PATTERNS[kind])
+    def fits(kind: str) -> Column:
+        """Most lines are reviews; the two plain tests spare them the other kinds' patterns."""
+        label, pattern = SYNTAX[kind]
+        indent_fits = F.lit(True) if kind == "review" else ~text.startswith("    ")
+        return indent_fits & text.contains(label) & matches(text, pattern)
 
-    opens_record = raw.startswith("Id:")
-    section = F.when(opens_record | is_header("categories"), False).when(is_header("reviews"), True)
-    kinds = {
-        "review": F.col("in_reviews") & matches(text, REVIEW_START),
-        **{kind: matches(text, pattern) for kind, pattern in PATTERNS.items()},
-    }
-    without_cr = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    tests = {kind: fits(kind) for kind in kinds}
     return (
-        carry_down(lines, record_start=F.when(opens_record, F.col("line_no")), in_reviews=section)
-        .where(F.isnotnull("record_start"))
-        .withColumn("text", without_cr)
-        .select(*RECORD, "line_no", "text", first_that_applies(kinds).alias("kind"))
+        lines.withColumnRenamed("line_text", "text")
+        .where(any_of(tests.values()))
+        .withColumn("kind", first_that_applies(tests))
+        .withColumn("text", condensed(REVIEW_LINE))
     )
 
 
+def _review_section() -> Column:
+    """Marks the lines that open a section of reviews as true, and those that close one as false."""
+    return F.when(is_kind("record", "id", *SECTIONS), is_kind("reviews"))
+
+
 def _fields() -> list[Column]:
     """Aggregates of a record: each field from its last fitting line."""
 
     def value(kind: str) -> Column:
-        return capture(last_line(kind), PATTERNS[kind])
+        return capture(last_line(kind), SYNTAX[kind][1])
 
     return [
         value("id").try_cast("bigint").alias("product_id"),
@@ -87,33 +94,30 @@ def _fields() -> list[Column]:
     ]
 
 
-def _node(piece: Column) -> Column:
-    return F.struct(
-        capture(piece, NODE_LABEL).alias("label"), capture_number(piece, NODE_ID).alias("node_id")
-    )
+def _content() -> list[Column]:
+    """The `links`, `path` or `review` that a line holds."""
+    text = F.col("text")
+    n_links = F.least(capture_number(text, SYNTAX["similar"][1]), F.length(text)).cast("int")
+    nodes = F.arrays_zip(capture_all(text, NODE, 1), capture_all(text, NODE, 2))
+    return [
+        F.when(is_kind("similar"), F.slice(words(text), 3, n_links)).alias("links"),
+        F.when(is_kind("path"), nodes.try_cast(PATH_TYPE)).alias("path"),
+        F.when(F.col("in_reviews"), typed_review()).alias("review"),
+    ]
 
 
-def _with_lists(framed: DataFrame) -> DataFrame:
-    """Add the `links`, `path` or `review` that each line holds."""
-    text = F.col("text")
-    n_links = F.least(capture_number(text, PATTERNS["similar"]), F.length(text)).cast("int")
-    pieces = F.filter(F.split(text, r"\|"), lambda piece: matches(piece, NODE_ID))
-    return with_review(framed, REVIEW_LINE).withColumns(
-        {
-            "links": F.when(is_kind("similar"), F.slice(words(text), 3, n_links)),
-            "path": F.when(is_kind("path") & matches(text, NODE_ID), F.transform(pieces, _node)),
-        }
-    )
+def _by_record(lines: DataFrame, **marks: Column) -> DataFrame:
+    started = carry_down(lines, record_start=F.when(is_kind("id"), F.col("line_no")), **marks)
+    return started.where(F.isnotnull("record_start"))
 
 
-def product_records(lines: DataFrame) -> DataFrame:
-    """One row per record with an ASIN: (file_id, record_start, asin) and PRODUCT_FIELDS."""
-    return _product_records(_frame_lines(lines))
+def _records(lines: DataFrame) -> DataFrame:
+    return _by_record(_lines_of(lines, FIELDS)).groupBy(*RECORD).agg(*_fields())
 
 
-def _product_records(framed: DataFrame) -> DataFrame:
-    records = framed.where(is_kind(*FIELD_KINDS)).groupBy(*RECORD).agg(*_fields())
-    return records.where(F.isnotnull("asin"))
+def product_records(lines: DataFrame) -> DataFrame:
+    """One row per record with an ASIN: (file_id, record_start, asin) and PRODUCT_FIELDS."""
+    return _records(lines).where(F.isnotnull("asin"))
 
 
 @dataclass(frozen=True)
@@ -124,7 +128,7 @@ class ParsedDump:
 
     @property
     def products(self) -> DataFrame:
-        return self.entries.where(is_kind("id")).select(*RECORD, "asin", "product.*")
+        return self.entries.where(is_kind("record")).select(*RECORD, "asin", "product.*")
 
     @property
     def links(self) -> DataFrame:
@@ -134,23 +138,25 @@ class ParsedDump:
     @property
     def paths(self) -> DataFrame:
         """One row per path, an array of (label, node_id) from the root down."""
-        paths = self.entries.where(is_kind("path") & F.isnotnull("path"))
-        return paths.select(*RECORD, "line_no", "asin", "path")
+        return self.entries.where(is_kind("path")).select(*RECORD, "line_no", "asin", "path")
 
     @property
     def reviews(self) -> DataFrame:
         return review_rows(self.entries.where(is_kind("review")))
 
 
-def parse(lines: DataFrame) -> ParsedDump:
-    """Read rows of (file_id, line_no, line_text) strictly."""
-    framed = _frame_lines(lines)
-    wanted = framed.where(is_kind("id", "similar", "path", "review"))
-    product = F.when(is_kind("id"), F.struct(*PRODUCT_FIELDS)).alias("product")
-    entries = _with_lists(lookup(wanted, _product_records(framed), RECORD))
-    return ParsedDump(
-        entries.select(*RECORD, "line_no", "kind", "asin", product, "links", "path", "review")
+def parse(lines: DataFrame, content: Sequence[str] = CONTENT) -> ParsedDump:
+    """Read rows of (file_id, line_no, line_text): the products, and the chosen kinds of content."""
+    wanted = _lines_of(lines, [*content, *SECTIONS] if "review" in content else content)
+    records = _records(lines).select(
+        *RECORD,
+        F.struct("record_start", "asin").alias("record"),
+        F.struct(*PRODUCT_FIELDS).alias("product"),
+    )
+    entries = place_in_records(wanted, records, in_reviews=_review_section()).select(
+        *DUMP_ORDER, "kind", "record.*", "product", *_content()
     )
+    return ParsedDump(entries.where(F.isnotnull("asin") & ~is_kind(*SECTIONS)))
 
 
 def nested_products(lines: DataFrame) -> DataFrame:
@@ -161,7 +167,8 @@ def nested_products(lines: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(numbered))[name]
 
     return (
-        _with_lists(_frame_lines(lines))
+        _by_record(_lines_of(lines, [*CONTENT, *SECTIONS, *FIELDS]), in_reviews=_review_section())
+        .select("*", *_content())
         .groupBy(*RECORD)
         .agg(
             *_fields(),

@@ -85,7 +85,7 @@ def category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products and reviews rolled up the dump's category tree, each counted once per node."""
-    entries = strict.parse(read_dump_lines(spark, data_dir)).entries.drop("product", "links")
+    entries = strict.parse(read_dump_lines(spark, data_dir), ["path", "review"]).entries
     return categories.category_tree_rollup(strict.ParsedDump(materialize(entries)))
 
 

@@ -9,34 +9,33 @@ from shelfscope.loading import flat
 from shelfscope.sources.dump_files import read_dump_lines
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
-from shelfscope.tables import DUMP_ORDER, PRODUCT_VALUES, RAW_REVIEW_COLUMNS, Table
+from shelfscope.tables import DUMP_ORDER, RAW_REVIEW_COLUMNS, Table
 
 
 def parse_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product record with its code, title, sales rank and group, repeats included."""
-    framed = lenient.frame_lines(read_dump_lines(spark, data_dir))
-    return lenient.product_records(framed).select("file_id", "asin", *PRODUCT_VALUES)
+    return lenient.product_records(read_dump_lines(spark, data_dir))
 
 
 def parse_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every similar-product link as listed, before any cleaning."""
-    return lenient.parse(read_dump_lines(spark, data_dir)).links.drop("line_no")
+    return lenient.parse(read_dump_lines(spark, data_dir), ["similar"]).links.drop("line_no")
 
 
 def parse_category_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every category path, ancestors included."""
-    return lenient.parse(read_dump_lines(spark, data_dir)).tokens.drop("line_no")
+    return lenient.parse(read_dump_lines(spark, data_dir), ["path"]).tokens.drop("line_no")
 
 
 def parse_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed review line as a typed row. Ranges are not checked."""
-    reviews = lenient.parse(read_dump_lines(spark, data_dir)).reviews
+    reviews = lenient.parse(read_dump_lines(spark, data_dir), ["review"]).reviews
     return reviews.select("file_id", *RAW_REVIEW_COLUMNS)
 
 
 def parse_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of every category path, with its label, id and position."""
-    return strict.path_nodes(strict.parse(read_dump_lines(spark, data_dir)).paths)
+    return strict.path_nodes(strict.parse(read_dump_lines(spark, data_dir), ["path"]).paths)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def flat_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write categories under the dump's own ids and their bridge; return each product's paths."""
-    paths = materialize(strict.parse(read_dump_lines(spark, data_dir)).paths)
+    paths = materialize(strict.parse(read_dump_lines(spark, data_dir), ["path"]).paths)
     categories, bridge = flat.path_categories(paths), flat.category_bridge(paths)
     tables = {
         Table.like("path_category", categories, ["category_id"]): categories,
@@ -82,6 +81,6 @@ def path_categories(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def review_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every review, same-day repeats included, under a serial id to `review_log`."""
-    reviews = materialize(strict.parse(read_dump_lines(spark, data_dir)).reviews)
+    reviews = materialize(strict.parse(read_dump_lines(spark, data_dir), ["review"]).reviews)
     output = Warehouse.for_output(spark, output_dir)
     return output.publish("review_log", flat.review_log(reviews), ["review_id"])

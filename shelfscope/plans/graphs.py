@@ -48,5 +48,5 @@ def infer_group_from_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of ancestor and descendant in the category hierarchy, with their distance."""
-    paths = strict.parse(read_dump_lines(spark, data_dir)).paths
+    paths = strict.parse(read_dump_lines(spark, data_dir), ["path"]).paths
     return doubling.category_closure(strict.path_steps(paths))

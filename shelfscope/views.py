@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from shelfscope.tables import GUEST_ACCOUNT
 
 
-def with_group_name(product: DataFrame, product_group: DataFrame, how: str = "inner") -> DataFrame:
-    """Products with `group_name` in place of `group_id`."""
-    return product.join(product_group, "group_id", how).drop("group_id")
+def with_group_name(rows: DataFrame, product_group: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows with `group_name` in place of `group_id`."""
+    return rows.join(product_group, "group_id", how).drop("group_id")
 
 
 def grouped_reviews(review: DataFrame, product: DataFrame, product_group: DataFrame) -> DataFrame:
     """The reviews whose product and group are stored, with `group_name`."""
-    return review.join(with_group_name(product, product_group).select("asin", "group_name"), "asin")
+    return with_group_name(review.join(product.select("asin", "group_id"), "asin"), product_group)
 
 
 def category_members(product_category: DataFrame, category: DataFrame) -> DataFrame:
