@@ -17,7 +17,7 @@ from shelfscope.ingest import lenient, strict
 from shelfscope.loading.flat import rebuild_from_folder
 from shelfscope.loading.load import load_dump_folder
 from shelfscope.plans import analyses, dumps, estimates, graphs, loads, predictions, reports
-from shelfscope.reports.dashboard import run_dashboard
+from shelfscope.reports.dashboard import line_order, run_dashboard
 from shelfscope.session import build_session
 from shelfscope.sources.dump_files import read_dump_folder
 from shelfscope.sources.scratch import scratch_scope
@@ -69,7 +69,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     for name, report in run_dashboard(Warehouse(spark, args.warehouse), args.asin, args.output):
-        _show_all(name, report)
+        _show_all(name, report.orderBy(line_order(report)))
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import lookup
-from shelfscope.sources.scratch import LoopState
+from shelfscope.sources.scratch import LoopState, materialize
 from shelfscope.views import stored_links, undirected
 
 
@@ -51,7 +51,9 @@ def name_clusters(product: DataFrame, labels: DataFrame, name: str) -> DataFrame
 
     A product without a label is a cluster of its own.
     """
-    clusters = labels.groupBy("label").agg(F.min("asin").alias("first"), F.count("*").alias("size"))
+    clusters = materialize(
+        labels.groupBy("label").agg(F.min("asin").alias("first"), F.count("*").alias("size"))
+    )
     return product.join(lookup(labels, clusters, "label"), "asin", "left").select(
         "asin",
         F.coalesce("first", "asin").alias(f"{name}_asin"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import union_all
 from shelfscope.sources.scratch import materialize_measuring
-from shelfscope.sources.warehouse import Warehouse, read_files
+from shelfscope.sources.warehouse import Warehouse, empty, read_files
 from shelfscope.tables import PRODUCT, PRODUCT_CATEGORY, PRODUCT_SIMILAR, REVIEW, Table
 
 KEYED_BY_ASIN = (PRODUCT, PRODUCT_CATEGORY, PRODUCT_SIMILAR, REVIEW)
@@ -49,7 +49,7 @@ def _file_ranges(warehouse: Warehouse) -> DataFrame:
         )
 
     filled = (of(table) for table in KEYED_BY_ASIN if warehouse.paths(table))
-    return union_all([read_files(warehouse.spark, FILE_RANGES, []), *filled])
+    return union_all([empty(warehouse.spark, FILE_RANGES), *filled])
 
 
 def _layout(ranges: DataFrame, suffix: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import rules
 from shelfscope.operators.joins import union_all
-from shelfscope.sources.scratch import materialize
+from shelfscope.sources.scratch import materialize_measuring
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import (
     CATEGORY,
@@ -81,23 +81,28 @@ WAREHOUSE_RULES = (
 )
 
 
-def _dangling_values(source: Warehouse, checks: Sequence[Checks]) -> DataFrame:
-    """(foreign_key, value) for each distinct value that its parent table lacks.
+def _dangling_values(source: Warehouse, checks: Sequence[Checks]) -> dict[str, DataFrame]:
+    """For each "table.column" that has any, the distinct values that its parent table lacks.
 
     There are usually few, so finding their rows afterwards needs no shuffle of the large tables.
     """
 
     def dangling(table: Table, column: str, parent: Table) -> DataFrame:
-        used = source.read(table).select(F.col(column).alias("value")).dropna().distinct()
-        held = source.read(parent).select(F.col(*parent.key).alias("held"))
+        used = source.read(table).select(F.col(column).alias("value"), F.lit(False).alias("held"))
+        held = source.read(parent).select(*parent.key, F.lit(True))
         return (
-            used.join(held, F.col("value") == F.col("held"), "left")
-            .where(F.isnull("held"))
-            .select(F.col("value").cast("string"))
-            .withColumn("foreign_key", F.lit(f"{table.name}.{column}"))
+            used.union(held)
+            .groupBy("value")
+            .agg(F.bool_or("held").alias("held"))
+            .where(F.isnotnull("value") & ~F.col("held"))
+            .select(F.col("value").cast("string"), F.lit(f"{table.name}.{column}").alias("column"))
         )
 
-    return union_all(dangling(check.table, *key) for check in checks for key in check.foreign_keys)
+    values, seen = materialize_measuring(
+        union_all(dangling(check.table, *key) for check in checks for key in check.foreign_keys),
+        columns=F.collect_set("column"),
+    )
+    return {name: values.where(F.col("column") == name).drop("column") for name in seen["columns"]}
 
 
 def _as_rows(table: Table, rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
@@ -106,7 +111,7 @@ def _as_rows(table: Table, rows: DataFrame, counts: dict[str, Column]) -> DataFr
     return named.unpivot("table_name", list(counts), "rule_name", "n_violations")
 
 
-def _row_violations(check: Checks, rows: DataFrame, dangling: DataFrame) -> DataFrame:
+def _row_violations(check: Checks, rows: DataFrame, dangling: dict[str, DataFrame]) -> DataFrame:
     broken = {}
     if check.not_null:
         broken["not_null"] = rules.any_null(*check.not_null)
@@ -116,12 +121,14 @@ def _row_violations(check: Checks, rows: DataFrame, dangling: DataFrame) -> Data
         broken["max_length"] = rules.too_long(*check.max_length)
     if check.rating_range:
         broken["rating_range"] = rules.bad_rating()
-    for column, _ in check.foreign_keys:
-        values = dangling.where(F.col("foreign_key") == f"{check.table.name}.{column}")
-        flagged = values.select("value", F.lit(True).alias(f"dangling_{column}"))
-        rows = rows.withColumn("value", F.col(column).cast("string")).join(flagged, "value", "left")
     if check.foreign_keys:
-        flags = (F.col(f"dangling_{column}") for column, _ in check.foreign_keys)
+        flags = []
+        for column, _ in check.foreign_keys:
+            if (values := dangling.get(f"{check.table.name}.{column}")) is not None:
+                found = f"dangling_{column}"
+                matches = F.col(column).cast("string") == F.col(found)
+                rows = rows.join(values.toDF(found), matches, "left")
+                flags.append(F.isnotnull(found))
         broken["foreign_key"] = rules.any_of(flags)
     return _as_rows(check.table, rows, {rule: F.count_if(test) for rule, test in broken.items()})
 
@@ -133,7 +140,7 @@ def _repeats(table: Table, rule: str, rows: DataFrame, key: Sequence[str]) -> Da
 
 def count_violations(source: Warehouse, checks: Sequence[Checks]) -> DataFrame:
     """(table_name, rule_name, n_violations) for each rule of `checks`, zeros included."""
-    dangling = materialize(_dangling_values(source, checks))
+    dangling = _dangling_values(source, checks) if any(c.foreign_keys for c in checks) else {}
     results = []
     for check in checks:
         rows = source.read(check.table)

@@ -6,6 +6,7 @@ with few reviews towards zero. Both sets of effects are tables, so there may be
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,55 +36,67 @@ class Effects:
         return rows
 
 
+def _customer_effects(cells: DataFrame, shrinkage: float, *amounts: str) -> DataFrame:
+    """For each column of `amounts` that the cells leave unexplained, the customer's best effect."""
+    weight = F.sum("n") + shrinkage
+    effects = ((F.sum(name) / weight).alias(f"{name}_effect") for name in amounts)
+    return cells.groupBy("customer_id").agg(*effects)
+
+
+def _left_to_products(cells: DataFrame, shrinkage: float, **amounts: Column) -> DataFrame:
+    """Per product: n_values, and what the customers' effects leave of each amount."""
+    cells = cells.withColumns(amounts)
+    remains = (F.sum(F.col(x) - F.col("n") * F.col(f"{x}_effect")).alias(x) for x in amounts)
+    return (
+        lookup(cells, _customer_effects(cells, shrinkage, *amounts), "customer_id")
+        .groupBy("asin")
+        .agg(F.sum("n").alias("n_values"), *remains)
+    )
+
+
 def fit_effects(
     reviews: DataFrame, value: Column, shrinkage: float, tolerance: float, default: float = 0.0
 ) -> Effects:
     """Fit the non-null `value` until every effect is within `tolerance` of the exact minimum.
 
-    Each sweep solves for the customers given the products and then the other way round. A product's
-    `stiffness` is its row sum in the normal equations once the customers are eliminated. As those
-    equations are diagonally dominant, the largest residual per stiffness bounds every error.
-    `default` is the mean if there are no values at all.
+    Customers' effects follow from the products', which leaves linear equations in the products
+    alone. They are solved by preconditioned conjugate gradients, one pass over the reviews per
+    step. A product's `stiffness` is its row sum in those equations; as they are diagonally
+    dominant, the largest residual per stiffness bounds every error. `default` is the mean if there
+    are no values at all.
     """
-    n, effect = F.col("n"), F.col("effect")
+    n, residual, direction = F.col("n"), F.col("residual"), F.col("direction")
     cells, overall = materialize_measuring(
         reviews.where(value.isNotNull())
         .groupBy("asin", "customer_id")
         .agg(F.count("*").alias("n"), F.sum(value).alias("total")),
         mean=F.coalesce(F.try_divide(F.sum("total"), F.sum(n)), F.lit(default)),
     )
-    weight = F.sum(n) + shrinkage
-    best_effect = (F.sum(F.col("total") - n * (effect + overall["mean"])) / weight).alias("effect")
-
-    def with_products(products: DataFrame) -> DataFrame:
-        return cells.join(products.select("asin", "effect"), "asin")
-
-    def solve_customers(given: DataFrame) -> DataFrame:
-        return given.groupBy("customer_id").agg(best_effect, (shrinkage / weight).alias("slack"))
-
-    def sweep(given: DataFrame) -> DataFrame:
-        before = given.withColumnRenamed("effect", "before")
-        return (
-            lookup(before, solve_customers(given), "customer_id")
-            .groupBy("asin")
-            .agg(
-                F.sum(n).alias("n_values"),
-                best_effect,
-                ((best_effect - F.max("before")) * weight).alias("residual"),
-                (F.sum(n * F.col("slack")) + shrinkage).alias("stiffness"),
-            )
-        )
+    centred = F.col("total") - n * overall["mean"]
+    products = _left_to_products(cells, shrinkage, residual=centred, stiffness=n).withColumns(
+        {"stiffness": F.col("stiffness") + shrinkage, "effect": F.lit(0.0), "direction": F.lit(0.0)}
+    )
+    scaled = residual / (F.col("n_values") + shrinkage)
+    error_bound = F.coalesce(F.max(F.abs(residual) / F.col("stiffness")), F.lit(0.0))
 
-    state, given = LoopState(), cells.withColumn("effect", F.lit(0.0))
+    state, last_size = LoopState(), math.inf
+    products, _ = state.save(products)
     while True:
+        error, size = products.agg(error_bound, F.sum(residual * scaled)).first()
+        if error <= tolerance:
+            break
+        products = products.withColumn("direction", scaled + size / last_size * direction)
+        moved = cells.join(products.select("asin", "direction"), "asin")
+        responses = _left_to_products(moved, shrinkage, response=n * direction).drop("n_values")
+        response = F.col("response") + shrinkage * direction
         products, seen = state.save(
-            sweep(given),
-            error=F.max(F.abs("residual") / F.col("stiffness")),
-            drift=F.try_divide(F.sum("residual"), F.sum("stiffness")),
+            products.join(responses, "asin"), curvature=F.sum(direction * response)
         )
-        if (seen["error"] or 0) <= tolerance:
-            return Effects(overall["mean"], products, solve_customers(with_products(products)))
-        # Sweeps are slowest at moving all products one way and all customers the other, so the
-        # best such move is made directly.
-        follows = 1 - F.col("stiffness") / (F.col("n_values") + shrinkage)
-        given = with_products(products.withColumn("effect", effect + seen["drift"] * follows))
+        step, last_size = size / seen["curvature"], size
+        products = products.withColumns(
+            {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
+        ).drop("response")
+
+    unexplained = cells.join(products, "asin").withColumn("rest", centred - n * F.col("effect"))
+    customers = _customer_effects(unexplained, shrinkage, "rest").toDF("customer_id", "effect")
+    return Effects(overall["mean"], products.select("asin", "n_values", "effect"), customers)

@@ -50,7 +50,8 @@ def predict_review_usefulness(training: DataFrame, wanted: DataFrame) -> DataFra
     judged = training.where(
         (F.col("votes") >= MIN_VOTES) & F.col("helpful").between(0, F.col("votes"))
     ).select("asin", "customer_id", stars, usefulness().alias("usefulness"))
-    by_stars = judged.groupBy("stars").agg(F.avg("usefulness").alias("usual"))
+    # At most six rows: one per valid rating, and one for the reviews without.
+    by_stars = F.broadcast(judged.groupBy("stars").agg(F.avg("usefulness").alias("usual")))
     surprise = F.col("usefulness") - F.col("usual")
     effects = fit_effects(lookup(judged, by_stars, "stars"), surprise, USEFULNESS_SHRINKAGE, 0.02)
 

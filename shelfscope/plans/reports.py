@@ -70,12 +70,15 @@ def dashboard_global(
 ) -> DataFrame:
     """Write the four catalogue-wide reports, and return their lines as one table."""
     reports = dashboard.run_dashboard(Warehouse(spark, data_dir), output_dir=output_dir)
-    return dashboard.catalogue_lines(dict(reports))
+    return dashboard.as_lines(spark, reports, dashboard.CATALOGUE_LINES)
 
 
 def dashboard_product(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, asin: str = FEATURED_ASIN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    asin: str | None = FEATURED_ASIN,
 ) -> DataFrame:
     """Write a product's four reports, then the catalogue's; return the lines about the product."""
     reports = dashboard.run_dashboard(Warehouse(spark, data_dir), asin, output_dir)
-    return dashboard.product_lines(dict(reports))
+    return dashboard.as_lines(spark, reports, dashboard.PRODUCT_LINES)

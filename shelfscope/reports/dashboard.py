@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator
 from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.loading.compaction import read_product
 from shelfscope.operators.joins import union_all
 from shelfscope.reports import catalogue, product
 from shelfscope.sources.scratch import materialize
-from shelfscope.sources.warehouse import Warehouse
+from shelfscope.sources.warehouse import Warehouse, empty
 from shelfscope.tables import (
     CATEGORY,
     PRODUCT,
@@ -20,6 +20,7 @@ from shelfscope.tables import (
     PRODUCT_GROUP,
     PRODUCT_SIMILAR,
     REVIEW,
+    Table,
 )
 from shelfscope.views import category_members, grouped_reviews, with_group_name
 
@@ -27,17 +28,35 @@ Reports = Iterator[tuple[str, DataFrame]]
 
 # For each report, the columns that become `item` and `score` when reports share one table.
 PRODUCT_REPORTS = {
-    "positive_reviews": ("customer_id", "rating"),
-    "negative_reviews": ("customer_id", "rating"),
-    "better_similar": ("similar_asin", "salesrank"),
-    "daily_rating": (None, "avg_rating"),
+    "positive_reviews": {"customer_id": "item", "rating": "score"},
+    "negative_reviews": {"customer_id": "item", "rating": "score"},
+    "better_similar": {"similar_asin": "item", "salesrank": "score"},
+    "daily_rating": {"avg_rating": "score"},
 }
 CATALOGUE_REPORTS = {
-    "top_sellers": ("asin", "salesrank"),
-    "useful_products": ("asin", "avg_usefulness"),
-    "useful_categories": ("category_name", "avg_usefulness"),
-    "top_reviewers": ("customer_id", "num_reviews"),
+    "top_sellers": {"asin": "item", "salesrank": "score"},
+    "useful_products": {"asin": "item", "avg_usefulness": "score"},
+    "useful_categories": {"category_name": "item", "avg_usefulness": "score"},
+    "top_reviewers": {"customer_id": "item", "num_reviews": "score"},
 }
+LINE_COLUMNS = {"item": "string", "title": "string", "score": "double"}
+PRODUCT_LINES = Table(
+    "product_line",
+    {
+        "report": "string",
+        "place": "int",
+        "review_date": "date",
+        **LINE_COLUMNS,
+        "votes": "int",
+        "helpful": "int",
+    },
+    key=("report", "place"),
+)
+CATALOGUE_LINES = Table(
+    "catalogue_line",
+    {"report": "string", "group_name": "string", "place": "int", **LINE_COLUMNS},
+    key=("report", "group_name", "place"),
+)
 
 
 def _product_reports(warehouse: Warehouse, asin: str) -> Reports:
@@ -63,41 +82,30 @@ def _catalogue_reports(warehouse: Warehouse) -> Reports:
     yield "top_reviewers", catalogue.top_reviewers_per_group(in_groups)
 
 
-def _line_order(report: DataFrame) -> list[str]:
+def line_order(report: DataFrame) -> list[str]:
+    """The columns by which a report is sorted."""
     return [name for name in ("group_name", "place") if name in report.columns]
 
 
 def run_dashboard(
     warehouse: Warehouse, asin: str | None = None, output_dir: str | None = None
 ) -> Reports:
-    """Compute the reports in turn, write each as a table, and yield its name and sorted rows.
+    """Compute the reports in turn, write each as a table, and yield its name and rows.
 
     An unknown ASIN gives four empty reports. The first report that fails ends the run.
     """
     output = Warehouse.for_output(warehouse.spark, output_dir)
     about_product = _product_reports(warehouse, asin) if asin else ()
     for name, report in chain(about_product, _catalogue_reports(warehouse)):
-        order = _line_order(report)
-        yield name, output.publish(name, report, order).orderBy(*order)
-
-
-def _as_lines(
-    reports: Mapping[str, DataFrame], layouts: Mapping[str, tuple], columns: Iterable[str]
-) -> DataFrame:
-    def lines(name: str, item: str | None, score: str) -> DataFrame:
-        common = {"report": F.lit(name), "score": F.col(score).cast("double")}
-        return reports[name].withColumns({**common, "item": F.col(item) if item else F.lit(None)})
-
-    stacked = union_all(lines(name, *layout) for name, layout in layouts.items())
-    return stacked.select("report", *columns)
+        yield name, output.publish(name, report, line_order(report))
 
 
-def catalogue_lines(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """The four catalogue reports as one table."""
-    return _as_lines(reports, CATALOGUE_REPORTS, ["group_name", "place", "item", "title", "score"])
+def as_lines(spark: SparkSession, reports: Reports, table: Table) -> DataFrame:
+    """Finish a run, and stack the reports that belong in PRODUCT_LINES or CATALOGUE_LINES."""
+    layouts = PRODUCT_REPORTS if table is PRODUCT_LINES else CATALOGUE_REPORTS
 
+    def lines(name: str, report: DataFrame) -> DataFrame:
+        return report.withColumnsRenamed(layouts[name]).withColumn("report", F.lit(name))
 
-def product_lines(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """The four product reports as one table."""
-    columns = ["place", "review_date", "item", "title", "score", "votes", "helpful"]
-    return _as_lines(reports, PRODUCT_REPORTS, columns)
+    parts = [lines(name, report) for name, report in reports if name in layouts]
+    return table.conform(union_all([empty(spark, table), *parts]))

@@ -11,14 +11,14 @@ from shelfscope.operators.sets import equal_sets, probe_shared, with_both_ends
 from shelfscope.sources.scratch import materialize
 from shelfscope.views import audiences
 
-# Audiences of five or more that overlap by 0.6 agree on a usable band with a chance of at least
-# 1/9, so 48 bands miss fewer than 4 in 1,000 such pairs, and fewer still of the closer ones.
-BANDS = 48
+# Every three consecutive hashes form a band. With 64 hashes, audiences of five or more that overlap
+# by 0.6 share no usable band in fewer than 4 of 1,000 cases, and closer ones more rarely still.
+N_HASHES = 64
 BAND_SIZE = 3
 TAG_MASK = 0xFFFF
 
 
-def _buckets(audience: DataFrame, bands: int) -> DataFrame:
+def _buckets(audience: DataFrame, n_hashes: int) -> DataFrame:
     """(asin, bucket) for each band of a product's MinHash signature.
 
     The low bits of each minimum tell which customer it came from. A band counts only if its minima
@@ -35,8 +35,8 @@ def _buckets(audience: DataFrame, bands: int) -> DataFrame:
     return (
         audience.withColumn("customer", F.xxhash64("customer_id"))
         .groupBy("asin")
-        .agg(F.array(*map(min_hash, range(bands * BAND_SIZE))).alias("signature"))
-        .withColumn("start", F.explode(F.lit(list(range(1, bands * BAND_SIZE, BAND_SIZE)))))
+        .agg(F.array(*map(min_hash, range(n_hashes))).alias("signature"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(n_hashes - BAND_SIZE + 1))))
         .select("asin", F.slice("signature", "start", BAND_SIZE).alias("band"))
         .where(F.size(F.array_distinct(tags)) == BAND_SIZE)
         .select("asin", F.xxhash64("band").alias("bucket"))
@@ -44,10 +44,10 @@ def _buckets(audience: DataFrame, bands: int) -> DataFrame:
 
 
 def _close_pairs(
-    audience: DataFrame, sizes: DataFrame, min_overlap: float, bands: int
+    audience: DataFrame, sizes: DataFrame, min_overlap: float, n_hashes: int
 ) -> DataFrame:
     """(low, high, audience_overlap) for the pairs that share a bucket and overlap enough."""
-    buckets = materialize(_buckets(matching(audience, sizes, ["asin"]), bands))
+    buckets = materialize(_buckets(matching(audience, sizes, ["asin"]), n_hashes))
     candidates = tiled_pairs(buckets, "bucket", "asin").select("low", "high").distinct()
     both = ("low_size", "high_size")
     plausible = with_both_ends(candidates, sizes, "asin").where(
@@ -65,7 +65,7 @@ def _close_pairs(
 
 
 def audience_twins(
-    review: DataFrame, min_audience: int = 5, min_overlap: float = 0.6, bands: int = BANDS
+    review: DataFrame, min_audience: int = 5, min_overlap: float = 0.6, n_hashes: int = N_HASHES
 ) -> DataFrame:
     """(asin, other_asin, audience_overlap), where the overlap is the exact Jaccard index.
 
@@ -78,7 +78,7 @@ def audience_twins(
     sizes = heads.select("asin", F.col("set_size").alias("size"))
     within = heads.where(F.col("family_size") > 1).select("asin", "family", F.lit(1.0))
     one, two = F.col("low_asin"), F.col("high_asin")
-    pairs = _close_pairs(audience, sizes, min_overlap, bands).union(within)
+    pairs = _close_pairs(audience, sizes, min_overlap, n_hashes).union(within)
     return (
         with_both_ends(pairs, families.select("family", "asin"), "family")
         .where((F.col("low") != F.col("high")) | (one < two))

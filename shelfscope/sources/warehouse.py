@@ -28,12 +28,15 @@ from shelfscope.tables import WAREHOUSE_TABLES, Table
 Rows = Mapping[Table, DataFrame]
 
 
+def empty(spark: SparkSession, table: Table) -> DataFrame:
+    """No rows, with the table's columns."""
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def read_files(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
-    """Read Parquet files or folders with the table's declared schema; none give no rows."""
-    if not paths:
-        nulls = (F.lit(None).alias(name) for name in table.columns)
-        return table.conform(spark.range(1).select(*nulls).limit(0))
-    return spark.read.schema(table.ddl).parquet(*paths)
+    """Read Parquet files or folders with the table's declared schema."""
+    return spark.read.schema(table.ddl).parquet(*paths) if paths else empty(spark, table)
 
 
 @dataclass(frozen=True)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.means import mean_rating, sums
 from shelfscope.functions.rules import rating_if_valid
+from shelfscope.loading.normalize import unstored
 from shelfscope.operators.joins import absent, lookup, matching, union_all
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.current_rows import CurrentRows
-from shelfscope.streaming.runner import Pace, run_stream
+from shelfscope.streaming.runner import Pace, first_arrivals, run_stream
 from shelfscope.tables import PRODUCT, PRODUCT_FEED, REVIEW_FEED, Table
 
 DAY_TOTALS = ("n_on_time", "n_late", "n_rated", "rating_sum")
@@ -61,7 +62,7 @@ def stream_review_lateness(
 
     warehouse.create_missing([DAILY_FIGURES, LATE_REVIEWS])
     feed = pace.read_feed(warehouse.spark, REVIEW_FEED, review_dir)
-    entries = feed.where(F.isnotnull("review_date")).dropDuplicates(["entry_id"])
+    entries = first_arrivals(feed.where(F.isnotnull("review_date")), feed.columns)
     run_stream(warehouse, "review_lateness", entries, close_days, pace)
     return warehouse.read(DAILY_FIGURES).drop("n_rated", "rating_sum")
 
@@ -95,7 +96,8 @@ def stream_reviews_awaiting_product(
         stored = matching(warehouse.read(PRODUCT), asins, ["asin"])
         unknown = materialize(absent(asins, stored, ["asin"]))
         arrivals = matching(arrivals, unknown, ["asin"])
-        warehouse.write(append={HELD_REVIEWS: arrivals.where(F.isnotnull("entry_id"))})
+        entries = arrivals.where(F.isnotnull("entry_id")).distinct()
+        warehouse.write(append={HELD_REVIEWS: unstored(warehouse, HELD_REVIEWS, entries)})
 
         crawls = arrivals.select("asin", "first_seen_at").dropna()
         earliest = (
@@ -111,7 +113,7 @@ def stream_reviews_awaiting_product(
 
     results = (RELEASED_REVIEWS, EXPIRED_REVIEWS)
     warehouse.create_missing([HELD_REVIEWS, *(rows.table for rows in (FIRST_SIGHTINGS, *results))])
-    reviews = pace.read_feed(warehouse.spark, REVIEW_FEED, review_dir).dropDuplicates(["entry_id"])
+    reviews = pace.read_feed(warehouse.spark, REVIEW_FEED, review_dir)
     crawls = pace.read_feed(warehouse.spark, PRODUCT_FEED, crawl_dir)
     sightings = crawls.select("asin", F.col("crawled_at").alias("first_seen_at")).dropna()
     arrivals = union_all([reviews, sightings]).where(F.isnotnull("asin"))

@@ -72,9 +72,9 @@ def _valid_entries(warehouse: Warehouse, review_dir: str, pace: Pace) -> DataFra
     return feeds.valid_reviews(feeds.with_defaults(feed))
 
 
-def _starting_point(warehouse: Warehouse, stream: str, *tables: Table) -> list[DataFrame]:
-    """The tables as they were when a stream first ran, whatever other jobs have added since."""
-    return warehouse.copy_to(f"{warehouse.root}/_starts/{stream}").read_all(*tables)
+def _starting_reviews(warehouse: Warehouse, stream: str) -> DataFrame:
+    """The reviews that were stored when a stream first ran, whatever other jobs add later."""
+    return warehouse.copy_to(f"{warehouse.root}/_starts/{stream}").read(REVIEW)
 
 
 def stream_daily_avg_rating(
@@ -121,7 +121,8 @@ def stream_top_reviewers(
     Counts only rise, so each new list is drawn from the old one and the customers of the batch.
     """
     name = "top_reviewers"
-    stored, *groups = _starting_point(warehouse, name, REVIEW, PRODUCT, PRODUCT_GROUP)
+    stored = _starting_reviews(warehouse, name)
+    groups = warehouse.read_all(PRODUCT, PRODUCT_GROUP)
 
     def count(reviews: DataFrame) -> None:
         counts = materialize(catalogue.reviews_per_customer(grouped_reviews(reviews, *groups)))
@@ -139,7 +140,7 @@ def stream_top_reviewers(
         with warehouse.change():
             warehouse.create_missing([REVIEW_COUNTS.table, TOP_REVIEWERS])
             count(stored)
-    keys = _valid_entries(warehouse, review_dir, pace).select(*REVIEW_KEY).dropDuplicates()
+    keys = first_arrivals(_valid_entries(warehouse, review_dir, pace), REVIEW_KEY)
     run_stream(warehouse, name, keys, count_new, pace)
     return warehouse.read(TOP_REVIEWERS)
 
@@ -149,7 +150,8 @@ def stream_category_usefulness(
 ) -> DataFrame:
     """Each category's mean usefulness over the stored reviews and the `n_added` that arrived."""
     name = "category_usefulness"
-    stored, *categories = _starting_point(warehouse, name, REVIEW, PRODUCT_CATEGORY, CATEGORY)
+    stored = _starting_reviews(warehouse, name)
+    categories = warehouse.read_all(PRODUCT_CATEGORY, CATEGORY)
 
     def totals_of(reviews: DataFrame) -> DataFrame:
         per_product = catalogue.product_usefulness(reviews)

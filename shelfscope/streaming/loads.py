@@ -10,6 +10,7 @@ from shelfscope.functions.rules import first_that_applies
 from shelfscope.loading import feeds
 from shelfscope.loading.load import load_batch, prepare_batch
 from shelfscope.loading.merge import admit_reviews
+from shelfscope.loading.normalize import unstored
 from shelfscope.operators.joins import lookup, matching, union_all
 from shelfscope.sources.dump_files import DumpFiles, file_table, number_lines, scan_text
 from shelfscope.sources.scratch import materialize
@@ -107,13 +108,13 @@ def stream_review_append(warehouse: Warehouse, review_dir: str, pace: Pace = Pac
     an earlier entry's key, or 'added'. The first two kinds are quarantined.
     """
 
-    def insert(entries: DataFrame) -> None:
+    def insert(batch: DataFrame) -> None:
+        entries = unstored(warehouse, ENTRY_LOG, feeds.review_entries(batch))
         judged = materialize(_with_outcome(warehouse, admit_reviews(warehouse, entries)))
         added = judged.where(F.col("outcome") == "added")
         warehouse.write(append={ENTRY_LOG: judged, REVIEW: added})
 
     warehouse.create_missing([ENTRY_LOG])
     feed = pace.read_feed(warehouse.spark, REVIEW_FEED, review_dir)
-    entries = feeds.with_defaults(feed).dropDuplicates(["entry_id"])
-    run_stream(warehouse, "review_append", entries, insert, pace)
+    run_stream(warehouse, "review_append", feed, insert, pace)
     return warehouse.read(ENTRY_LOG).select("entry_id", "outcome")

@@ -51,11 +51,12 @@ class Pace:
         return self.reader(spark).schema(feed.ddl).parquet(str(folder))
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """For update mode: each key once, in the batch that first has it, with its lowest entry_id.
+def first_arrivals(stream: DataFrame, key: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
+    """Each key once, in the batch that first has it, with the `values` of its lowest entry_id.
 
-    `dropDuplicates` would keep any of the rows that share a batch. `current_timestamp` is fixed for
-    a micro-batch and its replays, so a key is new exactly if it has been seen at a single time.
+    `dropDuplicates` would keep any of the rows that share a batch, and send all copies of a key to
+    one task. This is an aggregate in update mode instead. `current_timestamp` is fixed for a
+    micro-batch and its replays, so a key is new exactly if it has been seen at a single time.
     """
     return (
         stream.withColumn("batch_time", F.current_timestamp())

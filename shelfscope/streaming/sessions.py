@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.clock import time_slot
+from shelfscope.loading.normalize import unstored
 from shelfscope.operators.joins import lookup, union_all
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.sources.scratch import materialize
@@ -78,8 +79,9 @@ def stream_reviewer_sessions(
     """
     gap = F.lit(timedelta(minutes=gap_minutes))
 
-    def rebuild(entries: DataFrame) -> None:
-        warehouse.write(append={SESSION_ENTRIES: entries})
+    def rebuild(batch: DataFrame) -> None:
+        new = unstored(warehouse, SESSION_ENTRIES, batch.distinct())
+        entries = warehouse.write(append={SESSION_ENTRIES: new})[SESSION_ENTRIES].rows
         earliest = entries.groupBy("customer_id").agg(F.min("received_at").alias("since"))
         stored = SESSIONS.read(warehouse, only=earliest.select("customer_id"))
         reopened = materialize(
@@ -96,5 +98,5 @@ def stream_reviewer_sessions(
     warehouse.create_missing([SESSION_ENTRIES, SESSIONS.table])
     feed = pace.read_feed(warehouse.spark, REVIEW_FEED, review_dir)
     entries = SESSION_ENTRIES.conform(feed.where(F.isnotnull("customer_id")))
-    run_stream(warehouse, "reviewer_sessions", entries.dropDuplicates(["entry_id"]), rebuild, pace)
+    run_stream(warehouse, "reviewer_sessions", entries, rebuild, pace)
     return SESSIONS.read(warehouse)

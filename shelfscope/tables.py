@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 UNKNOWN_GROUP = "Unknown"
 GUEST_ACCOUNT = "CGUEST"
@@ -42,7 +41,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep the table's columns, in its order and with its types."""
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()))
+        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return rows.selectExpr(*casts)
 
     def __repr__(self) -> str:
         return f"Table({self.name})"

@@ -152,7 +152,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "product_group": GROUPS,
         "category": [(index * 2, token) for index, token in enumerate(TOKENS[:6])],
         "product": [
-            *((asin, pick(TITLES), pick(RANKS), pick([1, 1, 1, 2, 4, 5, 9])) for asin in ASINS[:-1]),
+            *((key, pick(TITLES), pick(RANKS), pick([1, 1, 1, 2, 4, 5, 9])) for key in ASINS[:-1]),
             (ASINS[-1], "The only toy", 3, 8),
         ],
         "reviewer": [(customer,) for customer in [*CUSTOMERS[:-1], "SILENT"]],

@@ -48,7 +48,8 @@ def graph(request, folders, tmp_path):
             ],
         )
     tables = database(folder)
-    named = "SELECT asin, salesrank, group_id, group_name FROM product NATURAL LEFT JOIN product_group"
+    named = """SELECT asin, salesrank, group_id, group_name
+               FROM product NATURAL LEFT JOIN product_group"""
     products = {asin: rest for asin, *rest in tables.sql(named).fetchall()}
     links = tables.sql("FROM product_similar").fetchall()
     return Graph(folder, products, {(a, b) for a, b in links if a in products and b in products})
@@ -111,9 +112,8 @@ def test_hops_to_best_seller(spark, graph):
 
 
 def test_infer_group_from_links(spark, graph):
-    known = {
-        asin: group for asin, (*_, group) in graph.products.items() if group not in (None, "Unknown")
-    }
+    groups = {asin: group for asin, (*_, group) in graph.products.items()}
+    known = {asin: group for asin, group in groups.items() if group not in (None, "Unknown")}
     reached = spread(known, graph.edges, lambda votes: max(sorted(votes), key=votes.count))
     expected = [(asin, *reached.get(asin, (None, None))) for asin in graph.products.keys() - known]
     assert_rows(graphs.infer_group_from_links(spark, graph.folder), expected)

@@ -7,7 +7,12 @@ from shelfscope.errors import WarehouseWriteError
 from shelfscope.loading import flat
 from shelfscope.loading.load import load_dump_folder
 from shelfscope.plans import loads
-from shelfscope.reports.dashboard import CATALOGUE_REPORTS, PRODUCT_REPORTS, run_dashboard
+from shelfscope.reports.dashboard import (
+    CATALOGUE_REPORTS,
+    PRODUCT_REPORTS,
+    line_order,
+    run_dashboard,
+)
 from shelfscope.sources.folders import Folder
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import (
@@ -53,7 +58,10 @@ def test_a_load_fills_seven_tables_and_refuses_a_faulty_file_whole(spark, first_
 
 
 def test_the_dashboard_of_the_loaded_tables(first_load):
-    reports = {name: rows.collect() for name, rows in run_dashboard(first_load.warehouse, "A1")}
+    reports = {
+        name: rows.orderBy(line_order(rows)).collect()
+        for name, rows in run_dashboard(first_load.warehouse, "A1")
+    }
 
     def lines(name, *columns):
         return [tuple(row[column] for column in columns) for row in reports[name]]

@@ -114,7 +114,11 @@ def test_the_integrity_check_finds_each_kind_of_violation(spark, tmp_path):
         product=[("A", None, None, 1), ("A", None, None, 9), ("A", None, None, None)],
         product_similar=[("X", "Y")],
         reviewer=[("C1",)],
-        review=[("A", "C1", DAY, 6, 0, 0), ("A", "C1", DAY, None, 0, 0), ("A", "C2", None, 1, 0, 0)],
+        review=[
+            ("A", "C1", DAY, 6, 0, 0),
+            ("A", "C1", DAY, None, 0, 0),
+            ("A", "C2", None, 1, 0, 0),
+        ],
     )
     assert rows_of(loads.check_warehouse_integrity(spark, folder).where("n_violations > 0")) == [
         ("product", "foreign_key", 1),
@@ -136,8 +140,8 @@ def test_compaction_keeps_all_rows_and_narrows_a_product_to_few_files(spark, fol
     warehouse.write(replace={REVIEW: reviews.repartition(24)})
     layout = compaction.compact(warehouse, min_files=12).where("table_name = 'review'").first()
     assert layout.rows_before == layout.rows_after == reviews.count()
-    assert (layout.files_before, layout.files_per_product_before, layout.files_after) == (24, 24, 12)
-    assert layout.files_per_product_after <= 2
+    assert layout.files_before == layout.files_per_product_before == 24
+    assert layout.files_after == 12 and layout.files_per_product_after <= 2
     for table in compaction.KEYED_BY_ASIN:
         assert rows_of(warehouse.read(table)) == rows_of(stored.read(table))
 

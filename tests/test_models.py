@@ -57,7 +57,7 @@ def test_debiased_ratings_reach_the_minimum(spark, any_dir):
 
 
 def test_debiased_ratings_reach_the_minimum_on_dense_islands(spark, tmp_path):
-    """Here products and customers can trade their effects almost freely, which is slow to settle."""
+    """Here products and customers can trade their effects almost freely."""
     reviews = [
         (f"P{rating}-{n % 3}", f"C{rating}-{n % 2}", date(2020, 1, 1) + timedelta(n), rating, 0, 0)
         for rating, n_reviews in ((1, 200), (4, 90), (5, 400))
@@ -211,7 +211,8 @@ def test_held_out_data_does_not_reach_the_model(spark, folders, tmp_path, name):
     tables = awkward_tables()
     assert any(map(is_hidden, tables[table]))
     tables[table] = [change(row) if is_hidden(row) else row for row in tables[table]]
-    assert_rows(job(spark, write_tables(tmp_path, **tables)), rows_of(job(spark, folders["awkward"])))
+    changed = write_tables(tmp_path, **tables)
+    assert_rows(job(spark, changed), rows_of(job(spark, folders["awkward"])))
 
 
 def test_a_planted_ring_gets_the_highest_suspicion(spark, tmp_path):
@@ -219,9 +220,9 @@ def test_a_planted_ring_gets_the_highest_suspicion(spark, tmp_path):
     random, start = Random(5), date(2020, 1, 1)
     ring = [f"RING{n}" for n in range(6)]
     honest = [
-        (f"P{product}", who, start + timedelta(random.randrange(900)), random.choice([3, 4, 5]), 0, 0)
+        (f"P{n}", who, start + timedelta(random.randrange(900)), random.choice([3, 4, 5]), 0, 0)
         for who in ["CGUEST", *(f"C{n}" for n in range(200))]
-        for product in random.sample(range(20), random.randint(1, 8))
+        for n in random.sample(range(20), random.randint(1, 8))
     ]
     praise = [(f"P{n}", who, start + timedelta(99 * n), 5, 0, 0) for who in ring for n in range(3)]
     pans = [("P10", who, start + timedelta(50 * n), 1, 0, 0) for n, who in enumerate(ring)]

@@ -43,7 +43,8 @@ def test_a_large_audience_is_estimated_alike_in_any_order(spark):
 
 def test_rolling_reach(spark, any_dir):
     query = """
-        WITH dated AS (SELECT *, date_trunc('month', review_date)::DATE AS month FROM grouped_review)
+        WITH dated AS (
+            SELECT *, date_trunc('month', review_date)::DATE AS month FROM grouped_review)
         SELECT m.*, count(DISTINCT customer_id)
         FROM (SELECT group_name, month, count(*) AS n FROM dated GROUP BY ALL) m
         JOIN dated ON dated.group_name = m.group_name
@@ -87,7 +88,8 @@ def assert_heavy_accounts(result, truth):
 
 
 def test_heavy_reviewers(spark, any_dir):
-    query = """SELECT group_name, customer_id, sum(count(*)) OVER (PARTITION BY group_name), count(*)
+    query = """SELECT group_name, customer_id,
+                      sum(count(*)) OVER (PARTITION BY group_name), count(*)
                FROM grouped_review GROUP BY group_name, customer_id"""
     assert_heavy_accounts(estimates.approx_heavy_reviewers(spark, any_dir), exact(any_dir, query))
 
