@@ -32,8 +32,8 @@ def too_long(*columns: str) -> Column:
     return any_of(F.length(name) > MAX_LENGTHS[name] for name in columns)
 
 
-def bad_rating() -> Column:
-    return any_of([~F.col("rating").between(*RATING_RANGE)])
+def bad_rating(column: str = "rating") -> Column:
+    return any_of([~F.col(column).between(*RATING_RANGE)])
 
 
 def rating_if_valid() -> Column:

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from statistics import multimode
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfscope.graph.components import smallest_connected
 from shelfscope.operators.joins import absent, lookup, union_all
 from shelfscope.operators.pairs import both_ways
 from shelfscope.reports.catalogue import best_sellers
-from shelfscope.sources.scratch import LoopState, materialize_measuring
+from shelfscope.sources.scratch import LoopState, materialize, materialize_measuring
 from shelfscope.tables import UNKNOWN_GROUP
 from shelfscope.views import stored_links, undirected, with_group_name
 
 STEPS_PER_SAVE = 6
+STEPS_BEFORE_SPLIT = 24
+MAX_PART_ROUTES = 1_000_000
+
+WAVE = pa.schema([("asin", pa.string()), ("label", pa.string()), ("distance", pa.int32())])
 
 
 def _advance(wave: DataFrame, routes: DataFrame, distance: int, by_majority: bool) -> DataFrame:
@@ -29,34 +39,79 @@ def _advance(wave: DataFrame, routes: DataFrame, distance: int, by_majority: boo
     return offers.groupBy("asin").agg(best).select("asin", "best.label", "best.distance")
 
 
+def _finish_small_parts(
+    frontier: DataFrame, routes: DataFrame, distance: int, by_majority: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Search each small connected part of the open routes to its end, in a task of its own.
+
+    A search that goes on for long is crawling along thin tails, which no longer hang together.
+    Returns what it reaches in parts of up to MAX_PART_ROUTES, and the routes of the larger parts.
+    """
+
+    def search(part: pa.Table) -> pa.Table:
+        targets, labels = defaultdict(list), {}
+        for route in part.to_pylist():
+            targets[route["asin"]].append(route["target"])
+            if route["label"] is not None:
+                labels[route["asin"]] = route["label"]
+        reached, steps = {}, distance
+        while labels:
+            offers, steps = defaultdict(list), steps + 1
+            for asin, label in labels.items():
+                for target in targets[asin]:
+                    offers[target].append(label)
+            labels = {
+                asin: min(multimode(offered) if by_majority else offered)
+                for asin, offered in offers.items()
+                if asin not in reached
+            }
+            reached |= {asin: (asin, label, steps) for asin, label in labels.items()}
+        return pa.table(list(zip(*reached.values())), schema=WAVE)
+
+    edges = undirected(routes.select("asin", F.col("target").alias("similar_asin")))
+    parts = smallest_connected(edges).toDF("part", "asin")
+    placed = materialize(
+        routes.join(parts, "asin", "left")
+        .withColumn("part", F.coalesce("part", "asin"))
+        .join(frontier.select("asin", "label"), "asin", "left")
+    )
+    sizes = placed.groupBy("part").agg(
+        (F.count("*") <= MAX_PART_ROUTES).alias("is_small"), F.count("label").alias("n_entrances")
+    )
+    entered = lookup(placed, sizes.where(F.col("n_entrances") > 0), "part")
+    small = entered.where("is_small").select("part", "asin", "target", "label")
+    finished = small.groupBy("part").applyInArrow(search, from_arrow_schema(WAVE))
+    return materialize(finished), entered.where(~F.col("is_small")).select(routes.columns)
+
+
 def spread(seeds: DataFrame, edges: DataFrame, by_majority: bool = False) -> DataFrame:
-    """Breadth-first search from `seeds` (asin, label) along distinct `edges` (asin, target).
+    """Breadth-first search from `seeds` (asin, label) along `edges` (asin, target).
 
     Returns (asin, label, distance) for all that is reached, however far. Among the labels that
     arrive first a product takes the smallest, or with `by_majority` the smallest most frequent one.
-    Edges into reached products are dropped as the search goes, so its later steps cost little.
+    Routes into reached products are dropped as the search goes, so its later steps cost little.
     """
-
-    def still_open(routes: DataFrame, reached: DataFrame) -> DataFrame:
-        return absent(routes, reached.select(F.col("asin").alias("target")), ["target"])
-
     ends = F.array(
         F.struct("asin", F.lit(1).alias("length")),
         F.struct(F.col("target").alias("asin"), F.lit(0).alias("length")),
     )
     routes = edges.select("target", F.inline(ends)).distinct()
-    waves = [seeds.withColumn("distance", F.lit(0))]
-    state, distance, farthest = LoopState(), 0, 0
-    while farthest == distance:
-        routes, _ = state.save(still_open(routes, waves[-1]))
-        wave = waves[-1].where(F.col("distance") == distance)
+    wave = seeds.withColumn("distance", F.lit(0))
+    state, reached, distance, split_at = LoopState(), [wave], 0, STEPS_BEFORE_SPLIT
+    while True:
+        routes, _ = state.save(absent(routes, wave.withColumnRenamed("asin", "target"), ["target"]))
+        wave = wave.where(F.col("distance") == distance)
+        if distance >= split_at:
+            finished, routes = _finish_small_parts(wave, routes, distance, by_majority)
+            reached.append(finished)
+            split_at *= 2
         for _ in range(STEPS_PER_SAVE):
             distance += 1
             wave = _advance(wave, routes, distance, by_majority)
         wave, seen = materialize_measuring(wave, farthest=F.max("distance"))
-        waves.append(wave)
-        farthest = seen["farthest"]
-    return union_all(waves)
+        reached.append(wave)
+        if seen["farthest"] != distance:
+            return union_all(reached)
 
 
 def hops_to_best_seller(product: DataFrame, product_similar: DataFrame, k: int = 10) -> DataFrame:

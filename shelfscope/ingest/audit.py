@@ -18,10 +18,10 @@ DECLARED_TOTALS = {
     "reviews": r"^  reviews:\s*total:\s*([0-9]*)",
 }
 
-FAULTS = {
-    "n_bad_ratings": "review(s) with a rating outside 1-5",
-    "n_bad_counts": "review(s) with votes or helpful beyond 32 bits",
-    "n_bad_ranks": "product(s) with a salesrank beyond 32 bits",
+REFUSAL_REASONS = {
+    "n_bad_ratings": "a rating outside 1-5",
+    "n_bad_counts": "votes or helpful beyond 32 bits",
+    "n_bad_ranks": "a salesrank beyond 32 bits",
 }
 
 
@@ -40,35 +40,34 @@ def content_counts(dump: lenient.ParsedDump) -> DataFrame:
     )
 
 
-def _fault_counts(dump: lenient.ParsedDump) -> DataFrame:
-    values = dump.entries.select("file_id", "product", "product.salesrank", "review.*")
-    return values.groupBy("file_id").agg(
-        F.count("product").alias("n_products"),
-        F.count("review_date").alias("n_reviews"),
-        F.count_if(bad_rating()).alias("n_bad_ratings"),
-        F.count_if(beyond_int("votes", "helpful")).alias("n_bad_counts"),
-        F.count_if(beyond_int("salesrank")).alias("n_bad_ranks"),
-    )
+def _faults() -> dict[str, Column]:
+    """Tests of a parsed entry for values that the tables cannot hold."""
+    return {
+        "n_bad_ratings": bad_rating("review.rating"),
+        "n_bad_counts": beyond_int("review.votes", "review.helpful"),
+        "n_bad_ranks": beyond_int("product.salesrank"),
+    }
+
+
+def refusal_reason() -> Column:
+    """Why a parsed entry makes its whole file unloadable; null if it does not."""
+    return first_that_applies({REFUSAL_REASONS[name]: test for name, test in _faults().items()})
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file, its products, reviews and faults, and whether a load would accept it."""
-    return (
-        lines.select("file_id")
-        .distinct()
-        .join(_fault_counts(lenient.parse(lines, ["review"])), "file_id", "left")
-        .fillna(0)
-        .withColumn("loadable", F.greatest(*FAULTS) == 0)
+    faults = _faults()
+    counts = (
+        lenient.parse(lines, ["review"])
+        .entries.groupBy("file_id")
+        .agg(
+            F.count("product").alias("n_products"),
+            F.count("review").alias("n_reviews"),
+            *(F.count_if(test).alias(name) for name, test in faults.items()),
+        )
     )
-
-
-def refusals(dump: lenient.ParsedDump) -> dict[int, str]:
-    """The reason for each file that cannot be loaded, by file id."""
-    refused = _fault_counts(dump).where(F.greatest(*FAULTS) > 0)
-    return {
-        file.file_id: "; ".join(f"{file[n]} {fault}" for n, fault in FAULTS.items() if file[n])
-        for file in sorted(refused.collect())
-    }
+    files = lines.select("file_id").distinct().join(counts, "file_id", "left")
+    return files.fillna(0).withColumn("loadable", F.greatest(*faults) == 0)
 
 
 def dropped_lines(lines: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def count_mismatches(lines: DataFrame) -> DataFrame:
         .select(*RECORD, "asin", F.inline("sections"))
         .where(F.col("n_declared") != F.col("n_found"))
     )
-    numbers = lenient.record_texts(lines, "record_start")
+    numbers = lenient.numbered_records(lines)
     return mismatches.join(numbers, list(RECORD)).select(
         "file_id", "record_no", "asin", "section", "n_declared", "n_found"
     )

@@ -155,8 +155,8 @@ def parse(lines: DataFrame, content: Sequence[str] = CONTENT) -> ParsedDump:
     return ParsedDump(entries.select(*DUMP_ORDER, "asin", "product", "links", "tokens", "review"))
 
 
-def record_texts(lines: DataFrame, *kept: str) -> DataFrame:
-    """One row per record: (file_id, record_no, n_lines, record_text), counted from 1 in each file.
+def numbered_records(lines: DataFrame) -> DataFrame:
+    """Every record with its n_lines, its record_text and its record_no, from 1 in each file.
 
     A long record is put in order piece by piece in many tasks; only the pieces are joined in one.
     """
@@ -164,10 +164,10 @@ def record_texts(lines: DataFrame, *kept: str) -> DataFrame:
     def joined(order: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n")
 
+    stripped = {"text": strip_right(F.col("line_text")), "is_filled": ~line_is("empty")}
     records = (
-        with_record_start(lines)
-        .withColumn("text", strip_right(F.col("line_text")))
-        .where(~line_is("empty"))
+        with_record_start(lines.withColumns(stripped))
+        .where("is_filled")
         .groupBy(*RECORD, line_chunk().alias("piece"))
         .agg(F.count("*").alias("n_lines"), joined("line_no").alias("text"))
         .withColumn("first_piece", line_chunk("record_start"))
@@ -175,7 +175,11 @@ def record_texts(lines: DataFrame, *kept: str) -> DataFrame:
         .groupBy(*RECORD, "first_piece")
         .agg(F.sum("n_lines").alias("n_lines"), joined("piece").alias("record_text"))
     )
-    numbered = number_rows(
+    return number_rows(
         records, "record_no", groups=["file_id"], chunk=F.col("first_piece"), order=["record_start"]
     )
-    return numbered.select("file_id", "record_no", "n_lines", "record_text", *kept)
+
+
+def record_texts(lines: DataFrame) -> DataFrame:
+    """(file_id, record_no, n_lines, record_text), also for records that are no products."""
+    return numbered_records(lines).select("file_id", "record_no", "n_lines", "record_text")

@@ -9,6 +9,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from shelfscope.ingest import audit, lenient
 from shelfscope.loading.normalize import new_rows, offered_rows
 from shelfscope.operators.counts import table_counts
 from shelfscope.sources.dump_files import DumpFiles, read_dump_folder
-from shelfscope.sources.scratch import materialize
+from shelfscope.sources.scratch import materialize_measuring
 from shelfscope.sources.warehouse import Warehouse, Written
 from shelfscope.tables import WAREHOUSE_TABLES, Table, parents_first
 
@@ -68,11 +70,18 @@ class LoadResult:
 
 def prepare_batch(files: DumpFiles) -> Batch:
     """Parse the files once and check them. One value that a table cannot hold refuses its file."""
-    entries = materialize(lenient.parse(files.lines).entries)
-    refused = audit.refusals(lenient.ParsedDump(entries))
-    refused.update(dict.fromkeys(files.undecodable, "not valid UTF-8"))
-    for file_id, reason in refused.items():
-        log.warning("refused dump file %s: %s", files.names.get(file_id, file_id), reason)
+    reason = audit.refusal_reason()
+    entries, seen = materialize_measuring(
+        lenient.parse(files.lines).entries,
+        faults=F.collect_set(F.when(reason.isNotNull(), F.struct("file_id", reason))),
+    )
+    faults = [*map(tuple, seen["faults"]), *((n, "not valid UTF-8") for n in files.undecodable)]
+    refused = {
+        file_id: "; ".join(text for _, text in of_file)
+        for file_id, of_file in groupby(sorted(faults), key=itemgetter(0))
+    }
+    for file_id, reasons in refused.items():
+        log.warning("refused dump file %s: %s", files.names.get(file_id, file_id), reasons)
     return Batch(lenient.ParsedDump(entries.where(~F.col("file_id").isin(*refused))), refused)
 
 

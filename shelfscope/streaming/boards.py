@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import means
 from shelfscope.loading import feeds
-from shelfscope.operators.joins import absent_from_large, union_all
+from shelfscope.operators.joins import absent, absent_from_large, union_all
+from shelfscope.operators.ranking import top_k
 from shelfscope.reports import catalogue
-from shelfscope.sources.scratch import materialize
+from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.current_rows import CurrentRows
 from shelfscope.streaming.runner import Pace, first_arrivals, run_stream
@@ -49,6 +50,9 @@ TOP_SELLERS = Table(
     {**PLACE_COLUMNS, "asin": "string", "title": "string", "salesrank": "int"},
     key=tuple(PLACE_COLUMNS),
 )
+SELLER_RESERVE = Table(
+    "seller_reserve", {**TOP_SELLERS.columns, "is_fence": "boolean"}, key=TOP_SELLERS.key
+)
 TOP_REVIEWERS = Table(
     "top_reviewer",
     {**PLACE_COLUMNS, "customer_id": "string", "num_reviews": "bigint"},
@@ -93,21 +97,43 @@ def stream_daily_avg_rating(
     return DAILY_RATINGS.read(warehouse).select("asin", "review_date", "n_reviews", mean)
 
 
+def _seller_reserve(candidates: DataFrame, size: int) -> DataFrame:
+    """The first `size` candidates of each group, and the next one as a fence."""
+    order = ["salesrank", "asin", F.desc("is_fence")]
+    listed = top_k(candidates.where(F.col("salesrank") > 0), ["group_name"], order, size + 1)
+    return listed.withColumn("is_fence", F.col("is_fence") | (F.col("place") > size))
+
+
 def stream_top_sellers(
-    warehouse: Warehouse, crawl_dir: str, pace: Pace = Pace(), k: int = 10
+    warehouse: Warehouse, crawl_dir: str, pace: Pace = Pace(), k: int = 10, spare: int = 200
 ) -> DataFrame:
     """The `k` best sellers of each group, by each product's newest crawl.
 
-    All products are kept, because one that drops out of a list makes room for the next.
+    A product that drops out makes room for the next, so each group keeps `spare` runners-up. They
+    end at a fence: a row that marks the rank from which products may be missing. A batch merges its
+    changes into this reserve, and all products are ranked anew only if a fence reaches the top `k`.
     """
+    is_fence = F.col("is_fence")
+
+    def as_candidates(products: DataFrame) -> DataFrame:
+        return products.withColumn("is_fence", F.lit(False))
 
     def advance(crawls: DataFrame) -> None:
         known = LATEST_CRAWLS.read(warehouse, only=crawls.select("asin").distinct())
-        LATEST_CRAWLS.update(warehouse, feeds.latest_crawls(known.unionByName(crawls)))
-        lists = catalogue.top_sellers_per_group(LATEST_CRAWLS.read(warehouse), k)
-        warehouse.write(replace={TOP_SELLERS: lists})
+        changed = LATEST_CRAWLS.update(warehouse, feeds.latest_crawls(known.unionByName(crawls)))
+        old = warehouse.read(SELLER_RESERVE)
+        kept = [old.where(is_fence), absent(old.where(~is_fence), changed, ["asin"])]
+        reserve, seen = materialize_measuring(
+            _seller_reserve(union_all([*kept, as_candidates(changed)]), k + spare),
+            n_exhausted=F.count_if(is_fence & (F.col("place") <= k)),
+        )
+        if seen["n_exhausted"]:
+            everything = as_candidates(LATEST_CRAWLS.read(warehouse))
+            reserve = materialize(_seller_reserve(everything, k + spare))
+        lists = reserve.where(F.col("place") <= k)
+        warehouse.write(replace={SELLER_RESERVE: reserve, TOP_SELLERS: lists})
 
-    warehouse.create_missing([LATEST_CRAWLS.table, TOP_SELLERS])
+    warehouse.create_missing([LATEST_CRAWLS.table, SELLER_RESERVE, TOP_SELLERS])
     crawls = feeds.usable_crawls(pace.read_feed(warehouse.spark, PRODUCT_FEED, crawl_dir))
     run_stream(warehouse, "top_sellers", crawls, advance, pace)
     return warehouse.read(TOP_SELLERS)

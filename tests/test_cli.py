@@ -16,7 +16,7 @@ def test_load_then_report(tmp_path, capsys, caplog):
     dump = write_dump(tmp_path / "dump", TEXT, UNLOADABLE_TEXT)
     assert main(["load", dump, str(tmp_path / "warehouse"), "--dashboard", "--asin", "A0"]) == 0
     assert titles(capsys.readouterr().out) == ["load", *PRODUCT_REPORTS, *CATALOGUE_REPORTS]
-    assert "refused dump file dump-2.txt: 1 review(s) with a rating outside 1-5" in caplog.text
+    assert "refused dump file dump-2.txt: a rating outside 1-5" in caplog.text
 
 
 def test_a_read_failure_writes_nothing_and_runs_no_report(tmp_path, capsys):

@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from shelfscope.graph import doubling
+from shelfscope.graph import doubling, spreading
 from shelfscope.plans import graphs
 from shelfscope.plans.sql import statements, with_shared_parts
 from tests.support import assert_matches_sql, assert_rows, database, frame, rows_of, write_tables
@@ -72,6 +72,10 @@ def spread(labels, edges, choose=min):
     return reached
 
 
+def majority(votes):
+    return max(sorted(votes), key=votes.count)
+
+
 def components(graph):
     smallest, edges = {}, graph.edges
     for asin in sorted(graph.products):
@@ -114,11 +118,34 @@ def test_hops_to_best_seller(spark, graph):
 def test_infer_group_from_links(spark, graph):
     groups = {asin: group for asin, (*_, group) in graph.products.items()}
     known = {asin: group for asin, group in groups.items() if group not in (None, "Unknown")}
-    reached = spread(known, graph.edges, lambda votes: max(sorted(votes), key=votes.count))
+    reached = spread(known, graph.edges, majority)
     expected = [(asin, *reached.get(asin, (None, None))) for asin in graph.products.keys() - known]
     assert_rows(graphs.infer_group_from_links(spark, graph.folder), expected)
 
 
+@pytest.mark.parametrize("by_majority", [False, True])
+def test_long_tails_are_searched_to_their_ends(spark, monkeypatch, by_majority):
+    """One tail is finished in a task; the other is too large for that, and stays distributed."""
+    monkeypatch.setattr(spreading, "STEPS_BEFORE_SPLIT", spreading.STEPS_PER_SAVE)
+    monkeypatch.setattr(spreading, "MAX_PART_ROUTES", 20_000)
+    seeds = {"a0": "Toy", "b0": "Book", "c0": "Toy", "z0": "Map"}
+    edges = [
+        *(edge for lane in "abc" for edge in pairwise([*(f"{lane}{n}" for n in range(900)), "j"])),
+        *pairwise(["j", "k", "l", "j"]),
+        *pairwise(f"z{n}" for n in range(15)),
+        *(("z9", f"leaf{n}") for n in range(10_000)),
+        ("island", "islet"),
+    ]
+    result = spreading.spread(
+        frame(spark, "asin string, label string", seeds.items()),
+        frame(spark, "asin string, target string", edges),
+        by_majority,
+    )
+    expected = spread(seeds, edges, majority if by_majority else min)
+    assert expected["l"] == ("Toy" if by_majority else "Book", 902)
+    assert_rows(result, [(node, *found) for node, found in expected.items()])
+
+
 @pytest.mark.parametrize("graph", ["chains"], indirect=True)
 def test_a_long_chain_of_better_sellers(spark, graph):
     result = graphs.better_seller_chain(spark, graph.folder)

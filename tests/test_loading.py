@@ -52,9 +52,7 @@ def test_a_load_fills_seven_tables_and_refuses_a_faulty_file_whole(spark, first_
         ("review", 6, 5),
         ("reviewer", 3, 3),
     ]
-    assert first_load.refused == {
-        2: "1 review(s) with a rating outside 1-5; 1 product(s) with a salesrank beyond 32 bits"
-    }
+    assert first_load.refused == {2: "a rating outside 1-5; a salesrank beyond 32 bits"}
 
 
 def test_the_dashboard_of_the_loaded_tables(first_load):

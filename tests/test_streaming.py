@@ -134,14 +134,15 @@ def test_daily_avg_rating(feed, run_with_outages):
     assert_rows(run_with_outages(boards.stream_daily_avg_rating, reviews), expected)
 
 
-def test_top_sellers(feed, run_with_outages):
+@pytest.mark.parametrize("spare", [0, 2])
+def test_top_sellers_with_and_without_enough_runners_up(feed, run_with_outages, spare):
     crawls = feed(
         PRODUCT_FEED,
         [(rank, NOON, asin, None, rank, "Book") for rank, asin in enumerate("ABCDE", 1)],
         [(6, after(hours=1), "A", None, None, "Book"), (7, NOON, "B", "Moved", 2, None)],
         [(8, after(hours=-1), "E", "Stale", 1, "Book")],
     )
-    assert rows_of(run_with_outages(boards.stream_top_sellers, crawls, k=2)) == [
+    assert rows_of(run_with_outages(boards.stream_top_sellers, crawls, k=2, spare=spare)) == [
         ("Book", 1, "C", None, 3),
         ("Book", 2, "D", None, 4),
         ("Unknown", 1, "B", "Moved", 2),
