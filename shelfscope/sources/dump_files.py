@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -23,7 +24,7 @@ from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import DUMP_LINES
 
 NUMBER_IN_NAME = re.compile(r"(?:^-)?[0-9]+")
-MAX_BROADCAST_BLOCKS = 2_000_000
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -55,18 +56,27 @@ def read_dump_folder(spark: SparkSession, folder: str) -> DumpFiles:
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Lines with their file and block. Only a line feed ends a line, so a CR stays in the text."""
     return reader.text(str(folder), lineSep="\n").select(
-        "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("line_text")
+        "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text")
     )
 
 
-def assign_file_ids(names: Iterable[str]) -> dict[int, str]:
-    """Use the numbers in the names if each has one of its own; else count in name order."""
-    names = sorted(names)
-    found = ((NUMBER_IN_NAME.findall(name), name) for name in names)
-    numbered = {int(numbers[0]): name for numbers, name in found if len(numbers) == 1}
-    if len(numbered) == len(names) and all(-(2**63) <= number < 2**63 for number in numbered):
+def _file_name(uri: str) -> str:
+    return unquote(uri.rpartition("/")[2])
+
+
+def _natural_order(uri: str) -> tuple:
+    pieces = re.split(r"([0-9]+)", uri)
+    return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)], uri
+
+
+def assign_file_ids(uris: Iterable[str]) -> dict[int, str]:
+    """Use the numbers in the file names if each has one of its own; else count in natural order."""
+    uris = sorted(uris, key=_natural_order)
+    found = ((NUMBER_IN_NAME.findall(_file_name(uri)), uri) for uri in uris)
+    numbered = {int(numbers[0]): uri for numbers, uri in found if len(numbers) == 1}
+    if len(numbered) == len(uris) and all(-(2**63) <= number < 2**63 for number in numbered):
         return numbered
-    return dict(enumerate(names, start=1))
+    return dict(enumerate(uris, start=1))
 
 
 def number_lines(scan: DataFrame) -> DumpFiles:
@@ -76,27 +86,28 @@ def number_lines(scan: DataFrame) -> DumpFiles:
     """
     saved, seen = materialize_measuring(
         scan.withColumn("position", F.monotonically_increasing_id()),
-        names=F.collect_set("file_name"),
-        undecodable=F.collect_set(F.when(~F.is_valid_utf8("line_text"), F.col("file_name"))),
+        uris=F.collect_set("file_path"),
+        undecodable=F.collect_set(F.when(~F.is_valid_utf8("line_text"), F.col("file_path"))),
         last_task=F.max(F.spark_partition_id()),
     )
-    names = assign_file_ids(seen["names"])
-    block = ["file_name", "file_block_start"]
-    so_far = Window.partitionBy("file_name").orderBy("file_block_start")
+    uris, undecodable = assign_file_ids(seen["uris"]), set(seen["undecodable"])
+    block = ["file_path", "file_block_start"]
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     blocks = (
         saved.groupBy(block)
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
         .select(*block, (F.sum("n_lines").over(so_far) - F.col("last_position")).alias("shift"))
-        .join(file_table(scan.sparkSession, "file_name", names), "file_name")
+        .join(file_table(saved.sparkSession, "file_path", uris), "file_path")
     )
     # A task reads at most one full block, and each file leaves at most one shorter block.
-    if len(names) + (seen["last_task"] or 0) < MAX_BROADCAST_BLOCKS:
+    if len(uris) + (seen["last_task"] or 0) < MAX_BROADCAST_BLOCKS:
         blocks = F.broadcast(blocks)
-    lines = saved.join(blocks, block).select(
-        "file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return DumpFiles(
+        saved.join(blocks, block).select("file_id", line_no, "line_text"),
+        names={file_id: _file_name(uri) for file_id, uri in uris.items()},
+        undecodable=[file_id for file_id, uri in uris.items() if uri in undecodable],
     )
-    undecodable = set(seen["undecodable"])
-    return DumpFiles(lines, names, [key for key, name in names.items() if name in undecodable])
 
 
 def file_table(spark: SparkSession, column: str, texts: dict[int, str]) -> DataFrame:

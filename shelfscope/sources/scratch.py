@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfscope.sources.folders import FreshFolder
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope_folder: ContextVar[str] = ContextVar("scope_folder")
+_scope_session: ContextVar[SparkSession] = ContextVar("scope_session")
 
 
 @cache
@@ -40,18 +41,23 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
     """A path for intermediate data that nothing has used yet."""
-    return FreshFolder(spark, _scope.get() or shared_root(spark), label)
+    return FreshFolder(spark, _scope_folder.get(None) or shared_root(spark), label)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends."""
+    """Remove the scratch tables made inside the block when it ends.
+
+    They are read back through `spark`. That frees a saved micro-batch from its stream's own
+    session, in which Spark turns adaptive execution off.
+    """
     folder = scratch_folder(spark, "scope")
-    token = _scope.set(folder.path)
+    tokens = [_scope_folder.set(folder.path), _scope_session.set(spark)]
     try:
         yield
     finally:
-        _scope.reset(token)
+        for token in tokens:
+            token.var.reset(token)
         folder.remove()
 
 
@@ -83,7 +89,7 @@ class LoopState:
         self._folder: FreshFolder | None = None
 
     def save(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        spark = rows.sparkSession
+        spark = _scope_session.get(rows.sparkSession)
         folder = scratch_folder(spark, "table")
         measured = write_measuring(rows, folder.path, **measures)
         if self._folder:

@@ -25,18 +25,25 @@ INPUT_TABLES = (
     tables.REMOVAL_REQUESTS,
 )
 
-# Small pages and a small young generation keep a JVM that runs thousands of tiny tasks lean.
+# Small buffers and quick compilation suit a JVM that runs thousands of tiny tasks.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -Xmn400m -XX:MetaspaceSize=512m"
+    " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
 LOCAL_SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:MetaspaceSize=512m",
-    "spark.buffer.pageSize": "2m",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -28,12 +28,20 @@ def test_compressed_files_and_names_with_spaces_are_read(spark, tmp_path):
     assert_rows(lines, numbered(1, TEXT) + numbered(2, "Id: 1"))
 
 
+def test_files_of_one_name_in_several_folders_stay_apart(spark, tmp_path):
+    write_dump(tmp_path / "day-9", TEXT)
+    write_dump(tmp_path / "day-10", "Id: 1\n")
+    lines = read_dump_folder(spark, str(tmp_path / "*")).lines
+    assert_rows(lines, numbered(1, TEXT) + numbered(2, "Id: 1"))
+
+
 @pytest.mark.parametrize(
     "expected",
     [
         {9: "dump-9.txt", 10: "dump-10.txt"},
         {1: "a.txt", 2: "b-7.txt"},
         {1: "01.txt", 2: "1.txt"},
+        {1: "9.txt.bz2", 2: "10.txt.bz2"},
         {1: "2024-12.txt", 2: "2025-01.txt"},
     ],
 )

@@ -4,11 +4,15 @@ import pytest
 
 from shelfscope.cli import JOBS
 from shelfscope.plans.sql import statements
+from shelfscope.session import concurrently
 from tests.support import assert_matches_sql
 
 STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, any_dir, name):
-    assert_matches_sql(JOBS[name](spark, any_dir), STATEMENTS[name], any_dir)
+def test_job_agrees_with_its_sql_on_all_sets_of_tables(spark, folders, name):
+    def compare(folder):
+        assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
+
+    concurrently(spark, compare, folders.values())

@@ -13,7 +13,7 @@ from shelfscope.plans.loads import check_warehouse_integrity
 from shelfscope.sources.folders import Folder
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming import arrivals, boards, current_rows, loads, sessions
-from shelfscope.streaming.runner import Pace
+from shelfscope.streaming.runner import Pace, first_arrivals, run_stream
 from shelfscope.tables import PRODUCT_FEED, REVIEW, REVIEW_FEED, REVIEWER
 from tests.sample_dump import LATER_TEXT, TEXT, UNLOADABLE_TEXT, write_dump
 from tests.support import arrow_table, assert_rows, rows_of, write_tables
@@ -89,6 +89,17 @@ def run_with_outages(spark, root, monkeypatch):
     return run
 
 
+def test_the_work_on_a_stateful_batch_is_planned_adaptively(spark, root, feed):
+    entries = Pace().read_feed(spark, REVIEW_FEED, feed(REVIEW_FEED, [entry(1, "A", "C1")]))
+    settings = []
+
+    def note(batch):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    run_stream(Warehouse(spark, root), "probe", first_arrivals(entries, ["asin"]), note, Pace())
+    assert settings == ["true"]
+
+
 def test_dump_load(spark, root, tmp_path, run_with_outages):
     # The fourth file is corrupted on purpose.
     write_dump(tmp_path / "dumps", TEXT, UNLOADABLE_TEXT, LATER_TEXT, b"ASIN: \xff\n", TEXT)
