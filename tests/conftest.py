@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+from functools import cache
+
 import pytest
 
+from shelfscope.session import concurrently
 from shelfscope.sources.scratch import scratch_scope
 from tests.awkward import awkward_tables
 from tests.support import local_session, sample_dir, write_tables
@@ -33,6 +36,17 @@ def any_dir(request, folders):
     return folders[request.param]
 
 
+@pytest.fixture(scope="module")
+def run(spark, folders):
+    """A job's result on one of the folders. To save time it runs on all of them at once."""
+
+    @cache
+    def on_all_folders(job):
+        return concurrently(spark, lambda folder: job(spark, folder).toArrow(), folders.values())
+
+    return lambda job, folder: spark.createDataFrame(on_all_folders(job)[folder])
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -27,26 +27,31 @@ class Graph:
         return {edge for a, b in self.links if a != b for edge in ((a, b), (b, a))}
 
 
+@pytest.fixture(scope="module")
+def folders(folders, tmp_path_factory):
+    """Adds tables with a long one-way chain, a long two-way chain and a long ring."""
+    names = [f"P{n}" for n in Random(4).sample(range(1000), 3 * CHAIN_LENGTH)]
+    one_way, two_way, ring = (names[start::3] for start in range(3))
+    chains = write_tables(
+        tmp_path_factory.mktemp("chains"),
+        product_group=[(1, "Book"), (2, "Unknown")],
+        product=[
+            *((asin, None, 1 - n, 2) for n, asin in enumerate(names[:-3], 1)),
+            *((asin, None, 1, 1) for asin in names[-3:-1]),
+            (names[-1], None, None, 2),
+        ],
+        product_similar=[
+            *pairwise(one_way),
+            *pairwise(two_way + two_way[::-1]),
+            *pairwise(ring + ring[:1]),
+        ],
+    )
+    return folders | {"chains": chains}
+
+
 @pytest.fixture(params=["sample", "awkward", "empty", "chains"])
-def graph(request, folders, tmp_path):
-    folder = folders.get(request.param)
-    if folder is None:
-        names = [f"P{n}" for n in Random(4).sample(range(1000), 3 * CHAIN_LENGTH)]
-        one_way, two_way, ring = (names[start::3] for start in range(3))
-        folder = write_tables(
-            tmp_path,
-            product_group=[(1, "Book"), (2, "Unknown")],
-            product=[
-                *((asin, None, 1 - n, 2) for n, asin in enumerate(names[:-3], 1)),
-                *((asin, None, 1, 1) for asin in names[-3:-1]),
-                (names[-1], None, None, 2),
-            ],
-            product_similar=[
-                *pairwise(one_way),
-                *pairwise(two_way + two_way[::-1]),
-                *pairwise(ring + ring[:1]),
-            ],
-        )
+def graph(request, folders):
+    folder = folders[request.param]
     tables = database(folder)
     named = """SELECT asin, salesrank, group_id, group_name
                FROM product NATURAL LEFT JOIN product_group"""
@@ -84,14 +89,14 @@ def components(graph):
     return smallest
 
 
-def test_components(spark, graph):
+def test_components(run, graph):
     smallest = components(graph)
     sizes = Counter(smallest.values())
     expected = [(asin, first, sizes[first]) for asin, first in smallest.items()]
-    assert_rows(graphs.similar_components(spark, graph.folder), expected)
+    assert_rows(run(graphs.similar_components, graph.folder), expected)
 
 
-def test_pagerank_is_within_half_a_percent_of_the_solution(spark, graph):
+def test_pagerank_is_within_half_a_percent_of_the_solution(run, graph):
     index = {asin: position for position, asin in enumerate(graph.products)}
     passes = np.zeros((len(index), len(index)))
     for source, target in graph.links:
@@ -99,12 +104,12 @@ def test_pagerank_is_within_half_a_percent_of_the_solution(spark, graph):
     passes[:, passes.sum(axis=0) == 0] = 1
     system = np.eye(len(index)) - 0.85 * passes / passes.sum(axis=0)
     exact = dict(zip(index, np.linalg.solve(system, np.full(len(index), 0.15))))
-    scores = dict(rows_of(graphs.similar_pagerank(spark, graph.folder)))
+    scores = dict(rows_of(run(graphs.similar_pagerank, graph.folder)))
     assert scores == pytest.approx(exact, rel=0.005)
     assert all(score >= 0.15 for score in scores.values())
 
 
-def test_hops_to_best_seller(spark, graph):
+def test_hops_to_best_seller(run, graph):
     ranked = defaultdict(list)
     for asin, (salesrank, group_id, _) in graph.products.items():
         if (salesrank or 0) > 0:
@@ -112,15 +117,15 @@ def test_hops_to_best_seller(spark, graph):
     best = {asin: asin for group in ranked.values() for _, asin in sorted(group)[:10]}
     reached = spread(best, [(target, source) for source, target in graph.links])
     expected = [(asin, *reversed(reached.get(asin, (None, None)))) for asin in graph.products]
-    assert_rows(graphs.hops_to_best_seller(spark, graph.folder), expected)
+    assert_rows(run(graphs.hops_to_best_seller, graph.folder), expected)
 
 
-def test_infer_group_from_links(spark, graph):
+def test_infer_group_from_links(run, graph):
     groups = {asin: group for asin, (*_, group) in graph.products.items()}
     known = {asin: group for asin, group in groups.items() if group not in (None, "Unknown")}
     reached = spread(known, graph.edges, majority)
     expected = [(asin, *reached.get(asin, (None, None))) for asin in graph.products.keys() - known]
-    assert_rows(graphs.infer_group_from_links(spark, graph.folder), expected)
+    assert_rows(run(graphs.infer_group_from_links, graph.folder), expected)
 
 
 @pytest.mark.parametrize("by_majority", [False, True])
@@ -153,8 +158,8 @@ def test_a_long_chain_of_better_sellers(spark, graph):
     assert max(rows_of(result, "n_steps")) == (CHAIN_LENGTH - 2,)
 
 
-def test_communities_are_dense_and_stay_inside_components(spark, graph):
-    result = rows_of(graphs.similar_communities(spark, graph.folder))
+def test_communities_are_dense_and_stay_inside_components(run, graph):
+    result = rows_of(run(graphs.similar_communities, graph.folder))
     community = {asin: first for asin, first, _ in result}
     sizes, component = Counter(community.values()), components(graph)
     assert sorted(asin for asin, _, _ in result) == sorted(graph.products)
@@ -169,8 +174,8 @@ def test_communities_are_dense_and_stay_inside_components(spark, graph):
         assert inside - sum((volume / len(edges)) ** 2 for volume in volumes) > 0.6
 
 
-def test_communities_do_not_depend_on_partitioning(spark, folders, configure):
-    first = rows_of(graphs.similar_communities(spark, folders["awkward"]))
+def test_communities_do_not_depend_on_partitioning(spark, run, folders, configure):
+    first = rows_of(run(graphs.similar_communities, folders["awkward"]))
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert rows_of(graphs.similar_communities(spark, folders["awkward"])) == first
 
@@ -184,10 +189,10 @@ def closure(steps):
     ]
 
 
-def test_category_closure(spark, any_dir):
+def test_category_closure(run, any_dir):
     query = "-- uses: strict_dump\nSELECT DISTINCT node_id, child_id FROM strict_step"
     steps = database(any_dir).sql(with_shared_parts(query)).filter("child_id NOT NULL").fetchall()
-    assert_rows(graphs.category_closure(spark, any_dir), closure(steps))
+    assert_rows(run(graphs.category_closure, any_dir), closure(steps))
 
 
 def test_category_closure_of_a_deep_cycle_with_a_shortcut(spark):

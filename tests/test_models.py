@@ -16,10 +16,10 @@ EARLIER = f"review_date < '{predictions.CUTOFF}'"
 HELD_OUT = "right(asin, 1) IN ('3', '7')"
 
 
-def with_result(spark, job, folder):
+def with_result(run, job, folder):
     """A function that runs SQL over a folder's tables and the job's output, named `result`."""
     tables = database(folder)
-    tables.register("result", job(spark, folder).toArrow())
+    tables.register("result", run(job, folder).toArrow())
     return lambda query: tables.sql(query).fetchall()
 
 
@@ -39,7 +39,7 @@ def grouped(pairs):
     return groups
 
 
-def assert_fair_ratings(spark, folder):
+def assert_fair_ratings(result, folder):
     reviews = database(folder).sql("FROM review WHERE rating NOT NULL").df()
     (product, asins), (customer, _) = reviews.asin.factorize(), reviews.customer_id.factorize()
     centred = reviews.rating.to_numpy(float) - reviews.rating.mean()
@@ -48,12 +48,11 @@ def assert_fair_ratings(spark, folder):
         harshness = np.bincount(customer, centred - effect[product]) / (np.bincount(customer) + 5)
         effect = np.bincount(product, centred - harshness[customer]) / (np.bincount(product) + 5)
     expected = dict(zip(zip(asins, np.bincount(product)), effect + reviews.rating.mean()))
-    result = rows_of(predictions.debiased_product_ratings(spark, folder))
-    assert {row[:2]: row[2] for row in result} == pytest.approx(expected, abs=0.0005)
+    assert {row[:2]: row[2] for row in rows_of(result)} == pytest.approx(expected, abs=0.0005)
 
 
-def test_debiased_ratings_reach_the_minimum(spark, any_dir):
-    assert_fair_ratings(spark, any_dir)
+def test_debiased_ratings_reach_the_minimum(run, any_dir):
+    assert_fair_ratings(run(predictions.debiased_product_ratings, any_dir), any_dir)
 
 
 def test_debiased_ratings_reach_the_minimum_on_dense_islands(spark, tmp_path):
@@ -63,7 +62,8 @@ def test_debiased_ratings_reach_the_minimum_on_dense_islands(spark, tmp_path):
         for rating, n_reviews in ((1, 200), (4, 90), (5, 400))
         for n in range(n_reviews)
     ]
-    assert_fair_ratings(spark, write_tables(tmp_path, review=reviews))
+    folder = write_tables(tmp_path, review=reviews)
+    assert_fair_ratings(predictions.debiased_product_ratings(spark, folder), folder)
 
 
 @pytest.mark.parametrize(
@@ -78,8 +78,8 @@ def test_debiased_ratings_reach_the_minimum_on_dense_islands(spark, tmp_path):
         ),
     ],
 )
-def test_review_predictions(spark, folders, any_dir, job, truth, bounds, max_error_ratio):
-    sql = with_result(spark, job, any_dir)
+def test_review_predictions(run, folders, any_dir, job, truth, bounds, max_error_ratio):
+    sql = with_result(run, job, any_dir)
     later = sql(f"SELECT asin, customer_id, review_date FROM review WHERE NOT {EARLIER}")
     result = sql("FROM result")
     assert sorted(row[:3] for row in result) == sorted(later)
@@ -92,8 +92,8 @@ def test_review_predictions(spark, folders, any_dir, job, truth, bounds, max_err
         assert ratio < max_error_ratio
 
 
-def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, folders, any_dir):
-    sql = with_result(spark, predictions.recommend_products, any_dir)
+def test_recommendations_are_new_to_the_customer_and_beat_popularity(run, folders, any_dir):
+    sql = with_result(run, predictions.recommend_products, any_dir)
     reviews = "SELECT customer_id, asin FROM review WHERE customer_id <> 'CGUEST' AND"
     known, later = grouped(sql(f"{reviews} {EARLIER}")), grouped(sql(f"{reviews} NOT {EARLIER}"))
     popularity = Counter(asin for asins in known.values() for asin in asins)
@@ -113,8 +113,8 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, fold
         assert hits > 1.1 * popular_hits
 
 
-def test_suggested_links_are_new_and_recover_hidden_ones(spark, folders, any_dir):
-    sql = with_result(spark, predictions.suggest_similar_links, any_dir)
+def test_suggested_links_are_new_and_recover_hidden_ones(run, folders, any_dir):
+    sql = with_result(run, predictions.suggest_similar_links, any_dir)
     products = {asin for (asin,) in sql("SELECT asin FROM product")}
     visible = grouped(sql(f"FROM product_similar WHERE NOT {HELD_OUT}"))
     lists = lists_of(sql("FROM result"))
@@ -127,8 +127,8 @@ def test_suggested_links_are_new_and_recover_hidden_ones(spark, folders, any_dir
         assert np.mean([target in lists[asin] for asin, target in hidden]) > 0.25
 
 
-def test_groups_are_predicted_from_titles(spark, folders, any_dir):
-    sql = with_result(spark, predictions.classify_product_group, any_dir)
+def test_groups_are_predicted_from_titles(run, folders, any_dir):
+    sql = with_result(run, predictions.classify_product_group, any_dir)
     titled = sql(f"""SELECT asin, title, nullif(group_name, 'Unknown'), {HELD_OUT}
                      FROM product NATURAL LEFT JOIN product_group WHERE title NOT NULL""")
     taught = Counter(group for _, _, group, held in titled if group is not None and not held)
@@ -146,8 +146,8 @@ def test_groups_are_predicted_from_titles(spark, folders, any_dir):
         assert n_errors < 0.6 * sum(group != commonest for group, _ in pairs)
 
 
-def test_salesranks_are_estimated(spark, folders, any_dir):
-    sql = with_result(spark, predictions.estimate_salesrank, any_dir)
+def test_salesranks_are_estimated(run, folders, any_dir):
+    sql = with_result(run, predictions.estimate_salesrank, any_dir)
     wanted = sql(f"""SELECT asin, coalesce(salesrank > 0, false) AS ranked FROM product
                      WHERE NOT ranked OR {HELD_OUT}""")
     result = sql("FROM result")
@@ -162,8 +162,8 @@ def test_salesranks_are_estimated(spark, folders, any_dir):
         assert ratio < 0.65
 
 
-def test_segments_are_tight(spark, any_dir):
-    result = predictions.segment_reviewers(spark, any_dir)
+def test_segments_are_tight(run, any_dir):
+    result = run(predictions.segment_reviewers, any_dir)
     query = """SELECT customer_id, count(*), avg(rating) AS kind,
                       avg(if(votes > 0, helpful / votes, 0)) AS useful
                FROM review GROUP BY ALL HAVING kind + useful NOT NULL"""
@@ -206,13 +206,13 @@ LEAKS = {
 
 
 @pytest.mark.parametrize("name", LEAKS)
-def test_held_out_data_does_not_reach_the_model(spark, folders, tmp_path, name):
+def test_held_out_data_does_not_reach_the_model(spark, run, folders, tmp_path, name):
     job, (table, is_hidden, change) = getattr(predictions, name), LEAKS[name]
     tables = awkward_tables()
     assert any(map(is_hidden, tables[table]))
     tables[table] = [change(row) if is_hidden(row) else row for row in tables[table]]
     changed = write_tables(tmp_path, **tables)
-    assert_rows(job(spark, changed), rows_of(job(spark, folders["awkward"])))
+    assert_rows(job(spark, changed), rows_of(run(job, folders["awkward"])))
 
 
 def test_a_planted_ring_gets_the_highest_suspicion(spark, tmp_path):

@@ -24,10 +24,10 @@ def assert_close_counts(result, truth):
         assert estimated[key] >= 1 and abs(estimated[key] - count) <= max(2, 0.05 * count)
 
 
-def test_category_reviewers(spark, any_dir):
+def test_category_reviewers(run, any_dir):
     query = """SELECT category_name, count(*), count(DISTINCT customer_id)
                FROM review JOIN category_member USING (asin) GROUP BY ALL"""
-    assert_close_counts(estimates.approx_category_reviewers(spark, any_dir), exact(any_dir, query))
+    assert_close_counts(run(estimates.approx_category_reviewers, any_dir), exact(any_dir, query))
 
 
 def test_a_large_audience_is_estimated_alike_in_any_order(spark):
@@ -41,7 +41,7 @@ def test_a_large_audience_is_estimated_alike_in_any_order(spark):
     assert rows_of(estimate(1)) == rows_of(estimate(7))
 
 
-def test_rolling_reach(spark, any_dir):
+def test_rolling_reach(run, any_dir):
     query = """
         WITH dated AS (
             SELECT *, date_trunc('month', review_date)::DATE AS month FROM grouped_review)
@@ -50,7 +50,7 @@ def test_rolling_reach(spark, any_dir):
         JOIN dated ON dated.group_name = m.group_name
                   AND dated.month BETWEEN m.month - INTERVAL 11 MONTHS AND m.month
         GROUP BY ALL"""
-    assert_close_counts(estimates.approx_rolling_reach(spark, any_dir), exact(any_dir, query))
+    assert_close_counts(run(estimates.approx_rolling_reach, any_dir), exact(any_dir, query))
 
 
 def test_monthly_summaries_stay_small_and_can_be_extended(spark):
@@ -66,11 +66,11 @@ def test_monthly_summaries_stay_small_and_can_be_extended(spark):
     assert len(extended.first().audience) < 17_000
 
 
-def test_rank_quantiles(spark, any_dir):
+def test_rank_quantiles(run, any_dir):
     query = """SELECT category_name, list_sort(list(salesrank))
                FROM product JOIN category_member USING (asin) WHERE salesrank > 0 GROUP BY ALL"""
     ranks = dict(exact(any_dir, query))
-    result = rows_of(estimates.approx_rank_quantiles(spark, any_dir))
+    result = rows_of(run(estimates.approx_rank_quantiles, any_dir))
     wanted = [(name, percentile) for name in ranks for percentile in distributions.PERCENTILES]
     assert sorted(row[:2] for row in result) == sorted(wanted)
     for name, percentile, n, salesrank in result:
@@ -87,11 +87,11 @@ def assert_heavy_accounts(result, truth):
         assert abs(estimate - counts[key]) * 2000 <= key[-1] <= counts[key] * 2000
 
 
-def test_heavy_reviewers(spark, any_dir):
+def test_heavy_reviewers(run, any_dir):
     query = """SELECT group_name, customer_id,
                       sum(count(*)) OVER (PARTITION BY group_name), count(*)
                FROM grouped_review GROUP BY group_name, customer_id"""
-    assert_heavy_accounts(estimates.approx_heavy_reviewers(spark, any_dir), exact(any_dir, query))
+    assert_heavy_accounts(run(estimates.approx_heavy_reviewers, any_dir), exact(any_dir, query))
 
 
 def test_heavy_reviewers_among_more_accounts_than_a_sketch_tracks(spark):
@@ -105,7 +105,7 @@ def test_heavy_reviewers_among_more_accounts_than_a_sketch_tracks(spark):
     assert_heavy_accounts(distributions.heavy_reviewers(reviews), rows_of(truth))
 
 
-def test_audience_twins(spark, any_dir):
+def test_audience_twins(run, any_dir):
     query = """
         WITH audience AS (
             SELECT *, count(*) OVER (PARTITION BY asin) AS n
@@ -115,7 +115,7 @@ def test_audience_twins(spark, any_dir):
         FROM audience a JOIN audience b ON a.customer_id = b.customer_id AND a.asin < b.asin
         GROUP BY a.asin, b.asin, a.n, b.n HAVING overlap >= 0.6"""
     truth = set(exact(any_dir, query))
-    found = rows_of(estimates.approx_audience_twins(spark, any_dir))
+    found = rows_of(run(estimates.approx_audience_twins, any_dir))
     assert {pair for pair in truth if pair[2] == 1} <= set(found) <= truth
     assert len(set(found)) == len(found) >= 0.95 * len(truth)
 
