@@ -13,11 +13,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Hot join keys are split by adaptive execution, also where the split costs another shuffle.
-SKEW_SETTINGS = {
+ADAPTIVE_SETTINGS = {
+    # Split hot join keys early, also where the split costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A small shuffle often feeds a step that multiplies its rows, so do not leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -29,7 +31,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         .config(map=dict(settings or {}))
         .getOrCreate()
     )
-    set_where_unset(spark, SKEW_SETTINGS)
+    set_where_unset(spark, ADAPTIVE_SETTINGS)
     return spark
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.errors import MissingTableError, WarehouseWriteError
-from shelfscope.session import SKEW_SETTINGS, concurrently, set_where_unset
+from shelfscope.session import ADAPTIVE_SETTINGS, concurrently, set_where_unset
 from shelfscope.sources.folders import Folder, FreshFolder
 from shelfscope.sources.scratch import scratch_folder, write_measuring
 from shelfscope.tables import WAREHOUSE_TABLES, Table
@@ -52,7 +52,7 @@ class Warehouse:
     """The tables under `root`, as of the latest version when the object was made."""
 
     def __init__(self, spark: SparkSession, root: str):
-        set_where_unset(spark, SKEW_SETTINGS)
+        set_where_unset(spark, ADAPTIVE_SETTINGS)
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
