@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.rules import any_of, bad_rating, beyond_int, first_that_applies
 from shelfscope.functions.text import capture_number, matches
-from shelfscope.ingest import lenient
+from shelfscope.ingest import lenient, strict
 from shelfscope.ingest.lines import CONTENT, RECORD, is_kind
-from shelfscope.tables import DUMP_ORDER
+from shelfscope.operators.joins import union_all
+from shelfscope.sources.scratch import materialize
+from shelfscope.tables import DUMP_ORDER, PRODUCT_VALUES
 
 # The lines on which a record declares the size of a section.
 DECLARED_TOTALS = {
@@ -117,3 +119,29 @@ def count_mismatches(lines: DataFrame) -> DataFrame:
     return mismatches.join(numbers, list(RECORD)).select(
         "file_id", "record_no", "asin", "section", "n_declared", "n_found"
     )
+
+
+def reading_differences(lines: DataFrame) -> DataFrame:
+    """The fields, links and reviews that the lenient and the strict reading count differently.
+
+    One row per (file_id, asin, part, value), with how often each reading finds it. Category paths
+    are not compared, as the readings keep them in different forms.
+    """
+    review = F.concat_ws(" ", "review_date", "customer_id")
+    found = []
+    for tally, reading in {"n_lenient": lenient, "n_strict": strict}.items():
+        dump = reading.ParsedDump(materialize(reading.parse(lines, ["similar", "review"]).entries))
+        parts = [
+            *((name, dump.products, F.col(name)) for name in PRODUCT_VALUES),
+            ("link", dump.links, F.col("similar_asin")),
+            ("review", dump.reviews, review),
+        ]
+        for part, rows, value in parts:
+            items = rows.select("file_id", "asin", F.lit(part), value.cast("string"), F.lit(1))
+            found.append(items.toDF("file_id", "asin", "part", "value", tally))
+    return (
+        union_all(found)
+        .groupBy("file_id", "asin", "part", "value")
+        .agg(F.count("n_lenient").alias("n_lenient"), F.count("n_strict").alias("n_strict"))
+        .where(F.col("n_lenient") != F.col("n_strict"))
+    )

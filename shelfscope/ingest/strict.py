@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +30,26 @@ from shelfscope.ingest.lines import (
 from shelfscope.operators.running import number_rows
 from shelfscope.tables import DUMP_ORDER
 
-# The dump format: for each kind of line, its label and its pattern, which captures the value.
-# "cutomer" is the format's own spelling. The CR of a CRLF file is not the blank after "title:".
+
+class Syntax(NamedTuple):
+    """A kind of line: a text that it always contains, and its pattern, which captures the value."""
+
+    label: str
+    pattern: str
+
+
+# The dump format. "cutomer" is its own spelling, and a CRLF file's CR is no blank after "title:".
 SYNTAX = {
-    "id": ("Id:", r"^Id:(?:\s*([0-9]+)\s*\z)?"),
-    "asin": ("ASIN:", r"^ASIN:\s+(\S+)"),
-    "title": ("title:", r"^\s{2}title:(?!\r\z)\s(.*)"),
-    "group": ("group:", r"^\s{2}group:\s+([\p{L}0-9_]+)"),
-    "salesrank": ("salesrank:", r"^\s{2}salesrank:\s+([0-9]+|NA)"),
-    "similar": ("similar:", r"^\s{2}similar:\s+([0-9]+)\s"),
-    "categories": ("categories:", r"^\s{2}categories:\s+[0-9]"),
-    "path": ("|", r"^\s{3}\|.*\[[0-9]+\]"),
-    "reviews": ("reviews:", r"^\s{2}reviews:"),
-    "review": ("cutomer:", r"^\s{4}[0-9]"),
+    "id": Syntax("Id:", r"^Id:(?:\s*([0-9]+)\s*\z)?"),
+    "asin": Syntax("ASIN:", r"^ASIN:\s+(\S+)"),
+    "title": Syntax("title:", r"^\s{2}title:(?!\r\z)\s(.*)"),
+    "group": Syntax("group:", r"^\s{2}group:\s+([\p{L}0-9_]+)"),
+    "salesrank": Syntax("salesrank:", r"^\s{2}salesrank:\s+([0-9]+|NA)"),
+    "similar": Syntax("similar:", r"^\s{2}similar:\s+([0-9]+)\s"),
+    "categories": Syntax("categories:", r"^\s{2}categories:\s+[0-9]"),
+    "path": Syntax("|", r"^\s{3}\|.*\[[0-9]+\]"),
+    "reviews": Syntax("reviews:", r"^\s{2}reviews:"),
+    "review": Syntax("cutomer:", r"^\s{4}[0-9]"),
 }
 REVIEW_LINE = (
     r"\s{4}([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\s+cutomer:\s+(\S+)"
@@ -83,7 +91,7 @@ def _fields() -> list[Column]:
     """Aggregates of a record: each field from its last fitting line."""
 
     def value(kind: str) -> Column:
-        return capture(last_line(kind), SYNTAX[kind][1])
+        return capture(last_line(kind), SYNTAX[kind].pattern)
 
     return [
         value("id").try_cast("bigint").alias("product_id"),
@@ -97,7 +105,7 @@ def _fields() -> list[Column]:
 def _content() -> list[Column]:
     """The `links`, `path` or `review` that a line holds."""
     text = F.col("text")
-    n_links = F.least(capture_number(text, SYNTAX["similar"][1]), F.length(text)).cast("int")
+    n_links = F.least(capture_number(text, SYNTAX["similar"].pattern), F.length(text)).cast("int")
     nodes = F.arrays_zip(capture_all(text, NODE, 1), capture_all(text, NODE, 2))
     return [
         F.when(is_kind("similar"), F.slice(words(text), 3, n_links)).alias("links"),

@@ -1,4 +1,4 @@
-"""Where a dump disagrees with the warehouse. An insert-only load ignores these differences."""
+"""What a load passes over: values that differ from the stored ones, and links out of the dump."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.ingest.lenient import ParsedDump
 from shelfscope.loading.normalize import first_offers, offered_rows
-from shelfscope.operators.joins import union_all
+from shelfscope.operators.joins import lookup, union_all
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import PRODUCT, PRODUCT_GROUP, PRODUCT_VALUES, REVIEW, REVIEW_VALUES, Table
 from shelfscope.views import with_group_name
@@ -47,3 +47,19 @@ def dump_differences(warehouse: Warehouse, dump: ParsedDump) -> DataFrame:
             _differences(PRODUCT, products, offered[PRODUCT], PRODUCT_VALUES),
         ]
     )
+
+
+def dropped_links(dump: ParsedDump, product: DataFrame) -> DataFrame:
+    """The distinct links that a load leaves out because the dump does not describe their target.
+
+    Those with `target_is_stored` would be valid, and are lost only to how the dump was cut.
+    """
+    links = dump.links.select("asin", "similar_asin").distinct()
+    described = dump.products.select("asin").distinct().toDF("similar_asin")
+    stored = product.select("asin", F.lit(True)).toDF("similar_asin", "target_is_stored")
+    return (
+        lookup(links, described, "similar_asin", "left_anti")
+        .join(stored, "similar_asin", "left")
+        .fillna(False)
+        .select("asin", "similar_asin", "target_is_stored")
+    )

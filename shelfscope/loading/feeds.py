@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.rules import any_null, bad_rating, beyond_int, first_that_applies
+from shelfscope.operators.joins import lookup, matching
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.tables import PRODUCT_FEED, RAW_REVIEW_COLUMNS, REVIEW_KEY, UNKNOWN_GROUP, Table
 
@@ -58,9 +59,10 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
 
 def with_review_reason(reviews: DataFrame, product: DataFrame) -> DataFrame:
     """Add `reason`: the review's fault, else UNKNOWN_PRODUCT if that applies, else null."""
-    known = product.select("asin", F.lit(True).alias("is_known"))
+    mentioned = matching(product, reviews.select("asin").distinct(), ["asin"])
+    known = mentioned.select("asin", F.lit(True).alias("is_known"))
     reason = F.coalesce(review_fault(), F.when(F.isnull("is_known"), UNKNOWN_PRODUCT))
-    return reviews.join(known, "asin", "left").withColumn("reason", reason).drop("is_known")
+    return lookup(reviews, known, "asin", "left").withColumn("reason", reason).drop("is_known")
 
 
 def crawl_fault() -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfscope.ingest import audit, lenient
 from shelfscope.loading.normalize import new_rows, offered_rows
 from shelfscope.operators.counts import table_counts
+from shelfscope.session import concurrently
 from shelfscope.sources.dump_files import DumpFiles, read_dump_folder
 from shelfscope.sources.scratch import materialize_measuring
 from shelfscope.sources.warehouse import Warehouse, Written
@@ -93,12 +94,16 @@ def load_batch(
 ) -> LoadResult:
     """Create the missing `tables` and append their new rows, publishing parents before children."""
     offered = offered_rows(batch.dump, links_within_file)
+
+    def rows_to_add(table: Table) -> DataFrame:
+        return new_rows(warehouse, table, offered[table])
+
     loads = {}
     for wave in parents_first(tables):
         with warehouse.change():
             warehouse.create_missing(wave)
             before = {table: warehouse.read(table) for table in wave}
-            new = {table: new_rows(warehouse, table, offered[table]) for table in wave}
+            new = concurrently(warehouse.spark, rows_to_add, wave)
             for table, added in warehouse.write(append=new).items():
                 log.info("%s: %d rows added", table.name, added.n_rows)
                 loads[table] = TableLoad(before[table], offered[table], new[table], added)

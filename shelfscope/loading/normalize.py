@@ -9,6 +9,7 @@ from shelfscope.ingest.lenient import ParsedDump
 from shelfscope.operators.joins import absent_from_large, lookup
 from shelfscope.operators.keys import assign_surrogate_keys, with_surrogate_key
 from shelfscope.operators.ranking import first_per_key
+from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import (
     CATEGORY,
@@ -81,11 +82,12 @@ def new_rows(warehouse: Warehouse, table: Table, offered: DataFrame) -> DataFram
     if table is PRODUCT:
         products = unstored(warehouse, table, first_offers(table, offered))
         return with_surrogate_key(products, warehouse.read(PRODUCT_GROUP))
+    if table is REVIEW:
+        return unstored(warehouse, table, first_offers(table, offered))
+    if table is REVIEWER:
+        return unstored(warehouse, table, offered)
+    pairs = _distinct_with_file(offered, *offered.drop(*DUMP_ORDER).columns)
     if table is PRODUCT_CATEGORY:
-        pairs = _distinct_with_file(offered, "asin", "category_name")
-        offered = with_surrogate_key(pairs, warehouse.read(CATEGORY))
-    elif table is PRODUCT_SIMILAR:
-        offered = _distinct_with_file(offered, *table.key)
-    elif table is REVIEW:
-        offered = first_offers(table, offered)
-    return unstored(warehouse, table, offered)
+        pairs = with_surrogate_key(pairs, warehouse.read(CATEGORY))
+    # These pairs come out of a join, so Spark learns that they are few only once they are saved.
+    return unstored(warehouse, table, materialize(pairs)) if warehouse.paths(table) else pairs

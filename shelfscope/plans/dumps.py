@@ -61,6 +61,11 @@ def dump_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.count_mismatches(read_dump_lines(spark, data_dir))
 
 
+def dump_reading_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the two readings disagree, which is why the warehouse and the flat layout differ."""
+    return audit.reading_differences(read_dump_lines(spark, data_dir))
+
+
 def flat_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat layout's products, before its length and range limits are applied."""
     return flat.flat_products(strict.product_records(read_dump_lines(spark, data_dir)))

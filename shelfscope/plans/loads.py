@@ -102,6 +102,12 @@ def dump_warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.dump_differences(Warehouse(spark, data_dir), _batch(spark, data_dir).dump)
 
 
+def dump_dropped_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that a load would drop, and whether their target is in the warehouse after all."""
+    product = Warehouse(spark, data_dir).read(PRODUCT)
+    return diff.dropped_links(_batch(spark, data_dir).dump, product)
+
+
 def product_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per product, to show that a load has lost or doubled nothing."""
     return inventory.product_inventory(Warehouse(spark, data_dir))

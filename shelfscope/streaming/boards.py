@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import means
 from shelfscope.loading import feeds
-from shelfscope.operators.joins import absent, absent_from_large, union_all
+from shelfscope.operators.joins import absent, absent_from_large, matching, union_all
 from shelfscope.operators.ranking import top_k
 from shelfscope.reports import catalogue
 from shelfscope.sources.scratch import materialize, materialize_measuring
@@ -81,6 +81,12 @@ def _starting_reviews(warehouse: Warehouse, stream: str) -> DataFrame:
     return warehouse.copy_to(f"{warehouse.root}/_starts/{stream}").read(REVIEW)
 
 
+def current_daily_ratings(warehouse: Warehouse) -> DataFrame:
+    """(asin, review_date, n_reviews, avg_rating), as far as `stream_daily_avg_rating` has come."""
+    mean = means.rounded_mean(F.col("rating_sum"), F.col("n_rated")).alias("avg_rating")
+    return DAILY_RATINGS.read(warehouse).select("asin", "review_date", "n_reviews", mean)
+
+
 def stream_daily_avg_rating(
     warehouse: Warehouse, review_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
@@ -93,8 +99,7 @@ def stream_daily_avg_rating(
     warehouse.create_missing([DAILY_RATINGS.table])
     reviews = first_arrivals(_valid_entries(warehouse, review_dir, pace), REVIEW_KEY, ["rating"])
     run_stream(warehouse, "daily_avg_rating", reviews, add, pace)
-    mean = means.rounded_mean(F.col("rating_sum"), F.col("n_rated")).alias("avg_rating")
-    return DAILY_RATINGS.read(warehouse).select("asin", "review_date", "n_reviews", mean)
+    return current_daily_ratings(warehouse)
 
 
 def _seller_reserve(candidates: DataFrame, size: int) -> DataFrame:
@@ -177,18 +182,19 @@ def stream_category_usefulness(
     """Each category's mean usefulness over the stored reviews and the `n_added` that arrived."""
     name = "category_usefulness"
     stored = _starting_reviews(warehouse, name)
-    categories = warehouse.read_all(PRODUCT_CATEGORY, CATEGORY)
+    pairs, category = warehouse.read_all(PRODUCT_CATEGORY, CATEGORY)
 
-    def totals_of(reviews: DataFrame) -> DataFrame:
+    def totals_of(reviews: DataFrame, their_pairs: DataFrame) -> DataFrame:
         per_product = catalogue.product_usefulness(reviews)
-        return catalogue.category_usefulness(per_product, category_members(*categories))
+        return catalogue.category_usefulness(per_product, category_members(their_pairs, category))
 
     def publish(totals: DataFrame) -> None:
         mean = means.rounded_usefulness("usefulness")
         warehouse.write(replace={CATEGORY_USEFULNESS: totals.withColumn("avg_usefulness", mean)})
 
     def add(reviews: DataFrame) -> None:
-        added = totals_of(absent_from_large(reviews, stored, REVIEW_KEY))
+        touched = matching(pairs, reviews.select("asin").distinct(), ["asin"])
+        added = totals_of(absent_from_large(reviews, stored, REVIEW_KEY), touched)
         added = added.withColumn("n_added", F.col("n_reviews"))
         parts = [warehouse.read(CATEGORY_USEFULNESS), added]
         merged = means.merged_usefulness("usefulness").alias("usefulness")
@@ -196,7 +202,7 @@ def stream_category_usefulness(
         publish(union_all(parts).groupBy("category_name").agg(*counts, merged))
 
     if not warehouse.has(CATEGORY_USEFULNESS):
-        publish(totals_of(stored).withColumn("n_added", F.lit(0)))
+        publish(totals_of(stored, pairs).withColumn("n_added", F.lit(0)))
     entries = _valid_entries(warehouse, review_dir, pace)
     firsts = first_arrivals(entries, REVIEW_KEY, ["votes", "helpful"])
     run_stream(warehouse, name, firsts, add, pace)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfscope.session import set_where_unset
+from shelfscope.session import set_where_unset, temporary_settings
 from shelfscope.sources.scratch import materialize, scratch_scope
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import Table
@@ -35,11 +35,13 @@ class Pace:
     """How a folder is consumed.
 
     With an `interval` such as "1 minute" the job keeps watching. Without one it works off the files
-    that are there and returns, which suits a scheduler.
+    that are there and returns, which suits a scheduler. `state_partitions` replaces the session's
+    number of shuffle partitions for the stream's state, and counts only on the very first run.
     """
 
     files_per_batch: int = 10_000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """Files are taken in order of modification time, and none is ignored for its age."""
@@ -79,7 +81,6 @@ def run_stream(
     save_batch: Callable = materialize,
 ) -> None:
     """Pass each micro-batch, as saved by `save_batch`, to `apply_batch` inside one change."""
-    set_where_unset(warehouse.spark, STATE_SETTINGS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
@@ -91,11 +92,14 @@ def run_stream(
                     warehouse.record_batch(name, batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(publish)
-        .start()
-        .awaitTermination()
     )
+    set_where_unset(warehouse.spark, STATE_SETTINGS)
+    sizing = {"spark.sql.shuffle.partitions": str(pace.state_partitions)}
+    with temporary_settings(warehouse.spark, sizing if pace.state_partitions else {}):
+        query = writer.start()
+    query.awaitTermination()

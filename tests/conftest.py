@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import cache
 
 import pytest
 
-from shelfscope.session import concurrently
+from shelfscope.session import concurrently, temporary_settings
 from shelfscope.sources.scratch import scratch_scope
 from tests.awkward import awkward_tables
 from tests.support import local_session, sample_dir, write_tables
@@ -50,16 +51,5 @@ def run(spark, folders):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
