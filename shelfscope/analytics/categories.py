@@ -29,7 +29,7 @@ def category_leaders(
         )
 
     sellers = best_sellers(members.join(product, "asin"), "category_name", k)
-    counts = reviews_per_customer(review.join(members, "asin"), "category_name")
+    counts = reviews_per_customer(lookup(review, members, "asin"), "category_name")
     reviewers = most_active(counts, "category_name", k)
     return board("sellers", sellers, "asin", "salesrank").union(
         board("reviewers", reviewers, "customer_id", "num_reviews")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import lookup, union_all
 from shelfscope.operators.pairs import both_ways
-from shelfscope.operators.ranking import top_k
+from shelfscope.operators.ranking import top_k, top_k_distinct
 from shelfscope.operators.sets import probe_shared, with_both_ends
 from shelfscope.sources.scratch import materialize
 from shelfscope.views import audiences, ranked_links, undirected
@@ -22,7 +22,7 @@ def two_hop_alternatives(product_similar: DataFrame, product: DataFrame, k: int
     links = ranked_links(product_similar, product).drop("title")
     links = links.withColumnRenamed("similar_asin", "other_asin")
     best_first = ["salesrank", "other_asin"]
-    onward = top_k(links.where(F.isnotnull("salesrank")), ["asin"], best_first, k).select(
+    onward = top_k_distinct(links.where(F.isnotnull("salesrank")), ["asin"], best_first, k).select(
         F.col("asin").alias("via"), "other_asin", "salesrank"
     )
     first_legs = links.select("asin", "own_rank", F.col("other_asin").alias("via"))

@@ -21,7 +21,7 @@ def similar_pagerank(
     the random jump does. It changes only the scale of the scores, so it is left out of the loop
     and made up for by one division at the end.
     """
-    links = stored_links(product_similar, product)
+    links = stored_links(product_similar, product).distinct()
     shares = links.groupBy("asin").agg((damping / F.count("*")).alias("share"))
     links = materialize(lookup(links, shares, "asin"))
     jump = product.select("asin", F.lit(1.0).alias("score"))

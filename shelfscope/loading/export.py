@@ -1,11 +1,16 @@
-"""The warehouse as nested records, for consumers that want a product in one piece."""
+"""The warehouse as nested records, for consumers that want a product in one piece.
+
+A row has to fit in one task, and a product's reviews need not. A product with too many items is
+therefore written as several records, which `whole_records` puts together again on request.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.joins import lookup
+from shelfscope.operators.joins import union_all
+from shelfscope.sources.scratch import materialize_measuring
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import (
     CATEGORY,
@@ -19,59 +24,62 @@ from shelfscope.tables import (
 )
 from shelfscope.views import category_members, with_group_name
 
-ITEMS_PER_PART = 10_000
+LISTS = ("similar_asins", "category_names", "reviews")
+MAX_ITEMS = 1_000_000
 
 
 def _list_items(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Rows of (asin, item) for each list of a record."""
     review = F.struct("review_date", "customer_id", *REVIEW_VALUES)
-    sources = {
-        "similar_asins": warehouse.read(PRODUCT_SIMILAR),
-        "category_names": category_members(*warehouse.read_all(PRODUCT_CATEGORY, CATEGORY)),
-        "reviews": warehouse.read(REVIEW).select("asin", review),
-    }
-    return {name: rows.toDF("asin", "item") for name, rows in sources.items()}
+    sources = (
+        warehouse.read(PRODUCT_SIMILAR),
+        category_members(*warehouse.read_all(PRODUCT_CATEGORY, CATEGORY)),
+        warehouse.read(REVIEW).select("asin", review),
+    )
+    return {name: rows.toDF("asin", "item") for name, rows in zip(LISTS, sources)}
 
 
-def _products(warehouse: Warehouse) -> DataFrame:
-    products = with_group_name(*warehouse.read_all(PRODUCT, PRODUCT_GROUP), how="left")
-    return products.select("asin", *PRODUCT_VALUES)
+def _oversized(warehouse: Warehouse, max_items: int) -> DataFrame:
+    """(asin, n_parts) for the products with more than `max_items` links, categories and reviews."""
+    children = warehouse.read_all(PRODUCT_SIMILAR, PRODUCT_CATEGORY, REVIEW)
+    return (
+        union_all(rows.select("asin") for rows in children)
+        .groupBy("asin")
+        .agg(F.ceil(F.count("*") / max_items).alias("n_parts"))
+        .where(F.col("n_parts") > 1)
+    )
 
 
-def _nest(records: DataFrame, lists: dict[str, DataFrame], key: list[str]) -> DataFrame:
-    for name, items in lists.items():
-        gathered = items.groupBy(*key).agg(F.sort_array(F.collect_list("item")).alias(name))
-        records = records.join(gathered, key, "left").withColumn(name, F.coalesce(name, F.array()))
-    return records
+def export_catalogue(
+    warehouse: Warehouse, output: Warehouse, max_items: int = MAX_ITEMS
+) -> tuple[DataFrame, bool]:
+    """Write `nested_catalogue`; return its records, and whether any product has several.
 
+    A record holds a product's values and sorted LISTS. The items of an oversized product are dealt
+    out by hash, about `max_items` to a record.
+    """
+    products = with_group_name(*warehouse.read_all(PRODUCT, PRODUCT_GROUP), how="left")
+    lists, key = _list_items(warehouse), ["asin"]
+    oversized, seen = materialize_measuring(_oversized(warehouse, max_items), n=F.count("*"))
+    if seen["n"]:
+        n_parts, key = F.coalesce("n_parts", F.lit(1)), ["asin", "part"]
 
-def nested_catalogue(warehouse: Warehouse) -> DataFrame:
-    """One record per product, with sorted lists of its links, category names and reviews.
+        def with_part(rows: DataFrame, part: Column) -> DataFrame:
+            return rows.join(oversized, "asin", "left").withColumn("part", part)
 
-    A record has to fit in one row. Where a product may outgrow that, use `catalogue_in_parts`.
-    """
-    return _nest(_products(warehouse), _list_items(warehouse), ["asin"])
+        products = with_part(products, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        dealt = F.pmod(F.xxhash64("item"), n_parts)
+        lists = {name: with_part(items, dealt) for name, items in lists.items()}
 
+    records = products
+    for name, items in lists.items():
+        gathered = items.groupBy(key).agg(F.sort_array(F.collect_list("item")).alias(name))
+        records = records.join(gathered, key, "left").withColumn(name, F.coalesce(name, F.array()))
+    records = records.select("asin", *PRODUCT_VALUES, *LISTS)
+    return output.publish("nested_catalogue", records, ["asin"]), seen["n"] > 0
 
-def catalogue_in_parts(warehouse: Warehouse, items_per_part: int = ITEMS_PER_PART) -> DataFrame:
-    """The nested catalogue with each product in `n_parts` records of about `items_per_part` items.
 
-    Most products stay whole. The items of a larger one are dealt out by hash over records with
-    `part_no` from 1, so no row and no task grows with the product.
-    """
-    lists = _list_items(warehouse)
-    similar, categories, reviews = (items.select("asin") for items in lists.values())
-    n_parts = F.ceil(F.count("*") / items_per_part).alias("n_parts")
-    sizes = similar.union(categories).union(reviews).groupBy("asin").agg(n_parts)
-    part_no = F.pmod(F.xxhash64("item"), "n_parts") + 1
-    dealt = {
-        name: lookup(items, sizes, "asin").withColumn("part_no", part_no)
-        for name, items in lists.items()
-    }
-    records = (
-        _products(warehouse)
-        .join(sizes, "asin", "left")
-        .fillna({"n_parts": 1})
-        .withColumn("part_no", F.explode(F.sequence(F.lit(1), "n_parts")))
-    )
-    return _nest(records, dealt, ["asin", "part_no"]).select(*records.columns, *lists)
+def whole_records(records: DataFrame) -> DataFrame:
+    """One record per product, however long its lists become."""
+    merged = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in LISTS)
+    return records.groupBy("asin", *PRODUCT_VALUES).agg(*merged)

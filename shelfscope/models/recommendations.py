@@ -67,9 +67,9 @@ def suggest_similar_links(
     A category recommends what its members link to, and with one vote each its own members. A
     product that links here is recommended at the rate at which links are returned in general.
     """
+    between_two = product_similar.where(F.col("asin") != F.col("similar_asin"))
     links, seen = materialize_measuring(
-        stored_links(product_similar, product).where(F.col("asin") != F.col("similar_asin")),
-        n_links=F.count("*"),
+        stored_links(between_two, product).distinct(), n_links=F.count("*")
     )
     categories = matching(product_category.distinct(), product, ["asin"])
     memberships = materialize(

@@ -1,6 +1,6 @@
 """Top-k and first-row-wins.
 
-The filter sits directly on `row_number`, so Spark trims each group to k rows in every task before
+The filter sits directly on the rank, so Spark trims each group to k rows in every task before
 the shuffle (for k up to `spark.sql.optimizer.windowGroupLimitThreshold`). A hot group therefore
 never reaches one task whole.
 """
@@ -23,6 +23,12 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataF
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def top_k_distinct(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:
+    """`top_k` in which copies of a row count once. Only copies may tie in `order`."""
+    place = F.dense_rank().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k).distinct()
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """One whole row per key: the first by `order`. `dropDuplicates` would keep any."""
     return top_k(rows, key, order, 1).drop("place")

@@ -165,14 +165,14 @@ def export_nested_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one nested record per product, with its links, categories and reviews."""
-    records = export.nested_catalogue(Warehouse(spark, data_dir))
-    return Warehouse.for_output(spark, output_dir).publish("nested_catalogue", records, ["asin"])
+    output = Warehouse.for_output(spark, output_dir)
+    records, is_split = export.export_catalogue(Warehouse(spark, data_dir), output)
+    return export.whole_records(records) if is_split else records
 
 
 def export_catalogue_parts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_items: int = 1000
 ) -> DataFrame:
-    """Write the nested catalogue with very large products split over records of bounded size."""
-    records = export.catalogue_in_parts(Warehouse(spark, data_dir))
+    """Write the nested catalogue in small records, for stores that limit the size of a document."""
     output = Warehouse.for_output(spark, output_dir)
-    return output.publish("catalogue_part", records, ["asin", "part_no"])
+    return export.export_catalogue(Warehouse(spark, data_dir), output, max_items)[0]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.means import merged_usefulness, rounded_usefulness, sums, usefulness_total
-from shelfscope.operators.joins import lookup
 from shelfscope.operators.ranking import top_k
 
 
@@ -47,7 +46,7 @@ def product_usefulness(review: DataFrame) -> DataFrame:
 def category_usefulness(per_product: DataFrame, members: DataFrame) -> DataFrame:
     """(category_name, n_reviews, usefulness). No review is ever joined to its many categories."""
     return (
-        lookup(members, per_product, "asin")
+        members.join(per_product, "asin")
         .groupBy("category_name")
         .agg(*sums("n_reviews"), merged_usefulness("usefulness").alias("usefulness"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.means import rounded_mean
-from shelfscope.operators.ranking import top_k
+from shelfscope.operators.ranking import top_k, top_k_distinct
 from shelfscope.tables import REVIEW_VALUES
 from shelfscope.views import ranked_links
 
@@ -32,7 +32,7 @@ def better_selling_similar(
 ) -> DataFrame:
     """The listed similar products with a lower salesrank, best first. Ranks below 1 count."""
     better = ranked_links(product_similar, product).where(F.col("salesrank") < F.col("own_rank"))
-    listed = top_k(better, ["asin"], ["salesrank", "similar_asin"], k)
+    listed = top_k_distinct(better, ["asin"], ["salesrank", "similar_asin"], k)
     return listed.select("asin", "place", "similar_asin", "title", "salesrank")
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.means import sums
-from shelfscope.operators.joins import lookup
 from shelfscope.tables import Table
 
 # Sketch sizes, as powers of two. Both give a standard error of about 1%.
@@ -35,7 +34,7 @@ def category_reviewers(review: DataFrame, members: DataFrame) -> DataFrame:
     )
     n_reviewers = F.theta_sketch_estimate(F.theta_union_agg("audience", THETA_SIZE))
     return (
-        lookup(members, per_product, "asin")
+        members.join(per_product, "asin")
         .groupBy("category_name")
         .agg(*sums("n_reviews"), n_reviewers.alias("n_reviewers"))
     )

@@ -1,6 +1,7 @@
 """Joins of warehouse tables that many jobs start from.
 
-Foreign keys are not assumed to hold, and a repeated row in a link table counts once.
+Foreign keys are not assumed to hold, nor link tables to be free of repeated rows. Where a hot
+product or category makes one of these joins lopsided, adaptive execution splits its partition.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ def grouped_reviews(review: DataFrame, product: DataFrame, product_group: DataFr
 
 
 def category_members(product_category: DataFrame, category: DataFrame) -> DataFrame:
-    """Distinct (asin, category_name)."""
-    return product_category.join(category, "category_id").select("asin", "category_name").distinct()
+    """Distinct (asin, category_name), partitioned by ASIN for the join that usually follows.
+
+    No product can be hot here, as it has at most one row per category.
+    """
+    named = product_category.join(category, "category_id").select("asin", "category_name")
+    return named.repartition("asin").distinct()
 
 
 def audiences(review: DataFrame) -> DataFrame:
@@ -33,14 +38,14 @@ def audiences(review: DataFrame) -> DataFrame:
 
 
 def ranked_links(product_similar: DataFrame, product: DataFrame) -> DataFrame:
-    """Distinct links between stored products: `own_rank`, and the target's title and salesrank."""
+    """Links between stored products, with `own_rank` and the target's title and salesrank."""
     sources = product.select("asin", F.col("salesrank").alias("own_rank"))
     targets = product.select(F.col("asin").alias("similar_asin"), "title", "salesrank")
-    return product_similar.distinct().join(sources, "asin").join(targets, "similar_asin")
+    return product_similar.join(sources, "asin").join(targets, "similar_asin")
 
 
 def stored_links(product_similar: DataFrame, product: DataFrame) -> DataFrame:
-    """Distinct (asin, similar_asin) with both ends in `product`."""
+    """(asin, similar_asin) with both ends in `product`. A repeated link stays repeated."""
     return ranked_links(product_similar, product).select("asin", "similar_asin")
 
 

@@ -1,6 +1,5 @@
 """What merges, removals, audits, compaction and exports leave behind in the tables."""
 
-from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -9,9 +8,10 @@ from pyspark.sql import functions as F
 from shelfscope.loading import compaction, export, feeds
 from shelfscope.loading.removal import REFUSED_GROUPS
 from shelfscope.plans import loads
+from shelfscope.plans.sql import statements
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import PRODUCT, PRODUCT_GROUP, REVIEW, REVIEWER, WAREHOUSE_TABLES
-from tests.support import assert_rows, frame, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, write_tables
 
 DAY, NOON, EVENING = date(2025, 1, 1), datetime(2025, 1, 1, 12), datetime(2025, 1, 1, 20)
 STORED_REVIEWS = [("A", "C1", DAY, 5, 1, 1), ("B", "C1", DAY, 4, 0, 0), ("B", "C2", DAY, 3, 0, 0)]
@@ -153,16 +153,11 @@ def test_compaction_keeps_all_rows_and_narrows_a_product_to_few_files(spark, fol
     assert_rows(found, [*rows_of(reviews.where(F.col("asin") == asin)), appended])
 
 
-def test_catalogue_parts_add_up_to_the_whole_records(spark, folders):
-    warehouse = Warehouse(spark, folders["awkward"])
-    whole = export.nested_catalogue(warehouse).collect()
-    parts = export.catalogue_in_parts(warehouse, items_per_part=10).collect()
+def test_catalogue_parts_are_small_and_add_up_to_the_whole_records(spark, folders):
+    def most_items(records):
+        return max(sum(map(len, lists)) for lists in rows_of(records, *export.LISTS))
 
-    def items(records):
-        lists = ("similar_asins", "category_names", "reviews")
-        return Counter((row.asin, name, x) for row in records for name in lists for x in row[name])
-
-    assert items(parts) == items(whole)
-    assert {row[:4] for row in parts} == {row[:4] for row in whole}
-    assert max(items([row]).total() for row in parts) < 25 < max(len(row.reviews) for row in whole)
-    assert Counter(row.asin for row in parts) == {row.asin: row.n_parts for row in parts}
+    parts = loads.export_catalogue_parts(spark, folders["awkward"], max_items=10)
+    whole = export.whole_records(parts)
+    assert_matches_sql(whole, statements()["export_nested_catalogue"], folders["awkward"])
+    assert most_items(parts) < 25 < most_items(whole)
