@@ -1,9 +1,11 @@
 """The products most often reviewed by the same customers, counted exactly.
 
-A customer with n products links n * n pairs, which is out of reach for an account that has reviewed
-much of the catalogue. The busiest accounts are therefore never expanded into pairs. Each gets a bit
-instead, each product gets the mask of the busy accounts that reviewed it, and what two products
-share through them is the number of bits in both masks. All other customers are paired as usual.
+A customer with n products links n * n pairs, which is out of reach when n is large. Two exact
+reductions remove the ways in which that happens, before the remaining small baskets are paired:
+
+- Of many products with one and the same audience, only the first few take part.
+- The busiest accounts each get a bit. A product gets the mask of the busy accounts that reviewed
+  it, and what two products share through them is the number of bits in both masks.
 """
 
 from __future__ import annotations
@@ -11,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.joins import lookup
+from shelfscope.operators.joins import absent, lookup
 from shelfscope.operators.pairs import TILE_SIZE, both_ways, tiled_pairs
 from shelfscope.operators.ranking import top_k
-from shelfscope.operators.sets import with_both_ends
-from shelfscope.sources.scratch import materialize
+from shelfscope.operators.sets import equal_sets, with_both_ends
+from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.views import audiences
 
 MIN_SHARED = 2
@@ -26,6 +28,21 @@ def _common_bits(left: str, right: str) -> Column:
     return F.bit_count(F.col(left).bitwiseAND(F.col(right))).cast("bigint")
 
 
+def _copies(audience: DataFrame, k: int) -> DataFrame:
+    """(copy, asin) for each product that k + 1 others with its audience precede, and the last one.
+
+    No list has room for such a copy, and its own list is that of the product named with it.
+    """
+    families = equal_sets(audience, "asin", MIN_SHARED).where(F.col("family_size") > k + 1)
+    stand_ins = top_k(families, ["family"], ["asin"], k + 1).where(F.col("place") > k)
+    members = families.select("family", F.col("asin").alias("copy"))
+    return (
+        lookup(members, stand_ins.select("family", "asin"), "family")
+        .where(F.col("copy") > F.col("asin"))
+        .drop("family")
+    )
+
+
 def _busy_accounts(audience: DataFrame, busy_from: int) -> list[str]:
     """As many of the accounts with `busy_from` products as a mask has bits, the busiest first."""
     sizes = audience.groupBy("customer_id").count().where(F.col("count") >= busy_from)
@@ -96,11 +113,16 @@ def co_reviewed_products(
     `busy_from` decides only how the work is done, never the result.
     """
     audience = materialize(audiences(review))
+    copies, seen = materialize_measuring(_copies(audience, k), n=F.count("*"))
+    audience = absent(audience, copies.select(F.col("copy").alias("asin")), ["asin"])
     candidates = _candidates(audience, _busy_accounts(audience, busy_from), k)
+    lists = top_k(candidates, ["asin"], [F.desc("n_shared"), "other_asin"], k)
+    if seen["n"]:
+        inherited = lookup(copies, lists, "asin").drop("asin").withColumnRenamed("copy", "asin")
+        lists = lists.unionByName(inherited)
     links = product_similar.distinct().toDF("asin", "other_asin")
     return (
-        top_k(candidates, ["asin"], [F.desc("n_shared"), "other_asin"], k)
-        .join(links.withColumn("is_listed", F.lit(True)), ["asin", "other_asin"], "left")
+        lists.join(links.withColumn("is_listed", F.lit(True)), ["asin", "other_asin"], "left")
         .fillna({"is_listed": False})
         .select("asin", "place", "other_asin", "n_shared", "is_listed")
     )

@@ -23,8 +23,10 @@ def equal_sets(members: DataFrame, key: str, min_size: int) -> DataFrame:
     than `min_size` are left out.
     """
     content = [name for name in members.columns if name != key]
+    # With the null filter spelt out, both uses of `sets` get one plan and so share its shuffle.
     sets = (
-        members.groupBy(key)
+        members.where(F.isnotnull(key))
+        .groupBy(key)
         .agg(set_fingerprint(content).alias("fingerprint"))
         .where(F.col("fingerprint.size") >= min_size)
     )

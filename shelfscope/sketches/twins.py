@@ -76,15 +76,10 @@ def audience_twins(
     families = materialize(equal_sets(audience, "asin", min_audience))
     heads = families.where(F.col("asin") == F.col("family"))
     sizes = heads.select("asin", F.col("set_size").alias("size"))
-    within = heads.where(F.col("family_size") > 1).select("asin", "family", F.lit(1.0))
-    one, two = F.col("low_asin"), F.col("high_asin")
-    pairs = _close_pairs(audience, sizes, min_overlap, n_hashes).union(within)
-    return (
-        with_both_ends(pairs, families.select("family", "asin"), "family")
-        .where((F.col("low") != F.col("high")) | (one < two))
-        .select(
-            F.least(one, two).alias("asin"),
-            F.greatest(one, two).alias("other_asin"),
-            "audience_overlap",
-        )
+    close = _close_pairs(audience, sizes, min_overlap, n_hashes)
+    ends = ("low_asin", "high_asin")
+    across = with_both_ends(close, families.select("family", "asin"), "family").select(
+        F.least(*ends).alias("asin"), F.greatest(*ends).alias("other_asin"), "audience_overlap"
     )
+    within = tiled_pairs(families.where(F.col("family_size") > 1), "family", "asin")
+    return across.union(within.select("low", "high", F.lit(1.0)))

@@ -1,6 +1,7 @@
 """Co-reviewed products must not depend on which accounts are treated as busy."""
 
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -10,6 +11,8 @@ from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import PRODUCT_SIMILAR, REVIEW
 from tests.support import assert_matches_sql, rows_of, write_tables
 
+DAY = date(2020, 1, 1)
+
 
 @pytest.mark.parametrize(("tables", "busy_from"), [("awkward", 1), ("awkward", 19), ("sample", 9)])
 def test_masks_give_the_same_lists_as_pairs(spark, folders, tables, busy_from):
@@ -18,12 +21,27 @@ def test_masks_give_the_same_lists_as_pairs(spark, folders, tables, busy_from):
     assert_matches_sql(result, statements()["co_reviewed_products"], folders[tables])
 
 
+@pytest.mark.parametrize("busy_from", [1, 1000])
+def test_products_with_one_audience_get_their_own_right_lists(spark, tmp_path, busy_from):
+    random = Random(6)
+    audiences = [random.sample("abcdefgh", random.randint(1, 5)) for _ in range(9)]
+    n_products = [1, 2, 10, 11, 12, 13, 30, 30, 40]
+    of_product = random.sample(audiences, counts=n_products, k=sum(n_products))
+    reviews = [
+        (f"P{n}", who, DAY, 5, 0, 0) for n, audience in enumerate(of_product) for who in audience
+    ]
+    folder = write_tables(tmp_path, review=reviews, product_similar=[("P99", "P0"), ("P98", "P1")])
+    inputs = Warehouse(spark, folder).read_all(REVIEW, PRODUCT_SIMILAR)
+    result = co_reviewed_products(*inputs, busy_from=busy_from)
+    assert_matches_sql(result, statements()["co_reviewed_products"], folder)
+
+
 def test_accounts_that_reviewed_everything_are_not_expanded_into_pairs(spark, tmp_path):
     """Pairing these three accounts' products would take over a billion rows."""
     asins = [f"{n:05}" for n in range(30_000)]
     reviewed = {"BOT1": asins, "BOT2": asins, "BOT3": asins[1::2], "READER": asins[-2:]}
-    day = date(2020, 1, 1)
-    reviews = [(asin, who, day, 5, 0, 0) for who in reviewed for asin in reviewed[who]]
+    reviewed |= {f"FAN OF {asin}": [asin] for asin in asins}
+    reviews = [(asin, who, DAY, 5, 0, 0) for who in reviewed for asin in reviewed[who]]
     warehouse = Warehouse(spark, write_tables(tmp_path, review=reviews))
     result = co_reviewed_products(*warehouse.read_all(REVIEW, PRODUCT_SIMILAR), k=2)
     lists = rows_of(result, "asin", "place", "other_asin", "n_shared")
