@@ -11,12 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A ratio is expanded by long division into groups of six decimals. Each group sums in 64 bits for
-# up to nine trillion reviews, and four groups place the mean to within 1e-24.
+# up to four trillion reviews, and four groups place the mean to within 1e-24.
 GROUP_BASE = 10**6
 DECIMAL_GROUPS = ("to_6_places", "to_12_places", "to_18_places", "to_24_places")
 USEFULNESS_FIELDS = ("n", "whole", *DECIMAL_GROUPS)
 USEFULNESS_TYPE = f"struct<{', '.join(f'{name}: bigint' for name in USEFULNESS_FIELDS)}>"
-WIDE_INTEGER = "decimal(38,0)"
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -77,13 +76,14 @@ def merged_usefulness(total: str) -> Column:
 
 def rounded_usefulness(total: str) -> Column:
     """The mean of a `usefulness_total` column, to two decimals with halves away from zero."""
-    count, whole = F.col(f"{total}.n"), F.col(f"{total}.whole").cast(WIDE_INTEGER)
-    fraction, one = F.lit(0).cast(WIDE_INTEGER), GROUP_BASE ** len(DECIMAL_GROUPS)
-    for name in DECIMAL_GROUPS:
-        fraction = fraction * GROUP_BASE + F.col(f"{total}.{name}")
-    sign = F.when(whole + fraction / float(one) < 0, -1).otherwise(1)
-    # Each ratio lost less than one last-place unit, so adding `count` restores an exact half.
-    half_hundredth = F.lit(str(one // 200)).cast(WIDE_INTEGER)
-    restored = sign * fraction + count
-    floored = quotient(restored - F.pmod(restored, half_hundredth), half_hundredth)
-    return _in_hundredths(sign, sign * whole * 200 + floored, count)
+    count, whole, *groups = (F.col(f"{total}.{name}") for name in USEFULNESS_FIELDS)
+    sign = F.when(whole + groups[0] / GROUP_BASE < 0, -1).otherwise(1)
+    # Carry from the last group upwards. Adding 0.999...9 and one last-place unit per review, which
+    # is taken off again below, keeps each group positive. A second unit makes up for what the long
+    # division cut off, so that an exact half is not missed.
+    carry = count * 2
+    for group in reversed(groups):
+        digits = sign * group + count * (GROUP_BASE - 1) + carry
+        carry = quotient(digits, GROUP_BASE)
+    half_hundredths = (sign * whole - count) * 200 + quotient(digits, GROUP_BASE // 200)
+    return _in_hundredths(sign, half_hundredths, count)
