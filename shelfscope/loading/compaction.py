@@ -7,6 +7,7 @@ ASINs and records the ranges, which lets `read_product` leave the other files un
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
@@ -91,6 +92,14 @@ def compact(warehouse: Warehouse, file_bytes: int = FILE_BYTES, min_files: int =
     return _layout(before, "before").join(_layout(after, "after"), "table_name")
 
 
+def merge_appends(warehouse: Warehouse, tables: Iterable[Table]) -> None:
+    """Rewrite, in key order and as one folder each, those of the tables that have several."""
+    grown = (table for table in tables if warehouse.has(table) and len(warehouse.paths(table)) > 1)
+    warehouse.write(
+        replace={table: warehouse.read(table).repartitionByRange(*table.key) for table in grown}
+    )
+
+
 def read_product(warehouse: Warehouse, table: Table, asin: str) -> DataFrame:
     """One product's rows of a table, from the files that the last compaction does not rule out."""
     rows = warehouse.read(table)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import CATEGORY, PRODUCT, PRODUCT_GROUP, REVIEWER, WAREHOUSE_TABLES, Table
 
+log = logging.getLogger(__name__)
+
 # For each table that a request can name: its target_kind, and the column that target_key gives.
 TARGETS = {
     PRODUCT: ("product", "asin"),
@@ -57,11 +61,14 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
             REFUSED_GROUPS: matching(stored[PRODUCT_GROUP], refused, PRODUCT_GROUP.key),
         }
     )
+    n_refused = written[REFUSED_GROUPS].n_rows
+    if n_refused:
+        log.warning("kept %d group(s) still in use; see %s", n_refused, REFUSED_GROUPS.name)
     counts = table_counts(
         warehouse.spark,
         n_before=stored,
         n_after={table: written[table].n_rows for table in stored},
-        n_refused={PRODUCT_GROUP: written[REFUSED_GROUPS].n_rows},
+        n_refused={PRODUCT_GROUP: n_refused},
     )
     n_removed = (F.col("n_before") - F.col("n_after")).alias("n_removed")
     return counts.select("table_name", "n_before", n_removed, "n_after", "n_refused")

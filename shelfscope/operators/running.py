@@ -18,7 +18,12 @@ BEFORE_HERE = (Window.unboundedPreceding, -1)
 
 @dataclass(frozen=True)
 class Running:
-    """A window function in four parts, from which its value over a whole group follows."""
+    """A window function in four parts, from which its value over a whole group follows.
+
+    `within_chunk` is the function over a window of one chunk's rows. `chunk_summary` aggregates a
+    chunk, given each row's position. `across_chunks` gives what the other chunks contribute, from
+    the column of summaries and a window of them. `combine` joins the first and the third.
+    """
 
     within_chunk: Callable[[WindowSpec], Column]
     chunk_summary: Callable[[Column], Column]

@@ -1,4 +1,8 @@
-"""Jobs that bring `dump_lines`, the feeds or removal requests into a copy of the warehouse."""
+"""Jobs that bring `dump_lines`, the feeds or removal requests into a copy of the warehouse.
+
+The `dim_*` and `load_*` jobs are the single steps of a load. References hold once all of them have
+run on one output folder; `shelfscope.loading.load` runs them together, parents first.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +22,9 @@ from shelfscope.loading import (
 from shelfscope.loading.load import Batch, LoadResult, load_batch, prepare_batch
 from shelfscope.sources.dump_files import DumpFiles, read_dump_lines
 from shelfscope.sources.warehouse import Warehouse
+from shelfscope.streaming.arrivals import HELD_REVIEWS, LATE_REVIEWS
+from shelfscope.streaming.loads import ENTRY_LOG, FILE_LOG
+from shelfscope.streaming.sessions import SESSION_ENTRIES
 from shelfscope.tables import (
     CATEGORY,
     PRODUCT,
@@ -33,6 +40,20 @@ from shelfscope.tables import (
 )
 from shelfscope.views import with_group_name
 
+# The tables that grow by appends too, but are never read for a single product.
+OTHER_APPENDED_TABLES = (
+    PRODUCT_GROUP,
+    CATEGORY,
+    REVIEWER,
+    feeds.REVIEW_QUARANTINE,
+    feeds.CRAWL_QUARANTINE,
+    FILE_LOG,
+    ENTRY_LOG,
+    LATE_REVIEWS,
+    HELD_REVIEWS,
+    SESSION_ENTRIES,
+)
+
 
 def _batch(spark: SparkSession, data_dir: str) -> Batch:
     return prepare_batch(DumpFiles(read_dump_lines(spark, data_dir)))
@@ -158,7 +179,9 @@ def compact_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the tables in ASIN order; return the files per product before and after."""
-    return compaction.compact(Warehouse(spark, data_dir).copy_to(output_dir))
+    warehouse = Warehouse(spark, data_dir).copy_to(output_dir)
+    compaction.merge_appends(warehouse, OTHER_APPENDED_TABLES)
+    return compaction.compact(warehouse)
 
 
 def export_nested_catalogue(

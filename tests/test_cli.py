@@ -1,3 +1,7 @@
+import inspect
+import re
+from pathlib import Path
+
 import pytest
 
 from shelfscope.cli import JOB_FAILURE, JOBS, READ_FAILURE, WRITE_FAILURE, main
@@ -59,3 +63,9 @@ def test_every_job_is_listed_with_a_line_on_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == JOBS.keys() and all(text.endswith(".") for text in listed.values())
+
+
+def test_the_job_catalogue_in_the_docs_is_up_to_date():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.+?) \|", text, re.MULTILINE))
+    assert documented == {name: inspect.getdoc(job) for name, job in JOBS.items()}

@@ -153,6 +153,16 @@ def test_compaction_keeps_all_rows_and_narrows_a_product_to_few_files(spark, fol
     assert_rows(found, [*rows_of(reviews.where(F.col("asin") == asin)), appended])
 
 
+def test_compaction_in_place_also_merges_the_other_appended_tables(spark, source):
+    Warehouse(spark, source).write(append={REVIEWER: frame(spark, REVIEWER, [("C0",)])})
+    loads.compact_warehouse(spark, source, source)
+    compacted = Warehouse(spark, source)
+    assert len(compacted.paths(REVIEWER)) == 1
+    assert_rows(compacted.read(REVIEWER), [("C0",), ("C1",), ("C2",)])
+    assert_rows(compaction.read_product(compacted, REVIEW, "B"), STORED_REVIEWS[1:])
+    assert_rows(compaction.read_product(compacted, REVIEW, "Z"), [])
+
+
 def test_catalogue_parts_are_small_and_add_up_to_the_whole_records(spark, folders):
     def most_items(records):
         return max(sum(map(len, lists)) for lists in rows_of(records, *export.LISTS))
