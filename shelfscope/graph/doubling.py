@@ -36,15 +36,17 @@ def better_seller_chain(product: DataFrame, product_similar: DataFrame) -> DataF
     def replace(paths: DataFrame, continued: DataFrame, reach: int) -> DataFrame:
         return paths.where(F.col("length") < reach).union(continued)
 
-    steps = better_selling_similar(product_similar, product, k=1)
+    # A product travels with its rank, which spares a last join on the few, hot ends of the chains.
+    here = F.struct("asin", "salesrank")
+    there = F.struct(F.col("similar_asin").alias("asin"), "salesrank").alias("there")
+    steps = better_selling_similar(product_similar, product, k=1).select("asin", there)
     first_steps = product.join(steps, "asin", "left").select(
-        F.col("asin").alias("start"),
-        F.coalesce("similar_asin", "asin").alias("end"),
-        F.isnotnull("similar_asin").cast("int").alias("length"),
+        here.alias("start"),
+        F.coalesce("there", here).alias("end"),
+        F.isnotnull("there").cast("int").alias("length"),
     )
-    chains = _double(first_steps, replace).toDF("asin", "end_asin", "n_steps")
-    ends = product.select("asin", "salesrank").toDF("end_asin", "end_salesrank")
-    return chains.join(ends, "end_asin").select("asin", "end_asin", "end_salesrank", "n_steps")
+    chains = _double(first_steps, replace).select("start.asin", "end.*", "length")
+    return chains.toDF("asin", "end_asin", "end_salesrank", "n_steps")
 
 
 def category_closure(steps: DataFrame) -> DataFrame:

@@ -25,16 +25,12 @@ INPUT_TABLES = (
     tables.REMOVAL_REQUESTS,
 )
 
-# Small buffers and quick compilation suit a JVM that runs thousands of tiny tasks.
-JVM_OPTIONS = (
-    "-XX:+UseParallelGC -Xmn400m -XX:MetaspaceSize=512m"
-    " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-)
+# Small buffers suit a JVM that runs thousands of tiny tasks.
 LOCAL_SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:MetaspaceSize=512m",
     "spark.buffer.pageSize": "1m",
     "spark.broadcast.blockSize": "256k",
     "spark.shuffle.sort.bypassMergeThreshold": "1",

@@ -78,7 +78,8 @@ def run_with_outages(spark, root, monkeypatch):
 
     def run(job, *inputs, files_per_batch=1, **options):
         def attempt():
-            return job(Warehouse(spark, root), *inputs, pace=Pace(files_per_batch), **options)
+            pace = Pace(files_per_batch, state_partitions=3)
+            return job(Warehouse(spark, root), *inputs, pace=pace, **options)
 
         monkeypatch.setattr(Folder, "create_text", unreliable)
         for _ in range(len(outages)):
