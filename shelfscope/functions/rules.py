@@ -21,22 +21,27 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_null(*columns: str) -> Column:
+    """A required column is null."""
     return any_of(F.col(name).isNull() for name in columns)
 
 
 def beyond_int(*columns: str) -> Column:
+    """A number does not fit signed 32 bits."""
     return any_of(~F.col(name).between(*INT_RANGE) for name in columns)
 
 
 def too_long(*columns: str) -> Column:
+    """A text has more code points than the flat layout allows for its column."""
     return any_of(F.length(name) > MAX_LENGTHS[name] for name in columns)
 
 
 def bad_rating(column: str = "rating") -> Column:
+    """The rating lies outside RATING_RANGE."""
     return any_of([~F.col(column).between(*RATING_RANGE)])
 
 
 def rating_if_valid() -> Column:
+    """The rating, or null if it is out of range, so that a mean skips it."""
     return F.when(F.col("rating").between(*RATING_RANGE), F.col("rating"))
 
 

@@ -16,14 +16,17 @@ UNICODE = "(?Us)"
 
 
 def strip(text: Column) -> Column:
+    """Without blanks at either end."""
     return F.trim(text, F.lit(BLANKS))
 
 
 def strip_left(text: Column) -> Column:
+    """Without leading blanks."""
     return F.ltrim(text, F.lit(BLANKS))
 
 
 def strip_right(text: Column) -> Column:
+    """Without trailing blanks."""
     return F.rtrim(text, F.lit(BLANKS))
 
 
@@ -33,6 +36,7 @@ def words(text: Column) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
+    """Whether the pattern occurs anywhere in the text."""
     return text.rlike(UNICODE + pattern)
 
 

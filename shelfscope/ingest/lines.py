@@ -47,6 +47,7 @@ def place_in_records(lines: DataFrame, records: DataFrame, **marks: Column) -> D
 
 
 def is_kind(*kinds: str) -> Column:
+    """Whether a row's `kind` is one of these."""
     return F.col("kind").isin(*kinds)
 
 

@@ -54,6 +54,7 @@ def review_fault() -> Column:
 
 
 def valid_reviews(reviews: DataFrame) -> DataFrame:
+    """The reviews without a fault."""
     return reviews.where(review_fault().isNull())
 
 

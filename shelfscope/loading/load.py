@@ -47,6 +47,8 @@ class TableLoad:
 
 @dataclass(frozen=True)
 class LoadResult:
+    """The warehouse after a load, the refused files with their reasons, and each table's part."""
+
     warehouse: Warehouse
     refused: dict[int, str]
     tables: dict[Table, TableLoad]

@@ -86,8 +86,10 @@ def new_rows(warehouse: Warehouse, table: Table, offered: DataFrame) -> DataFram
         return unstored(warehouse, table, first_offers(table, offered))
     if table is REVIEWER:
         return unstored(warehouse, table, offered)
-    pairs = _distinct_with_file(offered, *offered.drop(*DUMP_ORDER).columns)
     if table is PRODUCT_CATEGORY:
-        pairs = with_surrogate_key(pairs, warehouse.read(CATEGORY))
+        named = _distinct_with_file(offered, "asin", "category_name")
+        pairs = with_surrogate_key(named, warehouse.read(CATEGORY))
+    else:
+        pairs = _distinct_with_file(offered, *table.key)
     # These pairs come out of a join, so Spark learns that they are few only once they are saved.
     return unstored(warehouse, table, materialize(pairs)) if warehouse.paths(table) else pairs

@@ -20,7 +20,7 @@ NEUTRAL_USEFULNESS = 0.5
 
 
 def _within(value: Column, low: float, high: float) -> Column:
-    """Clip, and round away the last digits, which depend on the order in which sums were taken."""
+    """Clip, and drop the last digits, which depend on the order in which sums were taken."""
     return F.round(F.least(F.greatest(value, F.lit(low)), F.lit(high)), 6)
 
 

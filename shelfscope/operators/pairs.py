@@ -39,7 +39,7 @@ def tiled_pairs(members: DataFrame, group: str, item: str, tile_size: int = TILE
 
 
 def both_ways(pairs: DataFrame, source: str, target: str) -> DataFrame:
-    """Turn each row with (low, high) into two, with `source` and `target` either way round."""
+    """Turn each row with (low, high) into two, with `source` and `target` in both directions."""
 
     def directed(start: str, end: str):
         return F.struct(F.col(start).alias(source), F.col(end).alias(target))
