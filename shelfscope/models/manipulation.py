@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shelfscope.analytics.timelines import review_bursts
 from shelfscope.operators.joins import lookup
 from shelfscope.operators.pairs import both_ways
+from shelfscope.operators.ranking import first_per_key
 from shelfscope.operators.sets import equal_sets, probe_shared, with_both_ends
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.tables import GUEST_ACCOUNT
 from shelfscope.views import stored_links, undirected
 
-SIGNALS = ("n_in_bursts", "n_against_crowd", "n_repeats", "n_rivals_panned")
+SIGNALS = ("n_in_bursts", "n_against_crowd", "n_quick_repeats", "n_rivals_panned")
 CROWD_SIZE = 5
 CROWD_DISTANCE = 2.0
 MIN_JOINT_BURSTS = 2
@@ -64,24 +65,27 @@ def suspicious_reviewers(
     """One row per account but the guests' own, with the counts behind its `score`.
 
     Each of SIGNALS counts reviews: those written in a burst, far from the crowd, of a product
-    reviewed before, or panning the rival of a praised product. Each adds how unlikely its rate is
-    next to that of all accounts, so one odd review weighs little and a habit a lot. `crew_size` is
-    the number of accounts that joined just the same bursts with the same ratings; its logarithm is
-    added once per burst.
+    already reviewed that month, or panning the rival of a praised product. Each adds how unlikely
+    its rate is next to that of all accounts, so one odd review weighs little and a habit a lot.
+    `crew_size` is the number of accounts that joined just the same bursts, on two days or more and
+    with the same ratings; its logarithm is added once per review in a burst.
     """
     reviews = materialize(_marked_reviews(review).where(F.col("customer_id") != GUEST_ACCOUNT))
-    joined = reviews.where("in_burst").select("customer_id", "asin", "review_date", "rating")
+    # One burst per day counts, because the editions of a work all show the same one.
+    in_bursts = reviews.where("in_burst").select("customer_id", "review_date", "asin", "rating")
+    joined = first_per_key(in_bursts, ["customer_id", "review_date"], ["asin"])
     crews = equal_sets(joined, "customer_id", MIN_JOINT_BURSTS).select(
         "customer_id", F.col("family_size").alias("crew_size")
     )
     rivals = _rivals_panned(reviews, stored_links(product_similar, product))
+    month = F.trunc("review_date", "month")
     accounts = (
         reviews.groupBy("customer_id")
         .agg(
             F.count("*").alias("n_reviews"),
             F.count_if("in_burst").alias("n_in_bursts"),
             F.count_if("against_crowd").alias("n_against_crowd"),
-            (F.count("*") - F.count_distinct("asin")).alias("n_repeats"),
+            (F.count("*") - F.count_distinct("asin", month)).alias("n_quick_repeats"),
         )
         .join(rivals, "customer_id", "left")
         .join(crews, "customer_id", "left")
