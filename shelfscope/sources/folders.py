@@ -36,11 +36,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         draft = self._child(f".{name}.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
