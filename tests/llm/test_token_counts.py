@@ -1,3 +1,4 @@
+import struct
 from functools import cache
 from pathlib import Path
 
@@ -45,13 +46,17 @@ def test_of_equal_scores_the_longest_last_piece_wins():
     assert UnigramModel({"a": -1, "b": -1, "c": -1, "bc": -2.5}).count("abc") == 3
 
 
-def test_lines_count_as_in_the_unigram_encoder_of_sentencepiece():
+def test_lines_count_as_in_the_unigram_encoder_of_sentencepiece(tmp_path):
+    """That encoder adds in single precision, so the file's scores of -1e9 are made moderate."""
     content = Path(tokenizer_file(SENTENCE_PIECES)).read_bytes()
-    encoder = SentencePieceProcessor(model_proto=content + AS_UNIGRAM)
+    content = content.replace(struct.pack("<f", -1e9), struct.pack("<f", -32_000))
+    (tmp_path / "unigram.model").write_bytes(content + AS_UNIGRAM)
+    encoder = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
+    model = UnigramModel.from_sentencepiece(tmp_path / "unigram.model")
     texts = [text for (text,) in sample_rows("documents", "text")]
     lines = [line for text in texts for line in text.splitlines() if len(line) < 1000]
     lines += ["<s> 🙂 \x00 <0x41>", "𠀀"]
-    assert list(map(pieces().count, lines)) == list(map(len, encoder.encode(lines)))
+    assert list(map(model.count, lines)) == list(map(len, encoder.encode(lines)))
 
 
 def test_sample_documents_count_as_in_the_tokenizers_library(spark):
