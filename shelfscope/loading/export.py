@@ -1,16 +1,17 @@
 """The warehouse as nested records, for consumers that want a product in one piece.
 
-A row has to fit in one task, and a product's reviews need not. A product with too many items is
-therefore written as several records, which `whole_records` puts together again on request.
+A row has to fit in one task, and a product's reviews need not. `export_parts` writes records of
+bounded size for catalogues that have such products.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.joins import union_all
-from shelfscope.sources.scratch import materialize_measuring
+from shelfscope.functions.means import quotient
+from shelfscope.operators.joins import lookup, union_all
+from shelfscope.operators.running import number_rows
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import (
     CATEGORY,
@@ -25,7 +26,8 @@ from shelfscope.tables import (
 from shelfscope.views import category_members, with_group_name
 
 LISTS = ("similar_asins", "category_names", "reviews")
-MAX_ITEMS = 1_000_000
+# A product's items are numbered in up to 2 ** CHUNK_BITS tasks.
+CHUNK_BITS = 10
 
 
 def _list_items(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -39,47 +41,46 @@ def _list_items(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: rows.toDF("asin", "item") for name, rows in zip(LISTS, sources)}
 
 
-def _oversized(warehouse: Warehouse, max_items: int) -> DataFrame:
-    """(asin, n_parts) for the products with more than `max_items` links, categories and reviews."""
-    children = warehouse.read_all(PRODUCT_SIMILAR, PRODUCT_CATEGORY, REVIEW)
-    return (
-        union_all(rows.select("asin") for rows in children)
-        .groupBy("asin")
-        .agg(F.ceil(F.count("*") / max_items).alias("n_parts"))
-        .where(F.col("n_parts") > 1)
-    )
-
-
-def export_catalogue(
-    warehouse: Warehouse, output: Warehouse, max_items: int = MAX_ITEMS
-) -> tuple[DataFrame, bool]:
-    """Write `nested_catalogue`; return its records, and whether any product has several.
-
-    A record holds a product's values and sorted LISTS. The items of an oversized product are dealt
-    out by hash, about `max_items` to a record.
-    """
-    products = with_group_name(*warehouse.read_all(PRODUCT, PRODUCT_GROUP), how="left")
-    lists, key = _list_items(warehouse), ["asin"]
-    oversized, seen = materialize_measuring(_oversized(warehouse, max_items), n=F.count("*"))
-    if seen["n"]:
-        n_parts, key = F.coalesce("n_parts", F.lit(1)), ["asin", "part"]
+def _products(warehouse: Warehouse) -> DataFrame:
+    return with_group_name(*warehouse.read_all(PRODUCT, PRODUCT_GROUP), how="left")
 
-        def with_part(rows: DataFrame, part: Column) -> DataFrame:
-            return rows.join(oversized, "asin", "left").withColumn("part", part)
 
-        products = with_part(products, F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        dealt = F.pmod(F.xxhash64("item"), n_parts)
-        lists = {name: with_part(items, dealt) for name, items in lists.items()}
+def export_catalogue(warehouse: Warehouse, output: Warehouse) -> DataFrame:
+    """Write and return `nested_catalogue`: one record per product, with its sorted LISTS."""
+    records = _products(warehouse)
+    for name, items in _list_items(warehouse).items():
+        gathered = items.groupBy("asin").agg(F.sort_array(F.collect_list("item")).alias(name))
+        records = records.join(gathered, "asin", "left")
+    lists = (F.coalesce(name, F.array()).alias(name) for name in LISTS)
+    records = records.select("asin", *PRODUCT_VALUES, *lists)
+    return output.publish("nested_catalogue", records, ["asin"])
 
-    records = products
-    for name, items in lists.items():
-        gathered = items.groupBy(key).agg(F.sort_array(F.collect_list("item")).alias(name))
-        records = records.join(gathered, key, "left").withColumn(name, F.coalesce(name, F.array()))
-    records = records.select("asin", *PRODUCT_VALUES, *LISTS)
-    return output.publish("nested_catalogue", records, ["asin"]), seen["n"] > 0
 
+def export_parts(warehouse: Warehouse, output: Warehouse, max_items: int) -> DataFrame:
+    """Write and return `catalogue_part`: each product in `n_parts` records, numbered from 1.
 
-def whole_records(records: DataFrame) -> DataFrame:
-    """One record per product, however long its lists become."""
-    merged = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in LISTS)
-    return records.groupBy("asin", *PRODUCT_VALUES).agg(*merged)
+    No record has over `max_items` in its LISTS together, and all but a product's last are full.
+    """
+    lists = _list_items(warehouse)
+    items = union_all(rows.withColumnRenamed("item", name) for name, rows in lists.items())
+    numbered = number_rows(
+        items.withColumn("draw", F.xxhash64(*LISTS)),
+        "item_no",
+        groups=["asin"],
+        chunk=F.shiftright("draw", 64 - CHUNK_BITS),
+        order=["draw", *LISTS],
+    )
+    part_no = (quotient(F.col("item_no") - 1, max_items) + 1).cast("int").alias("part_no")
+    parts = numbered.groupBy("asin", part_no).agg(
+        *(F.sort_array(F.collect_list(name)).alias(name) for name in LISTS)
+    )
+    sizes = items.groupBy("asin").agg(F.ceil(F.count("*") / max_items).cast("int").alias("n_parts"))
+    records = (
+        lookup(_products(warehouse), sizes, "asin", "left")
+        .fillna({"n_parts": 1})
+        .withColumn("part_no", F.explode(F.sequence(F.lit(1), "n_parts")))
+        .join(parts, ["asin", "part_no"], "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in LISTS})
+        .select("asin", "part_no", "n_parts", *PRODUCT_VALUES, *LISTS)
+    )
+    return output.publish("catalogue_part", records, ["asin", "part_no"])

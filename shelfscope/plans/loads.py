@@ -189,8 +189,7 @@ def export_nested_catalogue(
 ) -> DataFrame:
     """Write one nested record per product, with its links, categories and reviews."""
     output = Warehouse.for_output(spark, output_dir)
-    records, is_split = export.export_catalogue(Warehouse(spark, data_dir), output)
-    return export.whole_records(records) if is_split else records
+    return export.export_catalogue(Warehouse(spark, data_dir), output)
 
 
 def export_catalogue_parts(
@@ -198,4 +197,4 @@ def export_catalogue_parts(
 ) -> DataFrame:
     """Write the nested catalogue in small records, for stores that limit the size of a document."""
     output = Warehouse.for_output(spark, output_dir)
-    return export.export_catalogue(Warehouse(spark, data_dir), output, max_items)[0]
+    return export.export_parts(Warehouse(spark, data_dir), output, max_items)

@@ -10,7 +10,14 @@ from shelfscope.loading.removal import REFUSED_GROUPS
 from shelfscope.plans import loads
 from shelfscope.plans.sql import statements
 from shelfscope.sources.warehouse import Warehouse
-from shelfscope.tables import PRODUCT, PRODUCT_GROUP, REVIEW, REVIEWER, WAREHOUSE_TABLES
+from shelfscope.tables import (
+    PRODUCT,
+    PRODUCT_GROUP,
+    PRODUCT_VALUES,
+    REVIEW,
+    REVIEWER,
+    WAREHOUSE_TABLES,
+)
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, write_tables
 
 DAY, NOON, EVENING = date(2025, 1, 1), datetime(2025, 1, 1, 12), datetime(2025, 1, 1, 20)
@@ -163,11 +170,17 @@ def test_compaction_in_place_also_merges_the_other_appended_tables(spark, source
     assert_rows(compaction.read_product(compacted, REVIEW, "Z"), [])
 
 
-def test_catalogue_parts_are_small_and_add_up_to_the_whole_records(spark, folders):
-    def most_items(records):
-        return max(sum(map(len, lists)) for lists in rows_of(records, *export.LISTS))
-
-    parts = loads.export_catalogue_parts(spark, folders["awkward"], max_items=10)
-    whole = export.whole_records(parts)
-    assert_matches_sql(whole, statements()["export_nested_catalogue"], folders["awkward"])
-    assert most_items(parts) < 25 < most_items(whole)
+def test_catalogue_parts_are_bounded_and_add_up_to_the_whole_records(spark, folders, tmp_path):
+    folder, output = folders["awkward"], str(tmp_path)
+    whole = rows_of(loads.export_nested_catalogue(spark, folder, output))
+    parts = loads.export_catalogue_parts(spark, folder, output, max_items=10)
+    assert rows_of(spark.read.parquet(f"{output}/nested_catalogue/*")) == whole
+    assert max(sum(map(len, lists)) for lists in rows_of(parts, *export.LISTS)) == 10
+
+    n_parts = {asin: max(-(-sum(map(len, rest[-3:])) // 10), 1) for asin, *rest in whole}
+    assert len(n_parts) == len(whole) and max(n_parts.values()) > 2
+    keys = [(asin, no, n) for asin, n in n_parts.items() for no in range(1, n + 1)]
+    assert_rows(parts.select("asin", "part_no", "n_parts"), keys)
+    merged = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in export.LISTS)
+    joined = parts.groupBy("asin", *PRODUCT_VALUES).agg(*merged)
+    assert_matches_sql(joined, statements()["export_nested_catalogue"], folder)
