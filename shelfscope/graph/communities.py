@@ -8,6 +8,8 @@ just swap places. They are hashes, so the same input always gives the same divis
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,16 +73,29 @@ def _move_products(arcs: DataFrame, n_arcs: int, members: DataFrame, salt: str)
     )
 
 
+def _modularity(arcs: DataFrame, n_arcs: int, members: DataFrame) -> float:
+    inside = _ties(arcs, members).join(members, "asin").where(F.col("label") == F.col("other"))
+    expected = _volumes(members, "label", "volume").select(-((F.col("volume") / n_arcs) ** 2))
+    terms = inside.select((F.col("n_links") / n_arcs).alias("term")).union(expected)
+    return round(terms.agg(F.sum("term")).first()[0] or 0.0, 9)
+
+
 def similar_communities(
-    product: DataFrame, product_similar: DataFrame, levels: int = 4
+    product: DataFrame, product_similar: DataFrame, min_gain: float = 0.002
 ) -> DataFrame:
-    """(asin, community_asin, community_size). Each level about halves the number of communities."""
+    """(asin, community_asin, community_size).
+
+    Levels go on until two in a row gain less than `min_gain` in modularity on average, as one may
+    just have had bad luck with its coins.
+    """
     edges = undirected(stored_links(product_similar, product))
     arcs, seen = materialize_measuring(both_ways(edges, "asin", "target"), n_arcs=F.count("*"))
-    state = LoopState()
+    state, n_arcs, history = LoopState(), seen["n_arcs"], []
     degrees = arcs.groupBy("asin").agg(F.count("*").alias("degree"))
     members, _ = state.save(degrees.withColumn("label", F.col("asin")))
-    for level in range(levels):
-        members, _ = state.save(_merge_communities(arcs, seen["n_arcs"], members, f"merge {level}"))
-        members, _ = state.save(_move_products(arcs, seen["n_arcs"], members, f"move {level}"))
-    return name_clusters(product, members, "community")
+    for level in count():
+        members, _ = state.save(_merge_communities(arcs, n_arcs, members, f"merge {level}"))
+        members, _ = state.save(_move_products(arcs, n_arcs, members, f"move {level}"))
+        history.append(_modularity(arcs, n_arcs, members))
+        if level >= 2 and history[-1] - history[-3] < 2 * min_gain:
+            return name_clusters(product, members, "community")

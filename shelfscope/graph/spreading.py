@@ -1,36 +1,70 @@
-"""Labels that spread outwards from seed products, one link at a time."""
+"""Labels that spread outwards from seed products along links.
 
-from __future__ import annotations
+Stretches without a junction are first bridged by pointer doubling. The search then needs one step
+per junction on the way, however long the chains between them are.
+"""
 
-from collections import defaultdict
-from statistics import multimode
+from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfscope.graph.components import smallest_connected
-from shelfscope.operators.joins import absent, lookup, union_all
+from shelfscope.operators.joins import absent, lookup
 from shelfscope.operators.pairs import both_ways
 from shelfscope.reports.catalogue import best_sellers
-from shelfscope.sources.scratch import LoopState, materialize, materialize_measuring
+from shelfscope.sources.scratch import LoopState
 from shelfscope.tables import UNKNOWN_GROUP
 from shelfscope.views import stored_links, undirected, with_group_name
 
 STEPS_PER_SAVE = 6
-STEPS_BEFORE_SPLIT = 24
-MAX_PART_ROUTES = 1_000_000
 
-WAVE = pa.schema([("asin", pa.string()), ("label", pa.string()), ("distance", pa.int32())])
 
+def _edge(source: Column, target: Column) -> Column:
+    return F.struct(source.alias("source"), target.alias("target"))
+
+
+def _routes(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """One route (asin, target, length) per edge, drawn back to the last junction or seed.
 
-def _advance(wave: DataFrame, routes: DataFrame, distance: int, by_majority: bool) -> DataFrame:
-    """Add the products at `distance` to a wave. Routes of length 0 carry its rows along."""
-    offers = (
-        lookup(routes, wave, "asin")
-        .where((F.col("length") == 0) | (F.col("distance") == distance - 1))
-        .withColumns({"asin": F.col("target"), "distance": F.col("distance") + F.col("length")})
+    No shortest path turns back. So if just one other product leads to an edge's source, all that
+    the edge passes on came over that product's edge, which is the one `before` it.
+    """
+    source, target, state = F.col("asin"), F.col("target"), LoopState()
+    edges = edges.select("asin", "target").where(source != target).distinct()
+    edges, _ = state.save(absent(edges, seeds.select(source.alias("target")), ["target"]))
+    entrances = edges.groupBy(target.alias("asin")).agg(
+        F.count("*").alias("n"), F.array(F.min(source), F.max(source)).alias("ends")
+    )
+    others = F.array_remove(F.array_distinct("ends"), target)
+    n_open = F.count("before")
+    routes, seen = state.save(
+        lookup(edges, entrances.where("n <= 2"), "asin", "left").select(
+            _edge(source, target).alias("edge"),
+            source.alias("origin"),
+            F.lit(1).cast("bigint").alias("length"),
+            F.when(F.size(others) == 1, _edge(others[0], source)).alias("before"),
+        ),
+        n_open=n_open,
+    )
+    # Every pass closes an edge of each chain. Those that stay open hang on a ring with no way in.
+    n_open_earlier = None
+    while seen["n_open"] not in (0, n_open_earlier):
+        n_open_earlier = seen["n_open"]
+        earlier = routes.toDF("before", "far_origin", "far_length", "far_before")
+        doubled = routes.join(earlier, "before", "left").select(
+            "edge",
+            F.coalesce("far_origin", "origin").alias("origin"),
+            (F.col("length") + F.zeroifnull("far_length")).alias("length"),
+            F.col("far_before").alias("before"),
+        )
+        routes, seen = state.save(doubled, n_open=n_open)
+    closed = routes.where(F.isnull("before"))
+    return closed.select(F.col("origin").alias("asin"), "edge.target", F.col("length").cast("int"))
+
+
+def _best_offers(reached: DataFrame, routes: DataFrame, by_majority: bool) -> DataFrame:
+    offers = lookup(routes, reached, "asin").withColumns(
+        {"asin": F.col("target"), "distance": F.col("distance") + F.col("length")}
     )
     if by_majority:
         offers = offers.groupBy("asin", "distance", "label").count()
@@ -39,79 +73,31 @@ def _advance(wave: DataFrame, routes: DataFrame, distance: int, by_majority: boo
     return offers.groupBy("asin").agg(best).select("asin", "best.label", "best.distance")
 
 
-def _finish_small_parts(
-    frontier: DataFrame, routes: DataFrame, distance: int, by_majority: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Search each small connected part of the open routes to its end, in a task of its own.
-
-    A search that goes on for long is crawling along thin tails, which no longer hang together.
-    Returns what it reaches in parts of up to MAX_PART_ROUTES, and the routes of the larger parts.
-    """
-
-    def search(part: pa.Table) -> pa.Table:
-        targets, labels = defaultdict(list), {}
-        for route in part.to_pylist():
-            targets[route["asin"]].append(route["target"])
-            if route["label"] is not None:
-                labels[route["asin"]] = route["label"]
-        reached, steps = {}, distance
-        while labels:
-            offers, steps = defaultdict(list), steps + 1
-            for asin, label in labels.items():
-                for target in targets[asin]:
-                    offers[target].append(label)
-            labels = {
-                asin: min(multimode(offered) if by_majority else offered)
-                for asin, offered in offers.items()
-                if asin not in reached
-            }
-            reached |= {asin: (asin, label, steps) for asin, label in labels.items()}
-        return pa.table(list(zip(*reached.values())), schema=WAVE)
-
-    edges = undirected(routes.select("asin", F.col("target").alias("similar_asin")))
-    parts = smallest_connected(edges).toDF("part", "asin")
-    placed = materialize(
-        routes.join(parts, "asin", "left")
-        .withColumn("part", F.coalesce("part", "asin"))
-        .join(frontier.select("asin", "label"), "asin", "left")
-    )
-    sizes = placed.groupBy("part").agg(
-        (F.count("*") <= MAX_PART_ROUTES).alias("is_small"), F.count("label").alias("n_entrances")
-    )
-    entered = lookup(placed, sizes.where(F.col("n_entrances") > 0), "part")
-    small = entered.where("is_small").select("part", "asin", "target", "label")
-    finished = small.groupBy("part").applyInArrow(search, from_arrow_schema(WAVE))
-    return materialize(finished), entered.where(~F.col("is_small")).select(routes.columns)
-
-
 def spread(seeds: DataFrame, edges: DataFrame, by_majority: bool = False) -> DataFrame:
-    """Breadth-first search from `seeds` (asin, label) along `edges` (asin, target).
+    """Shortest paths from `seeds` (asin, label) along `edges` (asin, target).
 
     Returns (asin, label, distance) for all that is reached, however far. Among the labels that
     arrive first a product takes the smallest, or with `by_majority` the smallest most frequent one.
-    Routes into reached products are dropped as the search goes, so its later steps cost little.
+    After n steps the products within n links are settled, and the routes into them are dropped.
     """
-    ends = F.array(
-        F.struct("asin", F.lit(1).alias("length")),
-        F.struct(F.col("target").alias("asin"), F.lit(0).alias("length")),
-    )
-    routes = edges.select("target", F.inline(ends)).distinct()
-    wave = seeds.withColumn("distance", F.lit(0))
-    state, reached, distance, split_at = LoopState(), [wave], 0, STEPS_BEFORE_SPLIT
+    routes, open_routes, state = _routes(seeds, edges), LoopState(), LoopState()
+    reached, n_steps = state.save(seeds.withColumn("distance", F.lit(0)))[0], 0
     while True:
-        routes, _ = state.save(absent(routes, wave.withColumnRenamed("asin", "target"), ["target"]))
-        wave = wave.where(F.col("distance") == distance)
-        if distance >= split_at:
-            finished, routes = _finish_small_parts(wave, routes, distance, by_majority)
-            reached.append(finished)
-            split_at *= 2
+        settled = reached.where(F.col("distance") <= n_steps)
+        targets = settled.withColumnRenamed("asin", "target")
+        routes, _ = open_routes.save(absent(routes, targets, ["target"]))
+        earlier = reached.withColumn("is_same", F.lit(True))
         for _ in range(STEPS_PER_SAVE):
-            distance += 1
-            wave = _advance(wave, routes, distance, by_majority)
-        wave, seen = materialize_measuring(wave, farthest=F.max("distance"))
-        reached.append(wave)
-        if seen["farthest"] != distance:
-            return union_all(reached)
+            reached = settled.unionByName(_best_offers(reached, routes, by_majority))
+        n_steps += STEPS_PER_SAVE
+        reached, seen = state.save(
+            reached.join(earlier, reached.columns, "left"),
+            n_changed=F.count_if(F.isnull("is_same")),
+            farthest=F.max("distance"),
+        )
+        reached = reached.drop("is_same")
+        if not seen["n_changed"] or seen["farthest"] < n_steps:
+            return reached
 
 
 def hops_to_best_seller(product: DataFrame, product_similar: DataFrame, k: int = 10) -> DataFrame:

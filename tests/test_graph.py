@@ -129,10 +129,8 @@ def test_infer_group_from_links(run, graph):
 
 
 @pytest.mark.parametrize("by_majority", [False, True])
-def test_long_tails_are_searched_to_their_ends(spark, monkeypatch, by_majority):
-    """One tail is finished in a task; the other is too large for that, and stays distributed."""
-    monkeypatch.setattr(spreading, "STEPS_BEFORE_SPLIT", spreading.STEPS_PER_SAVE)
-    monkeypatch.setattr(spreading, "MAX_PART_ROUTES", 20_000)
+def test_long_tails_are_searched_to_their_ends(spark, by_majority):
+    two_way = ["a0", *(f"m{n}" for n in range(3001)), "z0"]
     seeds = {"a0": "Toy", "b0": "Book", "c0": "Toy", "z0": "Map"}
     edges = [
         *(edge for lane in "abc" for edge in pairwise([*(f"{lane}{n}" for n in range(900)), "j"])),
@@ -140,6 +138,9 @@ def test_long_tails_are_searched_to_their_ends(spark, monkeypatch, by_majority):
         *pairwise(f"z{n}" for n in range(15)),
         *(("z9", f"leaf{n}") for n in range(10_000)),
         ("island", "islet"),
+        *pairwise(two_way),
+        *pairwise(reversed(two_way)),
+        *pairwise(["ring1", "ring2", "ring3", "ring1", "m7"]),
     ]
     result = spreading.spread(
         frame(spark, "asin string, label string", seeds.items()),
@@ -171,7 +172,7 @@ def test_communities_are_dense_and_stay_inside_components(run, graph):
     if len(edges) >= 2000:
         inside = sum(community[a] == community[b] for a, b in edges) / len(edges)
         volumes = Counter(community[a] for a, _ in edges).values()
-        assert inside - sum((volume / len(edges)) ** 2 for volume in volumes) > 0.6
+        assert inside - sum((volume / len(edges)) ** 2 for volume in volumes) > 0.75
 
 
 def test_communities_do_not_depend_on_partitioning(spark, run, folders, configure):
