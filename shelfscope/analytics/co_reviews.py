@@ -4,28 +4,30 @@ A customer with n products links n * n pairs, which is out of reach when n is la
 reductions remove the ways in which that happens, before the remaining small baskets are paired:
 
 - Of many products with one and the same audience, only the first few take part.
-- The busiest accounts each get a bit. A product gets the mask of the busy accounts that reviewed
-  it, and what two products share through them is the number of bits in both masks.
+- Busy accounts, however many, are never paired. A product's *crowd* is the set of those that
+  reviewed it. Distinct crowds are compared tile by tile in one matrix product, and only each
+  crowd's best partners leave the task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.joins import absent, lookup
+from shelfscope.operators.joins import absent, lookup, matching
 from shelfscope.operators.pairs import TILE_SIZE, both_ways, tiled_pairs
 from shelfscope.operators.ranking import top_k
-from shelfscope.operators.sets import equal_sets, with_both_ends
+from shelfscope.operators.sets import equal_sets
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.views import audiences
 
 MIN_SHARED = 2
-MASK_BITS = 63
-
-
-def _common_bits(left: str, right: str) -> Column:
-    return F.bit_count(F.col(left).bitwiseAND(F.col(right))).cast("bigint")
+CROWDS_PER_TILE = 2048
 
 
 def _copies(audience: DataFrame, k: int) -> DataFrame:
@@ -43,63 +45,88 @@ def _copies(audience: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _busy_accounts(audience: DataFrame, busy_from: int) -> list[str]:
-    """As many of the accounts with `busy_from` products as a mask has bits, the busiest first."""
-    sizes = audience.groupBy("customer_id").count().where(F.col("count") >= busy_from)
-    busiest = sizes.orderBy(F.desc("count"), "customer_id").limit(MASK_BITS)
-    return [account.customer_id for account in busiest.collect()]
-
-
 def _pair_counts(audience: DataFrame) -> DataFrame:
     pairs = tiled_pairs(audience, "customer_id", "asin")
     return pairs.groupBy("low", "high").agg(F.count("*").alias("n_shared"))
 
 
-def _partners_by_mask(masks: DataFrame, k: int) -> DataFrame:
+def _partners_by_crowd(crowds: DataFrame, k: int) -> DataFrame:
     """(asin, other_asin, n_shared) for the partners that can be listed on busy accounts alone.
 
-    Products with one mask have the same such partners, so masks are compared, not products. Each
-    mask keeps its best k + 1, as one of them may be the product itself. Any partner further down
-    has k ahead of it, unless it also shares another customer, and then it is found by pairing.
+    Products with one crowd have the same such partners, so only the first of them asks. It keeps
+    its best k + 1, as one of them may be the product itself. Any partner further down has k ahead
+    of it, unless it also shares another customer, and then it is found by pairing.
     """
-    masks = masks.where(F.bit_count("mask") >= MIN_SHARED)
-    distinct = masks.select("mask").distinct()
-    # Masks with two common bits also meet when each leaves out its busiest account.
-    bits = F.filter(F.lit(list(range(MASK_BITS))), lambda bit: F.getbit("mask", bit) == 1)
-    holders = distinct.select("mask", F.explode(F.slice(bits, 2, MASK_BITS)).alias("bit"))
-    meeting = tiled_pairs(holders, "bit", "mask").drop("bit")
-    meeting = meeting.where(_common_bits("low", "high") >= MIN_SHARED).distinct()
-    related = both_ways(meeting, "mask", "other_mask").union(distinct.select("mask", "mask"))
-
-    foremost = top_k(masks, ["mask"], ["asin"], k + 1).select(
-        F.col("mask").alias("other_mask"), F.col("asin").alias("other_asin")
+
+    def best_in_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by("asin")
+        accounts = pc.list_flatten(asking["crowd"]).unique()
+
+        def membership(products: pa.Table, some: pa.Array) -> np.ndarray:
+            lists = products["crowd"].combine_chunks()
+            columns = pc.index_in(lists.flatten(), some).fill_null(len(some)).to_numpy()
+            matrix = np.zeros((len(lists), len(some) + 1), np.float32)
+            matrix[pc.list_parent_indices(lists).to_numpy(), columns] = 1
+            return matrix[:, :-1]
+
+        shared = np.zeros((asking.num_rows, offered.num_rows), np.int32)
+        for start in range(0, len(accounts), CROWDS_PER_TILE):
+            some = accounts[start : start + CROWDS_PER_TILE]
+            shared += (membership(asking, some) @ membership(offered, some).T).astype(np.int32)
+        best = np.argsort(-shared, axis=1, kind="stable")[:, : k + 1]
+        rows, places = np.nonzero(np.take_along_axis(shared, best, axis=1) >= MIN_SHARED)
+        others = best[rows, places]
+        return pa.table(
+            {
+                "first": asking["asin"].take(rows),
+                "other_asin": offered["asin"].take(others),
+                "n_shared": shared[rows, others].astype(np.int64),
+            }
+        )
+
+    foremost, seen = materialize_measuring(
+        top_k(crowds.where(F.size("crowd") >= MIN_SHARED), ["crowd"], ["asin"], k + 1),
+        n=F.count("*"),
     )
-    partners = lookup(related, foremost, "other_mask").select(
-        "mask", "other_asin", _common_bits("mask", "other_mask").alias("n_shared")
+    n_tiles = max(math.ceil(seen["n"] / CROWDS_PER_TILE), 1)
+    own = F.pmod(F.xxhash64("asin"), F.lit(n_tiles)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))
+    firsts = foremost.where(F.col("place") == 1)
+    asking = firsts.select("asin", "crowd", own.alias("row"), every.alias("column"))
+    offered = foremost.select("asin", "crowd", every, own).toDF(*asking.columns)
+    partners = (
+        asking.groupBy("row", "column")
+        .cogroup(offered.groupBy("row", "column"))
+        .applyInArrow(best_in_tile, "first string, other_asin string, n_shared bigint")
     )
-    best = top_k(partners, ["mask"], [F.desc("n_shared"), "other_asin"], k + 1)
+    best = top_k(partners, ["first"], [F.desc("n_shared"), "other_asin"], k + 1)
+    members = crowds.join(firsts.select("crowd", F.col("asin").alias("first")), "crowd")
     return (
-        lookup(masks, best, "mask")
+        lookup(members, best, "first")
         .where(F.col("asin") != F.col("other_asin"))
         .select("asin", "other_asin", "n_shared")
     )
 
 
-def _candidates(audience: DataFrame, busy: list[str], k: int) -> DataFrame:
+def _candidates(audience: DataFrame, busy_from: int, k: int) -> DataFrame:
     """(asin, other_asin, n_shared) with exact counts, including every pair that can be listed."""
-    enough = F.col("n_shared") >= MIN_SHARED
-    if not busy:
+    enough, account = F.col("n_shared") >= MIN_SHARED, ["customer_id"]
+    busy, seen = materialize_measuring(
+        audience.groupBy(account).count().where(F.col("count") >= busy_from), n=F.count("*")
+    )
+    if not seen["n"]:
         return both_ways(_pair_counts(audience).where(enough), "asin", "other_asin")
 
-    bit_of = F.map_from_arrays(F.lit(busy), F.lit([1 << bit for bit in range(len(busy))]))
-    own_bit = F.coalesce(F.try_element_at(bit_of, "customer_id"), F.lit(0)).cast("bigint")
-    masks = materialize(audience.groupBy("asin").agg(F.bit_or(own_bit).alias("mask")))
-    paired = _pair_counts(audience.where(~F.col("customer_id").isin(busy)))
-    in_all = F.col("n_shared") + _common_bits("low_mask", "high_mask")
-    paired = with_both_ends(paired, masks, "asin").select("low", "high", in_all.alias("n_shared"))
+    crowd = F.sort_array(F.collect_list("customer_id")).alias("crowd")
+    crowds = materialize(matching(audience, busy, account).groupBy("asin").agg(crowd))
+    paired = _pair_counts(absent(audience, busy, account))
+    for end in ("low", "high"):
+        paired = paired.join(crowds.toDF(end, f"{end}_crowd"), end, "left")
+    n_busy = F.zeroifnull(F.array_size(F.array_intersect("low_crowd", "high_crowd")))
+    paired = paired.select("low", "high", (F.col("n_shared") + n_busy).alias("n_shared"))
     return (
         both_ways(paired.where(enough), "asin", "other_asin")
-        .unionByName(_partners_by_mask(masks, k))
+        .unionByName(_partners_by_crowd(crowds, k))
         .groupBy("asin", "other_asin")
         .agg(F.max("n_shared").alias("n_shared"))
     )
@@ -115,7 +142,7 @@ def co_reviewed_products(
     audience = materialize(audiences(review))
     copies, seen = materialize_measuring(_copies(audience, k), n=F.count("*"))
     audience = absent(audience, copies.select(F.col("copy").alias("asin")), ["asin"])
-    candidates = _candidates(audience, _busy_accounts(audience, busy_from), k)
+    candidates = _candidates(audience, busy_from, k)
     lists = top_k(candidates, ["asin"], [F.desc("n_shared"), "other_asin"], k)
     if seen["n"]:
         inherited = lookup(copies, lists, "asin").drop("asin").withColumnRenamed("copy", "asin")

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from shelfscope.analytics import co_reviews
 from shelfscope.analytics.co_reviews import co_reviewed_products
 from shelfscope.plans.sql import statements
 from shelfscope.sources.warehouse import Warehouse
@@ -15,7 +16,7 @@ DAY = date(2020, 1, 1)
 
 
 @pytest.mark.parametrize(("tables", "busy_from"), [("awkward", 1), ("awkward", 19), ("sample", 9)])
-def test_masks_give_the_same_lists_as_pairs(spark, folders, tables, busy_from):
+def test_crowds_give_the_same_lists_as_pairs(spark, folders, tables, busy_from):
     inputs = Warehouse(spark, folders[tables]).read_all(REVIEW, PRODUCT_SIMILAR)
     result = co_reviewed_products(*inputs, busy_from=busy_from)
     assert_matches_sql(result, statements()["co_reviewed_products"], folders[tables])
@@ -48,3 +49,16 @@ def test_accounts_that_reviewed_everything_are_not_expanded_into_pairs(spark, tm
     assert len(lists) == 2 * len(asins)
     assert lists[2:4] == [("00001", 1, "00003", 3), ("00001", 2, "00005", 3)]
     assert lists[-4:-2] == [("29998", 1, "29999", 3), ("29998", 2, "00000", 2)]
+
+
+def test_over_a_hundred_busy_accounts_with_different_products(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(co_reviews, "CROWDS_PER_TILE", 100)
+    random = Random(7)
+    sizes = {f"BUSY{n}": 90 for n in range(130)} | {f"C{n}": 4 for n in range(200)}
+    reviews = [
+        (f"P{n}", who, DAY, 5, 0, 0) for who in sizes for n in random.sample(range(300), sizes[who])
+    ]
+    folder = write_tables(tmp_path, review=reviews)
+    inputs = Warehouse(spark, folder).read_all(REVIEW, PRODUCT_SIMILAR)
+    result = co_reviewed_products(*inputs, busy_from=50)
+    assert_matches_sql(result, statements()["co_reviewed_products"], folder)
