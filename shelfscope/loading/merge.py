@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from shelfscope.loading import feeds
 from shelfscope.loading.feeds import CRAWL_QUARANTINE, REVIEW_QUARANTINE
 from shelfscope.loading.normalize import new_names, unstored
-from shelfscope.operators.joins import absent, matching
+from shelfscope.operators.joins import matching, union_all
 from shelfscope.operators.keys import with_surrogate_key
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.sources.scratch import materialize, materialize_measuring
-from shelfscope.sources.warehouse import Warehouse
+from shelfscope.sources.warehouse import Revision, Warehouse
 from shelfscope.tables import (
     PRODUCT,
     PRODUCT_GROUP,
@@ -31,6 +31,12 @@ from shelfscope.tables import (
 )
 from shelfscope.views import with_group_name
 
+MERGED_CRAWLS = Table(
+    "merged_crawl",
+    {"asin": "string", "crawled_at": "timestamp_ntz", "entry_id": "bigint"},
+    key=("asin",),
+)
+
 
 def admit_reviews(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """Quarantine the refused entries and register the authors of the others.
@@ -70,10 +76,9 @@ def _changes(
 
 
 def _apply(warehouse: Warehouse, table: Table, changes: DataFrame, rewrite: bool) -> None:
-    """Store changed rows. Without updates there is no need to rewrite the table."""
+    """Store changed rows. Without updates there is no need to look for files to rewrite."""
     if rewrite:
-        untouched = absent(warehouse.read(table), changes, table.key)
-        warehouse.write(replace={table: untouched.unionByName(table.conform(changes))})
+        warehouse.revise({table: Revision([changes.select(*table.key)], changes)})
     else:
         warehouse.write(append={table: changes})
 
@@ -89,14 +94,26 @@ def upsert_reviews(warehouse: Warehouse, review_feed: DataFrame) -> DataFrame:
     return changes
 
 
+def _newer_crawls(warehouse: Warehouse, crawls: DataFrame) -> DataFrame:
+    """Each product's newest crawl, unless an earlier merge has applied a newer one."""
+    if warehouse.has(MERGED_CRAWLS):
+        merged = matching(warehouse.read(MERGED_CRAWLS), crawls.select("asin").distinct(), ["asin"])
+        crawls = union_all([crawls, merged])
+    order = [F.desc("crawled_at"), F.desc("entry_id"), F.isnull("group_name")]
+    return materialize(first_per_key(crawls, ["asin"], order).where(F.isnotnull("group_name")))
+
+
 def upsert_products(warehouse: Warehouse, product_feed: DataFrame) -> DataFrame:
-    """Let the newest usable crawl of each product win; return all products with their outcome."""
+    """Let the newest usable crawl of each product win; return all products with their outcome.
+
+    `merged_crawl` remembers the winners, so an old crawl in a later feed changes nothing.
+    """
 
     def named_products() -> DataFrame:
         return with_group_name(*warehouse.read_all(PRODUCT, PRODUCT_GROUP), how="left")
 
     unusable = product_feed.withColumn("reason", feeds.crawl_fault()).where(F.isnotnull("reason"))
-    winners = feeds.latest_crawls(feeds.usable_crawls(product_feed))
+    winners = _newer_crawls(warehouse, feeds.usable_crawls(product_feed))
     changes, rewrite = _changes(named_products(), winners, PRODUCT.key, PRODUCT_VALUES)
     with warehouse.change():
         warehouse.write(
@@ -107,6 +124,7 @@ def upsert_products(warehouse: Warehouse, product_feed: DataFrame) -> DataFrame:
         )
         keyed = materialize(with_surrogate_key(changes, warehouse.read(PRODUCT_GROUP)))
         _apply(warehouse, PRODUCT, keyed, rewrite)
+        _apply(warehouse, MERGED_CRAWLS, winners, warehouse.has(MERGED_CRAWLS))
     return (
         named_products()
         .join(changes.select("asin", "outcome"), "asin", "left")

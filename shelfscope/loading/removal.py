@@ -11,7 +11,7 @@ from shelfscope.operators.counts import table_counts
 from shelfscope.operators.joins import absent, lookup, matching
 from shelfscope.session import concurrently
 from shelfscope.sources.scratch import materialize
-from shelfscope.sources.warehouse import Warehouse
+from shelfscope.sources.warehouse import Revision, Warehouse
 from shelfscope.tables import CATEGORY, PRODUCT, PRODUCT_GROUP, REVIEWER, WAREHOUSE_TABLES, Table
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,8 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Apply all requests in one change; (table_name, n_before, n_removed, n_after, n_refused).
 
     Removing a group does not cascade: a group that a surviving product uses stays, and is listed
-    in `refused_group`. A request that names no stored row does nothing.
+    in `refused_group`. A request that names no stored row does nothing. Only the files that lose a
+    row are rewritten.
     """
     stored = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
 
@@ -47,27 +48,21 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     refused = materialize(lookup(removed[PRODUCT_GROUP], in_use, "group_id"))
     removed[PRODUCT_GROUP] = absent(removed[PRODUCT_GROUP], refused, PRODUCT_GROUP.key)
 
-    def survivors(table: Table) -> DataFrame:
-        rows = stored[table]
-        if table in removed:
-            rows = absent(rows, removed[table], table.key)
-        for column, parent in table.foreign_keys:
-            rows = absent(rows, removed[parent].toDF(column), [column])
-        return rows
+    def revision(table: Table) -> Revision:
+        own = [removed[table]] if table in removed else []
+        return Revision(own + [removed[parent].toDF(name) for name, parent in table.foreign_keys])
 
-    written = warehouse.write(
-        replace={
-            **{table: survivors(table) for table in stored},
-            REFUSED_GROUPS: matching(stored[PRODUCT_GROUP], refused, PRODUCT_GROUP.key),
-        }
-    )
+    with warehouse.change():
+        warehouse.revise({table: revision(table) for table in stored})
+        kept_groups = matching(stored[PRODUCT_GROUP], refused, PRODUCT_GROUP.key)
+        written = warehouse.write(replace={REFUSED_GROUPS: kept_groups})
     n_refused = written[REFUSED_GROUPS].n_rows
     if n_refused:
         log.warning("kept %d group(s) still in use; see %s", n_refused, REFUSED_GROUPS.name)
     counts = table_counts(
         warehouse.spark,
         n_before=stored,
-        n_after={table: written[table].n_rows for table in stored},
+        n_after={table: warehouse.read(table) for table in stored},
         n_refused={PRODUCT_GROUP: n_refused},
     )
     n_removed = (F.col("n_before") - F.col("n_after")).alias("n_removed")

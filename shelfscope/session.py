@@ -14,15 +14,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-ADAPTIVE_SETTINGS = {
-    # Split hot join keys early, also where the split costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    # A small shuffle often feeds a step that multiplies its rows, so do not leave cores idle.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-}
+# Split hot join keys, also where the split costs another shuffle.
+ADAPTIVE_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

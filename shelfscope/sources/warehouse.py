@@ -9,10 +9,11 @@ folder of plain Parquet tables a warehouse. One job may write to a warehouse at
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.errors import MissingTableError, WarehouseWriteError
-from shelfscope.session import ADAPTIVE_SETTINGS, concurrently, set_where_unset
+from shelfscope.operators.joins import absent, matching, union_all
+from shelfscope.session import concurrently
 from shelfscope.sources.folders import Folder, FreshFolder
 from shelfscope.sources.scratch import scratch_folder, write_measuring
 from shelfscope.tables import WAREHOUSE_TABLES, Table
@@ -39,6 +41,11 @@ def read_files(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame
     return spark.read.schema(table.ddl).parquet(*paths) if paths else empty(spark, table)
 
 
+def _plain(uri: str) -> str:
+    """A file's URI in the form in which `Folder` spells paths."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 @dataclass(frozen=True)
 class Written:
     """What one write put into a table: its folders, and their rows as read back."""
@@ -48,11 +55,18 @@ class Written:
     n_rows: int
 
 
+@dataclass(frozen=True)
+class Revision:
+    """Rows to take out of a table, as tables of values that they match, and rows to put in."""
+
+    leaving: Sequence[DataFrame]
+    arriving: DataFrame | None = None
+
+
 class Warehouse:
     """The tables under `root`, as of the latest version when the object was made."""
 
     def __init__(self, spark: SparkSession, root: str):
-        set_where_unset(spark, ADAPTIVE_SETTINGS)
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
@@ -81,7 +95,7 @@ class Warehouse:
         return self._entries(table) is not None
 
     def paths(self, table: Table) -> list[str]:
-        """The Parquet folders that hold the table now, for use by other tools."""
+        """The Parquet folders and files that hold the table now, for use by other tools."""
         entries = self._entries(table)
         if entries is None:
             raise MissingTableError(f"{self.root} has no table {table.name}")
@@ -147,6 +161,35 @@ class Warehouse:
                 self._state["tables"][table.name] = kept + added
         return written
 
+    def revise(self, revisions: Mapping[Table, Revision]) -> None:
+        """Change some tables at once, rewriting only the files that hold a leaving row."""
+        with self.change():
+            revised = concurrently(self.spark, lambda t: self._revised(t, revisions[t]), revisions)
+            for table, paths in revised.items():
+                if paths != self.paths(table):
+                    entries = [path.removeprefix(f"{self.root}/") for path in paths]
+                    self._state["tables"][table.name] = entries
+
+    def _revised(self, table: Table, revision: Revision) -> list[str]:
+        paths, touched = self.paths(table), set()
+        if paths:
+            located = self.read(table).select("*", "_metadata.file_path")
+            hits = union_all(matching(located, keys, keys.columns) for keys in revision.leaving)
+            touched = {_plain(uri) for (uri,) in hits.select("file_path").distinct().collect()}
+        rows = read_files(self.spark, table, sorted(touched))
+        for keys in revision.leaving:
+            rows = absent(rows, keys, keys.columns)
+        if revision.arriving is not None:
+            rows = rows.unionByName(table.conform(revision.arriving))
+        elif not touched:
+            return paths
+
+        broken_up = {file.rpartition("/")[0] for file in touched}.intersection(paths)
+        files = map(_plain, read_files(self.spark, table, sorted(broken_up)).inputFiles())
+        gone = touched | broken_up
+        kept = [path for path in (*paths, *sorted(files)) if path not in gone]
+        return kept + self._save(table, rows).paths
+
     def publish(self, name: str, rows: DataFrame, key: Iterable[str]) -> DataFrame:
         """Replace the table `name` with `rows`, whatever their columns, and read it back."""
         table = Table.like(name, rows, key)
