@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators.joins import union_all
+from shelfscope.operators.joins import matching, union_all
 from shelfscope.sources.scratch import materialize_measuring
 from shelfscope.sources.warehouse import Warehouse, empty, read_files
 from shelfscope.tables import PRODUCT, PRODUCT_CATEGORY, PRODUCT_SIMILAR, REVIEW, Table
@@ -38,9 +37,10 @@ FILE_RANGES = Table(
 def _file_ranges(warehouse: Warehouse) -> DataFrame:
     def of(table: Table) -> DataFrame:
         size = F.col("_metadata.file_size").alias("n_bytes")
+        in_folder = F.substring_index("_metadata.file_path", "/", -2).alias("file_name")
         return (
             warehouse.read(table)
-            .select("asin", "_metadata.file_name", size)
+            .select("asin", in_folder, size)
             .groupBy(F.lit(table.name).alias("table_name"), "file_name", "n_bytes")
             .agg(
                 F.min("asin").alias("first_asin"),
@@ -100,15 +100,36 @@ def merge_appends(warehouse: Warehouse, tables: Iterable[Table]) -> None:
     )
 
 
+def _paths_holding(warehouse: Warehouse, table: Table, asins: DataFrame) -> list[str]:
+    """The compacted files whose ranges hold one of `asins`, and all that was written since."""
+    paths = warehouse.paths(table)
+    if not warehouse.has(FILE_RANGES):
+        return paths
+    ranges = warehouse.read(FILE_RANGES).where(F.col("table_name") == table.name)
+    in_range = F.col("asin").between(F.col("first_asin"), F.col("last_asin"))
+    hits = ranges.join(asins, in_range, "left_semi")
+
+    def located(rows: DataFrame, name: Column) -> set[str]:
+        names = rows.select(name).distinct().collect()
+        return {f"{warehouse.root}/{table.name}/{name}" for (name,) in names}
+
+    def lies_in(path: str, places: set[str]) -> bool:
+        return path in places or path.rpartition("/")[0] in places
+
+    compacted, current = located(ranges, F.substring_index("file_name", "/", 1)), set(paths)
+    wanted = [file for file in located(hits, F.col("file_name")) if lies_in(file, current)]
+    return sorted(wanted) + [path for path in paths if not lies_in(path, compacted)]
+
+
 def read_product(warehouse: Warehouse, table: Table, asin: str) -> DataFrame:
     """One product's rows of a table, from the files that the last compaction does not rule out."""
-    rows = warehouse.read(table)
-    if warehouse.has(FILE_RANGES):
-        elsewhere = warehouse.read(FILE_RANGES).where(
-            (F.col("table_name") == table.name)
-            & ~F.lit(asin).between(F.col("first_asin"), F.col("last_asin"))
-        )
-        skipped = {file.file_name for file in elsewhere.select("file_name").collect()}
-        files = [path for path in rows.inputFiles() if path.rpartition("/")[2] not in skipped]
-        rows = read_files(warehouse.spark, table, [unquote(path) for path in files])
+    wanted = warehouse.spark.range(1, numPartitions=1).select(F.lit(asin).alias("asin"))
+    rows = read_files(warehouse.spark, table, _paths_holding(warehouse, table, wanted))
     return rows.where(F.col("asin") == asin)
+
+
+def read_products(warehouse: Warehouse, table: Table, asins: DataFrame) -> DataFrame:
+    """`read_product` for a table of ASINs, which is saved so that Spark sees how few they are."""
+    asins, seen = materialize_measuring(asins, low=F.min("asin"), high=F.max("asin"))
+    rows = read_files(warehouse.spark, table, _paths_holding(warehouse, table, asins))
+    return matching(rows.where(F.col("asin").between(seen["low"], seen["high"])), asins, ["asin"])

@@ -25,9 +25,7 @@ def approx_rolling_reach(
 ) -> DataFrame:
     """Write monthly summaries, and from them each group's customers over the last twelve months."""
     output = Warehouse.for_output(spark, output_dir)
-    summaries = reach.monthly_audiences(_grouped_reviews(spark, data_dir))
-    output.write(replace={reach.MONTHLY_AUDIENCE: summaries})
-    return reach.rolling_reach(output.read(reach.MONTHLY_AUDIENCE))
+    return reach.rolling_reach(reach.update_audiences(Warehouse(spark, data_dir), output))
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.loading.compaction import read_product
+from shelfscope.loading.compaction import read_product, read_products
 from shelfscope.operators.joins import union_all
 from shelfscope.reports import catalogue, product
 from shelfscope.sources.scratch import materialize
@@ -59,13 +59,19 @@ CATALOGUE_LINES = Table(
 )
 
 
+def better_similar(warehouse: Warehouse, asin: str) -> DataFrame:
+    """A product's better-selling links, from its own row and those of the products it lists."""
+    links = read_product(warehouse, PRODUCT_SIMILAR, asin)
+    listed = links.select(F.col("similar_asin").alias("asin")).where(F.col("asin") != asin)
+    products = read_product(warehouse, PRODUCT, asin), read_products(warehouse, PRODUCT, listed)
+    return product.better_selling_similar(links, union_all(products))
+
+
 def _product_reports(warehouse: Warehouse, asin: str) -> Reports:
     reviews = read_product(warehouse, REVIEW, asin)
     yield "positive_reviews", product.top_positive_reviews(reviews)
     yield "negative_reviews", product.top_negative_reviews(reviews)
-    # Saved, so that Spark sees how few the links are and does not shuffle all products for them.
-    links = materialize(read_product(warehouse, PRODUCT_SIMILAR, asin))
-    yield "better_similar", product.better_selling_similar(links, warehouse.read(PRODUCT))
+    yield "better_similar", better_similar(warehouse, asin)
     day_no = F.row_number().over(Window.partitionBy("asin").orderBy("review_date"))
     yield "daily_rating", product.daily_avg_rating(reviews).withColumn("place", day_no)
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.means import sums
-from shelfscope.tables import Table
+from shelfscope.sources.warehouse import Warehouse, read_files
+from shelfscope.tables import PRODUCT, PRODUCT_GROUP, REVIEW, Table
+from shelfscope.views import grouped_reviews
 
 # Sketch sizes, as powers of two. Both give a standard error of about 1%.
 THETA_SIZE = 13
@@ -20,6 +22,7 @@ MONTHLY_AUDIENCE = Table(
     {"group_name": "string", "review_month": "date", "n_reviews": "bigint", "audience": "binary"},
     key=("group_name", "review_month"),
 )
+SUMMARISED_PATHS = Table("summarised_path", {"path": "string"}, key=("path",))
 
 
 def category_reviewers(review: DataFrame, members: DataFrame) -> DataFrame:
@@ -58,6 +61,28 @@ def extend_audiences(stored: DataFrame, new_grouped_reviews: DataFrame) -> DataF
     )
 
 
+def update_audiences(warehouse: Warehouse, output: Warehouse) -> DataFrame:
+    """Bring the monthly summaries in `output` up to date with a warehouse, and return them.
+
+    If its tables have only been appended to since the last run, just the new reviews are read. A
+    sketch cannot forget, so after an update, a removal or a compaction all are summarised anew.
+    """
+    sources = {path for t in (REVIEW, PRODUCT, PRODUCT_GROUP) for path in warehouse.paths(t)}
+    with output.change():
+        output.create_missing([MONTHLY_AUDIENCE, SUMMARISED_PATHS])
+        stored = output.read(MONTHLY_AUDIENCE)
+        done = {path for (path,) in output.read(SUMMARISED_PATHS).collect()}
+        if not done <= sources:
+            stored, done = stored.limit(0), set()
+        unread = [path for path in warehouse.paths(REVIEW) if path not in done]
+        reviews = read_files(warehouse.spark, REVIEW, unread)
+        new = grouped_reviews(reviews, *warehouse.read_all(PRODUCT, PRODUCT_GROUP))
+        paths = output.spark.range(1).select(F.explode(F.lit(sorted(sources))).alias("path"))
+        summaries = extend_audiences(stored, new)
+        output.write(replace={MONTHLY_AUDIENCE: summaries, SUMMARISED_PATHS: paths})
+    return output.read(MONTHLY_AUDIENCE)
+
+
 def rolling_reach(audiences: DataFrame, months: int = 12) -> DataFrame:
     """For each summarised month, the estimated customers of the `months` that end with it."""
     ahead = F.col("months_ahead")
