@@ -7,7 +7,7 @@ its block plus the lines of the blocks before it, so numbering needs no shuffle
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -79,8 +79,23 @@ def assign_file_ids(uris: Iterable[str]) -> dict[int, str]:
     return dict(enumerate(uris, start=1))
 
 
-def number_lines(scan: DataFrame) -> DumpFiles:
-    """Number the lines of `scan_text` within their files.
+def continue_file_ids(arrivals: Mapping[str, int], last_id: int | None) -> dict[int, str]:
+    """Ids for files that arrive at the given times, the same however they are cut into batches.
+
+    A file takes the only number in its name if that exceeds the last id, and else the next id.
+    """
+    ids = {}
+    for uri in sorted(arrivals, key=lambda uri: (arrivals[uri], _natural_order(uri))):
+        numbers = [int(number) for number in NUMBER_IN_NAME.findall(_file_name(uri))]
+        lowest = -(2**63) if last_id is None else last_id + 1
+        is_own = len(numbers) == 1 and lowest <= numbers[0] < 2**63
+        last_id = numbers[0] if is_own else (last_id or 0) + 1
+        ids[last_id] = uri.replace(":///", ":/", 1)
+    return ids
+
+
+def number_lines(scan: DataFrame, uris: dict[int, str] | None = None) -> DumpFiles:
+    """Number the lines of `scan_text` within their files, whose ids `uris` may prescribe.
 
     The scan is saved first: a second one could cut the files into other blocks.
     """
@@ -90,7 +105,7 @@ def number_lines(scan: DataFrame) -> DumpFiles:
         undecodable=F.collect_set(F.when(~F.is_valid_utf8("line_text"), F.col("file_path"))),
         last_task=F.max(F.spark_partition_id()),
     )
-    uris, undecodable = assign_file_ids(seen["uris"]), set(seen["undecodable"])
+    uris, undecodable = uris or assign_file_ids(seen["uris"]), set(seen["undecodable"])
     block = ["file_path", "file_block_start"]
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     blocks = (

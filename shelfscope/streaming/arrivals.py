@@ -12,7 +12,7 @@ from shelfscope.functions.rules import rating_if_valid
 from shelfscope.loading.normalize import unstored
 from shelfscope.operators.joins import absent, lookup, matching, union_all
 from shelfscope.sources.scratch import materialize
-from shelfscope.sources.warehouse import Warehouse
+from shelfscope.sources.warehouse import Revision, Warehouse
 from shelfscope.streaming.current_rows import CurrentRows
 from shelfscope.streaming.runner import Pace, first_arrivals, run_stream
 from shelfscope.tables import PRODUCT, PRODUCT_FEED, REVIEW_FEED, Table
@@ -30,8 +30,8 @@ FIRST_SIGHTINGS = CurrentRows(
     "first_sighting", {"asin": "string", "first_seen_at": "timestamp_ntz"}, key=("asin",)
 )
 DECIDED_COLUMNS = {**REVIEW_FEED.columns, "first_seen_at": "timestamp_ntz", "outcome": "string"}
-RELEASED_REVIEWS = CurrentRows("released_review", DECIDED_COLUMNS, key=REVIEW_FEED.key)
-EXPIRED_REVIEWS = CurrentRows("expired_review", DECIDED_COLUMNS, key=REVIEW_FEED.key)
+RELEASED_REVIEWS = Table("released_review", DECIDED_COLUMNS, key=REVIEW_FEED.key)
+EXPIRED_REVIEWS = Table("expired_review", DECIDED_COLUMNS, key=REVIEW_FEED.key)
 
 
 def stream_review_lateness(
@@ -62,7 +62,8 @@ def stream_review_lateness(
 
     warehouse.create_missing([DAILY_FIGURES, LATE_REVIEWS])
     feed = pace.read_feed(warehouse.spark, REVIEW_FEED, review_dir)
-    entries = first_arrivals(feed.where(F.isnotnull("review_date")), feed.columns)
+    values = [name for name in feed.columns if name not in REVIEW_FEED.key]
+    entries = first_arrivals(feed.where(F.isnotnull("review_date")), REVIEW_FEED.key, values)
     run_stream(warehouse, "review_lateness", entries, close_days, pace)
     return warehouse.read(DAILY_FIGURES).drop("n_rated", "rating_sum")
 
@@ -106,17 +107,24 @@ def stream_reviews_awaiting_product(
             .agg(F.min("first_seen_at").alias("first_seen_at"))
         )
         held = matching(warehouse.read(HELD_REVIEWS), unknown, ["asin"])
-        decided = _decide(held, FIRST_SIGHTINGS.update(warehouse, earliest), max_wait)
-        is_released = F.isnotnull("first_seen_at")
-        RELEASED_REVIEWS.update(warehouse, decided.where(is_released))
-        EXPIRED_REVIEWS.update(warehouse, decided.withColumn("removed", is_released))
+        sightings = FIRST_SIGHTINGS.update(warehouse, earliest)
+        standing = matching(union_all(warehouse.read_all(*results)), unknown, ["asin"])
+        decided = RELEASED_REVIEWS.conform(_decide(held, sightings, max_wait))
+        changed = materialize(decided.subtract(RELEASED_REVIEWS.conform(standing)))
+        moving, is_released = [changed.select(*REVIEW_FEED.key)], F.isnotnull("first_seen_at")
+        warehouse.revise(
+            {
+                RELEASED_REVIEWS: Revision(moving, changed.where(is_released)),
+                EXPIRED_REVIEWS: Revision(moving, changed.where(~is_released)),
+            }
+        )
 
     results = (RELEASED_REVIEWS, EXPIRED_REVIEWS)
-    warehouse.create_missing([HELD_REVIEWS, *(rows.table for rows in (FIRST_SIGHTINGS, *results))])
+    warehouse.create_missing([HELD_REVIEWS, FIRST_SIGHTINGS.table, *results])
     reviews = pace.read_feed(warehouse.spark, REVIEW_FEED, review_dir)
     crawls = pace.read_feed(warehouse.spark, PRODUCT_FEED, crawl_dir)
     sightings = crawls.select("asin", F.col("crawled_at").alias("first_seen_at")).dropna()
     arrivals = union_all([reviews, sightings]).where(F.isnotnull("asin"))
     run_stream(warehouse, "reviews_awaiting_product", arrivals, match, pace)
-    decided = union_all(rows.read(warehouse) for rows in results)
+    decided = union_all(warehouse.read_all(*results))
     return decided.select("entry_id", "asin", "first_seen_at", "outcome")

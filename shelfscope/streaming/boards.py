@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import means
 from shelfscope.loading import feeds
-from shelfscope.operators.joins import absent, absent_from_large, matching, union_all
+from shelfscope.operators.joins import absent, matching, union_all
 from shelfscope.operators.ranking import top_k
 from shelfscope.reports import catalogue
 from shelfscope.sources.scratch import materialize, materialize_measuring
-from shelfscope.sources.warehouse import Warehouse
+from shelfscope.sources.warehouse import Revision, Warehouse
 from shelfscope.streaming.current_rows import CurrentRows
 from shelfscope.streaming.runner import Pace, first_arrivals, run_stream
 from shelfscope.tables import (
@@ -27,12 +27,13 @@ from shelfscope.tables import (
 )
 from shelfscope.views import category_members, grouped_reviews
 
-DAILY_RATINGS = CurrentRows(
+DAILY_RATINGS = Table(
     "daily_rating_total",
     {
         "asin": "string",
         "review_date": "date",
         **dict.fromkeys(("n_reviews", "n_rated", "rating_sum"), "bigint"),
+        "avg_rating": "double",
     },
     key=("asin", "review_date"),
 )
@@ -76,15 +77,23 @@ def _valid_entries(warehouse: Warehouse, review_dir: str, pace: Pace) -> DataFra
     return feeds.valid_reviews(feeds.with_defaults(feed))
 
 
-def _starting_reviews(warehouse: Warehouse, stream: str) -> DataFrame:
-    """The reviews that were stored when a stream first ran, whatever other jobs add later."""
-    return warehouse.copy_to(f"{warehouse.root}/_starts/{stream}").read(REVIEW)
+def _stored_and_new(warehouse: Warehouse, name: str, review_dir: str, pace: Pace) -> DataFrame:
+    """The reviews that were stored when a stream first ran, ahead of the valid entries.
+
+    The stored ones come once, in the first batch, and lack `is_added`. From then on Spark's state
+    knows their keys, so no later batch reads the table.
+    """
+    entries = _valid_entries(warehouse, review_dir, pace).withColumn("is_added", F.lit(True))
+    reader = warehouse.spark.readStream.schema(REVIEW.ddl).option("maxFileAge", "36500d")
+    # A stream reads a single file only through a pattern.
+    paths = warehouse.copy_to(f"{warehouse.root}/_starts/{name}").paths(REVIEW)
+    stored = (reader.parquet("{}/{{{}}}".format(*path.rsplit("/", 1))) for path in paths)
+    return union_all([entries, *(rows.withColumn("entry_id", F.lit(-(2**63))) for rows in stored)])
 
 
 def current_daily_ratings(warehouse: Warehouse) -> DataFrame:
     """(asin, review_date, n_reviews, avg_rating), as far as `stream_daily_avg_rating` has come."""
-    mean = means.rounded_mean(F.col("rating_sum"), F.col("n_rated")).alias("avg_rating")
-    return DAILY_RATINGS.read(warehouse).select("asin", "review_date", "n_reviews", mean)
+    return warehouse.read(DAILY_RATINGS).drop("n_rated", "rating_sum")
 
 
 def stream_daily_avg_rating(
@@ -93,10 +102,17 @@ def stream_daily_avg_rating(
     """Each product's reviews and mean rating per day, from the first valid entry of each key."""
 
     def add(reviews: DataFrame) -> None:
-        daily = reviews.groupBy("asin", "review_date").agg(*means.rating_totals())
-        DAILY_RATINGS.add(warehouse, daily)
+        key = DAILY_RATINGS.key
+        daily = reviews.groupBy(*key).agg(*means.rating_totals())
+        totals = (
+            union_all([matching(warehouse.read(DAILY_RATINGS), daily, key), daily])
+            .groupBy(*key)
+            .agg(*means.sums("n_reviews", "n_rated", "rating_sum"))
+            .withColumn("avg_rating", means.rounded_mean(F.col("rating_sum"), F.col("n_rated")))
+        )
+        warehouse.revise({DAILY_RATINGS: Revision([daily.select(*key)], totals)})
 
-    warehouse.create_missing([DAILY_RATINGS.table])
+    warehouse.create_missing([DAILY_RATINGS])
     reviews = first_arrivals(_valid_entries(warehouse, review_dir, pace), REVIEW_KEY, ["rating"])
     run_stream(warehouse, "daily_avg_rating", reviews, add, pace)
     return current_daily_ratings(warehouse)
@@ -152,7 +168,6 @@ def stream_top_reviewers(
     Counts only rise, so each new list is drawn from the old one and the customers of the batch.
     """
     name = "top_reviewers"
-    stored = _starting_reviews(warehouse, name)
     groups = warehouse.read_all(PRODUCT, PRODUCT_GROUP)
 
     def count(reviews: DataFrame) -> None:
@@ -164,15 +179,9 @@ def stream_top_reviewers(
         )
         warehouse.write(replace={TOP_REVIEWERS: catalogue.most_active(contenders, k=k)})
 
-    def count_new(keys: DataFrame) -> None:
-        count(absent_from_large(keys, stored, REVIEW_KEY))
-
-    if not warehouse.has(TOP_REVIEWERS):
-        with warehouse.change():
-            warehouse.create_missing([REVIEW_COUNTS.table, TOP_REVIEWERS])
-            count(stored)
-    keys = first_arrivals(_valid_entries(warehouse, review_dir, pace), REVIEW_KEY)
-    run_stream(warehouse, name, keys, count_new, pace)
+    warehouse.create_missing([REVIEW_COUNTS.table, TOP_REVIEWERS])
+    keys = first_arrivals(_stored_and_new(warehouse, name, review_dir, pace), REVIEW_KEY)
+    run_stream(warehouse, name, keys, count, pace)
     return warehouse.read(TOP_REVIEWERS)
 
 
@@ -181,29 +190,25 @@ def stream_category_usefulness(
 ) -> DataFrame:
     """Each category's mean usefulness over the stored reviews and the `n_added` that arrived."""
     name = "category_usefulness"
-    stored = _starting_reviews(warehouse, name)
     pairs, category = warehouse.read_all(PRODUCT_CATEGORY, CATEGORY)
 
-    def totals_of(reviews: DataFrame, their_pairs: DataFrame) -> DataFrame:
-        per_product = catalogue.product_usefulness(reviews)
-        return catalogue.category_usefulness(per_product, category_members(their_pairs, category))
-
-    def publish(totals: DataFrame) -> None:
-        mean = means.rounded_usefulness("usefulness")
-        warehouse.write(replace={CATEGORY_USEFULNESS: totals.withColumn("avg_usefulness", mean)})
-
     def add(reviews: DataFrame) -> None:
         touched = matching(pairs, reviews.select("asin").distinct(), ["asin"])
-        added = totals_of(absent_from_large(reviews, stored, REVIEW_KEY), touched)
-        added = added.withColumn("n_added", F.col("n_reviews"))
-        parts = [warehouse.read(CATEGORY_USEFULNESS), added]
+        members = category_members(touched, category)
+        arrived = reviews.groupBy("asin").agg(F.count("is_added").alias("n_added"))
+        parts = [
+            warehouse.read(CATEGORY_USEFULNESS),
+            catalogue.category_usefulness(catalogue.product_usefulness(reviews), members),
+            members.join(arrived, "asin").drop("asin"),
+        ]
         merged = means.merged_usefulness("usefulness").alias("usefulness")
         counts = means.sums("n_reviews", "n_added")
-        publish(union_all(parts).groupBy("category_name").agg(*counts, merged))
+        totals = union_all(parts).groupBy("category_name").agg(*counts, merged)
+        mean = means.rounded_usefulness("usefulness")
+        warehouse.write(replace={CATEGORY_USEFULNESS: totals.withColumn("avg_usefulness", mean)})
 
-    if not warehouse.has(CATEGORY_USEFULNESS):
-        publish(totals_of(stored, pairs).withColumn("n_added", F.lit(0)))
-    entries = _valid_entries(warehouse, review_dir, pace)
-    firsts = first_arrivals(entries, REVIEW_KEY, ["votes", "helpful"])
+    warehouse.create_missing([CATEGORY_USEFULNESS])
+    entries = _stored_and_new(warehouse, name, review_dir, pace)
+    firsts = first_arrivals(entries, REVIEW_KEY, ["votes", "helpful", "is_added"])
     run_stream(warehouse, name, firsts, add, pace)
     return warehouse.read(CATEGORY_USEFULNESS).drop("usefulness")

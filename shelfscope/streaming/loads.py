@@ -12,10 +12,16 @@ from shelfscope.loading.load import load_batch, prepare_batch
 from shelfscope.loading.merge import admit_reviews
 from shelfscope.loading.normalize import unstored
 from shelfscope.operators.joins import lookup, matching, union_all
-from shelfscope.sources.dump_files import DumpFiles, file_table, number_lines, scan_text
+from shelfscope.sources.dump_files import (
+    DumpFiles,
+    continue_file_ids,
+    file_table,
+    number_lines,
+    scan_text,
+)
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
-from shelfscope.streaming.runner import Pace, run_stream
+from shelfscope.streaming.runner import Pace, batch_files, run_stream
 from shelfscope.tables import (
     PRODUCT,
     PRODUCT_CATEGORY,
@@ -44,7 +50,7 @@ FILE_LOG = Table(
         "reason": "string",
         **dict.fromkeys(FILE_COUNTS, "bigint"),
     },
-    key=("file_name",),
+    key=("file_id",),
 )
 ENTRY_LOG = Table(
     "review_entry_log",
@@ -58,8 +64,14 @@ def stream_dump_load(warehouse: Warehouse, dump_dir: str, pace: Pace = Pace()) -
 
     Files that arrive together are loaded in one pass, with the result of loading them in turn: a
     key is credited to the first file that offers it, and a link needs both ends in its own file.
+    Ids go on from those in the log, and an empty file is logged as loaded.
     """
 
+    def number(batch: DataFrame, batch_id: int) -> DumpFiles:
+        last_id = warehouse.read(FILE_LOG).agg(F.max("file_id")).first()[0]
+        arrivals = batch_files(warehouse, "dump_load", batch_id)
+        return number_lines(batch, continue_file_ids(arrivals, last_id))
+
     def load(files: DumpFiles) -> None:
         result = load_batch(warehouse, prepare_batch(files), links_within_file=True)
         credited = union_all(
@@ -75,7 +87,7 @@ def stream_dump_load(warehouse: Warehouse, dump_dir: str, pace: Pace = Pace()) -
 
     warehouse.create_missing([FILE_LOG])
     text = scan_text(pace.reader(warehouse.spark), dump_dir)
-    run_stream(warehouse, "dump_load", text, load, pace, save_batch=number_lines)
+    run_stream(warehouse, "dump_load", text, load, pace, save_batch=number)
     return warehouse.read(FILE_LOG)
 
 

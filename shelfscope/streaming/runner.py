@@ -10,6 +10,7 @@ with the feed, and is kept in RocksDB unless the session names another store.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfscope.session import set_where_unset, temporary_settings
+from shelfscope.sources.folders import Folder
 from shelfscope.sources.scratch import materialize, scratch_scope
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import Table
@@ -72,20 +74,35 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], values: Sequence[str]
     )
 
 
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_streams/{name}"
+
+
+def batch_files(warehouse: Warehouse, name: str, batch_id: int) -> dict[str, int]:
+    """The modification time of each file in a batch of a stream that reads one folder, by URI.
+
+    An empty file gives no row, so only the checkpoint's list of files knows about it.
+    """
+    lists = Folder(warehouse.spark, f"{_checkpoint(warehouse, name)}/sources/0")
+    own = str(batch_id) if lists.holds(str(batch_id)) else f"{batch_id}.compact"
+    files = map(json.loads, lists.read_text(own).split("\n")[1:])
+    return {file["path"]: file["timestamp"] for file in files if file["batchId"] == batch_id}
+
+
 def run_stream(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
     apply_batch: Callable,
     pace: Pace,
-    save_batch: Callable = materialize,
+    save_batch: Callable = lambda batch, _: materialize(batch),
 ) -> None:
     """Pass each micro-batch, as saved by `save_batch`, to `apply_batch` inside one change."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
             # A replayed batch is computed too, because that brings Spark's state up to date.
-            saved = save_batch(batch)
+            saved = save_batch(batch, batch_id)
             if batch_id > warehouse.last_batch(name):
                 with warehouse.change():
                     apply_batch(saved)
@@ -94,7 +111,7 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", _checkpoint(warehouse, name))
         .trigger(**trigger)
         .foreachBatch(publish)
     )

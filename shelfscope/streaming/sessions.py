@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.clock import time_slot
 from shelfscope.loading.normalize import unstored
-from shelfscope.operators.joins import lookup, union_all
+from shelfscope.operators.joins import lookup, matching, union_all
 from shelfscope.operators.ranking import first_per_key
-from shelfscope.sources.scratch import materialize
+from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.current_rows import CurrentRows
 from shelfscope.streaming.runner import Pace, run_stream
@@ -44,10 +44,11 @@ SESSIONS = CurrentRows(
 )
 
 
-def sessionize(entries: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions from rows of (customer_id, received_at, asin); a longer gap starts a new one.
+def _sessionize(entries: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions from rows of SESSION_ENTRIES; a longer gap starts a new one.
 
-    Entries in one slot of `gap_minutes` always share a session, so only slots are put in order.
+    Entries in one slot of `gap_minutes` always share a session, so only slots are put in order. A
+    row with a `base` stands for a whole stored session, and `in_base` marks that one's products.
     """
     slotted = entries.withColumn("slot", time_slot("received_at", gap_minutes))
     in_order = Window.partitionBy("customer_id").orderBy("slot")
@@ -58,14 +59,18 @@ def sessionize(entries: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .withColumn("start", F.when(F.col("earliest") <= reach, None).otherwise(F.col("earliest")))
         .select("customer_id", "slot", F.max("start").over(in_order).alias("first_at"))
     )
+    base = F.max("base")
+    n_more = F.count_distinct(F.when(F.isnull("in_base"), F.col("asin")))
     return (
         lookup(slotted, slots, ["customer_id", "slot"])
         .groupBy("customer_id", "first_at")
         .agg(
             F.max("received_at").alias("last_at"),
-            F.count("*").alias("n_entries"),
-            F.count_distinct("asin").alias("n_products"),
+            (F.count("entry_id") + F.zeroifnull(base["n_entries"])).alias("n_entries"),
+            F.coalesce(base["n_products"] + n_more, F.count_distinct("asin")).alias("n_products"),
+            base["first_at"].alias("base_at"),
         )
+        .withColumn("first_at", F.coalesce("base_at", "first_at"))
     )
 
 
@@ -74,29 +79,51 @@ def stream_reviewer_sessions(
 ) -> DataFrame:
     """Keep all sessions, open ones included, and return them.
 
-    A late entry can lengthen a session or join two. Each batch therefore rebuilds its customers'
-    sessions from the first one that it can touch, and leaves the earlier ones alone.
+    A late entry can lengthen a session or join two. The session that a customer's earliest new
+    entry continues is extended from its totals. Only later ones are rebuilt from their entries.
     """
     gap = F.lit(timedelta(minutes=gap_minutes))
 
-    def rebuild(batch: DataFrame) -> None:
+    def extend(batch: DataFrame) -> None:
+        logged, time = warehouse.read(SESSION_ENTRIES), F.col("received_at")
         new = unstored(warehouse, SESSION_ENTRIES, batch.distinct())
         entries = warehouse.write(append={SESSION_ENTRIES: new})[SESSION_ENTRIES].rows
         earliest = entries.groupBy("customer_id").agg(F.min("received_at").alias("since"))
         stored = SESSIONS.read(warehouse, only=earliest.select("customer_id"))
         reopened = materialize(
-            lookup(stored, earliest, "customer_id")
-            .where(F.col("last_at") + gap >= F.col("since"))
-            .select("customer_id", "first_at")
+            lookup(stored, earliest, "customer_id").where(F.col("last_at") + gap >= F.col("since"))
         )
-        starts = earliest.union(reopened).groupBy("customer_id").agg(F.min("since").alias("since"))
-        recent = lookup(warehouse.read(SESSION_ENTRIES), starts, "customer_id")
-        sessions = sessionize(recent.where(F.col("received_at") >= F.col("since")), gap_minutes)
+        bases = reopened.where(F.col("first_at") <= F.col("since")).select(
+            "customer_id", F.struct("first_at", "last_at", "n_entries", "n_products").alias("base")
+        )
+        starts, seen = materialize_measuring(
+            earliest.join(bases, "customer_id", "left"),
+            since=F.min("since").cast("string"),
+        )
+
+        first_at, last_at = F.col("base.first_at"), F.col("base.last_at")
+        later = (
+            logged.where(time >= F.lit(seen["since"]).cast("timestamp_ntz"))
+            .join(starts, "customer_id")
+            .where(time > F.coalesce(last_at, "since"))
+        )
+        loose = later.unionByName(entries.join(starts, "customer_id"))
+        product = ["customer_id", "asin"]
+        in_bases = (
+            matching(logged, materialize(loose.select(product).distinct()), product)
+            .join(bases, "customer_id")
+            .where(time.between(first_at, last_at))
+            .groupBy(product)
+            .agg(F.lit(True).alias("in_base"))
+        )
+        loose = loose.withColumn("received_at", F.greatest(time, last_at)).drop("base")
+        rows = [loose.join(in_bases, product, "left"), bases.withColumn("received_at", last_at)]
+        sessions = _sessionize(union_all(rows), gap_minutes)
         changes = union_all([sessions, reopened.withColumn("removed", F.lit(True))]).fillna(False)
         SESSIONS.update(warehouse, first_per_key(changes, SESSIONS.table.key, ["removed"]))
 
     warehouse.create_missing([SESSION_ENTRIES, SESSIONS.table])
     feed = pace.read_feed(warehouse.spark, REVIEW_FEED, review_dir)
     entries = SESSION_ENTRIES.conform(feed.where(F.isnotnull("customer_id")))
-    run_stream(warehouse, "reviewer_sessions", entries, rebuild, pace)
+    run_stream(warehouse, "reviewer_sessions", entries, extend, pace)
     return SESSIONS.read(warehouse)

@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -117,6 +118,28 @@ def test_dump_load(spark, root, tmp_path, run_with_outages):
     assert check_warehouse_integrity(spark, root).where("n_violations > 0").isEmpty()
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_dated_and_empty_dump_files_give_one_log_in_any_batches(spark, tmp_path, files_per_batch):
+    texts = {"2025-01-01.txt": TEXT, "2025-01-02.txt": "", "2025-01-03 b.txt": LATER_TEXT}
+    (tmp_path / "dumps").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "dumps" / name).write_text(text)
+    warehouse, folder = Warehouse(spark, str(tmp_path / "new")), in_name_order(tmp_path / "dumps")
+    log = loads.stream_dump_load(warehouse, folder, Pace(files_per_batch))
+    expected = list(zip([1, 2, 3], texts, [True] * 3, [4, 0, 1]))
+    assert rows_of(log, "file_id", "file_name", "loaded", "n_products") == expected
+
+
+@pytest.mark.parametrize("job", [boards.stream_top_reviewers, boards.stream_category_usefulness])
+def test_later_batches_do_not_read_the_stored_reviews(spark, root, feed, job):
+    folder, pace = feed(REVIEW_FEED), Pace(state_partitions=2)
+    board = rows_of(job(Warehouse(spark, root), folder, pace))
+    # The stored reviews are corrupted on purpose, so that reading them again would fail.
+    Path(root, "review.parquet").write_bytes(b"unreadable")
+    pq.write_table(arrow_table(REVIEW_FEED.ddl, [entry(1, "A", "C1")]), f"{folder}/0.parquet")
+    assert len(board) == 1 and rows_of(job(Warehouse(spark, root), folder, pace)) == board
+
+
 def test_review_append(spark, root, feed, run_with_outages):
     first = entry(2, "A", "C2", 4, votes=(None, None), omitted=["votes"])
     reviews = feed(
@@ -134,7 +157,7 @@ def test_review_append(spark, root, feed, run_with_outages):
     assert rows_of(written.read(REVIEW_QUARANTINE), "entry_id") == [(1,), (5,)]
 
 
-def test_daily_avg_rating(feed, run_with_outages):
+def test_daily_avg_rating(spark, root, feed, run_with_outages):
     long_ago = date(2015, 1, 1)
     reviews = feed(
         REVIEW_FEED,
@@ -144,6 +167,8 @@ def test_daily_avg_rating(feed, run_with_outages):
     )
     expected = [("A", DAY, 3, 3.67), ("A", long_ago, 1, 3.0), ("B", DAY, 1, None)]
     assert_rows(run_with_outages(boards.stream_daily_avg_rating, reviews), expected)
+    published = spark.read.parquet(*Warehouse(spark, root).paths(boards.DAILY_RATINGS))
+    assert_rows(published.drop("n_rated", "rating_sum"), expected)
 
 
 @pytest.mark.parametrize("spare", [0, 2])
@@ -239,4 +264,4 @@ def test_a_late_crawl_releases_reviews_that_had_expired(spark, root, feed, run_w
         (5, "Z", None, "expired"),
         (6, "Z", after(hours=168, seconds=1), "ready"),
     ]
-    assert rows_of(arrivals.EXPIRED_REVIEWS.read(Warehouse(spark, root)), "entry_id") == [(5,)]
+    assert rows_of(Warehouse(spark, root).read(arrivals.EXPIRED_REVIEWS), "entry_id") == [(5,)]
