@@ -6,7 +6,7 @@ A record runs from one `Id:` line to the next. Indents and labels must be exact,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -87,11 +87,11 @@ def _review_section() -> Column:
     return F.when(is_kind("record", "id", *SECTIONS), is_kind("reviews"))
 
 
-def _fields() -> list[Column]:
+def _fields(last: Callable[[str], Column] = last_line) -> list[Column]:
     """Aggregates of a record: each field from its last fitting line."""
 
     def value(kind: str) -> Column:
-        return capture(last_line(kind), SYNTAX[kind].pattern)
+        return capture(last(kind), SYNTAX[kind].pattern)
 
     return [
         value("id").try_cast("bigint").alias("product_id"),
@@ -168,21 +168,35 @@ def parse(lines: DataFrame, content: Sequence[str] = CONTENT) -> ParsedDump:
 
 
 def nested_products(lines: DataFrame) -> DataFrame:
-    """One row per product record, with its links, paths and reviews as lists in file order."""
+    """One row per product record, with its links, paths and reviews as lists in file order.
 
-    def in_file_order(name: str) -> Column:
-        numbered = F.when(F.isnotnull(name), F.struct("line_no", name))
+    A long record is put in order piece by piece in many tasks; only the pieces are joined in one.
+    """
+
+    def in_order(name: str, order: str) -> Column:
+        numbered = F.when(F.isnotnull(name), F.struct(order, name))
         return F.sort_array(F.collect_list(numbered))[name]
 
+    def whole(name: str) -> Column:
+        return F.flatten(in_order(name, "piece"))
+
+    def last_of_pieces(kind: str) -> Column:
+        return F.max_by(kind, F.when(F.isnotnull(kind), F.col("piece")))
+
     return (
         _by_record(_lines_of(lines, [*CONTENT, *SECTIONS, *FIELDS]), in_reviews=_review_section())
         .select("*", *_content())
+        .groupBy(*RECORD, line_chunk().alias("piece"))
+        .agg(
+            *(last_line(kind).alias(kind) for kind in FIELDS),
+            *(in_order(name, "line_no").alias(name) for name in ("links", "path", "review")),
+        )
         .groupBy(*RECORD)
         .agg(
-            *_fields(),
-            F.flatten(in_file_order("links")).alias("similar_asins"),
-            in_file_order("path").alias("category_paths"),
-            in_file_order("review").alias("reviews"),
+            *_fields(last_of_pieces),
+            F.flatten(whole("links")).alias("similar_asins"),
+            whole("path").alias("category_paths"),
+            whole("review").alias("reviews"),
         )
         .where(F.isnotnull("asin"))
         .drop("record_start")

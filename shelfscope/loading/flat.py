@@ -79,7 +79,8 @@ def _with_reason(flat: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     if "rating" in table.columns:
         faults["rating_range"] = rules.bad_rating()
     checked = rows
-    for column, parent in table.foreign_keys:
+    # The customers are taken from the reviews, so no review can lack its customer.
+    for column, parent in (key for key in table.foreign_keys if key[1] is not FLAT_CUSTOMERS):
         written = flat.read(parent).select(F.col(*parent.key).alias(f"_written_{column}"))
         checked = checked.join(written, F.col(column) == F.col(f"_written_{column}"), "left")
         faults[f"unknown_{column}"] = F.isnull(f"_written_{column}")
@@ -114,6 +115,8 @@ def rebuild(flat: Warehouse, lines: DataFrame) -> DataFrame:
     with flat.change():
         for wave in parents_first(FLAT_TABLES):
             checked |= {table: _with_reason(flat, table, candidates[table]) for table in wave}
+            if FLAT_REVIEWS in wave:
+                checked[FLAT_REVIEWS] = materialize(checked[FLAT_REVIEWS])
             rows = {table: checked[table].where(F.isnull("reason")) for table in wave}
             if FLAT_REVIEWS in wave:
                 rows[FLAT_REVIEWS] = review_log(rows[FLAT_REVIEWS])
