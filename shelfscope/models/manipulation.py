@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.analytics.timelines import review_bursts
 from shelfscope.operators.joins import lookup
 from shelfscope.operators.pairs import both_ways
 from shelfscope.operators.ranking import first_per_key
-from shelfscope.operators.sets import equal_sets, probe_shared, with_both_ends
+from shelfscope.operators.sets import probe_shared, with_both_ends
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.tables import GUEST_ACCOUNT
 from shelfscope.views import stored_links, undirected
@@ -17,7 +17,8 @@ from shelfscope.views import stored_links, undirected
 SIGNALS = ("n_in_bursts", "n_against_crowd", "n_quick_repeats", "n_rivals_panned")
 CROWD_SIZE = 5
 CROWD_DISTANCE = 2.0
-MIN_JOINT_BURSTS = 2
+# Two bursts of an account form a pair if no more than this many of its others lie between them.
+STRAY_BURSTS = 3
 
 
 def _marked_reviews(review: DataFrame) -> DataFrame:
@@ -50,6 +51,19 @@ def _rivals_panned(reviews: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _crews(joined: DataFrame) -> DataFrame:
+    """(customer_id, crew_size) from one burst per account and day. Members may differ otherwise."""
+    burst = F.struct("review_date", "asin", "rating")
+    by_day = Window.partitionBy("customer_id").orderBy("review_date")
+    following = F.collect_list(burst).over(by_day.rowsBetween(1, STRAY_BURSTS + 1))
+    pairs = joined.withColumn("following", following).select(
+        "customer_id", burst.alias("first"), F.explode("following").alias("second")
+    )
+    sizes = pairs.groupBy("first", "second").count()
+    crews = lookup(pairs, sizes, ["first", "second"]).groupBy("customer_id")
+    return crews.agg(F.max("count").alias("crew_size"))
+
+
 def _surprise(hits: Column, trials: Column, usual: float) -> Column:
     """The binomial log-likelihood ratio of a rate above the `usual` one; 0 at or below it."""
     if not 0 < usual < 1:
@@ -67,16 +81,14 @@ def suspicious_reviewers(
     Each of SIGNALS counts reviews: those written in a burst, far from the crowd, of a product
     already reviewed that month, or panning the rival of a praised product. Each adds how unlikely
     its rate is next to that of all accounts, so one odd review weighs little and a habit a lot.
-    `crew_size` is the number of accounts that joined just the same bursts, on two days or more and
+    `crew_size` is the size of the largest group with which the account joined a pair of bursts,
     with the same ratings; its logarithm is added once per review in a burst.
     """
     reviews = materialize(_marked_reviews(review).where(F.col("customer_id") != GUEST_ACCOUNT))
     # One burst per day counts, because the editions of a work all show the same one.
     in_bursts = reviews.where("in_burst").select("customer_id", "review_date", "asin", "rating")
     joined = first_per_key(in_bursts, ["customer_id", "review_date"], ["asin"])
-    crews = equal_sets(joined, "customer_id", MIN_JOINT_BURSTS).select(
-        "customer_id", F.col("family_size").alias("crew_size")
-    )
+    crews = _crews(joined)
     rivals = _rivals_panned(reviews, stored_links(product_similar, product))
     month = F.trunc("review_date", "month")
     accounts = (

@@ -31,20 +31,23 @@ def debiased_product_ratings(review: DataFrame, tolerance: float = 0.0005) -> Da
     return effects.products.select("asin", F.col("n_values").alias("n_ratings"), fair_rating)
 
 
-def predict_ratings(training: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rating to expect for each review key in `wanted`."""
+def predict_ratings(training: DataFrame, wanted: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """The rating to expect for each review key in `wanted`; `tolerance` ends `fit_effects`."""
     effects = fit_effects(
-        training, F.col("rating"), RATING_SHRINKAGE, tolerance=0.1, default=mean(RATING_RANGE)
+        training, F.col("rating"), RATING_SHRINKAGE, tolerance, default=mean(RATING_RANGE)
     )
     predicted = _within(F.col("expected"), *RATING_RANGE).alias("predicted_rating")
     return effects.predict(wanted.select(*REVIEW_KEY), "expected").select(*REVIEW_KEY, predicted)
 
 
-def predict_review_usefulness(training: DataFrame, wanted: DataFrame) -> DataFrame:
+def predict_review_usefulness(
+    training: DataFrame, wanted: DataFrame, tolerance: float = 0.02
+) -> DataFrame:
     """The share of helpful votes to expect for each review in `wanted`, from its key and rating.
 
     It is what reviews with that rating usually get, plus the effects of product and author. Only
     training reviews with at least MIN_VOTES votes and a possible helpful count are learnt from.
+    `tolerance` ends `fit_effects`.
     """
     stars = rating_if_valid().alias("stars")
     judged = training.where(
@@ -53,7 +56,8 @@ def predict_review_usefulness(training: DataFrame, wanted: DataFrame) -> DataFra
     # At most six rows: one per valid rating, and one for the reviews without.
     by_stars = F.broadcast(judged.groupBy("stars").agg(F.avg("usefulness").alias("usual")))
     surprise = F.col("usefulness") - F.col("usual")
-    effects = fit_effects(lookup(judged, by_stars, "stars"), surprise, USEFULNESS_SHRINKAGE, 0.02)
+    compared = lookup(judged, by_stars, "stars")
+    effects = fit_effects(compared, surprise, USEFULNESS_SHRINKAGE, tolerance)
 
     keys = lookup(wanted.select(*REVIEW_KEY, stars), by_stars, "stars", "left")
     expected = F.coalesce("usual", F.lit(NEUTRAL_USEFULNESS)) + F.col("surprise")

@@ -11,10 +11,17 @@ from shelfscope.functions.means import usefulness
 from shelfscope.sources.scratch import materialize_measuring
 
 
-def segment_reviewers(review: DataFrame, n_segments: int = 6, seed: int = 1) -> DataFrame:
+def segment_reviewers(
+    review: DataFrame,
+    n_segments: int = 6,
+    seed: int = 1,
+    tolerance: float = 0.01,
+    max_passes: int = 20,
+) -> DataFrame:
     """Cluster customers by k-means on their log number of reviews, mean rating and usefulness.
 
     The three are standardised first. Customers without a rating or a usefulness are left out.
+    The fit ends when no centre moves by more than `tolerance`, or after `max_passes`.
     """
     axes = {
         "volume": F.log("n_reviews"),
@@ -40,5 +47,6 @@ def segment_reviewers(review: DataFrame, n_segments: int = 6, seed: int = 1) ->
         return (axes[name] - seen[f"mean_{name}"]) / spread if spread else F.lit(0.0)
 
     points = customers.withColumn("features", array_to_vector(F.array(*map(standardised, axes))))
-    model = KMeans(k=n_segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+    means = KMeans(k=n_segments, seed=seed, tol=tolerance, maxIter=max_passes)
+    model = means.setPredictionCol("segment").fit(points)
     return model.transform(points).drop("features")

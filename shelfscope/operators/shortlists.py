@@ -12,12 +12,14 @@ from shelfscope.operators.running import number_rows
 from shelfscope.sources.scratch import materialize
 
 PAGE_SIZE = 32
+# Items with one score are numbered in up to 2 ** TIE_BITS tasks.
+TIE_BITS = 12
 
 
 def _paged(lists: DataFrame) -> DataFrame:
     """Number each list from its best item down. Equal scores are split into chunks by hash."""
     keyed = lists.withColumns({"worse": -F.col("score"), "draw": F.xxhash64("item")})
-    chunk = F.struct("worse", F.shiftright("draw", 60).alias("draws"))
+    chunk = F.struct("worse", F.shiftright("draw", 64 - TIE_BITS).alias("draws"))
     numbered = number_rows(
         keyed, "position", groups=["list"], chunk=chunk, order=["worse", "draw", "item"]
     )

@@ -236,3 +236,18 @@ def test_a_planted_ring_gets_the_highest_suspicion(spark, tmp_path):
     assert len(accounts) == 207 and accounts[0].score == 0
     assert {row[:-1] for row in accounts[-6:]} == {(who, 4, 3, 1, 0, 1, 6) for who in ring}
     assert accounts[-6].score > 3 * accounts[-7].score
+
+
+def test_a_ring_is_still_a_crew_when_each_member_joins_another_burst(spark, tmp_path):
+    # A made-up ring of six, each of whom also reviews one product on a day when strangers do.
+    start, ring = date(2020, 1, 1), [f"RING{n}" for n in range(6)]
+    praise = [(f"P{n}", who, start + timedelta(99 * n), 5, 0, 0) for who in ring for n in range(3)]
+    noise = [
+        (f"OTHER{n}", who, start + timedelta(30 * n + 1), 4, 0, 0)
+        for n, member in enumerate(ring)
+        for who in [member, *(f"STRANGER{n}-{i}" for i in range(7))]
+    ]
+    folder = write_tables(tmp_path, review=praise + noise)
+    accounts = predictions.suspicious_reviewers(spark, folder)
+    crews = rows_of(accounts.where("crew_size > 1"), "customer_id", "n_in_bursts", "crew_size")
+    assert crews == [(who, 4, 6) for who in ring]
