@@ -8,8 +8,8 @@ into groups that fit in a task's memory, and each task builds the subtrees under
 - Prefixes with the same ending share a group. Neighbouring suffixes mostly end their prefixes at
   the same spot, so they travel as one *piece* of text: about 3 times the corpus is shuffled, where
   one copy per suffix would be `min_words` times.
-- An ending with too many suffixes for a group is *crowded*. Its equal pieces are folded, and its
-  prefixes are then extended to the full depth, which spreads them over all groups.
+- An ending with too many suffixes for a group is *crowded*. Its prefixes are extended to the full
+  depth, which spreads them over all groups, and its equal pieces and suffixes are folded.
 
 Hashes only choose the group. The subtrees compare the words themselves, so the result is exact.
 """
@@ -38,7 +38,7 @@ from shelfscope.llm.arrays import (
 from shelfscope.llm.frames import Steps, bucket, saved, text_key, with_findings
 from shelfscope.llm.words import Words
 from shelfscope.llm.workers import map_batches, map_groups, with_computed
-from shelfscope.operators.joins import lookup, union_all
+from shelfscope.operators.joins import union_all
 
 ENDING_WORDS = 5
 # `n_suffixes` consecutive suffixes of the text with this key, from its word number `start` on.
@@ -102,20 +102,23 @@ def _repeated_runs(depth: int, pieces: pa.RecordBatch):
     return [pieces["key"].take(owner), start, np.diff(runs)]
 
 
-def _extend_prefixes(crowded: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """The pieces that occur twice, and the suffixes of one copy of each under full-depth prefixes.
+def _fold(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The runs of the pieces that occur twice, and one copy of every piece.
 
     Equal pieces are equal paths in the tree, so one of them can stand in for the others.
     """
-    distinct = saved(
-        crowded.groupBy("text").agg(
-            F.count("*").alias("n_copies"), F.min(F.struct("key", "start")).alias("first")
-        )
-    )
-    copied = lookup(crowded, distinct.where("n_copies > 1").select("text"), "text", "left_semi")
-    firsts = distinct.select("first.key", "first.start", "text")
-    extended = map_batches(firsts, partial(_pieces, depth, depth), _PIECE)
-    return saved(copied.drop("ending", "text")), saved(extended)
+    first = F.min(F.struct("key", "start", "n_suffixes", "ending")).alias("first")
+    distinct = saved(pieces.groupBy("text").agg(F.count("*").alias("n_copies"), first))
+    copied = pieces.join(distinct.where("n_copies > 1"), "text", "left_semi")
+    return saved(copied.drop("ending", "text")), distinct.select("first.*", "text")
+
+
+def _extend_prefixes(crowded: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Runs that are known to repeat, and the distinct suffixes under prefixes of the full depth."""
+    copied_pieces, pieces = _fold(crowded)
+    texts = pieces.select("key", "start", "text")
+    copied, suffixes = _fold(saved(map_batches(texts, partial(_pieces, depth, depth), _PIECE)))
+    return copied_pieces.unionByName(copied), suffixes
 
 
 def _maximal_spans(runs: DataFrame, depth: int) -> DataFrame:
