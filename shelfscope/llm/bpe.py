@@ -107,3 +107,16 @@ def decode(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     return with_computed(
         docs, ["token_ids"], lambda ids: [codec.decode(ids)], "decoded_text string"
     )
+
+
+def encode_checked(docs: DataFrame, codec: BpeCodec) -> DataFrame:
+    """`encode`, also adding `lossless`: whether the ids decode to the text, null counting as empty.
+
+    One Python worker does both, where `decode` after `encode` takes two for each task.
+    """
+
+    def round_trip(texts: pa.Array):
+        ids = codec.encode(texts)
+        return [ids, pc.equal(pa.array(codec.decode(ids), texts.type), texts.fill_null(""))]
+
+    return with_computed(docs, ["text"], round_trip, "token_ids array<int>, lossless boolean")

@@ -58,6 +58,7 @@ def test_odd_and_very_long_texts_make_the_round_trip(spark, codec):
     encoded = bpe.encode(documents(spark, texts, "token_ids", "decoded_text"), codec)
     assert by_id(encoded, "token_ids") == [library_ids(text) for text in texts]
     assert by_id(bpe.decode(encoded, codec), "decoded_text") == [text or "" for text in texts]
+    assert all(by_id(bpe.encode_checked(documents(spark, texts), codec), "lossless"))
 
 
 def test_broken_ids_decode_as_in_the_library(spark, codec):
