@@ -57,11 +57,8 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, token_ids, n_tokens, lossless), the last saying that the ids decode to the text."""
     codec = bpe.build_codec(docs, tokenizer_file(BYTE_BPE))
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), codec), codec).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("lossless"),
+    return bpe.encode_checked(docs, codec).select(
+        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "lossless"
     )
 
 
