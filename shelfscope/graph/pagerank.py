@@ -15,7 +15,7 @@ STEPS_PER_SAVE = 6
 def similar_pagerank(
     product: DataFrame, product_similar: DataFrame, damping: float = 0.85, tolerance: float = 0.005
 ) -> DataFrame:
-    """(asin, score), with scores that average 1 and lie within a relative `tolerance` of the limit.
+    """(asin, score), with scores that average 1 and aim at a relative `tolerance` of the limit.
 
     What a product without links spreads over the catalogue reaches all products equally, just as
     the random jump does. It changes only the scale of the scores, so it is left out of the loop
@@ -31,8 +31,8 @@ def similar_pagerank(
         passed = lookup(links, scores, "asin").select("similar_asin", portion)
         return jump.union(passed).groupBy("asin").agg(F.sum("score").alias("score"))
 
-    # Changes shrink by this factor from save to save, so all that are still to come add up to a
-    # geometric series. The loop ends when that series is down to half the tolerance.
+    # The total change shrinks by this factor from save to save. Taking that for each product too
+    # estimates what is still to come, and the loop ends when that is down to half the tolerance.
     decay = damping**STEPS_PER_SAVE
     last_change = tolerance / 2 * (1 - decay) / decay
     state, scores = LoopState(), jump
