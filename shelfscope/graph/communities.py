@@ -90,7 +90,7 @@ def similar_communities(
     """
     edges = undirected(stored_links(product_similar, product))
     arcs, seen = materialize_measuring(both_ways(edges, "asin", "target"), n_arcs=F.count("*"))
-    state, n_arcs, history = LoopState(), seen["n_arcs"], []
+    state, n_arcs, history = LoopState(), max(seen["n_arcs"], 1), []
     degrees = arcs.groupBy("asin").agg(F.count("*").alias("degree"))
     members, _ = state.save(degrees.withColumn("label", F.col("asin")))
     for level in count():
