@@ -154,8 +154,8 @@ class _Searcher:
             margin = len(item.terms) + len(item.answer)
             start = max(starts[passage] - margin, borders[owner])
             end = min(starts[passage] + PASSAGE_WORDS + margin, borders[owner + 1])
-            if verdict := item.judge(passages.terms[start:end].tolist(), self.settings):
-                kind, share = verdict
+            if match := item.judge(passages.terms[start:end].tolist(), self.settings):
+                kind, share = match
                 found.append((keys[owner].as_py(), item.item_id, kind, cosine, share))
         return list(zip(*found)) or [()] * 5
 
