@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.rules import any_of, bad_rating, beyond_int, first_that_applies
+from shelfscope.functions.rules import bad_rating, beyond_int, first_that_applies
 from shelfscope.functions.text import capture_number, matches
 from shelfscope.ingest import lenient, strict
-from shelfscope.ingest.lines import CONTENT, RECORD, is_kind
+from shelfscope.ingest.lines import CONTENT, is_kind, line_chunk
 from shelfscope.operators.joins import union_all
+from shelfscope.operators.running import number_rows
 from shelfscope.sources.scratch import materialize
 from shelfscope.tables import DUMP_ORDER, PRODUCT_VALUES
 
@@ -74,18 +75,18 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 def dropped_lines(lines: DataFrame) -> DataFrame:
     """The lines that carry something but reach no table, each with the first reason that fits."""
-    known = any_of(map(lenient.line_is, ["review", "path", "empty", *lenient.LABELS]))
+    kinds = [*CONTENT, "title", "group", "salesrank", "unknown"]
     reasons = {
+        "unknown_line": is_kind("unknown"),
         "bad_review": is_kind("review") & (F.trim("text") == ""),
         "bad_date": is_kind("review") & F.isnull("review"),
         "no_asin": F.isnull("asin") | (is_kind(*CONTENT) & ~F.col("counts")),
     }
     return (
-        lenient.read_lines(lines, [*CONTENT, "title", "group", "salesrank"], "line_text")
+        lenient.read_lines(lenient.classify(lines), kinds, "line_text")
         .where(~is_kind("record"))
         .select(*DUMP_ORDER, first_that_applies(reasons).alias("reason"), "line_text")
         .where(F.isnotnull("reason"))
-        .unionByName(lines.where(~known).withColumn("reason", F.lit("unknown_line")))
     )
 
 
@@ -107,17 +108,18 @@ def count_mismatches(lines: DataFrame) -> DataFrame:
             found[section].alias("n_found"),
         )
 
-    mismatches = (
-        lenient.read_lines(lines, [*CONTENT, "categories", "reviews"])
-        .where(F.isnotnull("asin"))
+    records = materialize(
+        lenient.read_lines(lenient.classify(lines), ["path", "review", *lenient.LABELS, "unknown"])
+        .where(~is_kind("record"))
         .groupBy("file_id", "record.record_start", "asin")
         .agg(F.array(*map(comparison, DECLARED_TOTALS)).alias("sections"))
-        .select(*RECORD, "asin", F.inline("sections"))
-        .where(F.col("n_declared") != F.col("n_found"))
     )
-    numbers = lenient.numbered_records(lines)
-    return mismatches.join(numbers, list(RECORD)).select(
-        "file_id", "record_no", "asin", "section", "n_declared", "n_found"
+    chunk = line_chunk("record_start")
+    return (
+        number_rows(records, "record_no", groups=["file_id"], chunk=chunk, order=["record_start"])
+        .where(F.isnotnull("asin"))
+        .select("file_id", "record_no", "asin", F.inline("sections"))
+        .where(F.col("n_declared") != F.col("n_found"))
     )
 
 

@@ -13,22 +13,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.rules import any_of, first_that_applies
 from shelfscope.functions.text import capture_number, strip, strip_left, strip_right, words
 from shelfscope.ingest.lines import (
     CONTENT,
     RECORD,
     carry_down,
-    condensed,
+    classified,
     is_kind,
     last_line,
+    last_of_record,
     line_chunk,
+    lines_of,
     place_in_records,
+    record_pieces,
     review_rows,
     typed_review,
+    whole_record,
+    with_every_chunk,
 )
 from shelfscope.operators.running import number_rows
-from shelfscope.tables import DUMP_ORDER, PRODUCT_VALUES
+from shelfscope.tables import DUMP_ORDER
 
 # The dump format: how each kind of line starts, and a review line. "cutomer" is its own spelling.
 LABELS = {
@@ -48,6 +52,7 @@ REVIEW_LINE = (
 )
 
 FIELDS = ("asin", "title", "group", "salesrank")
+OPENERS = ("id", "empty")
 
 
 def line_is(kind: str) -> Column:
@@ -63,12 +68,10 @@ def line_is(kind: str) -> Column:
     return ~text.contains(":") & (strip_left(text) == "")
 
 
-def lines_of(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """The lines of some kinds, with their `kind`."""
-    tests = {kind: line_is(kind) for kind in kinds}
-    return lines.where(any_of(tests.values())).withColumns(
-        {"kind": first_that_applies(tests), "text": F.col("line_text")}
-    )
+def classify(lines: DataFrame) -> DataFrame:
+    """Sort lines into the kinds of `line_is`, and `unknown`."""
+    tests = {kind: line_is(kind) for kind in ("review", "path", *LABELS, "empty")}
+    return classified(lines, {**tests, "unknown": F.isnotnull("line_text")}, REVIEW_LINE)
 
 
 def with_record_start(lines: DataFrame) -> DataFrame:
@@ -78,45 +81,50 @@ def with_record_start(lines: DataFrame) -> DataFrame:
     return started.fillna({"record_start": -1})
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """One row per record start, with the fields and first ASIN line. Only products have an asin."""
+def _pieces(headers: DataFrame) -> DataFrame:
+    """Each record's pieces, with its `record` and `product`. Only products have an asin."""
 
     def value(kind: str) -> Column:
-        return strip(F.substr(last_line(kind), F.lit(len(LABELS[kind]) + 1)))
+        return strip(F.substr(F.col(kind), F.lit(len(LABELS[kind]) + 1)))
 
+    pieces = record_pieces(
+        headers,
+        is_kind(*OPENERS),
+        asin_line=F.min(F.when(is_kind("asin"), F.col("line_no"))),
+        **{kind: last_line(kind) for kind in FIELDS},
+    )
+    of_record = {kind: last_of_record(kind) for kind in FIELDS}
+    of_record["asin_line"] = F.min("asin_line").over(whole_record())
+    record = F.struct("record_start", F.nullif(value("asin"), F.lit("")).alias("asin"), "asin_line")
+    product = F.struct(
+        value("title").alias("title"),
+        capture_number(value("salesrank"), r"^([+-]?[0-9]+)\z").alias("salesrank"),
+        value("group").alias("group_name"),
+    )
     return (
-        with_record_start(lines_of(lines, ["id", *FIELDS, "empty"]))
-        .groupBy(*RECORD)
-        .agg(
-            F.min(F.when(is_kind("asin"), F.col("line_no"))).alias("asin_line"),
-            F.nullif(value("asin"), F.lit("")).alias("asin"),
-            value("title").alias("title"),
-            capture_number(value("salesrank"), r"^([+-]?[0-9]+)\z").alias("salesrank"),
-            value("group").alias("group_name"),
-        )
+        pieces.withColumns(of_record)
+        .fillna({"record_start": -1})
+        .select(*RECORD, "chunk", "is_first", record.alias("record"), product.alias("product"))
     )
 
 
 def product_records(lines: DataFrame) -> DataFrame:
     """(file_id, asin, title, salesrank, group_name) for each product record."""
-    return _records(lines).where(F.isnotnull("asin")).select("file_id", "asin", *PRODUCT_VALUES)
+    pieces = _pieces(lines_of(classify(lines), [*OPENERS, *FIELDS]))
+    products = pieces.where(F.col("is_first") & F.isnotnull("record.asin"))
+    return products.select("file_id", "record.asin", "product.*")
 
 
 def read_lines(lines: DataFrame, kinds: Sequence[str], *kept: str) -> DataFrame:
-    """The lines of some kinds with their `record` and what they hold, and a row for each record.
+    """The classified lines of some kinds with their `record` and content, and a row per record.
 
     A row holds a `product`, `links`, `tokens` or a `review`. `counts` is true for a product, and
     for its lines below its first ASIN line.
     """
     text = F.col("text")
-    wanted = lines_of(lines, kinds).select(*DUMP_ORDER, "kind", condensed(REVIEW_LINE), *kept)
-    records = _records(lines).select(
-        *RECORD,
-        F.struct("record_start", "asin", "asin_line").alias("record"),
-        F.struct(*PRODUCT_VALUES).alias("product"),
-    )
+    pieces = _pieces(with_every_chunk(lines_of(lines, [*OPENERS, *FIELDS]), lines))
     in_place = is_kind("record") | (F.col("line_no") > F.col("record.asin_line"))
-    return place_in_records(wanted, records).select(
+    return place_in_records(lines_of(lines, kinds, *kept), pieces).select(
         "*",
         "record.asin",
         (F.isnotnull("record.asin") & in_place).alias("counts"),
@@ -151,6 +159,11 @@ class ParsedDump:
 
 def parse(lines: DataFrame, content: Sequence[str] = CONTENT) -> ParsedDump:
     """Read rows of (file_id, line_no, line_text): the products, and the chosen kinds of content."""
+    return parse_classified(classify(lines), content)
+
+
+def parse_classified(lines: DataFrame, content: Sequence[str] = CONTENT) -> ParsedDump:
+    """`parse` for lines that have been through `classify`."""
     entries = read_lines(lines, content).where("counts")
     return ParsedDump(entries.select(*DUMP_ORDER, "asin", "product", "links", "tokens", "review"))
 

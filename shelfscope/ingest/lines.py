@@ -1,21 +1,23 @@
 """What the two readings of a dump share: finding each line's record, and reading review lines.
 
 A record is known by (file_id, record_start), the number of the line that opened it. Both readings
-first work out the records from their few, short header lines. The bulk of the dump, its reviews,
-paths and links, is then shuffled once to meet them. Lines stay separate rows throughout, so neither
-a huge file nor a huge record ends up in one task.
+take two passes and no join. The first works out the records from their few, short header lines.
+The second shuffles the bulk of the dump, its reviews, paths and links, once to meet them. Lines
+stay separate rows throughout, so neither a huge file nor a huge record ends up in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfscope.functions.rules import first_that_applies
 from shelfscope.functions.text import UNICODE
 from shelfscope.operators.joins import union_all
-from shelfscope.operators.running import latest, with_running
+from shelfscope.operators.running import UP_TO_HERE, latest, with_running
 from shelfscope.tables import DUMP_ORDER, REVIEW_VALUES
 
 RECORD = ("file_id", "record_start")
@@ -36,14 +38,80 @@ def carry_down(lines: DataFrame, **marks: Column) -> DataFrame:
     return with_running(lines, filled, groups=["file_id"], chunk=line_chunk(), order=["line_no"])
 
 
-def place_in_records(lines: DataFrame, records: DataFrame, **marks: Column) -> DataFrame:
-    """Give each line the struct `record` of the last of `records` that starts above it.
+def classified(lines: DataFrame, tests: Mapping[str, Column], review_pattern: str) -> DataFrame:
+    """Add each line's `kind`, and its text as `header` or as `content`; all null without a kind.
 
-    The records stay in the result as rows of kind `record`. Further `marks` are carried down too.
+    The two are separate columns so that, once saved, each pass reads only its own. A review is cut
+    down to the five fields that the pattern captures. They hold no blanks, so they are joined by
+    spaces. Without a match all five are empty.
     """
-    starts = records.withColumnRenamed("record_start", "line_no")
-    merged = union_all([starts.withColumn("kind", F.lit("record")), lines])
-    return carry_down(merged, record=F.col("record"), **marks)
+    text = F.col("line_text")
+    fields = F.regexp_replace(text, f"{UNICODE}^(?:{review_pattern})?.*", "$1 $2 $3 $4 $5")
+    return lines.withColumn("kind", first_that_applies(tests)).withColumns(
+        {
+            "header": F.when(~is_kind(*CONTENT), text),
+            "content": F.when(is_kind("review"), fields).when(is_kind(*CONTENT), text),
+        }
+    )
+
+
+def lines_of(lines: DataFrame, kinds: Sequence[str], *kept: str) -> DataFrame:
+    """(file_id, line_no, chunk, kind, text) and `kept` for the classified lines of some kinds."""
+    text = F.coalesce(*sorted({"content" if kind in CONTENT else "header" for kind in kinds}))
+    return lines.where(is_kind(*kinds)).select(
+        *DUMP_ORDER, line_chunk().alias("chunk"), "kind", text.alias("text"), *kept
+    )
+
+
+def with_every_chunk(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add a blank row for each chunk of `lines`, as one inside a long record holds no header."""
+    return union_all([headers, lines.select("file_id", line_chunk().alias("chunk")).distinct()])
+
+
+def pieces_of_record() -> WindowSpec:
+    """The rows of `record_pieces` that make up one record, in order."""
+    return Window.partitionBy("file_id", "lane", "record_start").orderBy("chunk")
+
+
+def whole_record() -> WindowSpec:
+    """`pieces_of_record`, with all of them in each one's frame."""
+    return pieces_of_record().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def record_pieces(headers: DataFrame, opens_record: Column, **measures: Column) -> DataFrame:
+    """One row per record and chunk, with `measures` of its header lines there and `is_first`.
+
+    `record_start` is null above a file's first opening line. Only the two outer pieces of a chunk
+    can belong to a record that crosses its borders. They meet in their file's null `lane`, and the
+    pieces between them stay in a lane of the chunk's own.
+    """
+    chunk = Window.partitionBy("file_id", "chunk")
+    lane = Window.partitionBy("file_id", "lane").orderBy("chunk", "opened").rowsBetween(*UP_TO_HERE)
+    so_far = chunk.orderBy("line_no").rowsBetween(*UP_TO_HERE)
+    return (
+        headers.withColumn("opened", F.max(F.when(opens_record, F.col("line_no"))).over(so_far))
+        .groupBy("file_id", "chunk", "opened")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .withColumn("lane", F.when(F.col("opened") < F.max("opened").over(chunk), F.col("chunk")))
+        .withColumn("record_start", F.max("opened").over(lane))
+        .withColumn("is_first", F.row_number().over(pieces_of_record()) == 1)
+    )
+
+
+def place_in_records(lines: DataFrame, pieces: DataFrame, *marks: str) -> DataFrame:
+    """Give each line the struct `record` of its piece, and the latest non-null value of `marks`.
+
+    The first piece of each record stays in the result, as a row of kind `record`.
+    """
+    starts = pieces.withColumnRenamed("record_start", "line_no").withColumn("kind", F.lit("record"))
+    chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no", F.desc("is_first"))
+    so_far = chunk.rowsBetween(*UP_TO_HERE)
+    return (
+        union_all([starts, lines])
+        .withColumns({name: F.last(name, True).over(so_far) for name in ("record", *marks)})
+        .where(F.coalesce("is_first", F.lit(True)))
+        .drop("chunk", "is_first")
+    )
 
 
 def is_kind(*kinds: str) -> Column:
@@ -56,17 +124,13 @@ def last_line(kind: str) -> Column:
     return F.max_by("text", F.when(is_kind(kind), F.col("line_no")))
 
 
-def condensed(review_pattern: str) -> Column:
-    """A line's `text`, with a review line cut down to the five fields that the pattern captures.
-
-    The fields hold no blanks, so they are joined by spaces. Without a match all five are empty.
-    """
-    fields = F.regexp_replace("text", f"{UNICODE}^(?:{review_pattern})?.*", "$1 $2 $3 $4 $5")
-    return F.when(is_kind("review"), fields).otherwise(F.col("text")).alias("text")
+def last_of_record(kind: str) -> Column:
+    """A record's last line of a kind, given each piece's `last_line` in a column of that name."""
+    return F.last(kind, True).over(whole_record())
 
 
 def typed_review() -> Column:
-    """The review on a `condensed` line; null for any other line, or if the date is impossible."""
+    """The review on a classified line; null for any other line, or if the date is impossible."""
     day, customer, *numbers = (
         F.substring_index(F.substring_index("text", " ", nth), " ", -1) for nth in range(1, 6)
     )

@@ -13,21 +13,25 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.rules import any_of, first_that_applies
 from shelfscope.functions.text import capture, capture_all, capture_number, matches, strip, words
 from shelfscope.ingest.lines import (
     CONTENT,
     RECORD,
     carry_down,
-    condensed,
+    classified,
     is_kind,
     last_line,
+    last_of_record,
     line_chunk,
+    lines_of,
+    pieces_of_record,
     place_in_records,
+    record_pieces,
     review_rows,
     typed_review,
+    with_every_chunk,
 )
-from shelfscope.operators.running import number_rows
+from shelfscope.operators.running import BEFORE_HERE, number_rows
 from shelfscope.tables import DUMP_ORDER
 
 
@@ -63,9 +67,9 @@ PATH_TYPE = "array<struct<label: string, node_id: bigint>>"
 PRODUCT_FIELDS = ("product_id", "title", "group_name", "salesrank")
 
 
-def _lines_of(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """The lines of some kinds, with their `kind` and condensed `text`."""
-    text = F.col("text")
+def classify(lines: DataFrame) -> DataFrame:
+    """Sort lines into the kinds of SYNTAX."""
+    text = F.col("line_text")
 
     def fits(kind: str) -> Column:
         """Most lines are reviews; the two plain tests spare them the other kinds' patterns."""
@@ -73,22 +77,16 @@ def _lines_of(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
         indent_fits = F.lit(True) if kind == "review" else ~text.startswith("    ")
         return indent_fits & text.contains(label) & matches(text, pattern)
 
-    tests = {kind: fits(kind) for kind in kinds}
-    return (
-        lines.withColumnRenamed("line_text", "text")
-        .where(any_of(tests.values()))
-        .withColumn("kind", first_that_applies(tests))
-        .withColumn("text", condensed(REVIEW_LINE))
-    )
+    return classified(lines, {kind: fits(kind) for kind in SYNTAX}, REVIEW_LINE)
 
 
 def _review_section() -> Column:
     """Marks the lines that open a section of reviews as true, and those that close one as false."""
-    return F.when(is_kind("record", "id", *SECTIONS), is_kind("reviews"))
+    return F.when(is_kind("id", *SECTIONS), is_kind("reviews"))
 
 
-def _fields(last: Callable[[str], Column] = last_line) -> list[Column]:
-    """Aggregates of a record: each field from its last fitting line."""
+def _fields(last: Callable[[str], Column]) -> list[Column]:
+    """A record's fields, given its `last` line of each kind."""
 
     def value(kind: str) -> Column:
         return capture(last(kind), SYNTAX[kind].pattern)
@@ -114,18 +112,29 @@ def _content() -> list[Column]:
     ]
 
 
-def _by_record(lines: DataFrame, **marks: Column) -> DataFrame:
-    started = carry_down(lines, record_start=F.when(is_kind("id"), F.col("line_no")), **marks)
-    return started.where(F.isnotnull("record_start"))
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    return _by_record(_lines_of(lines, FIELDS)).groupBy(*RECORD).agg(*_fields())
+def _pieces(headers: DataFrame) -> DataFrame:
+    """Each record's pieces, with its fields and whether the piece starts `in_reviews`."""
+    pieces = record_pieces(
+        headers,
+        is_kind("id"),
+        in_reviews=F.max_by(is_kind("reviews"), F.when(is_kind(*SECTIONS), F.col("line_no"))),
+        **{kind: last_line(kind) for kind in FIELDS},
+    )
+    earlier = pieces_of_record().rowsBetween(*BEFORE_HERE)
+    settled = {kind: last_of_record(kind) for kind in FIELDS}
+    settled["in_reviews"] = F.coalesce(F.last("in_reviews", True).over(earlier), F.lit(False))
+    return (
+        pieces.where(F.isnotnull("record_start"))
+        .withColumns(settled)
+        .select(*RECORD, "chunk", "is_first", "in_reviews", *_fields(F.col))
+    )
 
 
 def product_records(lines: DataFrame) -> DataFrame:
     """One row per record with an ASIN: (file_id, record_start, asin) and PRODUCT_FIELDS."""
-    return _records(lines).where(F.isnotnull("asin"))
+    pieces = _pieces(lines_of(classify(lines), FIELDS))
+    products = pieces.where(F.col("is_first") & F.isnotnull("asin"))
+    return products.drop("chunk", "is_first", "in_reviews")
 
 
 @dataclass(frozen=True)
@@ -155,13 +164,22 @@ class ParsedDump:
 
 def parse(lines: DataFrame, content: Sequence[str] = CONTENT) -> ParsedDump:
     """Read rows of (file_id, line_no, line_text): the products, and the chosen kinds of content."""
-    wanted = _lines_of(lines, [*content, *SECTIONS] if "review" in content else content)
-    records = _records(lines).select(
+    return parse_classified(classify(lines), content)
+
+
+def parse_classified(lines: DataFrame, content: Sequence[str] = CONTENT) -> ParsedDump:
+    """`parse` for lines that have been through `classify`."""
+    sections = SECTIONS if "review" in content else ()
+    wanted = lines_of(lines, [*content, *sections]).withColumn("in_reviews", _review_section())
+    pieces = _pieces(with_every_chunk(lines_of(lines, [*FIELDS, *sections]), lines)).select(
         *RECORD,
+        "chunk",
+        "is_first",
+        "in_reviews",
         F.struct("record_start", "asin").alias("record"),
         F.struct(*PRODUCT_FIELDS).alias("product"),
     )
-    entries = place_in_records(wanted, records, in_reviews=_review_section()).select(
+    entries = place_in_records(wanted, pieces, "in_reviews").select(
         *DUMP_ORDER, "kind", "record.*", "product", *_content()
     )
     return ParsedDump(entries.where(F.isnotnull("asin") & ~is_kind(*SECTIONS)))
@@ -183,8 +201,10 @@ def nested_products(lines: DataFrame) -> DataFrame:
     def last_of_pieces(kind: str) -> Column:
         return F.max_by(kind, F.when(F.isnotnull(kind), F.col("piece")))
 
+    known, start = lines_of(classify(lines), list(SYNTAX)), F.when(is_kind("id"), F.col("line_no"))
     return (
-        _by_record(_lines_of(lines, [*CONTENT, *SECTIONS, *FIELDS]), in_reviews=_review_section())
+        carry_down(known, record_start=start, in_reviews=_review_section())
+        .where(F.isnotnull("record_start"))
         .select("*", *_content())
         .groupBy(*RECORD, line_chunk().alias("piece"))
         .agg(

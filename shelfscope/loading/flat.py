@@ -98,11 +98,11 @@ def rebuild(flat: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the six tables and `rejected_row` in one change; (table_name, n_rows, n_rejected).
 
     A row is rejected, never truncated, if a text is too long, a number is out of range, or it
-    refers to a product or category that is not written.
+    refers to a product or category that is not written. `lines` come from `strict.classify`.
     """
     if flat.has(PRODUCT):
         raise WarehouseWriteError(f"{flat.root} holds a warehouse; the flat layout needs its own")
-    dump = strict.ParsedDump(materialize(strict.parse(lines).entries))
+    dump = strict.ParsedDump(materialize(strict.parse_classified(lines).entries))
     candidates = {
         FLAT_PRODUCTS: flat_products(dump.products),
         FLAT_CATEGORIES: path_categories(dump.paths),
@@ -132,4 +132,5 @@ def rebuild(flat: Warehouse, lines: DataFrame) -> DataFrame:
 
 def rebuild_from_folder(spark: SparkSession, dump_dir: str, flat_dir: str) -> DataFrame:
     """`rebuild` from a folder of text dumps."""
-    return rebuild(Warehouse(spark, flat_dir), read_dump_folder(spark, dump_dir).lines)
+    lines = read_dump_folder(spark, dump_dir, strict.classify).lines
+    return rebuild(Warehouse(spark, flat_dir), lines)

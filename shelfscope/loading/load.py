@@ -72,10 +72,13 @@ class LoadResult:
 
 
 def prepare_batch(files: DumpFiles) -> Batch:
-    """Parse the files once and check them. One value that a table cannot hold refuses its file."""
+    """Parse and check files whose lines have been through `lenient.classify`.
+
+    One value that a table cannot hold refuses its file.
+    """
     reason = audit.refusal_reason()
     entries, seen = materialize_measuring(
-        lenient.parse(files.lines).entries,
+        lenient.parse_classified(files.lines).entries,
         faults=F.collect_set(F.when(reason.isNotNull(), F.struct("file_id", reason))),
     )
     faults = [*map(tuple, seen["faults"]), *((n, "not valid UTF-8") for n in files.undecodable)]
@@ -123,5 +126,5 @@ def load_dump_folder(
     Raises DumpReadError before anything is written, or WarehouseWriteError, after which the same
     call finishes the load.
     """
-    batch = prepare_batch(read_dump_folder(spark, dump_dir))
+    batch = prepare_batch(read_dump_folder(spark, dump_dir, lenient.classify))
     return load_batch(Warehouse(spark, warehouse_dir), batch, tables)

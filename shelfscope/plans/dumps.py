@@ -35,7 +35,8 @@ def parse_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of every category path, with its label, id and position."""
-    return strict.path_nodes(strict.parse(read_dump_lines(spark, data_dir), ["path"]).paths)
+    paths = strict.parse(read_dump_lines(spark, data_dir), ["path"]).paths
+    return strict.path_nodes(materialize(paths))
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.ingest import lenient
 from shelfscope.loading import (
     compaction,
     constraints,
@@ -56,7 +57,7 @@ OTHER_APPENDED_TABLES = (
 
 
 def _batch(spark: SparkSession, data_dir: str) -> Batch:
-    return prepare_batch(DumpFiles(read_dump_lines(spark, data_dir)))
+    return prepare_batch(DumpFiles(lenient.classify(read_dump_lines(spark, data_dir))))
 
 
 def _load(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: Table) -> LoadResult:

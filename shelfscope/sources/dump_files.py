@@ -7,7 +7,7 @@ its block plus the lines of the blocks before it, so numbering needs no shuffle
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -26,10 +26,12 @@ from shelfscope.tables import DUMP_LINES
 NUMBER_IN_NAME = re.compile(r"(?:^-)?[0-9]+")
 MAX_BROADCAST_BLOCKS = 1_000_000
 
+Classifier = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class DumpFiles:
-    """Rows of (file_id, line_no, line_text), the file names by id, and the non-UTF-8 files."""
+    """Lines with their file_id and line_no, the file names by id, and the non-UTF-8 files."""
 
     lines: DataFrame
     names: dict[int, str] = field(default_factory=dict)
@@ -41,10 +43,15 @@ def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).read(DUMP_LINES)
 
 
-def read_dump_folder(spark: SparkSession, folder: str) -> DumpFiles:
-    """Read a folder of plain or compressed dump files, or a single file."""
+def read_dump_folder(
+    spark: SparkSession, folder: str, classify: Classifier | None = None
+) -> DumpFiles:
+    """Read a folder of plain or compressed dump files, or a single file.
+
+    The lines have their `line_text`, or in its place the columns that `classify` derives from it.
+    """
     try:
-        dump = number_lines(scan_text(spark.read, folder))
+        dump = number_lines(scan_text(spark.read, folder), classify=classify)
     except (Py4JJavaError, PySparkException) as error:
         raise DumpReadError(f"cannot read the dump in {folder}: {error}") from error
     if dump.undecodable:
@@ -94,19 +101,26 @@ def continue_file_ids(arrivals: Mapping[str, int], last_id: int | None) -> dict[
     return ids
 
 
-def number_lines(scan: DataFrame, uris: dict[int, str] | None = None) -> DumpFiles:
+def number_lines(
+    scan: DataFrame, uris: dict[int, str] | None = None, classify: Classifier | None = None
+) -> DumpFiles:
     """Number the lines of `scan_text` within their files, whose ids `uris` may prescribe.
 
-    The scan is saved first: a second one could cut the files into other blocks.
+    The files are read once, as a second scan could cut them into other blocks. With `classify`,
+    only what it makes of the lines is saved, and not their text.
     """
+    block, texts = ["file_path", "file_block_start"], ["line_text"]
+    if classify:
+        raw, scan = scan.columns, classify(scan)
+        texts = [name for name in scan.columns if name not in raw]
+    position = F.monotonically_increasing_id().alias("position")
     saved, seen = materialize_measuring(
-        scan.withColumn("position", F.monotonically_increasing_id()),
+        scan.select(*block, position, F.is_valid_utf8("line_text").alias("is_valid"), *texts),
         uris=F.collect_set("file_path"),
-        undecodable=F.collect_set(F.when(~F.is_valid_utf8("line_text"), F.col("file_path"))),
+        undecodable=F.collect_set(F.when(~F.col("is_valid"), F.col("file_path"))),
         last_task=F.max(F.spark_partition_id()),
     )
     uris, undecodable = uris or assign_file_ids(seen["uris"]), set(seen["undecodable"])
-    block = ["file_path", "file_block_start"]
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     blocks = (
         saved.groupBy(block)
@@ -119,7 +133,7 @@ def number_lines(scan: DataFrame, uris: dict[int, str] | None = None) -> DumpFil
         blocks = F.broadcast(blocks)
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
     return DumpFiles(
-        saved.join(blocks, block).select("file_id", line_no, "line_text"),
+        saved.join(blocks, block).select("file_id", line_no, *texts),
         names={file_id: _file_name(uri) for file_id, uri in uris.items()},
         undecodable=[file_id for file_id, uri in uris.items() if uri in undecodable],
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.means import sums
 from shelfscope.functions.rules import first_that_applies
+from shelfscope.ingest import lenient
 from shelfscope.loading import feeds
 from shelfscope.loading.load import load_batch, prepare_batch
 from shelfscope.loading.merge import admit_reviews
@@ -70,7 +71,7 @@ def stream_dump_load(warehouse: Warehouse, dump_dir: str, pace: Pace = Pace()) -
     def number(batch: DataFrame, batch_id: int) -> DumpFiles:
         last_id = warehouse.read(FILE_LOG).agg(F.max("file_id")).first()[0]
         arrivals = batch_files(warehouse, "dump_load", batch_id)
-        return number_lines(batch, continue_file_ids(arrivals, last_id))
+        return number_lines(batch, continue_file_ids(arrivals, last_id), lenient.classify)
 
     def load(files: DumpFiles) -> None:
         result = load_batch(warehouse, prepare_batch(files), links_within_file=True)

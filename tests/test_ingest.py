@@ -4,10 +4,12 @@ import pytest
 
 from shelfscope.ingest import audit, lenient, strict
 from shelfscope.ingest.lines import CHUNK_BITS
+from shelfscope.plans import dumps
+from shelfscope.plans.sql import statements
 from shelfscope.sources.scratch import materialize
 from shelfscope.tables import DUMP_LINES
 from tests.sample_dump import TEXT
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
 SPELLINGS = {
     "plain": TEXT,
@@ -76,3 +78,20 @@ def test_a_record_longer_than_a_chunk_stays_whole(spark):
     for reading in (lenient, strict):
         assert_rows(reading.parse(lines).reviews.groupBy("asin").count(), [("LAST", n_reviews)])
     assert rows_of(lenient.record_texts(lines)) == [(1, 1, n_reviews + 4, text)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "parse_products",
+        "parse_reviews",
+        "parse_category_paths",
+        "dump_dropped_lines",
+        "dump_count_mismatches",
+        "dump_reading_differences",
+    ],
+)
+def test_results_do_not_depend_on_where_chunks_end(spark, folders, monkeypatch, name):
+    monkeypatch.setattr("shelfscope.ingest.lines.CHUNK_BITS", 3)
+    folder = folders["sample"]
+    assert_matches_sql(getattr(dumps, name)(spark, folder), statements()[name], folder)

@@ -8,12 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.ingest import audit, lenient, strict
 from shelfscope.loading.compaction import read_product
 from shelfscope.operators.joins import absent_from_large, lookup
 from shelfscope.plans import analyses, dumps, estimates, reports
+from shelfscope.sources.dump_files import read_dump_folder, read_dump_lines
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import REVIEW
+from tests.sample_dump import TEXT, write_dump
 
 LAZY_JOBS = [
     reports.top_positive_reviews,
@@ -65,6 +68,29 @@ def test_scans_read_only_the_rows_and_columns_needed(spark, folders, plan_of):
     assert "TakeOrderedAndProject" in usefulness
 
 
+def scans_of(column, plan):
+    return sum(f"{column}:" in schema for schema in re.findall(r"ReadSchema: (.*)", plan))
+
+
+def test_parsers_scan_the_text_twice_and_join_nothing(spark, folders, plan_of):
+    lines = read_dump_lines(spark, folders["sample"])
+    parsed = [lenient.parse(lines).entries, strict.parse(lines).entries, audit.dropped_lines(lines)]
+    for plan in map(plan_of, parsed):
+        assert scans_of("line_text", plan) == 2 and "Join" not in plan
+
+
+@pytest.mark.parametrize("reading, header_scans", [(lenient, 1), (strict, 2)])
+def test_loads_save_no_copy_of_the_text_and_read_its_bulk_once(
+    spark, tmp_path, configure, plan_of, reading, header_scans
+):
+    configure({"spark.sql.maxMetadataStringLength": "500"})
+    lines = read_dump_folder(spark, write_dump(tmp_path, TEXT), reading.classify).lines
+    (saved,) = lines.inputFiles()
+    assert "cutomer:" not in str(pq.read_table(urlparse(saved).path).to_pylist())
+    plan = plan_of(reading.parse_classified(lines).entries)
+    assert (scans_of("header", plan), scans_of("content", plan)) == (header_scans, 1)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_spreads_a_hot_key_over_several_tasks(spark, configure, how):
     configure(
