@@ -15,36 +15,36 @@ STEPS_PER_SAVE = 6
 def similar_pagerank(
     product: DataFrame, product_similar: DataFrame, damping: float = 0.85, tolerance: float = 0.005
 ) -> DataFrame:
-    """(asin, score), with scores that average 1 and aim at a relative `tolerance` of the limit.
+    """(asin, score). The scores average 1, each within a relative `tolerance` of its limit.
 
     What a product without links spreads over the catalogue reaches all products equally, just as
     the random jump does. It changes only the scale of the scores, so it is left out of the loop
     and made up for by one division at the end.
+
+    The scores are then a sum over walks of growing length, taken in passes of equally many steps.
+    If a pass adds at most a share c of the first pass's scores, each later pass adds at most c of
+    the pass as far back. All that is missing is then at most c of every product's exact score.
     """
     links = stored_links(product_similar, product).distinct()
     shares = links.groupBy("asin").agg((damping / F.count("*")).alias("share"))
     links = materialize(lookup(links, shares, "asin"))
     jump = product.select("asin", F.lit(1.0).alias("score"))
 
-    def step(scores: DataFrame) -> DataFrame:
+    def walk(scores: DataFrame, n_steps: int) -> DataFrame:
         portion = F.col("share") * F.col("score")
-        passed = lookup(links, scores, "asin").select("similar_asin", portion)
-        return jump.union(passed).groupBy("asin").agg(F.sum("score").alias("score"))
-
-    # The total change shrinks by this factor from save to save. Taking that for each product too
-    # estimates what is still to come, and the loop ends when that is down to half the tolerance.
-    decay = damping**STEPS_PER_SAVE
-    last_change = tolerance / 2 * (1 - decay) / decay
-    state, scores = LoopState(), jump
+        for _ in range(n_steps):
+            passed = lookup(links, scores, "asin").select("similar_asin", portion)
+            scores = jump.union(passed).groupBy("asin").agg(F.sum("score").alias("score"))
+        return scores
+
+    state = LoopState()
+    saved, _ = state.save(walk(jump, STEPS_PER_SAVE - 1).withColumn("first", F.col("score")))
     while True:
-        before = scores.withColumnRenamed("score", "before")
-        for _ in range(STEPS_PER_SAVE):
-            scores = step(scores)
+        scores = walk(saved.select("asin", "score"), STEPS_PER_SAVE)
         saved, seen = state.save(
-            scores.join(before, "asin"),
-            change=F.max(F.col("score") / F.col("before") - 1),
+            scores.join(saved.select("asin", "first", F.col("score").alias("before")), "asin"),
+            share=F.max((F.col("score") - F.col("before")) / F.col("first")),
             mean=F.avg("score"),
         )
-        scores = saved.drop("before")
-        if (seen["change"] or 0) <= last_change:
-            return scores.withColumn("score", F.col("score") / F.lit(seen["mean"]))
+        if (seen["share"] or 0) <= tolerance / (1 + tolerance):
+            return saved.select("asin", (F.col("score") / F.lit(seen["mean"])).alias("score"))
