@@ -2,8 +2,8 @@
 
 The method is subspace iteration from Halko, Martinsson and Tropp, "Finding Structure with
 Randomness" (2011). Each pass multiplies a thin basis by the Gram matrix of all passages. Tasks do
-that for their own passages and Spark adds the products up, so nothing that is gathered grows with
-the corpus.
+that for their own passages and Spark adds the products up in a tree, so nothing that is gathered
+grows with the corpus.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ OVERSAMPLING = 8
 # Matrix rows that are gathered at once; this many stay in the processor's cache.
 _GATHERED_ROWS = 512
 _ROWS_PER_SLAB = 1024
+# Partial products that one task adds up.
+FAN_IN = 32
 
 
 @dataclass(frozen=True)
@@ -112,20 +114,22 @@ class LatentSpace:
         return vectors
 
 
-def _passage_frequencies(texts: DataFrame, n_terms: int) -> tuple[np.ndarray, int]:
-    """In how many passages each term occurs, and how many passages there are."""
+def _passage_frequencies(texts: DataFrame, n_terms: int) -> tuple[np.ndarray, int, int]:
+    """In how many passages each term occurs, how many there are, and how many tasks read them."""
 
     def count(batches: Iterator[pa.RecordBatch]):
-        totals = np.zeros(n_terms + 1, np.int64)
+        frequencies, n_passages = np.zeros(n_terms, np.int64), 0
         for batch in batches:
             passages = Passages(batch["terms"])
-            totals += np.append(np.bincount(passages.counts.columns, None, n_terms), len(passages))
+            frequencies += np.bincount(passages.counts.columns, minlength=n_terms)
+            n_passages += len(passages)
+        totals = np.append(frequencies, [n_passages, 1])
         yield [np.flatnonzero(totals), totals[totals > 0]]
 
     counted = map_partitions(texts, count, "term int, n long").groupBy("term").sum("n").toArrow()
-    totals = np.zeros(n_terms + 1, np.int64)
+    totals = np.zeros(n_terms + 2, np.int64)
     totals[counted[0].to_numpy()] = counted[1].to_numpy()
-    return totals[:-1], int(totals[-1])
+    return totals[:-2], int(totals[-2]), int(totals[-1])
 
 
 def _add_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,10 +137,21 @@ def _add_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         total += list_parts(batch["cells"])[1].reshape(len(batch), -1).sum(0, dtype=np.float64)
     cells = lists([0, len(total)], total.astype(np.float32))
-    yield pa.record_batch({"slab": batch["slab"][:1], "cells": cells})
+    yield pa.record_batch({"slab": batch["slab"][:1], "cells": cells, "part": batch["part"][:1]})
 
 
-def _gram_times(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def _tree_sum(slabs: DataFrame, n_tasks: int) -> DataFrame:
+    """One row per slab, the sum of those of all tasks. Each level adds up FAN_IN at a time."""
+    slabs = slabs.withColumn("part", F.spark_partition_id())
+    while True:
+        n_tasks = -(-n_tasks // FAN_IN)
+        parts = slabs.withColumn("part", F.col("part") % n_tasks)
+        slabs = parts.groupBy("slab", "part").applyInArrow(_add_slabs, parts.schema)
+        if n_tasks == 1:
+            return slabs
+
+
+def _gram_times(texts: DataFrame, n_tasks: int, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The product of the Gram matrix of all TF-IDF passages with `basis`."""
     shared = texts.sparkSession.sparkContext.broadcast(basis)
 
@@ -149,7 +164,7 @@ def _gram_times(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndar
             yield [[first], lists([0, len(cells)], cells)]
 
     slabs = map_partitions(texts, multiply, "slab int, cells array<float>")
-    summed = slabs.groupBy("slab").applyInArrow(_add_slabs, slabs.schema).toArrow().sort_by("slab")
+    summed = _tree_sum(slabs, n_tasks).toArrow().sort_by("slab")
     shared.unpersist()
     return list_parts(summed["cells"].combine_chunks())[1].reshape(basis.shape)
 
@@ -163,7 +178,7 @@ def fit_latent_space(
     leading singular vectors, and the space could not tell them apart.
     """
     texts = corpus.select(F.col("terms"))
-    frequencies, n_passages = _passage_frequencies(texts, n_terms)
+    frequencies, n_passages, n_tasks = _passage_frequencies(texts, n_terms)
     idf = np.log1p((n_passages + 1) / (frequencies + 1)).astype(np.float32)
     query_rows = queries.tf_idf(idf)
     shape = (n_terms, min(rank + OVERSAMPLING, n_terms))
@@ -172,6 +187,6 @@ def fit_latent_space(
         basis = np.ascontiguousarray(np.linalg.qr(sketch).Q)
         sketch = query_rows.gram_times(basis) / len(queries)
         if n_passages:
-            sketch += _gram_times(texts, idf, basis) / n_passages
+            sketch += _gram_times(texts, n_tasks, idf, basis) / n_passages
     singular_vectors = np.linalg.svd(sketch, full_matrices=False).U
     return LatentSpace(idf, np.ascontiguousarray(singular_vectors[:, :rank]))

@@ -30,7 +30,9 @@ def test_longest_common_subsequence(one, other):
     assert lcs_length(one, other) == lcs_by_recursion(one, other)
 
 
-def test_randomised_svd_captures_as_much_as_the_exact_one(spark):
+@pytest.mark.parametrize("fan_in", [2, 32])
+def test_randomised_svd_captures_as_much_as_the_exact_one(spark, monkeypatch, fan_in):
+    monkeypatch.setattr("shelfscope.llm.latent.FAN_IN", fan_in)
     generator = np.random.default_rng(0)
     texts = [(generator.integers(0, 12, 90) + 10 * (i % 5)).tolist() for i in range(60)]
     asked = Passages(pa.array(texts[:5]))
@@ -43,6 +45,17 @@ def test_randomised_svd_captures_as_much_as_the_exact_one(spark):
     assert np.sum((matrix @ space.basis) ** 2) == pytest.approx(best, rel=1e-3)
 
 
+def test_a_tree_of_sums_gives_the_space_that_a_single_task_finds(spark, monkeypatch):
+    monkeypatch.setattr("shelfscope.llm.latent.FAN_IN", 2)
+    texts = (np.random.default_rng(1).zipf(1.3, (70, 80)) % 1_500).tolist()
+    corpus, asked = frame(spark, "terms array<int>", zip(texts)), Passages(pa.array(texts[:5]))
+    single, tree = (
+        fit_latent_space(corpus.repartition(n_tasks), asked, n_terms=1_500, rank=4, passes=2).basis
+        for n_tasks in (1, 7)
+    )
+    np.testing.assert_allclose(np.abs(single.T @ tree), np.eye(4), atol=1e-3)
+
+
 def test_sample_documents_are_flagged_when_they_share_much_of_an_item(spark):
     def grams(text):
         words = text.lower().split()
