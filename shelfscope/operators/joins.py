@@ -45,6 +45,17 @@ def absent_from_large(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -
     return absent(batch, matching(stored.select(*key), batch, key), key)
 
 
+def in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose `column`, a number or a time, lies within the range of a saved batch.
+
+    The bounds reach the scan as constants. Where the column rises from write to write, Parquet
+    therefore skips the older files by their statistics.
+    """
+    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds)
+    return stored.where(F.col(column).between(low, high))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

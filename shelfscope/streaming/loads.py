@@ -11,8 +11,7 @@ from shelfscope.ingest import lenient
 from shelfscope.loading import feeds
 from shelfscope.loading.load import load_batch, prepare_batch
 from shelfscope.loading.merge import admit_reviews
-from shelfscope.loading.normalize import unstored
-from shelfscope.operators.joins import lookup, matching, union_all
+from shelfscope.operators.joins import in_range_of, lookup, matching, union_all
 from shelfscope.sources.dump_files import (
     DumpFiles,
     continue_file_ids,
@@ -22,7 +21,7 @@ from shelfscope.sources.dump_files import (
 )
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
-from shelfscope.streaming.runner import Pace, batch_files, run_stream
+from shelfscope.streaming.runner import Pace, batch_files, run_stream, unlogged
 from shelfscope.tables import (
     PRODUCT,
     PRODUCT_CATEGORY,
@@ -97,13 +96,15 @@ def _with_outcome(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
     accepted = checked.where(F.isnull("reason"))
     keys = accepted.groupBy(key).agg(F.min("entry_id").alias("first_entry"))
 
-    def held_by(rows: DataFrame, flag: str) -> DataFrame:
-        return matching(rows, keys, key).select(*key, F.lit(True).alias(flag))
-
-    added_before = warehouse.read(ENTRY_LOG).where(F.col("outcome") == "added")
-    history = keys.join(held_by(warehouse.read(REVIEW), "is_held"), key, "left").join(
-        held_by(added_before, "was_streamed"), key, "left"
+    stored = warehouse.read(REVIEW).withColumn("is_held", F.lit(True))
+    streamed = warehouse.read(ENTRY_LOG).where(F.col("outcome") == "added")
+    known = union_all([stored, streamed.withColumn("was_streamed", F.lit(True))])
+    flags = (
+        matching(in_range_of(known, accepted, "review_date"), keys, key)
+        .groupBy(key)
+        .agg(*(F.max(flag).alias(flag) for flag in ("is_held", "was_streamed")))
     )
+    history = keys.join(flags, key, "left")
     outcomes = {
         feeds.UNKNOWN_PRODUCT: F.col("reason") == feeds.UNKNOWN_PRODUCT,
         "invalid": F.isnotnull("reason"),
@@ -118,11 +119,12 @@ def stream_review_append(warehouse: Warehouse, review_dir: str, pace: Pace = Pac
     """Insert arriving reviews exactly once; return (entry_id, outcome) for every entry.
 
     An entry is 'invalid', of an 'unknown_product', already 'stored' by other means, a 'repeat' of
-    an earlier entry's key, or 'added'. The first two kinds are quarantined.
+    an earlier entry's key, or 'added'. The first two kinds are quarantined. Of the stored reviews
+    and the log, a batch reads only the files that overlap its review dates or its entry ids.
     """
 
     def insert(batch: DataFrame) -> None:
-        entries = unstored(warehouse, ENTRY_LOG, feeds.review_entries(batch))
+        entries = unlogged(warehouse, ENTRY_LOG, feeds.review_entries(batch))
         judged = materialize(_with_outcome(warehouse, admit_reviews(warehouse, entries)))
         added = judged.where(F.col("outcome") == "added")
         warehouse.write(append={ENTRY_LOG: judged, REVIEW: added})

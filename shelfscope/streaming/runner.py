@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shelfscope.operators.joins import absent_from_large, in_range_of
 from shelfscope.session import set_where_unset, temporary_settings
 from shelfscope.sources.folders import Folder
 from shelfscope.sources.scratch import materialize, scratch_scope
@@ -74,6 +75,14 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], values: Sequence[str]
     )
 
 
+def unlogged(warehouse: Warehouse, log: Table, entries: DataFrame) -> DataFrame:
+    """The entries of a saved batch that a log lacks. Only the files with such ids are read."""
+    if not warehouse.paths(log):
+        return entries
+    recent = in_range_of(warehouse.read(log), entries, "entry_id")
+    return absent_from_large(entries, recent, log.key)
+
+
 def _checkpoint(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.root}/_streams/{name}"
 

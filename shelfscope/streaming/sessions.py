@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.clock import time_slot
-from shelfscope.loading.normalize import unstored
 from shelfscope.operators.joins import lookup, matching, union_all
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.current_rows import CurrentRows
-from shelfscope.streaming.runner import Pace, run_stream
+from shelfscope.streaming.runner import Pace, run_stream, unlogged
 from shelfscope.tables import REVIEW_FEED, Table
 
 SESSION_ENTRIES = Table(
@@ -86,7 +85,7 @@ def stream_reviewer_sessions(
 
     def extend(batch: DataFrame) -> None:
         logged, time = warehouse.read(SESSION_ENTRIES), F.col("received_at")
-        new = unstored(warehouse, SESSION_ENTRIES, batch.distinct())
+        new = unlogged(warehouse, SESSION_ENTRIES, batch.distinct())
         entries = warehouse.write(append={SESSION_ENTRIES: new})[SESSION_ENTRIES].rows
         earliest = entries.groupBy("customer_id").agg(F.min("received_at").alias("since"))
         stored = SESSIONS.read(warehouse, only=earliest.select("customer_id"))
@@ -99,18 +98,22 @@ def stream_reviewer_sessions(
         starts, seen = materialize_measuring(
             earliest.join(bases, "customer_id", "left"),
             since=F.min("since").cast("string"),
+            base=F.min("base.first_at").cast("string"),
         )
 
+        def logged_from(start: str) -> DataFrame:
+            return logged.where(time >= F.lit(seen[start]).cast("timestamp_ntz"))
+
         first_at, last_at = F.col("base.first_at"), F.col("base.last_at")
         later = (
-            logged.where(time >= F.lit(seen["since"]).cast("timestamp_ntz"))
+            logged_from("since")
             .join(starts, "customer_id")
             .where(time > F.coalesce(last_at, "since"))
         )
         loose = later.unionByName(entries.join(starts, "customer_id"))
         product = ["customer_id", "asin"]
         in_bases = (
-            matching(logged, materialize(loose.select(product).distinct()), product)
+            matching(logged_from("base"), materialize(loose.select(product).distinct()), product)
             .join(bases, "customer_id")
             .where(time.between(first_at, last_at))
             .groupBy(product)

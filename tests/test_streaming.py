@@ -4,6 +4,7 @@ import json
 import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -140,6 +141,36 @@ def test_later_batches_do_not_read_the_stored_reviews(spark, root, feed, job):
     assert len(board) == 1 and rows_of(job(Warehouse(spark, root), folder, pace)) == board
 
 
+def blank_out_pages(file):
+    """Corrupt a Parquet file on purpose, so that reading more than its footer fails."""
+    content = file.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
+def test_review_append_skips_files_from_other_days_and_entries(spark, tmp_path):
+    root = write_tables(
+        tmp_path / "warehouse",
+        product_group=[(1, "Book")],
+        product=[("A1", None, None, 1)],
+        reviewer=[("C1",)],
+        review=[("A1", "C1", date(2020, 1, 1), 5, 0, 0)],
+    )
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for day in (1, 2):
+        entry = (day, datetime(2025, 1, day), "A1", "C1", date(2025, 1, day), 5, 0, 0, None)
+        pq.write_table(arrow_table(REVIEW_FEED.ddl, [entry]), inbox / f"{day}.parquet")
+        warehouse = Warehouse(spark, root)
+        warehouse.create_missing([loads.ENTRY_LOG])
+        for rows in warehouse.read_all(REVIEW, loads.ENTRY_LOG):
+            for uri in rows.inputFiles():
+                blank_out_pages(Path(urlparse(uri).path))
+        outcomes = loads.stream_review_append(warehouse, str(inbox))
+        assert_rows(outcomes.where(f"entry_id = {day}"), [(day, "added")])
+
+
 def test_review_append(spark, root, feed, run_with_outages):
     first = entry(2, "A", "C2", 4, votes=(None, None), omitted=["votes"])
     reviews = feed(
