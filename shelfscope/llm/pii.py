@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
+SPAN = "struct<kind:string,start:int,end:int,score:double>"
+SPANS = f"array<{SPAN}>"
+_ITEMS_PER_BLOCK = 128
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 SUPPORT, DOUBT = 0.35, 0.2
 # Words that suggest a number is about a thing and not about a person.
@@ -49,6 +51,42 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _moved(end: Column, output: Column) -> Column:
+    """The result of a step along a text: the place that it reaches, and what it gives, if any."""
+    return F.struct(end.alias("end"), output.alias("output"))
+
+
+def _steps(items: Column, start: Column, step: Callable, output_type: str) -> Column:
+    """One `step(end, item)` per item from `start` on, as a single step that lists their outputs."""
+    listed = f"array<{output_type}>"
+
+    def advance(state: Column, item: Column) -> Column:
+        def append(last: Column) -> Column:
+            output = F.array(last["output"]).cast(listed)
+            return _moved(last["end"], F.concat(state["output"], output))
+
+        return _let(step(state["end"], item), append)
+
+    return F.aggregate(items, _moved(start, F.array().cast(listed)), advance)
+
+
+def _walk(items: Column, step: Callable, output_type: str) -> Column:
+    """The non-null outputs of `step(end, item)` along one or more items, from place 0 on.
+
+    Appending to an array copies it. The walk goes block by block so that a text with very many
+    items, such as a server log, does not take quadratic time.
+    """
+
+    def in_blocks(items: Column) -> Column:
+        def cross_block(start: Column, first: Column) -> Column:
+            return _steps(F.slice(items, first, _ITEMS_PER_BLOCK), start, step, output_type)
+
+        firsts = F.sequence(F.lit(1), F.size(items), F.lit(_ITEMS_PER_BLOCK))
+        return _steps(firsts, F.lit(0), cross_block, f"array<{output_type}>")["output"]
+
+    return F.filter(F.flatten(_let(items, in_blocks)), lambda output: output.isNotNull())
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -107,16 +145,13 @@ class Recognizer:
     def _locate(self, matches: Column, gaps: Column) -> Column:
         """Walk along the matches and the gaps around them, adding up their lengths."""
 
-        def step(state: Column, i: Column) -> Column:
-            start = state["end"] + F.length(gaps[i])
+        def step(reached: Column, i: Column) -> Column:
+            start = reached + F.length(gaps[i])
             end = start + F.length(matches[i])
             span = F.struct(F.lit(self.kind), start, end, self._score(gaps[i], gaps[i + 1]))
-            more = F.concat(state["spans"], F.array(span).cast(SPANS))
-            spans = F.when(self.confirm(matches[i]), more).otherwise(state["spans"])
-            return F.struct(end.alias("end"), spans.alias("spans"))
+            return _moved(end, F.when(self.confirm(matches[i]), span))
 
-        nothing = F.struct(F.lit(0).alias("end"), F.array().cast(SPANS).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), nothing, step)["spans"]
+        return _walk(F.sequence(F.lit(0), F.size(matches) - 1), step, SPAN)
 
     def spans(self, text: Column) -> Column:
         """The confirmed ones among the leftmost matches that do not overlap."""
@@ -206,19 +241,14 @@ def _masked(text: Column, spans: Column) -> Column:
             content = F.substring(fixed_width, 4 * start + 1, 4 * (end - start))
             return F.decode(F.concat(F.lit(BOM_UTF32_BE), content), "UTF-32")
 
-        def step(state: Column, span: Column) -> Column:
+        def step(reached: Column, span: Column) -> Column:
             mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            part = F.array(F.concat(excerpt(state["end"], span["start"]), mask))
-            parts = F.when(span["start"] >= state["end"], F.concat(state["parts"], part))
-            end = F.greatest(state["end"], span["end"])
-            return F.struct(end.alias("end"), parts.otherwise(state["parts"]).alias("parts"))
-
-        def finish(state: Column) -> Column:
-            return F.concat(F.array_join(state["parts"], ""), excerpt(state["end"], F.length(text)))
+            part = F.when(span["start"] >= reached, F.concat(excerpt(reached, span["start"]), mask))
+            return _moved(F.greatest(reached, span["end"]), part)
 
         in_order = F.array_sort(spans, lambda one, other: one["start"] - other["start"])
-        nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-        return F.aggregate(in_order, nothing, step, finish)
+        rest = excerpt(F.array_max(spans["end"]), F.length(text))
+        return F.concat(F.array_join(_walk(in_order, step, "string"), ""), rest)
 
     # In UTF-32 an excerpt costs its own length, where in UTF-8 it costs that of all text before it.
     return F.when(F.size(spans) > 0, _let(F.encode(text, "UTF-32"), rewrite)).otherwise(text)

@@ -83,6 +83,13 @@ def test_very_long_runs_overflow_nothing(spark, run):
     assert by_id(masked, "text") == [expected]
 
 
+@pytest.mark.parametrize("line_counts", [(1, 42, 43, 64, 127, 128, 129), (20_000,)], ids=str)
+def test_logs_with_very_many_spans_are_masked_whole(spark, line_counts):
+    line, masked_line = "192.0.2.7 1.2.3.456 +4222222222222\n", "[IP] 1.2.3.456 [PHONE]\n"
+    found = find_personal_data(documents(spark, [line * n for n in line_counts]))
+    assert by_id(mask_personal_data(found), "text") == [masked_line * n for n in line_counts]
+
+
 def test_plan_has_neither_python_nor_a_shuffle_and_searches_once(spark):
     masked = mask_personal_data(find_personal_data(spark.range(1).selectExpr("string(id) text")))
     plan = masked._jdf.queryExecution().executedPlan().toString()
