@@ -25,7 +25,9 @@ OTHER = -1
 PASSAGE_WORDS, PASSAGE_STRIDE = 64, 32
 OVERSAMPLING = 8
 # Matrix rows that are gathered at once; this many stay in the processor's cache.
-_GATHERED_ROWS = 512
+_GATHERED_ROWS = 256
+# From this share of filled cells on, a column is multiplied faster as a dense one.
+DENSE_SHARE = 0.05
 _ROWS_PER_SLAB = 1024
 # Partial products that one task adds up.
 FAN_IN = 32
@@ -59,8 +61,35 @@ class SparseRows:
         offsets = offsets_of(np.bincount(self.columns, minlength=n_columns))
         return SparseRows(offsets, owners_of(self.offsets)[order], self.values[order])
 
+
+class SplitRows:
+    """A sparse matrix whose `common` columns are a `dense` block, apart from the `rare` ones.
+
+    A few words fill most cells of a TF-IDF matrix, and BLAS multiplies those without gathering.
+    """
+
+    def __init__(self, rows: SparseRows):
+        n_rows = len(rows.offsets) - 1
+        is_common = np.bincount(rows.columns) > DENSE_SHARE * n_rows
+        self.common = np.flatnonzero(is_common)
+        in_block = is_common[rows.columns]
+        inside, outside = np.flatnonzero(in_block), np.flatnonzero(~in_block)
+        places = (np.cumsum(is_common) - 1)[rows.columns[inside]]
+        self.dense = np.zeros((n_rows, len(self.common)), np.float32)
+        self.dense[owners_of(np.searchsorted(inside, rows.offsets)), places] = rows.values[inside]
+        offsets = np.searchsorted(outside, rows.offsets)
+        self.rare = SparseRows(offsets, rows.columns[outside], rows.values[outside])
+
+    def __matmul__(self, basis: np.ndarray) -> np.ndarray:
+        product = self.rare @ basis
+        product += self.dense @ basis[self.common]
+        return product
+
     def gram_times(self, basis: np.ndarray) -> np.ndarray:
-        return self.transposed(len(basis)) @ (self @ basis)
+        projected = self @ basis
+        product = self.rare.transposed(len(basis)) @ projected
+        product[self.common] += self.dense.T @ projected
+        return product
 
 
 class Passages:
@@ -92,12 +121,12 @@ class Passages:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def tf_idf(self, idf: np.ndarray) -> SparseRows:
+    def tf_idf(self, idf: np.ndarray) -> SplitRows:
         """Unit rows, with logarithmic term frequencies."""
         counts, rows = self.counts, owners_of(self.counts.offsets)
         values = (1 + np.log(counts.values)) * idf[counts.columns]
         lengths = np.sqrt(np.bincount(rows, values * values)).astype(np.float32)
-        return SparseRows(counts.offsets, counts.columns, values / lengths[rows])
+        return SplitRows(SparseRows(counts.offsets, counts.columns, values / lengths[rows]))
 
 
 @dataclass(frozen=True)

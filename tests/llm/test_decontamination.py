@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from shelfscope.llm import queries
 from shelfscope.llm.decontamination import Retrieval, find_leaks, lcs_length
-from shelfscope.llm.latent import Passages, fit_latent_space
+from shelfscope.llm.latent import Passages, SparseRows, SplitRows, fit_latent_space
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sample_rows, with_clashes
 from tests.support import frame, rows_of, sample_dir
 
@@ -30,6 +30,18 @@ def test_longest_common_subsequence(one, other):
     assert lcs_length(one, other) == lcs_by_recursion(one, other)
 
 
+@pytest.mark.parametrize("n_rows, filled", [(0, 1), (5, 0), (1, 1), (400, 0.02), (400, 1)])
+def test_split_products_equal_dense_ones(n_rows, filled):
+    generator = np.random.default_rng(2)
+    shape, basis = (n_rows, 90), generator.standard_normal((90, 6), np.float32)
+    matrix = generator.random(shape) * (generator.random(shape) < filled / np.arange(1, 91))
+    rows, columns = np.nonzero(matrix)
+    offsets = np.searchsorted(rows, np.arange(n_rows + 1))
+    split = SplitRows(SparseRows(offsets, columns, matrix[rows, columns].astype(np.float32)))
+    np.testing.assert_allclose(split @ basis, matrix @ basis, atol=1e-4)
+    np.testing.assert_allclose(split.gram_times(basis), matrix.T @ matrix @ basis, atol=1e-3)
+
+
 @pytest.mark.parametrize("fan_in", [2, 32])
 def test_randomised_svd_captures_as_much_as_the_exact_one(spark, monkeypatch, fan_in):
     monkeypatch.setattr("shelfscope.llm.latent.FAN_IN", fan_in)
