@@ -57,6 +57,13 @@ def byte_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
 
 
+def binaries(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Each list of numbers as one binary value, which Spark moves without visiting its items."""
+    buffers = [pa.py_buffer(part) for part in (offsets * np.int64(values.itemsize), values)]
+    column = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *buffers])
+    return column.cast(pa.binary())
+
+
 def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of ordered pairs of 64-bit hashes."""
     mixed = first * _GOLDEN

@@ -22,9 +22,16 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.arrays import lists, offsets_of
 from shelfscope.llm.frames import Steps, bucket, saved, text_key, with_findings
-from shelfscope.llm.latent import OTHER, PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
+from shelfscope.llm.latent import (
+    OTHER,
+    PACKED,
+    PASSAGE_WORDS,
+    LatentSpace,
+    Passages,
+    fit_latent_space,
+)
 from shelfscope.llm.words import Words
-from shelfscope.llm.workers import map_batches
+from shelfscope.llm.workers import map_batches, map_partitions
 from shelfscope.operators.joins import union_all
 
 _MATCH = "key binary, item_id long, kind string, cosine double, lcs_share double"
@@ -145,8 +152,8 @@ class _Searcher:
             found = (rows + first, self.owners[columns], cosines.ravel()[close])
             yield from zip(*(column.tolist() for column in found))
 
-    def matches(self, keys: pa.Array, texts: pa.ListArray) -> list[Sequence]:
-        passages, found = Passages(texts), []
+    def matches(self, texts: pa.RecordBatch) -> list[Sequence]:
+        keys, passages, found = texts["key"], Passages.unpacked(texts, len(self.space.idf)), []
         owners, starts = passages.owners.tolist(), passages.starts.tolist()
         borders = passages.offsets.tolist()
         for passage, number, cosine in self._candidates(passages):
@@ -167,9 +174,11 @@ def _search_shard(texts: DataFrame, shard: pa.Table, settings: Retrieval) -> Dat
     questions, answers = shard["text"].combine_chunks(), shard["answer"].combine_chunks()
     vocabulary = _plain_words(pa.concat_arrays([questions, answers])).vocabulary.unique()
     to_terms, steps = partial(_terms, vocabulary), Steps()
-    corpus, _ = steps.save(
-        map_batches(texts, lambda key, text: [key, to_terms(text)], "key binary, terms array<int>")
-    )
+
+    def pack(keys: pa.Array, batch: pa.Array) -> list[pa.Array]:
+        return [keys, *Passages(to_terms(batch)).packed(len(vocabulary))]
+
+    corpus, _ = steps.save(map_batches(texts, pack, f"key binary, {PACKED}"))
     questions, answers = to_terms(questions), to_terms(answers)
     passages = Passages(questions)
     space = fit_latent_space(corpus, passages, len(vocabulary), settings.rank, settings.svd_passes)
@@ -181,7 +190,8 @@ def _search_shard(texts: DataFrame, shard: pa.Table, settings: Retrieval) -> Dat
     searcher = spark.sparkContext.broadcast(
         _Searcher(settings, space, items, space.embed(passages), passages.owners)
     )
-    return steps.save(map_batches(corpus, lambda *batch: searcher.value.matches(*batch), _MATCH))[0]
+    matches = map_partitions(corpus, lambda batches: map(searcher.value.matches, batches), _MATCH)
+    return steps.save(matches)[0]
 
 
 def find_leaks(

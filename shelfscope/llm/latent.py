@@ -4,11 +4,14 @@ The method is subspace iteration from Halko, Martinsson and Tropp, "Finding Stru
 Randomness" (2011). Each pass multiplies a thin basis by the Gram matrix of all passages. Tasks do
 that for their own passages and Spark adds the products up in a tree, so nothing that is gathered
 grows with the corpus.
+
+What all passes share is done once: the passages' terms are counted and stored, and the Gram
+matrix's columns for the commonest terms are added up. A pass then multiplies only the other terms.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.arrays import list_parts, lists, offsets_of, owners_of, ranges, run_offsets
+from shelfscope.llm.arrays import (
+    binaries,
+    byte_parts,
+    list_parts,
+    lists,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+)
 from shelfscope.llm.workers import map_partitions
 
 # The term number of a word outside the vocabulary.
@@ -28,10 +40,16 @@ OVERSAMPLING = 8
 _GATHERED_ROWS = 256
 # From this share of filled cells on, a column is multiplied faster as a dense one.
 DENSE_SHARE = 0.05
+# Terms whose columns of the Gram matrix are kept; together they are about as large as the basis.
+COMMON_TERMS = 256
 _ROWS_PER_SLAB = 1024
 # Partial products that one task adds up.
 FAN_IN = 32
 
+# A stored text: its terms, how many distinct ones each passage has, and those with their counts.
+PACKED = "terms binary, n_cells binary, cell_terms binary, cell_counts binary"
+_COUNTS = ("n_cells", "cell_terms", "cell_counts")
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -56,6 +74,12 @@ class SparseRows:
                 product[rows[some]] = (values[some] @ dense.take(columns[some], axis=0))[:, 0]
         return product
 
+    def only(self, cells: np.ndarray) -> SparseRows:
+        """The same rows with just the cells that a mask marks."""
+        kept = np.flatnonzero(cells)
+        offsets = np.searchsorted(kept, self.offsets)
+        return SparseRows(offsets, self.columns[kept], self.values[kept])
+
     def transposed(self, n_columns: int) -> SparseRows:
         order = np.argsort(self.columns.astype(np.min_scalar_type(n_columns)), kind="stable")
         offsets = offsets_of(np.bincount(self.columns, minlength=n_columns))
@@ -66,40 +90,60 @@ class SplitRows:
     """A sparse matrix whose `common` columns are a `dense` block, apart from the `rare` ones.
 
     A few words fill most cells of a TF-IDF matrix, and BLAS multiplies those without gathering.
+    `is_common` marks them; by default they are the columns that are well filled in these rows.
     """
 
-    def __init__(self, rows: SparseRows):
+    def __init__(self, rows: SparseRows, is_common: np.ndarray | None = None):
         n_rows = len(rows.offsets) - 1
-        is_common = np.bincount(rows.columns) > DENSE_SHARE * n_rows
+        if is_common is None:
+            is_common = np.bincount(rows.columns) > DENSE_SHARE * n_rows
         self.common = np.flatnonzero(is_common)
         in_block = is_common[rows.columns]
-        inside, outside = np.flatnonzero(in_block), np.flatnonzero(~in_block)
-        places = (np.cumsum(is_common) - 1)[rows.columns[inside]]
+        block, self.rare = rows.only(in_block), rows.only(~in_block)
+        places = (np.cumsum(is_common) - 1)[block.columns]
         self.dense = np.zeros((n_rows, len(self.common)), np.float32)
-        self.dense[owners_of(np.searchsorted(inside, rows.offsets)), places] = rows.values[inside]
-        offsets = np.searchsorted(outside, rows.offsets)
-        self.rare = SparseRows(offsets, rows.columns[outside], rows.values[outside])
+        self.dense[owners_of(block.offsets), places] = block.values
 
     def __matmul__(self, basis: np.ndarray) -> np.ndarray:
         product = self.rare @ basis
         product += self.dense @ basis[self.common]
         return product
 
-    def gram_times(self, basis: np.ndarray) -> np.ndarray:
-        projected = self @ basis
-        product = self.rare.transposed(len(basis)) @ projected
-        product[self.common] += self.dense.T @ projected
+    def transposed_times(self, columns: np.ndarray, n_terms: int) -> np.ndarray:
+        product = self.rare.transposed(n_terms) @ columns
+        product[self.common] += self.dense.T @ columns
         return product
 
+    def gram_times(self, basis: np.ndarray) -> np.ndarray:
+        return self.transposed_times(self @ basis, len(basis))
+
+
+def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
+    """Unit rows, with logarithmic term frequencies."""
+    rows = owners_of(counts.offsets)
+    values = (1 + np.log(counts.values)) * idf[counts.columns]
+    lengths = np.sqrt(np.bincount(rows, values * values)).astype(np.float32)
+    return SparseRows(counts.offsets, counts.columns, values / lengths[rows])
+
+
+def _term_type(n_terms: int) -> np.dtype:
+    return np.min_scalar_type(OTHER - n_terms)
+
+
+def _unpacked_counts(batch: pa.RecordBatch, n_terms: int) -> SparseRows:
+    n_cells, terms, counts = (byte_parts(batch[name])[1] for name in _COUNTS)
+    columns = terms.view(_term_type(n_terms)).astype(np.intp)
+    return SparseRows(offsets_of(n_cells), columns, counts.astype(np.float32))
+
 
 class Passages:
     """Overlapping windows that cover some texts, given as lists of term numbers.
 
     Passage `i` starts at `terms[starts[i]]` and belongs to text `owners[i]`. `counts` holds its
-    term frequencies.
+    term frequencies, which are counted here unless they are given.
     """
 
-    def __init__(self, texts: pa.ListArray):
+    def __init__(self, texts: pa.ListArray, counts: SparseRows | None = None):
         self.offsets, self.terms = list_parts(texts)
         lengths = np.diff(self.offsets)
         n_more = -(-np.maximum(lengths - PASSAGE_WORDS, 0) // PASSAGE_STRIDE)
@@ -107,8 +151,10 @@ class Passages:
         self.owners = owners_of(offsets_of(per_text))
         numbers = ranges(np.zeros_like(per_text), per_text)
         self.starts = self.offsets[self.owners] + PASSAGE_STRIDE * numbers
-        ends = np.minimum(self.starts + PASSAGE_WORDS, self.offsets[self.owners + 1])
+        self.counts = counts or self._count_terms()
 
+    def _count_terms(self) -> SparseRows:
+        ends = np.minimum(self.starts + PASSAGE_WORDS, self.offsets[self.owners + 1])
         known = np.flatnonzero(self.terms != OTHER)
         first, last = np.searchsorted(known, self.starts), np.searchsorted(known, ends)
         terms = self.terms[known][ranges(first, last - first)]
@@ -116,17 +162,31 @@ class Passages:
         runs = run_offsets(cells)
         cells = cells[runs[:-1]]
         offsets = np.searchsorted(cells, np.arange(len(self.starts) + 1) << 32)
-        self.counts = SparseRows(offsets, cells & 0xFFFFFFFF, np.diff(runs).astype(np.float32))
+        return SparseRows(offsets, cells & 0xFFFFFFFF, np.diff(runs).astype(np.float32))
 
     def __len__(self) -> int:
         return len(self.starts)
 
     def tf_idf(self, idf: np.ndarray) -> SplitRows:
-        """Unit rows, with logarithmic term frequencies."""
-        counts, rows = self.counts, owners_of(self.counts.offsets)
-        values = (1 + np.log(counts.values)) * idf[counts.columns]
-        lengths = np.sqrt(np.bincount(rows, values * values)).astype(np.float32)
-        return SplitRows(SparseRows(counts.offsets, counts.columns, values / lengths[rows]))
+        return SplitRows(_tf_idf(self.counts, idf))
+
+    def packed(self, n_terms: int) -> list[pa.BinaryArray]:
+        """The columns of PACKED, with one row per text."""
+        counts, term_type = self.counts, _term_type(n_terms)
+        first_passages = np.searchsorted(self.owners, np.arange(len(self.offsets)))
+        first_cells = counts.offsets[first_passages]
+        return [
+            binaries(self.offsets, self.terms.astype(term_type)),
+            binaries(first_passages, np.diff(counts.offsets).astype(np.uint8)),
+            binaries(first_cells, counts.columns.astype(term_type)),
+            binaries(first_cells, counts.values.astype(np.uint8)),
+        ]
+
+    @classmethod
+    def unpacked(cls, batch: pa.RecordBatch, n_terms: int) -> Passages:
+        offsets, data = byte_parts(batch["terms"])
+        terms = data.view(_term_type(n_terms))
+        return cls(lists(offsets // terms.itemsize, terms), _unpacked_counts(batch, n_terms))
 
 
 @dataclass(frozen=True)
@@ -149,9 +209,9 @@ def _passage_frequencies(texts: DataFrame, n_terms: int) -> tuple[np.ndarray, in
     def count(batches: Iterator[pa.RecordBatch]):
         frequencies, n_passages = np.zeros(n_terms, np.int64), 0
         for batch in batches:
-            passages = Passages(batch["terms"])
-            frequencies += np.bincount(passages.counts.columns, minlength=n_terms)
-            n_passages += len(passages)
+            counts = _unpacked_counts(batch, n_terms)
+            frequencies += np.bincount(counts.columns, minlength=n_terms)
+            n_passages += len(counts.offsets) - 1
         totals = np.append(frequencies, [n_passages, 1])
         yield [np.flatnonzero(totals), totals[totals > 0]]
 
@@ -180,42 +240,71 @@ def _tree_sum(slabs: DataFrame, n_tasks: int) -> DataFrame:
             return slabs
 
 
-def _gram_times(texts: DataFrame, n_tasks: int, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The product of the Gram matrix of all TF-IDF passages with `basis`."""
-    shared = texts.sparkSession.sparkContext.broadcast(basis)
+class GramMatrix:
+    """The Gram matrix of all TF-IDF passages of some PACKED texts, which `n_tasks` tasks read."""
 
-    def multiply(batches: Iterator[pa.RecordBatch]):
-        product = np.zeros_like(shared.value)
-        for batch in batches:
-            product += Passages(batch["terms"]).tf_idf(idf).gram_times(shared.value)
-        for first in range(0, len(product), _ROWS_PER_SLAB):
-            cells = product[first : first + _ROWS_PER_SLAB].ravel()
-            yield [[first], lists([0, len(cells)], cells)]
+    def __init__(self, texts: DataFrame, n_tasks: int, idf: np.ndarray):
+        self._texts, self._n_tasks, self._idf = texts, n_tasks, idf
+        self._is_common = is_common = np.zeros(len(idf), bool)
+        is_common[np.argsort(idf, kind="stable")[:COMMON_TERMS]] = True
+
+        def common_columns(rows: SparseRows) -> np.ndarray:
+            split = SplitRows(rows, is_common)
+            return split.transposed_times(split.dense, len(idf))
+
+        self._common_columns = self._sum(common_columns, np.count_nonzero(is_common))
 
-    slabs = map_partitions(texts, multiply, "slab int, cells array<float>")
-    summed = _tree_sum(slabs, n_tasks).toArrow().sort_by("slab")
-    shared.unpersist()
-    return list_parts(summed["cells"].combine_chunks())[1].reshape(basis.shape)
+    def _sum(self, share: Callable[[SparseRows], np.ndarray], width: int) -> np.ndarray:
+        """Add up each batch's `share` of a matrix that has one row per term."""
+        idf, n_terms = self._idf, len(self._idf)
+
+        def add_up(batches: Iterator[pa.RecordBatch]):
+            total = np.zeros((n_terms, width), np.float32)
+            for batch in batches:
+                total += share(_tf_idf(_unpacked_counts(batch, n_terms), idf))
+            for first in range(0, n_terms, _ROWS_PER_SLAB):
+                cells = total[first : first + _ROWS_PER_SLAB].ravel()
+                yield [[first], lists([0, len(cells)], cells)]
+
+        slabs = map_partitions(self._texts, add_up, "slab int, cells array<float>")
+        summed = _tree_sum(slabs, self._n_tasks).toArrow().sort_by("slab")
+        return list_parts(summed["cells"].combine_chunks())[1].reshape(n_terms, width)
+
+    def __matmul__(self, basis: np.ndarray) -> np.ndarray:
+        """The kept columns, and by symmetry the same rows, leave only rare terms for the corpus."""
+        is_rare = ~self._is_common
+        shared = self._texts.sparkSession.sparkContext.broadcast(basis)
+
+        def among_rare_terms(rows: SparseRows) -> np.ndarray:
+            rare = rows.only(is_rare[rows.columns])
+            return rare.transposed(len(is_rare)) @ (rare @ shared.value)
+
+        product = self._common_columns @ basis[self._is_common]
+        product[self._is_common] += self._common_columns[is_rare].T @ basis[is_rare]
+        product += self._sum(among_rare_terms, basis.shape[1])
+        shared.unpersist()
+        return product
 
 
 def fit_latent_space(
     corpus: DataFrame, queries: Passages, n_terms: int, rank: int, passes: int, seed: int = 0
 ) -> LatentSpace:
-    """The SVD of all passages of `corpus` (terms) stacked on `queries`, with the corpus's IDF.
+    """The SVD of all passages of `corpus` (PACKED) stacked on `queries`, with the corpus's IDF.
 
     The two parts weigh the same in total. Otherwise the few queries would leave no trace in the
     leading singular vectors, and the space could not tell them apart.
     """
-    texts = corpus.select(F.col("terms"))
+    texts = corpus.select(*_COUNTS)
     frequencies, n_passages, n_tasks = _passage_frequencies(texts, n_terms)
     idf = np.log1p((n_passages + 1) / (frequencies + 1)).astype(np.float32)
     query_rows = queries.tf_idf(idf)
+    gram = GramMatrix(texts, n_tasks, idf) if n_passages else None
     shape = (n_terms, min(rank + OVERSAMPLING, n_terms))
     sketch = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(passes):
         basis = np.ascontiguousarray(np.linalg.qr(sketch).Q)
         sketch = query_rows.gram_times(basis) / len(queries)
-        if n_passages:
-            sketch += _gram_times(texts, n_tasks, idf, basis) / n_passages
+        if gram:
+            sketch += gram @ basis / n_passages
     singular_vectors = np.linalg.svd(sketch, full_matrices=False).U
     return LatentSpace(idf, np.ascontiguousarray(singular_vectors[:, :rank]))

@@ -9,7 +9,15 @@ from hypothesis import strategies as st
 
 from shelfscope.llm import queries
 from shelfscope.llm.decontamination import Retrieval, find_leaks, lcs_length
-from shelfscope.llm.latent import Passages, SparseRows, SplitRows, fit_latent_space
+from shelfscope.llm.latent import (
+    OTHER,
+    PACKED,
+    GramMatrix,
+    Passages,
+    SparseRows,
+    SplitRows,
+    fit_latent_space,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sample_rows, with_clashes
 from tests.support import frame, rows_of, sample_dir
 
@@ -42,13 +50,30 @@ def test_split_products_equal_dense_ones(n_rows, filled):
     np.testing.assert_allclose(split.gram_times(basis), matrix.T @ matrix @ basis, atol=1e-3)
 
 
+def packed(spark, texts, n_terms):
+    columns = Passages(pa.array(texts)).packed(n_terms)
+    return frame(spark, PACKED, zip(*(column.to_pylist() for column in columns)))
+
+
+@pytest.mark.parametrize("n_terms", [127, 700, 40_000])
+def test_the_gram_matrix_of_stored_texts_multiplies_like_the_plain_one(spark, n_terms):
+    generator = np.random.default_rng(3)
+    texts = [generator.integers(OTHER, n_terms, length).tolist() for length in (0, 1, 65, 3_000)]
+    texts += [[OTHER] * 70, [n_terms - 1] * 200]
+    idf = 1 + generator.random(n_terms, np.float32)
+    basis = generator.standard_normal((n_terms, 3), np.float32)
+    gram = GramMatrix(packed(spark, texts, n_terms).repartition(2), 2, idf)
+    expected = Passages(pa.array(texts)).tf_idf(idf).gram_times(basis)
+    np.testing.assert_allclose(gram @ basis, expected, atol=1e-3)
+
+
 @pytest.mark.parametrize("fan_in", [2, 32])
 def test_randomised_svd_captures_as_much_as_the_exact_one(spark, monkeypatch, fan_in):
     monkeypatch.setattr("shelfscope.llm.latent.FAN_IN", fan_in)
     generator = np.random.default_rng(0)
     texts = [(generator.integers(0, 12, 90) + 10 * (i % 5)).tolist() for i in range(60)]
     asked = Passages(pa.array(texts[:5]))
-    corpus = frame(spark, "terms array<int>", zip(texts)).repartition(3)
+    corpus = packed(spark, texts, 52).repartition(3)
     space = fit_latent_space(corpus, asked, n_terms=52, rank=5, passes=2)
 
     parts = (Passages(pa.array(texts)), asked)
@@ -60,7 +85,7 @@ def test_randomised_svd_captures_as_much_as_the_exact_one(spark, monkeypatch, fa
 def test_a_tree_of_sums_gives_the_space_that_a_single_task_finds(spark, monkeypatch):
     monkeypatch.setattr("shelfscope.llm.latent.FAN_IN", 2)
     texts = (np.random.default_rng(1).zipf(1.3, (70, 80)) % 1_500).tolist()
-    corpus, asked = frame(spark, "terms array<int>", zip(texts)), Passages(pa.array(texts[:5]))
+    corpus, asked = packed(spark, texts, 1_500), Passages(pa.array(texts[:5]))
     single, tree = (
         fit_latent_space(corpus.repartition(n_tasks), asked, n_terms=1_500, rank=4, passes=2).basis
         for n_tasks in (1, 7)
