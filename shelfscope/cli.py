@@ -12,10 +12,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.errors import DumpReadError, MissingTableError, WarehouseWriteError
+from shelfscope.errors import DumpReadError, DumpWriteError, MissingTableError, WarehouseWriteError
 from shelfscope.ingest import lenient, strict
+from shelfscope.ingest.redaction import redact_dump_folder
 from shelfscope.loading.flat import rebuild_from_folder
 from shelfscope.loading.load import load_dump_folder
+from shelfscope.loading.refresh import REFUSALS, refresh_warehouse
 from shelfscope.plans import analyses, dumps, estimates, graphs, loads, predictions, reports
 from shelfscope.reports.dashboard import line_order, run_dashboard
 from shelfscope.session import build_session
@@ -25,7 +27,7 @@ from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming import arrivals, boards, sessions
 from shelfscope.streaming.loads import stream_dump_load, stream_review_append
 from shelfscope.streaming.runner import Pace
-from shelfscope.tables import DUMP_LINES
+from shelfscope.tables import DUMP_LINES, REMOVAL_REQUESTS
 
 READ_FAILURE, WRITE_FAILURE, JOB_FAILURE = 1, 2, 3
 
@@ -76,6 +78,17 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_all("rebuild", rebuild_from_folder(spark, args.dump_dir, args.folder))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse)
+    refresh_warehouse(warehouse, args.dump_dir, Warehouse(spark, args.feeds)).show(truncate=60)
+    _show_all("refused", warehouse.read(REFUSALS))
+
+
+def _redact(spark: SparkSession, args: argparse.Namespace) -> None:
+    requests = Warehouse(spark, args.feeds).read(REMOVAL_REQUESTS)
+    redact_dump_folder(spark, args.dump_dir, requests, args.output_dir)
+
+
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     convert, order = CONVERSIONS[args.to]
     rows = convert(read_dump_folder(spark, args.dump_dir).lines)
@@ -121,6 +134,8 @@ def _parser() -> argparse.ArgumentParser:
         reporting.add_argument("--output", help="keep the reports as tables in this folder")
 
     command("rebuild", _rebuild, "rebuild the flat layout from text dumps", "dump_dir", "folder")
+    command("refresh", _refresh, "apply all waiting input", "dump_dir", "feeds", "warehouse")
+    command("redact", _redact, "erase removed rows from dumps", "dump_dir", "feeds", "output_dir")
     convert = command("convert", _convert, "turn text dumps into one table", "dump_dir", "folder")
     convert.add_argument("--to", choices=CONVERSIONS, default=DUMP_LINES.name)
 
@@ -156,7 +171,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             args.action(spark, args)
     except DumpReadError as error:
         return _failure(READ_FAILURE, error)
-    except WarehouseWriteError as error:
+    except (WarehouseWriteError, DumpWriteError) as error:
         return _failure(WRITE_FAILURE, error)
     except (MissingTableError, PySparkException, Py4JJavaError) as error:
         return _failure(JOB_FAILURE, error)

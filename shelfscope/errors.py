@@ -5,6 +5,10 @@ class DumpReadError(Exception):
     """The dump is missing, unreadable or not UTF-8. Nothing has been written."""
 
 
+class DumpWriteError(Exception):
+    """Dump files could not be written. Those that have appeared are whole."""
+
+
 class MissingTableError(Exception):
     """A job needs a table that the folder does not hold."""
 

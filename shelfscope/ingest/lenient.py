@@ -108,6 +108,11 @@ def _pieces(headers: DataFrame) -> DataFrame:
     )
 
 
+def pieces_in_every_chunk(lines: DataFrame) -> DataFrame:
+    """The pieces of the records in classified lines, as `place_in_records` needs them."""
+    return _pieces(with_every_chunk(lines_of(lines, [*OPENERS, *FIELDS]), lines))
+
+
 def product_records(lines: DataFrame) -> DataFrame:
     """(file_id, asin, title, salesrank, group_name) for each product record."""
     pieces = _pieces(lines_of(classify(lines), [*OPENERS, *FIELDS]))
@@ -122,7 +127,7 @@ def read_lines(lines: DataFrame, kinds: Sequence[str], *kept: str) -> DataFrame:
     for its lines below its first ASIN line.
     """
     text = F.col("text")
-    pieces = _pieces(with_every_chunk(lines_of(lines, [*OPENERS, *FIELDS]), lines))
+    pieces = pieces_in_every_chunk(lines)
     in_place = is_kind("record") | (F.col("line_no") > F.col("record.asin_line"))
     return place_in_records(lines_of(lines, kinds, *kept), pieces).select(
         "*",

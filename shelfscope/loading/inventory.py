@@ -2,26 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.means import sums
 from shelfscope.operators.joins import union_all
 from shelfscope.sources.warehouse import Warehouse
-from shelfscope.tables import PRODUCT, PRODUCT_CATEGORY, PRODUCT_GROUP, PRODUCT_SIMILAR, REVIEW
+from shelfscope.tables import (
+    PRODUCT,
+    PRODUCT_CATEGORY,
+    PRODUCT_GROUP,
+    PRODUCT_SIMILAR,
+    REVIEW,
+    REVIEW_VALUES,
+)
 from shelfscope.views import with_group_name
 
 CHILD_COUNTS = {"n_categories": PRODUCT_CATEGORY, "n_similar": PRODUCT_SIMILAR, "n_reviews": REVIEW}
 
 
-def product_inventory(warehouse: Warehouse) -> DataFrame:
-    """Each product with its numbers of child rows and its `rating_sum`. No generated id appears."""
-    totals = [*CHILD_COUNTS, "rating_sum"]
-    children = union_all(
-        warehouse.read(table).withColumn(name, F.lit(1)) for name, table in CHILD_COUNTS.items()
-    ).withColumnRenamed("rating", "rating_sum")
+def _with_totals(
+    warehouse: Warehouse, children: Mapping[str, DataFrame], summed: Sequence[str]
+) -> DataFrame:
+    """Each product with its number of rows in each of `children`, and sums of some columns."""
+    renamed = {name: f"{name}_sum" for name in summed}
+    totals = [*children, *renamed.values()]
+    rows = union_all(child.withColumn(name, F.lit(1)) for name, child in children.items())
     return (
         with_group_name(*warehouse.read_all(PRODUCT, PRODUCT_GROUP), how="left")
-        .join(children.groupBy("asin").agg(*sums(*totals)), "asin", "left")
+        .join(rows.withColumnsRenamed(renamed).groupBy("asin").agg(*sums(*totals)), "asin", "left")
         .fillna(0, totals)
     )
+
+
+def product_inventory(warehouse: Warehouse) -> DataFrame:
+    """Each product with its numbers of child rows and its `rating_sum`. No generated id appears."""
+    children = {name: warehouse.read(table) for name, table in CHILD_COUNTS.items()}
+    return _with_totals(warehouse, children, ["rating"])
+
+
+def product_totals(warehouse: Warehouse) -> DataFrame:
+    """`product_inventory` with all review values summed, counting a category or link once."""
+    children = {
+        name: warehouse.read(table) if table is REVIEW else warehouse.read(table).distinct()
+        for name, table in CHILD_COUNTS.items()
+    }
+    return _with_totals(warehouse, children, REVIEW_VALUES)

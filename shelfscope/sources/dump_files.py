@@ -71,6 +71,11 @@ def _file_name(uri: str) -> str:
     return unquote(uri.rpartition("/")[2])
 
 
+def dump_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a dump's files, also of the empty ones, which a scan never shows."""
+    return sorted(map(_file_name, scan_text(spark.read, folder).inputFiles()))
+
+
 def _natural_order(uri: str) -> tuple:
     pieces = re.split(r"([0-9]+)", uri)
     return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)], uri

@@ -56,5 +56,12 @@ class FreshFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
 
+    def hand_over(self, name: str, target: Folder, new_name: str) -> None:
+        """Move a finished file to a folder on the same file system, never replacing one there."""
+        if target.holds(new_name):
+            raise FileExistsError(f"{target.path}/{new_name} already exists")
+        if not self._files.rename(self._child(name), target._child(new_name)):
+            raise OSError(f"cannot move {self.path}/{name} to {target.path}")
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
