@@ -1,6 +1,9 @@
 """Finding benchmark items in documents, verbatim or reworded, by latent semantic retrieval.
 
 Every passage of the corpus is compared with the benchmark's passages by cosine in a latent space.
+The words around a short item can drown it there, so passages also count as close if they share a
+few word triples. A verbatim copy always does, whatever the size of the benchmark.
+
 Around each close passage, the stretch of text that covers the item best is then checked. It is a
 *copy* if their longest common subsequence is most of the item, and a *paraphrase* if that is
 shorter but the item's answer stands there too. Either needs half of the item's words by IDF weight,
@@ -30,6 +33,7 @@ from shelfscope.llm.latent import (
     Passages,
     fit_latent_space,
 )
+from shelfscope.llm.triples import TRIPLE, TripleIndex
 from shelfscope.llm.words import Words
 from shelfscope.llm.workers import map_batches, map_partitions
 from shelfscope.operators.joins import union_all
@@ -135,19 +139,23 @@ class _Item:
 
 @dataclass(frozen=True)
 class _Searcher:
-    """A benchmark shard: its items, and the latent vector and the item of each of its passages."""
+    """A benchmark shard: its items, and the latent vector, item and triples of each passage."""
 
     settings: Retrieval
     space: LatentSpace
     items: list[_Item]
     vectors: np.ndarray
     owners: np.ndarray
+    triples: TripleIndex
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         embedded = self.space.embed(passages)
-        for first in range(0, len(embedded), _PASSAGES_PER_BLOCK):
+        # As many as a verbatim copy of the shortest item that can be found has.
+        min_shared = self.settings.min_common_words - TRIPLE + 1
+        blocks = self.triples.shared(passages, _PASSAGES_PER_BLOCK)
+        for first, shared in zip(range(0, len(embedded), _PASSAGES_PER_BLOCK), blocks):
             cosines = embedded[first : first + _PASSAGES_PER_BLOCK] @ self.vectors.T
-            close = np.flatnonzero(cosines >= self.settings.min_cosine)
+            close = np.flatnonzero((cosines >= self.settings.min_cosine) | (shared >= min_shared))
             rows, columns = np.divmod(close, len(self.vectors))
             found = (rows + first, self.owners[columns], cosines.ravel()[close])
             yield from zip(*(column.tolist() for column in found))
@@ -187,8 +195,9 @@ def _search_shard(texts: DataFrame, shard: pa.Table, settings: Retrieval) -> Dat
         _Item(item_id, terms, answer or terms[-settings.closing_words :], space.idf)
         for item_id, terms, answer in rows
     ]
+    vectors, triples = space.embed(passages), TripleIndex(passages)
     searcher = spark.sparkContext.broadcast(
-        _Searcher(settings, space, items, space.embed(passages), passages.owners)
+        _Searcher(settings, space, items, vectors, passages.owners, triples)
     )
     matches = map_partitions(corpus, lambda batches: map(searcher.value.matches, batches), _MATCH)
     return steps.save(matches)[0]

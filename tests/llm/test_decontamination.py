@@ -12,12 +12,14 @@ from shelfscope.llm.decontamination import Retrieval, find_leaks, lcs_length
 from shelfscope.llm.latent import (
     OTHER,
     PACKED,
+    PASSAGE_WORDS,
     GramMatrix,
     Passages,
     SparseRows,
     SplitRows,
     fit_latent_space,
 )
+from shelfscope.llm.triples import TripleIndex
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sample_rows, with_clashes
 from tests.support import frame, rows_of, sample_dir
 
@@ -138,3 +140,36 @@ def test_copies_and_answered_paraphrases_are_found_and_others_are_not(spark, sha
     leaks = by_id(find_leaks(docs, benchmark, settings), "leaks")
     found = [[(leak["item_id"], leak["kind"]) for leak in own] for own in leaks]
     assert found == [*cases.values()] * 2
+
+
+def test_shared_triples_are_counted_exactly(monkeypatch):
+    def triples(passages):
+        for start, owner in zip(passages.starts, passages.owners):
+            terms = passages.terms[start : passages.offsets[owner + 1]][:PASSAGE_WORDS].tolist()
+            yield list(zip(terms, terms[1:], terms[2:]))
+
+    monkeypatch.setattr("shelfscope.llm.triples._PAIRS_AT_ONCE", 50)
+    generator, lengths = np.random.default_rng(4), (0, 1, 2, 3, 64, 65, 300, 1)
+    indexed, asked = (
+        Passages(pa.array([generator.integers(lowest, 5, n).tolist() for n in lengths]))
+        for lowest in (0, OTHER)
+    )
+    held = [set(own) for own in triples(indexed)]
+    expected = [[sum(one in other for one in own) for other in held] for own in triples(asked)]
+    assert np.vstack(list(TripleIndex(indexed).shared(asked, 4))).tolist() == expected
+
+
+def test_every_short_item_is_found_in_a_full_shard(spark):
+    """The planted items have common words, so the rarer words around them weigh more."""
+    items = [prose(i, 15 + i % 6, 100 if i < 180 else 5000) for i in range(4_950)]
+    assert 0.95 < sum(map(len, items)) / Retrieval().shard_characters <= 1
+    planted = items[:120] + [edited(item, 0, len(item.split()) // 5) for item in items[120:180]]
+    texts = [
+        f"{prose(10_000 + i, 60 + i % 32)} {item} {prose(20_000 + i, 70)}"
+        for i, item in enumerate(planted)
+    ]
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+    docs = documents(spark, [*texts, prose(30_000, 20_000, 100)])
+    leaks = by_id(find_leaks(docs, benchmark), "leaks")
+    found = [[leak["item_id"] for leak in own] for own in leaks]
+    assert found == [[i] for i in range(len(planted))] + [[]]
