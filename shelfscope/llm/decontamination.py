@@ -7,7 +7,8 @@ few word triples. A verbatim copy always does, whatever the size of the benchmar
 Around each close passage, the stretch of text that covers the item best is then checked. It is a
 *copy* if their longest common subsequence is most of the item, and a *paraphrase* if that is
 shorter but the item's answer stands there too. Either needs half of the item's words by IDF weight,
-so common words alone never match.
+so scattered common words never match. Failing both, a long unbroken run of the item's words is a
+*quote*, however small a part of the item it is.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ class Retrieval:
     """The latent space, the bars that a match must clear, and the size of a benchmark shard.
 
     Shares are of the item's words. An item without an answer has its `closing_words` as one.
+    A run of `quote_words` consecutive words of an item matches whatever its share.
     Benchmarks beyond `shard_characters` are searched shard by shard, which bounds every broadcast.
     """
 
@@ -60,6 +62,7 @@ class Retrieval:
     paraphrase_share: float = 0.3
     closing_words: int = 3
     shard_characters: int = 500_000
+    quote_words: int = 13
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -91,6 +94,10 @@ def lcs_length(one: Sequence[int], other: Sequence[int]) -> int:
     return len(one) - unmatched.bit_count()
 
 
+def _runs(terms: Sequence[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(terms[first:] for first in range(length)))
+
+
 class _Item:
     """A benchmark item as term numbers, with each distinct term's share of its IDF weight."""
 
@@ -121,8 +128,21 @@ class _Item:
         width = len(self.answer)
         return any(region[start : start + width] == self.answer for start in range(len(region)))
 
+    def is_quoted_in(self, region: list[int], n_words: int) -> bool:
+        # Few regions have that many of the item's words in a row, in whatever order.
+        if b"\1" * n_words not in bytes(map(self.weights.__contains__, region)):
+            return False
+        return not set(_runs(self.terms, n_words)).isdisjoint(_runs(region, n_words))
+
     def judge(self, region: list[int], settings: Retrieval) -> tuple[str, float] | None:
         """The kind of match in a region and the item's share that stands there in order, if any."""
+        if match := self._judge_whole(region, settings):
+            return match
+        if self.is_quoted_in(region, settings.quote_words):
+            return "quote", lcs_length(self.terms, region) / len(self.terms)
+        return None
+
+    def _judge_whole(self, region: list[int], settings: Retrieval) -> tuple[str, float] | None:
         if self.coverage(region) < settings.min_coverage:
             return None
         stretch = self.best_stretch(region)
@@ -230,10 +250,11 @@ def find_leaks(
             matches.append(_search_shard(texts, shard, settings))
 
     leak = F.struct("item_id", "best.kind", "best.cosine", "best.lcs_share")
+    is_whole = (F.col("kind") != "quote").alias("is_whole")
     leaks = saved(
         union_all(matches)
         .groupBy("key", "item_id")
-        .agg(F.max(F.struct("lcs_share", "cosine", "kind")).alias("best"))
+        .agg(F.max(F.struct(is_whole, "lcs_share", "cosine", "kind")).alias("best"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     )

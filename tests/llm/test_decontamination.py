@@ -173,3 +173,25 @@ def test_every_short_item_is_found_in_a_full_shard(spark):
     leaks = by_id(find_leaks(docs, benchmark), "leaks")
     found = [[leak["item_id"] for leak in own] for own in leaks]
     assert found == [[i] for i in range(len(planted))] + [[]]
+
+
+def test_long_quotes_are_found_whatever_their_share_of_the_item(spark):
+    items = [prose(0, 59), prose(1, 1_000)]
+
+    def part(item_id, start, end):
+        return " ".join(items[item_id].split()[start:end])
+
+    cases = {
+        part(0, 0, 35): [(0, "quote", 35 / 59)],
+        part(1, 300, 700): [(1, "quote", 0.4)],
+        part(0, 20, 33): [(0, "quote", 13 / 59)],
+        part(0, 20, 32): [],
+        f"{part(0, 20, 27)} other {part(0, 27, 34)}": [],
+        f"{part(0, 0, 20)} {'other ' * 300}{items[0]}": [(0, "copy", 1.0)],
+    }
+    for i in range(64):
+        cases[f"{'other ' * i}{part(1, 7 * i, 7 * i + 13)}{' other' * 70}"] = [(1, "quote", 0.013)]
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+    leaks = by_id(find_leaks(documents(spark, list(cases)), benchmark), "leaks")
+    found = [[(leak["item_id"], leak["kind"], leak["lcs_share"]) for leak in own] for own in leaks]
+    assert found == list(cases.values())
