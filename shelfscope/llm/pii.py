@@ -2,7 +2,7 @@
 
 A regular expression proposes spans, a validator such as a checksum confirms them, and the words
 nearby raise or lower their score. Kinds that look like any other number start too low to count
-without such words. Nothing is shuffled.
+without such words. The words before a list count for all of its entries. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -10,17 +10,21 @@ from __future__ import annotations
 from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 SPANS = f"array<{SPAN}>"
+_PLACE = "struct<start:int,end:int,list_start:int>"
 _ITEMS_PER_BLOCK = 128
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 SUPPORT, DOUBT = 0.35, 0.2
 # Words that suggest a number is about a thing and not about a person.
 DOUBTING_WORDS = "version|build|order|invoice|serial|isbn|sku|tracking"
+# All that stands between two entries of a list.
+_LIST_GAP = r"(?iU)\A[\s,;/|&*•-]*+(?:(?:and|or|und|oder|et|ou|y|o)[\s/]++){0,2}\z"
 
 # The length of an IBAN in the European countries. Other countries' are taken as they are written.
 _IBAN_COUNTRIES = {
@@ -70,8 +74,8 @@ def _steps(items: Column, start: Column, step: Callable, output_type: str) -> Co
     return F.aggregate(items, _moved(start, F.array().cast(listed)), advance)
 
 
-def _walk(items: Column, step: Callable, output_type: str) -> Column:
-    """The non-null outputs of `step(end, item)` along one or more items, from place 0 on.
+def _walk(items: Column, step: Callable, output_type: str, origin: Column | int = 0) -> Column:
+    """The non-null outputs of `step(end, item)` along one or more items, from `origin` on.
 
     Appending to an array copies it. The walk goes block by block so that a text with very many
     items, such as a server log, does not take quadratic time.
@@ -82,11 +86,17 @@ def _walk(items: Column, step: Callable, output_type: str) -> Column:
             return _steps(F.slice(items, first, _ITEMS_PER_BLOCK), start, step, output_type)
 
         firsts = F.sequence(F.lit(1), F.size(items), F.lit(_ITEMS_PER_BLOCK))
-        return _steps(firsts, F.lit(0), cross_block, f"array<{output_type}>")["output"]
+        return _steps(firsts, F.lit(origin), cross_block, f"array<{output_type}>")["output"]
 
     return F.filter(F.flatten(_let(items, in_blocks)), lambda output: output.isNotNull())
 
 
+def _excerpt(fixed_width: Column, start: Column, end: Column) -> Column:
+    """Part of a UTF-32 text. It costs its own length, and not that of all before it as in UTF-8."""
+    content = F.substring(fixed_width, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), content), "UTF-32")
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -131,7 +141,7 @@ class Recognizer:
     score: float
     supporting_words: str
 
-    def _score(self, before: Column, after: Column) -> Column:
+    def _score(self, fixed_width: Column, place: Column) -> Column:
         def judge(context: Column) -> Column:
             def mentions(words: str) -> Column:
                 return context.rlike(rf"(?iU)\b(?:{words})\b").cast("int")
@@ -139,26 +149,46 @@ class Recognizer:
             shift = SUPPORT * mentions(self.supporting_words) - DOUBT * mentions(DOUBTING_WORDS)
             return F.round(F.least(self.score + shift, F.lit(1.0)), 2)
 
-        near = F.right(before, F.lit(CONTEXT_BEFORE)), F.left(after, F.lit(CONTEXT_AFTER))
-        return _let(F.concat_ws(" ", *near), judge)
+        def judge_from(start: Column) -> Column:
+            before = _excerpt(fixed_width, F.greatest(start - CONTEXT_BEFORE, F.lit(0)), start)
+            after = _excerpt(fixed_width, place["end"], place["end"] + CONTEXT_AFTER)
+            return _let(F.concat_ws(" ", before, after), judge)
+
+        as_entry = F.when(place["list_start"] < place["start"], judge_from(place["list_start"]))
+        return F.greatest(judge_from(place["start"]), as_entry)
+
+    def _scored(self, text: Column, places: Column) -> Column:
+        def score_all(fixed_width: Column) -> Column:
+            def span(place: Column) -> Column:
+                score = self._score(fixed_width, place)
+                return F.struct(F.lit(self.kind), place["start"], place["end"], score).cast(SPAN)
+
+            return F.transform(places, span)
+
+        return F.when(F.size(places) > 0, _let(F.encode(text, "UTF-32"), score_all))
 
     def _locate(self, matches: Column, gaps: Column) -> Column:
-        """Walk along the matches and the gaps around them, adding up their lengths."""
+        """Walk along the matches and the gaps before them, adding up their lengths."""
+
+        def step(last: Column, i: Column) -> Column:
+            def place_at(start: Column) -> Column:
+                goes_on = (i > 0) & gaps[i].rlike(_LIST_GAP)
+                list_start = F.when(goes_on, last["list_start"]).otherwise(start)
+                return F.struct(start, start + F.length(matches[i]), list_start).cast(_PLACE)
 
-        def step(reached: Column, i: Column) -> Column:
-            start = reached + F.length(gaps[i])
-            end = start + F.length(matches[i])
-            span = F.struct(F.lit(self.kind), start, end, self._score(gaps[i], gaps[i + 1]))
-            return _moved(end, F.when(self.confirm(matches[i]), span))
+            place = _let(last["end"] + F.length(gaps[i]), place_at)
+            return _let(place, lambda place: _moved(place, F.when(self.confirm(matches[i]), place)))
 
-        return _walk(F.sequence(F.lit(0), F.size(matches) - 1), step, SPAN)
+        origin = F.struct(F.lit(0), F.lit(0), F.lit(0)).cast(_PLACE)
+        return _walk(F.sequence(F.lit(0), F.size(matches) - 1), step, _PLACE, origin)
 
     def spans(self, text: Column) -> Column:
         """The confirmed ones among the leftmost matches that do not overlap."""
 
         def locate(matches: Column) -> Column:
             found = _let(F.split(text, self.pattern), lambda gaps: self._locate(matches, gaps))
-            return F.when(F.size(matches) > 0, found).otherwise(F.array().cast(SPANS))
+            scored = _let(found, lambda places: self._scored(text, places))
+            return F.coalesce(F.when(F.size(matches) > 0, scored), F.array().cast(SPANS))
 
         return _let(F.regexp_extract_all(text, F.lit(self.pattern), 0), locate)
 
@@ -237,9 +267,7 @@ def _masked(text: Column, spans: Column) -> Column:
     """The text with `[KIND]` for each span. Of overlapping spans the first names the mask."""
 
     def rewrite(fixed_width: Column) -> Column:
-        def excerpt(start: Column, end: Column) -> Column:
-            content = F.substring(fixed_width, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), content), "UTF-32")
+        excerpt = partial(_excerpt, fixed_width)
 
         def step(reached: Column, span: Column) -> Column:
             mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
@@ -250,7 +278,6 @@ def _masked(text: Column, spans: Column) -> Column:
         rest = excerpt(F.array_max(spans["end"]), F.length(text))
         return F.concat(F.array_join(_walk(in_order, step, "string"), ""), rest)
 
-    # In UTF-32 an excerpt costs its own length, where in UTF-8 it costs that of all text before it.
     return F.when(F.size(spans) > 0, _let(F.encode(text, "UTF-32"), rewrite)).otherwise(text)
 
 

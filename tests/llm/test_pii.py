@@ -65,6 +65,22 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert [[tuple(span.values()) for span in spans] for spans in found] == list(cases.values())
 
 
+def test_context_reaches_past_neighbouring_matches_and_along_lists(spark):
+    one, two, mask = "212-555-0147", "212-555-0148", "[LOCAL_PHONE]"
+    cases = {
+        f"Phone: {one}, {two}": f"Phone: {mask}, {mask}",
+        f"🙂 Phone: {one} (home), {two}": f"🙂 Phone: {mask} (home), {mask}",
+        f"{one}, {two} (fax)": f"{mask}, {mask} (fax)",
+        f"Phone: {f'{one}, ' * 300}or {two}": f"Phone: {f'{mask}, ' * 300}or {mask}",
+        f"SSN: {'666-45-6789; ' * 4}123-45-6789": f"SSN: {'666-45-6789; ' * 4}[SSN]",
+        f"Phone: {one} if you need spare part {two}": f"Phone: {mask} if you need spare part {two}",
+        f"parts {one}, {two}": f"parts {one}, {two}",
+        f"call about order {one}, {two}": f"call about order {one}, {two}",
+    }
+    masked = mask_personal_data(find_personal_data(documents(spark, list(cases))))
+    assert by_id(masked, "text") == list(cases.values())
+
+
 def test_masking_changes_only_the_spans(spark):
     cases = {text: text for text in ODD_TEXTS} | {
         "﻿🙂 a@b.org, 10.0.0.1": "﻿🙂 [EMAIL], [IP]",
