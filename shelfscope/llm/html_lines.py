@@ -45,13 +45,17 @@ PROMINENCE, UNMARKED = {"article": 1.0, "main": 0.2}, 0.05
 
 @dataclass(frozen=True, slots=True)
 class Line:
-    """`text` lacks the words of page furniture. `n_tags` counts the tags since the last line."""
+    """`text` lacks the words of page furniture. `n_tags` counts the tags since the last line.
+
+    `heading` is 1 to 6 in a heading of that level, and 0 elsewhere.
+    """
 
     text: str
     n_link_chars: int
     n_tags: int
     region: int
     prominence: float
+    heading: int
 
 
 class Region(NamedTuple):
@@ -65,7 +69,7 @@ class _Element(NamedTuple):
     tag: str = ""
     region: int = PAGE
     prominence: float = UNMARKED
-    in_heading: bool = False
+    heading: int = 0
     in_link: bool = False
     in_furniture: bool = False
     in_article_header: bool = False
@@ -100,8 +104,8 @@ class LineReader(HTMLParser):
     def _end_line(self) -> None:
         if first := self._first:
             text = " ".join("".join(self._parts).split())
-            line = Line(text, self._n_link_chars, self._n_tags, first.region, first.prominence)
-            self.lines.append(line)
+            setting = first.region, first.prominence, first.heading
+            self.lines.append(Line(text, self._n_link_chars, self._n_tags, *setting))
             self._first, self._n_link_chars, self._n_tags = None, 0, 0
         self._parts.clear()
 
@@ -140,7 +144,7 @@ class LineReader(HTMLParser):
             tag,
             region,
             prominence=max(outer.prominence, PROMINENCE.get(tag, UNMARKED)),
-            in_heading=outer.in_heading or tag in HEADINGS,
+            heading=int(tag[1]) if tag in HEADINGS else outer.heading,
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
             in_furniture=inherited or (bool(marks) and not heads_article),
             in_article_header=outer.in_article_header or heads_article,
@@ -158,10 +162,10 @@ class LineReader(HTMLParser):
         element = self._open[-1]
         if self._first is None and data.strip():
             self._first = element
-        if element.in_furniture or (element.in_article_header and not element.in_heading):
+        if element.in_furniture or (element.in_article_header and not element.heading):
             return
         self._parts.append(data)
-        if element.in_link and not element.in_heading:
+        if element.in_link and not element.heading:
             self._n_link_chars += len(data.strip())
 
     def close(self) -> None:

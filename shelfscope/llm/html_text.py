@@ -3,7 +3,8 @@
 The method follows Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each
 line's ratio is smoothed with its neighbours', and two-means clustering finds the threshold between
 dense and sparse lines. The content region is the innermost container with most of the dense text,
-so an article keeps its headings and short paragraphs.
+so an article keeps its headings and short paragraphs. Where no <article> marks its bounds, the
+title, lead and further paragraphs around that container are added to it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from shelfscope.llm.workers import with_computed
 
 # The share of the dense text that the content region holds.
 REGION_SHARE = 2 / 3
+# A line with this many characters outside links is a paragraph, however long the others are.
+PARAGRAPH_CHARS = 80
 
 
 def gaussian_smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -48,6 +51,36 @@ def _content_region(regions: Sequence[Region], lines: Sequence[Line], weights: n
     return best if article == PAGE else article
 
 
+def _adjoining(
+    lines: Sequence[Line],
+    kept: np.ndarray,
+    prose: np.ndarray,
+    paragraph: np.ndarray,
+    enclosing: np.ndarray,
+) -> np.ndarray:
+    """The prose that goes on from the `kept` lines, out to its first and last telling line.
+
+    Links and furniture cut prose into runs. A run belongs to the text if it touches a kept line,
+    has a paragraph directly in an `enclosing` container, or has the text's title or a paragraph
+    after that title. Short lines of other containers at either end, such as an imprint, stay out.
+    """
+    places, levels = np.arange(len(lines)), np.array([line.heading for line in lines])
+    before, runs = places < np.argmax(kept), np.cumsum(~(prose | kept))
+    joining = kept | (paragraph & enclosing)
+    titles = np.flatnonzero(prose & before & (levels == 1))
+    if len(titles) and not (kept & (levels == 1)).any():
+        title = titles[-1]
+        opening = before & (places >= title)
+        # A lone heading above a menu names the site.
+        has_menu = any(lines[place].text for place in np.flatnonzero(opening & ~prose))
+        has_lead = (paragraph & (runs == runs[title])).any()
+        if has_lead or (enclosing[title] and not has_menu):
+            joining |= (places == title) | (opening & paragraph)
+    joined = prose & np.isin(runs, runs[joining])
+    telling = kept | (joined & (paragraph | enclosing | (before & (levels > 0))))
+    return joined & (np.cumsum(telling) > 0) & (np.cumsum(telling[::-1])[::-1] > 0)
+
+
 def _is_content(regions: Sequence[Region], lines: Sequence[Line], sigma: float) -> np.ndarray:
     counts = [(len(line.text), line.n_link_chars, line.n_tags, line.prominence) for line in lines]
     n_chars, n_link_chars, n_tags, prominence = np.array(counts, np.float64).reshape(-1, 4).T
@@ -68,7 +101,17 @@ def _is_content(regions: Sequence[Region], lines: Sequence[Line], sigma: float)
     inside = [False] * len(regions)
     for number in range(chosen, len(regions)):
         inside[number] = number == chosen or inside[regions[number].parent]
-    return readable & np.array([inside[line.region] for line in lines])
+    kept = readable & np.array([inside[line.region] for line in lines])
+    if regions[chosen].is_article:
+        return kept
+    ancestors, ancestor = [], chosen
+    while (ancestor := regions[ancestor].parent) != PAGE:
+        ancestors.append(ancestor)
+    enclosing = np.isin([line.region for line in lines], ancestors)
+    # The text goes neither out of its <main> nor into an <article>.
+    prose &= np.isin(prominence, prominence[kept])
+    paragraph = prose & (n_chars - n_link_chars >= PARAGRAPH_CHARS)
+    return kept | _adjoining(lines, kept, prose, paragraph, enclosing)
 
 
 def main_text(html: str | None, sigma: float = 1.0, separator: str = " ") -> str:

@@ -37,6 +37,32 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+LEAD, LONG = prose(4, 40), prose(5, 200)
+OPENING, BODY = f"<h1>Title</h1><p>{LEAD}</p>", f"<div class=body>{LONG}</div>"
+SPLIT_LAYOUTS = {
+    "post": f"<div class=post>{OPENING}{BODY}</div>",
+    "no wrapper": OPENING + BODY,
+    "nested": f"<div><h1>Title</h1><div><div class=lead>{LEAD}</div><div>{BODY}</div></div></div>",
+    "advert": f"<div><h1>Title</h1><div class=ad>Buy</div><p>{LEAD}<aside>See</aside>{BODY}</div>",
+    "contents": f"<div><div class=intro>{OPENING}</div>{LINKS}{BODY}</div>",
+    "main": f"<p>{ONE}</p><main>{OPENING}{BODY}</main><p>{TWO}</p>",
+    "short neighbours": f"<div>Welcome</div><div>{OPENING}{BODY}</div><div>Imprint</div>",
+}
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+@pytest.mark.parametrize(
+    "site", ["{}", f"<div><h1>Site</h1>{LINKS}{{}}{LINKS}<p>Imprint</div>"], ids=["bare", "menus"]
+)
+def test_title_and_lead_outside_the_body_are_kept_without_an_article_element(layout, site):
+    assert main_text(site.format(SPLIT_LAYOUTS[layout])) == f"Title {LEAD} {LONG}"
+
+
+def test_paragraphs_after_the_body_are_kept_but_not_comments_or_the_site_name():
+    post = f"<div>{BODY}<h2>More</h2><p>{TWO}<p>End.<div class=comments>{CHATTER}</div></div>"
+    assert main_text(f"<div><h1>Site</h1>{LINKS}{post}</div>") == f"{LONG} More {TWO} End."
+
+
 def test_inline_markup_references_and_white_space():
     page = "<title>T</title><p>un<b>bro</b>ken &amp;amp; <a href=x>a\n\t link</a> &#233;<br>next"
     assert main_text(page + "<script>s='<p>'</script><!-- c -->") == "unbroken &amp; a link é next"
