@@ -17,15 +17,20 @@ from shelfscope.llm.arrays import list_parts
 from shelfscope.llm.decontamination import find_leaks
 from shelfscope.llm.html_text import extract_main_text
 from shelfscope.llm.jaccard import jaccard_join
+from shelfscope.llm.minhash import MinHashing
+from shelfscope.llm.near_copies import find_near_copies
 from shelfscope.llm.pii import find_personal_data
 from shelfscope.llm.quality import SubwordClassifier, classify, train_classifier
 from shelfscope.llm.search import build_index, search
+from shelfscope.llm.spelling import count_words, group_variants, letter_runs
 from shelfscope.llm.substrings import remove_repeats
 from shelfscope.llm.tables import BYTE_BPE, SENTENCE_PIECES, read_table, tokenizer_file
 from shelfscope.llm.token_counts import UnigramModel, count_tokens
+from shelfscope.llm.vector_codes import compress_vectors
 from shelfscope.llm.warc import archive_pages, assemble_captures, metadata_field, resolve_revisits
 from shelfscope.llm.warc_files import read_records
 from shelfscope.llm.workers import with_computed
+from shelfscope.operators.joins import lookup
 from shelfscope.sources.scratch import scratch_folder
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -157,3 +162,29 @@ def warc_round_trip(spark: SparkSession, folder: str, archive_dir: str | None =
         "response.record_type",
         metadata_field("original.metadata", "page-id").cast("long").alias("refers_to"),
     )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable vector's 16-byte code and squared error, with the total error of its label."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    compressed = compress_vectors(vectors)
+    coded = compressed.rows.where(F.isnotnull("code"))
+    labels = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    components = ",".join(map(str, compressed.codebooks.ravel().tolist()))
+    return lookup(coded, labels, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def minhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies by word pairs, and whether it is the one to keep."""
+    return find_near_copies(_texts(spark, folder), MinHashing(shingle_words=2)).members
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of the documents, each with the commoner word that it may be a misspelling of."""
+    return group_variants(count_words(letter_runs(_texts(spark, folder))))

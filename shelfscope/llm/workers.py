@@ -10,6 +10,7 @@ from pathlib import Path
 from threading import RLock
 from zipfile import ZipFile
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import shelfscope
+from shelfscope.llm.arrays import run_offsets
 from shelfscope.session import set_where_unset
 from shelfscope.sources.folders import FreshFolder
 from shelfscope.sources.scratch import shared_root
@@ -122,3 +124,29 @@ def map_groups(
         return pa.Table.from_batches([_batch(compute(whole), arrow_schema)])
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
+def map_sorted_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
+    ddl: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """`map_groups` for very many groups, most of them tiny, whose keys are non-null numbers.
+
+    `compute` takes a batch of whole groups, sorted by `keys` and `order`, and their offsets.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            offsets = run_offsets(*(batch[key].to_numpy() for key in keys))[:-1]
+            unfinished = [batch[offsets[-1] :]]
+            if len(offsets) > 1:
+                yield from compute(batch[: offsets[-1]], offsets)
+        for group in unfinished:
+            yield from compute(group, np.array([0, len(group)]))
+
+    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, ddl)

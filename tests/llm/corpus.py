@@ -18,7 +18,7 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>",
+    "embeddings": "vec_id long, embedding array<float>, label int",
     "pages": "page_id long, url string, html string",
 }
 # Names that the operators use for their own columns, and one that needs quoting.

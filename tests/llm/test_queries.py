@@ -19,6 +19,7 @@ PER_DOCUMENT = [
     queries.jaccard_components,
     queries.personal_data,
     queries.benchmark_leaks,
+    queries.minhash_components,
 ]
 TEXTS = [*enumerate(ODD_TEXTS), *[(8, prose(1, 40))] * 2, (8, prose(2, 40)), (None, prose(3, 40))]
 
@@ -32,7 +33,7 @@ def awkward(spark, tmp_path_factory):
         documents=document_rows(TEXTS),
         labels=[(8, 1, None), (None, 0, 0), (3, None, 0)],
         benchmark=[(1, prose(1, 40)), (None, None)],
-        embeddings=[(10 * i, vector) for i, vector in enumerate(vectors * 2)],
+        embeddings=[(10 * i, vector, None) for i, vector in enumerate(vectors * 2)],
         pages=[(9 - i, None, html) for i, html in [*enumerate(pages), (4, pages[4]), (6, pages[6])]]
         + [(None, "http://a.example/", pages[4])],
     )
@@ -52,7 +53,8 @@ def test_null_and_repeated_ids_still_give_one_row_each(spark, awkward):
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
-    folder, jobs = write_corpus(tmp_path), [*WITH_SQL, *PER_DOCUMENT, queries.page_texts]
+    folder = write_corpus(tmp_path)
+    jobs = [*WITH_SQL, *PER_DOCUMENT, queries.page_texts, queries.vector_codes]
     counts = concurrently(spark, lambda job: job(spark, folder).toArrow().num_rows, jobs)
     assert set(counts.values()) == {0}
 
