@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.rules import any_null, bad_rating, beyond_int, first_that_applies
-from shelfscope.operators.joins import lookup, matching
+from shelfscope.operators.joins import lookup
 from shelfscope.operators.ranking import first_per_key
-from shelfscope.tables import PRODUCT_FEED, RAW_REVIEW_COLUMNS, REVIEW_KEY, UNKNOWN_GROUP, Table
+from shelfscope.tables import (
+    BY_ENTRY,
+    PRODUCT_FEED,
+    RAW_REVIEW_COLUMNS,
+    REVIEW_KEY,
+    UNKNOWN_GROUP,
+    Table,
+)
 
 REVIEW_DEFAULTS = {"votes": 0, "helpful": 0}
 UNKNOWN_PRODUCT = "unknown_product"
@@ -17,9 +24,13 @@ REVIEW_QUARANTINE = Table(
     "review_quarantine",
     {"entry_id": "bigint", "reason": "string", **RAW_REVIEW_COLUMNS},
     key=("entry_id",),
+    lookups=[BY_ENTRY],
 )
 CRAWL_QUARANTINE = Table(
-    "crawl_quarantine", {**PRODUCT_FEED.columns, "reason": "string"}, key=("entry_id",)
+    "crawl_quarantine",
+    {**PRODUCT_FEED.columns, "reason": "string"},
+    key=("entry_id",),
+    lookups=[BY_ENTRY],
 )
 
 
@@ -60,8 +71,7 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
 
 def with_review_reason(reviews: DataFrame, product: DataFrame) -> DataFrame:
     """Add `reason`: the review's fault, else UNKNOWN_PRODUCT if that applies, else null."""
-    mentioned = matching(product, reviews.select("asin").distinct(), ["asin"])
-    known = mentioned.select("asin", F.lit(True).alias("is_known"))
+    known = product.select("asin", F.lit(True).alias("is_known"))
     reason = F.coalesce(review_fault(), F.when(F.isnull("is_known"), UNKNOWN_PRODUCT))
     return lookup(reviews, known, "asin", "left").withColumn("reason", reason).drop("is_known")
 

@@ -20,6 +20,7 @@ from shelfscope.operators.ranking import first_per_key
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.sources.warehouse import Revision, Warehouse
 from shelfscope.tables import (
+    BY_PRODUCT,
     PRODUCT,
     PRODUCT_GROUP,
     PRODUCT_VALUES,
@@ -35,6 +36,7 @@ MERGED_CRAWLS = Table(
     "merged_crawl",
     {"asin": "string", "crawled_at": "timestamp_ntz", "entry_id": "bigint"},
     key=("asin",),
+    lookups=[BY_PRODUCT],
 )
 
 
@@ -43,7 +45,8 @@ def admit_reviews(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
 
     Returns all the entries with their `reason`, which is null for the accepted ones.
     """
-    checked = materialize(feeds.with_review_reason(entries, warehouse.read(PRODUCT)))
+    mentioned = warehouse.find(PRODUCT, entries.select("asin").distinct())
+    checked = materialize(feeds.with_review_reason(entries, mentioned))
     offered = {
         REVIEW_QUARANTINE: checked.where(F.isnotnull("reason")),
         REVIEWER: checked.where(F.isnull("reason")).select("customer_id").distinct(),
@@ -89,7 +92,8 @@ def upsert_reviews(warehouse: Warehouse, review_feed: DataFrame) -> DataFrame:
         checked = admit_reviews(warehouse, feeds.review_entries(review_feed))
         accepted = checked.where(F.isnull("reason"))
         winners = REVIEW.conform(first_per_key(accepted, REVIEW_KEY, [F.desc("entry_id")]))
-        changes, rewrite = _changes(warehouse.read(REVIEW), winners, REVIEW_KEY, REVIEW_VALUES)
+        stored = warehouse.read_candidates(REVIEW, accepted.select(*REVIEW_KEY))
+        changes, rewrite = _changes(stored, winners, REVIEW_KEY, REVIEW_VALUES)
         _apply(warehouse, REVIEW, changes, rewrite)
     return changes
 
@@ -97,7 +101,7 @@ def upsert_reviews(warehouse: Warehouse, review_feed: DataFrame) -> DataFrame:
 def _newer_crawls(warehouse: Warehouse, crawls: DataFrame) -> DataFrame:
     """Each product's newest crawl, unless an earlier merge has applied a newer one."""
     if warehouse.has(MERGED_CRAWLS):
-        merged = matching(warehouse.read(MERGED_CRAWLS), crawls.select("asin").distinct(), ["asin"])
+        merged = warehouse.find(MERGED_CRAWLS, crawls.select("asin").distinct())
         crawls = union_all([crawls, merged])
     order = [F.desc("crawled_at"), F.desc("entry_id"), F.isnull("group_name")]
     return materialize(first_per_key(crawls, ["asin"], order).where(F.isnotnull("group_name")))
@@ -109,12 +113,13 @@ def upsert_products(warehouse: Warehouse, product_feed: DataFrame) -> DataFrame:
     `merged_crawl` remembers the winners, so an old crawl in a later feed changes nothing.
     """
 
-    def named_products() -> DataFrame:
-        return with_group_name(*warehouse.read_all(PRODUCT, PRODUCT_GROUP), how="left")
+    def named(products: DataFrame) -> DataFrame:
+        return with_group_name(products, warehouse.read(PRODUCT_GROUP), how="left")
 
     unusable = product_feed.withColumn("reason", feeds.crawl_fault()).where(F.isnotnull("reason"))
     winners = _newer_crawls(warehouse, feeds.usable_crawls(product_feed))
-    changes, rewrite = _changes(named_products(), winners, PRODUCT.key, PRODUCT_VALUES)
+    stored = named(warehouse.read_candidates(PRODUCT, winners.select("asin")))
+    changes, rewrite = _changes(stored, winners, PRODUCT.key, PRODUCT_VALUES)
     with warehouse.change():
         warehouse.write(
             append={
@@ -126,7 +131,7 @@ def upsert_products(warehouse: Warehouse, product_feed: DataFrame) -> DataFrame:
         _apply(warehouse, PRODUCT, keyed, rewrite)
         _apply(warehouse, MERGED_CRAWLS, winners, warehouse.has(MERGED_CRAWLS))
     return (
-        named_products()
+        named(warehouse.read(PRODUCT))
         .join(changes.select("asin", "outcome"), "asin", "left")
         .fillna({"outcome": "unchanged"})
         .select("asin", *PRODUCT_VALUES, "outcome")

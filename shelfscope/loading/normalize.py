@@ -59,9 +59,10 @@ def first_offers(table: Table, offered: DataFrame) -> DataFrame:
 
 
 def unstored(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose key the warehouse does not hold yet."""
+    """The rows whose key the warehouse does not hold yet. Only files that can hold one are read."""
     if warehouse.has(table) and warehouse.paths(table):
-        return absent_from_large(rows, warehouse.read(table), table.key)
+        stored = warehouse.read_candidates(table, rows.select(*table.key))
+        return absent_from_large(rows, stored, table.key)
     return rows
 
 

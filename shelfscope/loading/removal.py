@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.counts import table_counts
-from shelfscope.operators.joins import absent, lookup, matching
+from shelfscope.operators.joins import absent
 from shelfscope.session import concurrently
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Revision, Warehouse
@@ -31,39 +31,46 @@ def cascade_delete(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Apply all requests in one change; (table_name, n_before, n_removed, n_after, n_refused).
 
     Removing a group does not cascade: a group that a surviving product uses stays, and is listed
-    in `refused_group`. A request that names no stored row does nothing. Only the files that lose a
-    row are rewritten.
+    in `refused_group`. A request that names no stored row does nothing. One scan per table finds
+    the files that lose a row, whatever its foreign keys, and only those are rewritten. The old
+    files stay for readers of earlier versions; `erasure.purge` is the job that leaves no trace.
     """
-    stored = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
 
     def requested_keys(table: Table) -> DataFrame:
         """Saved, so that a short list is broadcast and the large tables are not shuffled."""
         kind, column = TARGETS[table]
         of_kind = requests.where(F.col("target_kind") == kind)
-        named = of_kind.select(F.col("target_key").alias(column)).distinct()
-        return materialize(matching(stored[table], named, [column]).select(*table.key))
+        named = warehouse.find(table, of_kind.select(F.col("target_key").alias(column)))
+        return materialize(named.select(*table.key).distinct())
 
     removed = concurrently(warehouse.spark, requested_keys, TARGETS)
-    in_use = absent(stored[PRODUCT], removed[PRODUCT], PRODUCT.key).select("group_id").distinct()
-    refused = materialize(lookup(removed[PRODUCT_GROUP], in_use, "group_id"))
-    removed[PRODUCT_GROUP] = absent(removed[PRODUCT_GROUP], refused, PRODUCT_GROUP.key)
+    groups = removed.pop(PRODUCT_GROUP)
+    members = absent(warehouse.find(PRODUCT, groups), removed[PRODUCT], PRODUCT.key)
 
-    def revision(table: Table) -> Revision:
-        own = [removed[table]] if table in removed else []
-        return Revision(own + [removed[parent].toDF(name) for name, parent in table.foreign_keys])
+    def remove_unused_groups() -> dict[Table, int]:
+        in_use = warehouse.find(PRODUCT_GROUP, members.select("group_id").distinct())
+        refused = warehouse.write(replace={REFUSED_GROUPS: in_use})[REFUSED_GROUPS]
+        if refused.n_rows:
+            log.warning("kept %d group(s) in use; see %s", refused.n_rows, REFUSED_GROUPS.name)
+        unused = absent(groups, refused.rows, PRODUCT_GROUP.key)
+        return warehouse.revise({PRODUCT_GROUP: Revision([unused])})
+
+    def leaving(table: Table) -> Revision:
+        references = [(table.key[0], table), *table.foreign_keys]
+        return Revision([removed[to].toDF(column) for column, to in references if to in removed])
+
+    def remove_the_rest() -> dict[Table, int]:
+        others = (table for table in WAREHOUSE_TABLES if table is not PRODUCT_GROUP)
+        return warehouse.revise({table: leaving(table) for table in others})
 
     with warehouse.change():
-        warehouse.revise({table: revision(table) for table in stored})
-        kept_groups = matching(stored[PRODUCT_GROUP], refused, PRODUCT_GROUP.key)
-        written = warehouse.write(replace={REFUSED_GROUPS: kept_groups})
-    n_refused = written[REFUSED_GROUPS].n_rows
-    if n_refused:
-        log.warning("kept %d group(s) still in use; see %s", n_refused, REFUSED_GROUPS.name)
+        steps = (remove_unused_groups, remove_the_rest)
+        of_groups, of_the_rest = concurrently(warehouse.spark, lambda step: step(), steps).values()
     counts = table_counts(
         warehouse.spark,
-        n_before=stored,
-        n_after={table: warehouse.read(table) for table in stored},
-        n_refused={PRODUCT_GROUP: n_refused},
+        n_removed=of_groups | of_the_rest,
+        n_after={table: warehouse.read(table) for table in WAREHOUSE_TABLES},
+        n_refused={PRODUCT_GROUP: warehouse.read(REFUSED_GROUPS)},
     )
-    n_removed = (F.col("n_before") - F.col("n_after")).alias("n_removed")
-    return counts.select("table_name", "n_before", n_removed, "n_after", "n_refused")
+    n_before = (F.col("n_after") + F.col("n_removed")).alias("n_before")
+    return counts.select("table_name", n_before, "n_removed", "n_after", "n_refused")

@@ -31,6 +31,20 @@ def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     return stored.join(batch.select(*key), list(key), "left_semi")
 
 
+def matching_any(stored: DataFrame, lists: Sequence[DataFrame]) -> DataFrame:
+    """The stored rows that are on one of several lists, each over columns of its own, in one scan.
+
+    If there is more than one list, none may repeat a row. Outer joins mark the rows, because Spark
+    can split their hot keys.
+    """
+    if len(lists) == 1:
+        return matching(stored, lists[0], lists[0].columns)
+    marked, marks = stored, [f"_on_list_{number}" for number in range(len(lists))]
+    for mark, keys in zip(marks, lists):
+        marked = marked.join(keys.withColumn(mark, F.lit(True)), keys.columns, "left")
+    return marked.where(F.coalesce(*marks)).select(stored.columns)
+
+
 def absent(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of the batch whose key is not stored."""
     return batch.join(stored.select(*key), list(key), "left_anti")

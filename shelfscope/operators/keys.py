@@ -20,10 +20,13 @@ def assign_surrogate_keys(
 
     Ids continue without gaps from the highest in the dimension or its `children`, so that a
     dangling foreign key never comes to mean a new name. They depend only on the set of new names,
-    so a retried task hands out the same ids again.
+    so a retried task hands out the same ids again. Parquet statistics skip all of a child's files
+    that have no id beyond the dimension's.
     """
     id_column, name_column = dimension.columns
-    in_use = union_all(rows.select(id_column) for rows in (dimension, *children))
+    known = dimension.agg(F.coalesce(F.max(id_column), F.lit(-(2**63)))).scalar()
+    dangling = (rows.where(F.col(id_column) > known) for rows in children)
+    in_use = union_all(rows.select(id_column) for rows in (dimension, *dangling))
     highest = in_use.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
     new_names = absent(names.select(name_column).distinct(), dimension, [name_column])
     bucket = F.pmod(F.xxhash64(name_column), F.lit(NAME_BUCKETS))

@@ -2,9 +2,29 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Container, Iterable
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A row with `path` and `_metadata` for each non-empty file that a scan of `paths` would read.
+
+    No file is opened.
+    """
+    return spark.read.format("binaryFile").load(paths).where("length > 0")
+
+
+def patterns_for(paths: Iterable[str]) -> list[str]:
+    """Glob patterns that together match the given qualified paths, one for each file system."""
+    on_system = defaultdict(list)
+    for path in paths:
+        system, place = re.fullmatch(r"([^:]+:(?://[^/]*)?)/(.*)", path).groups()
+        on_system[system].append(place.replace(",", r"\,"))
+    return [f"{system}/{{{','.join(places)}}}" for system, places in on_system.items()]
 
 
 class Folder:
@@ -23,6 +43,16 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """What lies directly in the folder, hidden files included, apart from checksum files."""
+        found = self._files.listStatus(self._path) if self._files.isDirectory(self._path) else []
+        return sorted(status.getPath().getName() for status in found)
+
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below the path, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name in the folder that fits a glob pattern."""
         in_name_order = self._files.globStatus(self._child(pattern))
@@ -65,3 +95,8 @@ class FreshFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def keep_only(self, names: Container[str]) -> None:
+        for name in self.names():
+            if name not in names:
+                self._files.delete(self._child(name), True)

@@ -4,12 +4,17 @@ Every write goes to a new sub-folder of its table. A change becomes visible when
 under `_versions/` lists the sub-folders that make up each table, so a job that stops earlier has
 changed nothing. Tables that no version mentions are read from `<table>.parquet`, which makes any
 folder of plain Parquet tables a warehouse. One job may write to a warehouse at a time.
+
+A change also indexes the keys of the files that it adds (see `key_index`), so that `find` and
+`revise` open only the files that can hold a batch's keys.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import logging
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -21,14 +26,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.errors import MissingTableError, WarehouseWriteError
-from shelfscope.operators.joins import absent, matching, union_all
+from shelfscope.operators.joins import absent, matching, matching_any
 from shelfscope.session import concurrently
 from shelfscope.sources.folders import Folder, FreshFolder
+from shelfscope.sources.key_index import build_index, files_that_may_hold
 from shelfscope.sources.scratch import scratch_folder, write_measuring
 from shelfscope.tables import WAREHOUSE_TABLES, Table
 
+log = logging.getLogger(__name__)
+
 Rows = Mapping[Table, DataFrame]
 
+# A few small files are scanned faster than they are probed, so a table's newest files wait for
+# their index until they exceed this many bytes. Each counts as at least SMALLEST_FILE_BYTES.
+UNINDEXED_BYTES_SETTING = "spark.shelfscope.maxUnindexedBytes"
+UNINDEXED_BYTES = 16 << 20
+SMALLEST_FILE_BYTES = 1 << 20
+
+# Readers skip files and folders whose names start like this.
+_HIDDEN = ("_", ".")
+# What lies in a warehouse besides tables: its versions, its streams' folders and Spark's markers.
+_BOOKKEEPING = ("_versions", "_streams", "_starts", "_SUCCESS")
+
 
 def empty(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's columns."""
@@ -46,6 +65,10 @@ def _plain(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 @dataclass(frozen=True)
 class Written:
     """What one write put into a table: its folders, and their rows as read back."""
@@ -57,7 +80,7 @@ class Written:
 
 @dataclass(frozen=True)
 class Revision:
-    """Rows to take out of a table, as tables of values that they match, and rows to put in."""
+    """Rows to take out of a table, as the lists of `matching_any`, and rows to put in."""
 
     leaving: Sequence[DataFrame]
     arriving: DataFrame | None = None
@@ -72,9 +95,11 @@ class Warehouse:
         self.root = self._folder.path
         self._versions = Folder(spark, f"{self.root}/_versions")
         self._changing = False
-        self._state = {"version": 0, "tables": {}, "batches": {}}
+        self._changed: dict[str, Table] = {}
+        self._own_folders: list[FreshFolder] = []
+        self._state = {"version": 0, "tables": {}, "indexes": {}, "batches": {}}
         if latest := self._versions.last_match("[0-9]*.json"):
-            self._state = json.loads(self._versions.read_text(latest))
+            self._state |= json.loads(self._versions.read_text(latest))
 
     @classmethod
     def for_output(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
@@ -85,60 +110,194 @@ class Warehouse:
     def version(self) -> int:
         return self._state["version"]
 
-    def _entries(self, table: Table) -> list[str] | None:
-        if table.name in self._state["tables"]:
-            return self._state["tables"][table.name]
-        plain = f"{table.name}.parquet"
+    def _absolute(self, entry: str) -> str:
+        return entry if ":/" in entry else f"{self.root}/{entry}"
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.root}/")
+
+    def _entries(self, name: str) -> list[str] | None:
+        if name in self._state["tables"]:
+            return self._state["tables"][name]
+        plain = f"{name}.parquet"
         return [plain] if self._folder.holds(plain) else None
 
+    def table_names(self) -> list[str]:
+        plain = (name for name in self._folder.names() if name.endswith(".parquet"))
+        visible = (name.removesuffix(".parquet") for name in plain if not name.startswith(_HIDDEN))
+        return sorted({*self._state["tables"], *visible})
+
     def has(self, table: Table) -> bool:
-        return self._entries(table) is not None
+        return self._entries(table.name) is not None
 
     def paths(self, table: Table) -> list[str]:
         """The Parquet folders and files that hold the table now, for use by other tools."""
-        entries = self._entries(table)
+        entries = self._entries(table.name)
         if entries is None:
             raise MissingTableError(f"{self.root} has no table {table.name}")
-        return [entry if ":/" in entry else f"{self.root}/{entry}" for entry in entries]
+        return list(map(self._absolute, entries))
+
+    def _set_paths(self, table: Table, paths: list[str]) -> None:
+        self._state["tables"][table.name] = list(map(self._relative, paths))
+        self._changed[table.name] = table
+
+    def _indexes(self, name: str) -> dict[str, list[str]]:
+        """Each index of a table, with the paths that it was built from."""
+        indexes = self._state["indexes"].get(name, {})
+        return {self._absolute(at): list(map(self._absolute, indexes[at])) for at in indexes}
+
+    def _set_indexes(self, name: str, indexes: Mapping[str, list[str]]) -> None:
+        relative = {self._relative(at): list(map(self._relative, indexes[at])) for at in indexes}
+        if relative != self._state["indexes"].get(name, {}):
+            self._state["indexes"][name] = relative
 
     def read(self, table: Table) -> DataFrame:
         return read_files(self.spark, table, self.paths(table))
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        return self.read(table) if self.has(table) else empty(self.spark, table)
+
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
-    def copy_to(self, root: str | None = None) -> Warehouse:
-        """Give another warehouse those of the seven tables that it lacks, by sharing files."""
+    def _candidates(self, table: Table, *lists: DataFrame) -> list[str]:
+        paths, indexes, files = self.paths(table), list(self._indexes(table.name)), set()
+        for keys in lists:
+            narrowed = files_that_may_hold(table, paths, indexes, keys)
+            if narrowed == paths:
+                return paths
+            files.update(narrowed)
+        return sorted(files)
+
+    def read_candidates(self, table: Table, keys: DataFrame) -> DataFrame:
+        """All rows of the files that can hold one of the rows that `find` returns."""
+        return read_files(self.spark, table, self._candidates(table, keys))
+
+    def find(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `keys` in all its columns."""
+        return matching(self.read_candidates(table, keys), keys, keys.columns)
+
+    def copy_to(
+        self, root: str | None = None, tables: Iterable[Table] = WAREHOUSE_TABLES
+    ) -> Warehouse:
+        """Give another warehouse those of the tables that it lacks, by sharing files."""
         target = Warehouse.for_output(self.spark, root)
         with target.change():
-            for table in WAREHOUSE_TABLES:
+            for table in tables:
                 if self.has(table) and not target.has(table):
                     target._state["tables"][table.name] = self.paths(table)
+                    target._set_indexes(table.name, self._indexes(table.name))
         return target
 
     @contextmanager
     def change(self) -> Iterator[None]:
         """Publish all writes inside the block together, or none if the block fails.
 
-        This object reads its own writes at once. A nested block is part of the outer one.
+        This object reads its own writes at once. A nested block is part of the outer one. What the
+        block writes but does not publish, because it fails or supersedes it, is removed.
         """
         if self._changing:
             yield
             return
-        before = deepcopy(self._state)
+        before, n_earlier = deepcopy(self._state), len(self._own_folders)
         self._changing = True
         try:
             yield
+            self.index(*self._changed.values())
             if self._state != before:
-                self._state["version"] += 1
-                self._versions.create_text(f"{self.version:012d}.json", json.dumps(self._state))
+                self._publish_version(n_earlier)
         except BaseException as error:
             self._state = before
             if isinstance(error, (Py4JJavaError, PySparkException, OSError)):
                 raise WarehouseWriteError(f"cannot write to {self.root}: {error}") from error
             raise
         finally:
-            self._changing = False
+            self._changing, self._changed = False, {}
+            try:
+                self._remove_unused(self._own_folders[n_earlier:])
+            except Py4JJavaError as error:
+                log.warning("unpublished files are left in %s: %s", self.root, error)
+
+    def _publish_version(self, n_earlier: int) -> None:
+        """After a failure here the version may exist all the same, so its folders are let go."""
+        self._state["version"] += 1
+        try:
+            self._versions.create_text(f"{self.version:012d}.json", json.dumps(self._state))
+        except BaseException:
+            del self._own_folders[n_earlier:]
+            raise
+
+    def _listed_paths(self) -> set[str]:
+        listed = (*self._state["tables"].values(), *self._state["indexes"].values())
+        return {self._absolute(entry) for entries in listed for entry in entries}
+
+    def _remove_unused(self, folders: Iterable[FreshFolder]) -> None:
+        listed, names_in = self._listed_paths(), defaultdict(set)
+        for path in listed:
+            names_in[_parent(path)].add(path.rpartition("/")[2])
+        for folder in folders:
+            if folder.path in names_in:
+                folder.keep_only(names_in[folder.path])
+            elif folder.path not in listed:
+                folder.remove()
+
+    def reclaim(self) -> None:
+        """Delete the files that this object has written and that its version no longer lists.
+
+        Readers of earlier versions, and copies that share those files, lose them.
+        """
+        self._remove_unused(self._own_folders)
+
+    def leftovers(self) -> list[str]:
+        """The files and folders under `root` that no table lists: superseded or unfinished ones."""
+        entries = (entry for name in self.table_names() for entry in self._entries(name))
+        current = self._listed_paths().union(map(self._absolute, entries))
+        holders = {path[:end] for path in current for end in range(len(path)) if path[end] == "/"}
+
+        def unlisted(folder: str) -> Iterator[str]:
+            for name in Folder(self.spark, folder).names():
+                path = f"{folder}/{name}"
+                if path in current or path in holders:
+                    yield from unlisted(path)
+                elif name not in _BOOKKEEPING and (folder not in current or name[0] in _HIDDEN):
+                    yield path
+
+        return [path for path in unlisted(self.root) if Folder(self.spark, path).usage()[0]]
+
+    def _new_folder(self, table: Table, label: str = "v") -> FreshFolder:
+        folder = FreshFolder(self.spark, f"{self.root}/{table.name}", f"{label}{self.version + 1}")
+        self._own_folders.append(folder)
+        return folder
+
+    def index(self, *tables: Table) -> None:
+        """Bring the tables' key indexes up to date. A change does this for those that it writes."""
+        with self.change():
+            concurrently(self.spark, self._update_index, tables)
+
+    def _update_index(self, table: Table) -> None:
+        paths, indexes = self.paths(table), self._indexes(table.name)
+        current = {*paths, *map(_parent, paths)}
+        indexes = {at: covered for at, covered in indexes.items() if current.intersection(covered)}
+        covered = set().union(*indexes.values())
+        waiting = [path for path in paths if covered.isdisjoint((path, _parent(path)))]
+        if table.lookups and self._is_worth_indexing(waiting):
+            folder = self._new_folder(table, "keys")
+            build_index(self.spark, table, waiting).write.parquet(folder.path)
+            indexes[folder.path] = waiting
+        self._set_indexes(table.name, indexes)
+
+    def drop_outdated_indexes(self) -> None:
+        """Give up the indexes that also describe superseded files, and so betray their keys."""
+        with self.change():
+            for name, indexes in self._state["indexes"].items():
+                current = set(self._entries(name))
+                for outdated in [at for at in indexes if not current.issuperset(indexes[at])]:
+                    del indexes[outdated]
+
+    def _is_worth_indexing(self, paths: list[str]) -> bool:
+        usages = (Folder(self.spark, path).usage() for path in paths)
+        cost = sum(max(n_bytes, n_files * SMALLEST_FILE_BYTES) for n_files, n_bytes in usages)
+        return cost > int(self.spark.conf.get(UNINDEXED_BYTES_SETTING, str(UNINDEXED_BYTES)))
 
     def create_missing(self, tables: Iterable[Table]) -> None:
         """Declare the tables that do not exist yet, without rows."""
@@ -156,39 +315,43 @@ class Warehouse:
         with self.change():
             written = concurrently(self.spark, lambda table: self._save(table, rows[table]), rows)
             for table, result in written.items():
-                kept = [] if table in replace else self._entries(table) or []
-                added = [path.removeprefix(f"{self.root}/") for path in result.paths]
-                self._state["tables"][table.name] = kept + added
+                kept = self.paths(table) if table not in replace and self.has(table) else []
+                self._set_paths(table, kept + result.paths)
         return written
 
-    def revise(self, revisions: Mapping[Table, Revision]) -> None:
-        """Change some tables at once, rewriting only the files that hold a leaving row."""
+    def rewrite(self, table: Table, paths: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of some of a table's folders or files."""
+        current = self.paths(table)
+        broken_up = set(map(_parent, paths)).intersection(current)
+        files = map(_plain, read_files(self.spark, table, sorted(broken_up)).inputFiles())
+        gone = broken_up.union(paths)
+        kept = [path for path in (*current, *sorted(files)) if path not in gone]
         with self.change():
-            revised = concurrently(self.spark, lambda t: self._revised(t, revisions[t]), revisions)
-            for table, paths in revised.items():
-                if paths != self.paths(table):
-                    entries = [path.removeprefix(f"{self.root}/") for path in paths]
-                    self._state["tables"][table.name] = entries
-
-    def _revised(self, table: Table, revision: Revision) -> list[str]:
-        paths, touched = self.paths(table), set()
-        if paths:
-            located = self.read(table).select("*", "_metadata.file_path")
-            hits = union_all(matching(located, keys, keys.columns) for keys in revision.leaving)
-            touched = {_plain(uri) for (uri,) in hits.select("file_path").distinct().collect()}
-        rows = read_files(self.spark, table, sorted(touched))
+            self._set_paths(table, kept + self._save(table, rows).paths)
+
+    def revise(self, revisions: Mapping[Table, Revision]) -> dict[Table, int]:
+        """Change some tables at once, and return how many rows have left each.
+
+        One scan of a table's candidate files finds those that hold a leaving row, and only they
+        are rewritten.
+        """
+        with self.change():
+            return concurrently(self.spark, lambda t: self._revise(t, revisions[t]), revisions)
+
+    def _revise(self, table: Table, revision: Revision) -> int:
+        n_leaving: dict[str, int] = {}
+        if candidates := self._candidates(table, *revision.leaving):
+            located = read_files(self.spark, table, candidates).select("*", "_metadata.file_path")
+            hits = matching_any(located, revision.leaving)
+            n_leaving = {_plain(uri): n for uri, n in hits.groupBy("file_path").count().collect()}
+        rows = read_files(self.spark, table, sorted(n_leaving))
         for keys in revision.leaving:
             rows = absent(rows, keys, keys.columns)
         if revision.arriving is not None:
-            rows = rows.unionByName(table.conform(revision.arriving))
-        elif not touched:
-            return paths
-
-        broken_up = {file.rpartition("/")[0] for file in touched}.intersection(paths)
-        files = map(_plain, read_files(self.spark, table, sorted(broken_up)).inputFiles())
-        gone = touched | broken_up
-        kept = [path for path in (*paths, *sorted(files)) if path not in gone]
-        return kept + self._save(table, rows).paths
+            self.rewrite(table, n_leaving, rows.unionByName(table.conform(revision.arriving)))
+        elif n_leaving:
+            self.rewrite(table, n_leaving, rows)
+        return sum(n_leaving.values())
 
     def publish(self, name: str, rows: DataFrame, key: Iterable[str]) -> DataFrame:
         """Replace the table `name` with `rows`, whatever their columns, and read it back."""
@@ -197,11 +360,9 @@ class Warehouse:
 
     def _save(self, table: Table, rows: DataFrame) -> Written:
         """Write files sorted by key, so that Parquet statistics can skip most of each file."""
-        folder = FreshFolder(self.spark, f"{self.root}/{table.name}", f"v{self.version + 1}")
+        folder = self._new_folder(table)
         ordered = table.conform(rows).sortWithinPartitions(*table.key)
         n_rows = write_measuring(ordered, folder.path, n_rows=F.count("*"))["n_rows"]
-        if n_rows == 0:
-            folder.remove()
         paths = [folder.path] if n_rows else []
         return Written(paths, read_files(self.spark, table, paths), n_rows)
 

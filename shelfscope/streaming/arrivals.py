@@ -15,7 +15,7 @@ from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Revision, Warehouse
 from shelfscope.streaming.current_rows import CurrentRows
 from shelfscope.streaming.runner import Pace, first_arrivals, run_stream
-from shelfscope.tables import PRODUCT, PRODUCT_FEED, REVIEW_FEED, Table
+from shelfscope.tables import BY_ENTRY, BY_PRODUCT, PRODUCT, PRODUCT_FEED, REVIEW_FEED, Table
 
 DAY_TOTALS = ("n_on_time", "n_late", "n_rated", "rating_sum")
 DAILY_FIGURES = Table(
@@ -25,13 +25,17 @@ DAILY_FIGURES = Table(
 )
 LATE_REVIEWS = Table("late_review", REVIEW_FEED.columns, key=REVIEW_FEED.key)
 
-HELD_REVIEWS = Table("held_review", REVIEW_FEED.columns, key=("asin", "entry_id"))
+HELD_REVIEWS = Table(
+    "held_review", REVIEW_FEED.columns, key=("asin", "entry_id"), lookups=[BY_ENTRY, BY_PRODUCT]
+)
 FIRST_SIGHTINGS = CurrentRows(
     "first_sighting", {"asin": "string", "first_seen_at": "timestamp_ntz"}, key=("asin",)
 )
 DECIDED_COLUMNS = {**REVIEW_FEED.columns, "first_seen_at": "timestamp_ntz", "outcome": "string"}
-RELEASED_REVIEWS = Table("released_review", DECIDED_COLUMNS, key=REVIEW_FEED.key)
-EXPIRED_REVIEWS = Table("expired_review", DECIDED_COLUMNS, key=REVIEW_FEED.key)
+RELEASED_REVIEWS, EXPIRED_REVIEWS = (
+    Table(name, DECIDED_COLUMNS, key=REVIEW_FEED.key, lookups=[BY_ENTRY, BY_PRODUCT])
+    for name in ("released_review", "expired_review")
+)
 
 
 def stream_review_lateness(
@@ -94,8 +98,7 @@ def stream_reviews_awaiting_product(
 
     def match(arrivals: DataFrame) -> None:
         asins = arrivals.select("asin").distinct()
-        stored = matching(warehouse.read(PRODUCT), asins, ["asin"])
-        unknown = materialize(absent(asins, stored, ["asin"]))
+        unknown = materialize(absent(asins, warehouse.find(PRODUCT, asins), ["asin"]))
         arrivals = matching(arrivals, unknown, ["asin"])
         entries = arrivals.where(F.isnotnull("entry_id")).distinct()
         warehouse.write(append={HELD_REVIEWS: unstored(warehouse, HELD_REVIEWS, entries)})
@@ -106,9 +109,9 @@ def stream_reviews_awaiting_product(
             .groupBy("asin")
             .agg(F.min("first_seen_at").alias("first_seen_at"))
         )
-        held = matching(warehouse.read(HELD_REVIEWS), unknown, ["asin"])
+        held = warehouse.find(HELD_REVIEWS, unknown)
         sightings = FIRST_SIGHTINGS.update(warehouse, earliest)
-        standing = matching(union_all(warehouse.read_all(*results)), unknown, ["asin"])
+        standing = union_all(warehouse.find(table, unknown) for table in results)
         decided = RELEASED_REVIEWS.conform(_decide(held, sightings, max_wait))
         changed = materialize(decided.subtract(RELEASED_REVIEWS.conform(standing)))
         moving, is_released = [changed.select(*REVIEW_FEED.key)], F.isnotnull("first_seen_at")
@@ -121,6 +124,7 @@ def stream_reviews_awaiting_product(
 
     results = (RELEASED_REVIEWS, EXPIRED_REVIEWS)
     warehouse.create_missing([HELD_REVIEWS, FIRST_SIGHTINGS.table, *results])
+    warehouse.index(PRODUCT)
     reviews = pace.read_feed(warehouse.spark, REVIEW_FEED, review_dir)
     crawls = pace.read_feed(warehouse.spark, PRODUCT_FEED, crawl_dir)
     sightings = crawls.select("asin", F.col("crawled_at").alias("first_seen_at")).dropna()

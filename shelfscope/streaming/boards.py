@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions import means
 from shelfscope.loading import feeds
-from shelfscope.operators.joins import absent, matching, union_all
+from shelfscope.operators.joins import absent, union_all
 from shelfscope.operators.ranking import top_k
 from shelfscope.reports import catalogue
+from shelfscope.sources.folders import patterns_for
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.sources.warehouse import Revision, Warehouse
 from shelfscope.streaming.current_rows import CurrentRows
@@ -36,6 +37,7 @@ DAILY_RATINGS = Table(
         "avg_rating": "double",
     },
     key=("asin", "review_date"),
+    lookups=[("asin", "review_date")],
 )
 LATEST_CRAWLS = CurrentRows(
     "latest_crawl", {**PRODUCT_FEED.columns, "salesrank": "int"}, key=("asin",)
@@ -81,13 +83,13 @@ def _stored_and_new(warehouse: Warehouse, name: str, review_dir: str, pace: Pace
     """The reviews that were stored when a stream first ran, ahead of the valid entries.
 
     The stored ones come once, in the first batch, and lack `is_added`. From then on Spark's state
-    knows their keys, so no later batch reads the table.
+    knows their keys, so no later batch reads the table. However many files it has, they are one
+    source.
     """
     entries = _valid_entries(warehouse, review_dir, pace).withColumn("is_added", F.lit(True))
     reader = warehouse.spark.readStream.schema(REVIEW.ddl).option("maxFileAge", "36500d")
-    # A stream reads a single file only through a pattern.
     paths = warehouse.copy_to(f"{warehouse.root}/_starts/{name}").paths(REVIEW)
-    stored = (reader.parquet("{}/{{{}}}".format(*path.rsplit("/", 1))) for path in paths)
+    stored = map(reader.parquet, patterns_for(paths))
     return union_all([entries, *(rows.withColumn("entry_id", F.lit(-(2**63))) for rows in stored)])
 
 
@@ -105,7 +107,7 @@ def stream_daily_avg_rating(
         key = DAILY_RATINGS.key
         daily = reviews.groupBy(*key).agg(*means.rating_totals())
         totals = (
-            union_all([matching(warehouse.read(DAILY_RATINGS), daily, key), daily])
+            union_all([warehouse.find(DAILY_RATINGS, daily.select(*key)), daily])
             .groupBy(*key)
             .agg(*means.sums("n_reviews", "n_rated", "rating_sum"))
             .withColumn("avg_rating", means.rounded_mean(F.col("rating_sum"), F.col("n_rated")))
@@ -168,10 +170,11 @@ def stream_top_reviewers(
     Counts only rise, so each new list is drawn from the old one and the customers of the batch.
     """
     name = "top_reviewers"
-    groups = warehouse.read_all(PRODUCT, PRODUCT_GROUP)
 
     def count(reviews: DataFrame) -> None:
-        counts = materialize(catalogue.reviews_per_customer(grouped_reviews(reviews, *groups)))
+        products = warehouse.find(PRODUCT, reviews.select("asin").distinct())
+        grouped = grouped_reviews(reviews, products, warehouse.read(PRODUCT_GROUP))
+        counts = materialize(catalogue.reviews_per_customer(grouped))
         contenders = (
             union_all([REVIEW_COUNTS.add(warehouse, counts), warehouse.read(TOP_REVIEWERS)])
             .groupBy("group_name", "customer_id")
@@ -180,6 +183,7 @@ def stream_top_reviewers(
         warehouse.write(replace={TOP_REVIEWERS: catalogue.most_active(contenders, k=k)})
 
     warehouse.create_missing([REVIEW_COUNTS.table, TOP_REVIEWERS])
+    warehouse.index(PRODUCT)
     keys = first_arrivals(_stored_and_new(warehouse, name, review_dir, pace), REVIEW_KEY)
     run_stream(warehouse, name, keys, count, pace)
     return warehouse.read(TOP_REVIEWERS)
@@ -190,11 +194,10 @@ def stream_category_usefulness(
 ) -> DataFrame:
     """Each category's mean usefulness over the stored reviews and the `n_added` that arrived."""
     name = "category_usefulness"
-    pairs, category = warehouse.read_all(PRODUCT_CATEGORY, CATEGORY)
 
     def add(reviews: DataFrame) -> None:
-        touched = matching(pairs, reviews.select("asin").distinct(), ["asin"])
-        members = category_members(touched, category)
+        touched = warehouse.find(PRODUCT_CATEGORY, reviews.select("asin").distinct())
+        members = category_members(touched, warehouse.read(CATEGORY))
         arrived = reviews.groupBy("asin").agg(F.count("is_added").alias("n_added"))
         parts = [
             warehouse.read(CATEGORY_USEFULNESS),
@@ -208,6 +211,7 @@ def stream_category_usefulness(
         warehouse.write(replace={CATEGORY_USEFULNESS: totals.withColumn("avg_usefulness", mean)})
 
     warehouse.create_missing([CATEGORY_USEFULNESS])
+    warehouse.index(PRODUCT_CATEGORY)
     entries = _stored_and_new(warehouse, name, review_dir, pace)
     firsts = first_arrivals(entries, REVIEW_KEY, ["votes", "helpful", "is_added"])
     run_stream(warehouse, name, firsts, add, pace)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.means import sums
-from shelfscope.operators.joins import matching, union_all
+from shelfscope.operators.joins import union_all
 from shelfscope.operators.ranking import first_per_key
-from shelfscope.sources.warehouse import Warehouse
+from shelfscope.sources.folders import Folder
+from shelfscope.sources.warehouse import Warehouse, read_files
 from shelfscope.tables import Table
 
 FOLD_AFTER = 16
@@ -19,34 +20,49 @@ FOLD_AFTER = 16
 class CurrentRows:
     """A batch appends the rows that it changes, and readers take each key's latest revision.
 
-    After FOLD_AFTER appends the table is rewritten with only its current rows.
+    Once there are FOLD_AFTER folders, the newest are folded into one. An older folder joins them
+    only if it is at most twice their size, so a row is rewritten logarithmically often and a batch
+    does not pay for the whole table. Rows are looked up by their key, or by the given `lookups`.
     """
 
-    def __init__(self, name: str, columns: Mapping[str, str], key: tuple[str, ...]):
+    def __init__(
+        self,
+        name: str,
+        columns: Mapping[str, str],
+        key: tuple[str, ...],
+        lookups: Sequence[tuple[str, ...]] = (),
+    ):
         self.columns = list(columns)
-        self.table = Table(name, {**columns, "revision": "bigint", "removed": "boolean"}, key)
+        stamped = {**columns, "revision": "bigint", "removed": "boolean"}
+        self.table = Table(name, stamped, key, lookups=lookups or [key])
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.table.key, [F.desc("revision")])
 
     def read(self, warehouse: Warehouse, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match `only`, whose columns are part of the key."""
-        rows = warehouse.read(self.table)
-        if only is not None:
-            rows = matching(rows, only, only.columns)
+        rows = warehouse.read(self.table) if only is None else warehouse.find(self.table, only)
         if len(warehouse.paths(self.table)) > 1:
-            rows = first_per_key(rows, self.table.key, [F.desc("revision")])
+            rows = self._latest(rows)
         return rows.where(~F.col("removed")).select(self.columns)
 
+    def _fold(self, warehouse: Warehouse) -> None:
+        paths = warehouse.paths(self.table)
+        sizes, first = [Folder(warehouse.spark, path).usage()[1] for path in paths], len(paths) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows = self._latest(read_files(warehouse.spark, self.table, paths[first:]))
+        # A removal has to stay as long as an older folder may hold the row.
+        warehouse.rewrite(self.table, paths[first:], rows if first else rows.where("NOT removed"))
+
     def update(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         """Store one row per changed key and return them. A true `removed` column deletes a key."""
-
-        def revised(changed: DataFrame) -> dict[Table, DataFrame]:
-            removed = F.col("removed") if "removed" in changed.columns else F.lit(False)
-            stamps = {"revision": F.lit(warehouse.version), "removed": removed}
-            return {self.table: changed.withColumns(stamps)}
-
+        removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
+        revised = rows.withColumns({"revision": F.lit(warehouse.version), "removed": removed})
         with warehouse.change():
-            written = warehouse.write(append=revised(rows))[self.table]
-            if len(warehouse.paths(self.table)) > FOLD_AFTER:
-                warehouse.write(replace=revised(self.read(warehouse)))
+            if len(warehouse.paths(self.table)) >= FOLD_AFTER:
+                self._fold(warehouse)
+            written = warehouse.write(append={self.table: revised})[self.table]
         return written.rows.where(~F.col("removed")).select(self.columns)
 
     def add(self, warehouse: Warehouse, amounts: DataFrame) -> DataFrame:

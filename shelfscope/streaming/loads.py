@@ -23,6 +23,7 @@ from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.runner import Pace, batch_files, run_stream, unlogged
 from shelfscope.tables import (
+    BY_ENTRY,
     PRODUCT,
     PRODUCT_CATEGORY,
     PRODUCT_SIMILAR,
@@ -56,6 +57,7 @@ ENTRY_LOG = Table(
     "review_entry_log",
     {"entry_id": "bigint", "outcome": "string", **REVIEW_KEY_COLUMNS},
     key=("entry_id",),
+    lookups=[BY_ENTRY, REVIEW_KEY],
 )
 
 
@@ -96,8 +98,9 @@ def _with_outcome(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
     accepted = checked.where(F.isnull("reason"))
     keys = accepted.groupBy(key).agg(F.min("entry_id").alias("first_entry"))
 
-    stored = warehouse.read(REVIEW).withColumn("is_held", F.lit(True))
-    streamed = warehouse.read(ENTRY_LOG).where(F.col("outcome") == "added")
+    offered = accepted.select(key)
+    stored = warehouse.read_candidates(REVIEW, offered).withColumn("is_held", F.lit(True))
+    streamed = warehouse.read_candidates(ENTRY_LOG, offered).where(F.col("outcome") == "added")
     known = union_all([stored, streamed.withColumn("was_streamed", F.lit(True))])
     flags = (
         matching(in_range_of(known, accepted, "review_date"), keys, key)
@@ -119,8 +122,8 @@ def stream_review_append(warehouse: Warehouse, review_dir: str, pace: Pace = Pac
     """Insert arriving reviews exactly once; return (entry_id, outcome) for every entry.
 
     An entry is 'invalid', of an 'unknown_product', already 'stored' by other means, a 'repeat' of
-    an earlier entry's key, or 'added'. The first two kinds are quarantined. Of the stored reviews
-    and the log, a batch reads only the files that overlap its review dates or its entry ids.
+    an earlier entry's key, or 'added'. The first two kinds are quarantined. A batch opens only
+    the stored files that can hold one of its keys, however far apart its review dates lie.
     """
 
     def insert(batch: DataFrame) -> None:
@@ -130,6 +133,7 @@ def stream_review_append(warehouse: Warehouse, review_dir: str, pace: Pace = Pac
         warehouse.write(append={ENTRY_LOG: judged, REVIEW: added})
 
     warehouse.create_missing([ENTRY_LOG])
+    warehouse.index(PRODUCT)
     feed = pace.read_feed(warehouse.spark, REVIEW_FEED, review_dir)
     run_stream(warehouse, "review_append", feed, insert, pace)
     return warehouse.read(ENTRY_LOG).select("entry_id", "outcome")

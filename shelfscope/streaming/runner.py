@@ -4,6 +4,9 @@ Spark's checkpoint replays an unfinished micro-batch under the same id. All that
 published as one warehouse change together with that id, so a replay finds the batch either missing
 or complete. The checkpoint lies inside the warehouse folder, so the two stay together.
 
+A batch looks its keys up in the stored tables through their indexes, so what it reads depends on
+the batch and not on the size of the tables.
+
 No job sets a watermark: each has to count an entry however late it comes. State therefore grows
 with the feed, and is kept in RocksDB unless the session names another store.
 """
@@ -76,11 +79,11 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], values: Sequence[str]
 
 
 def unlogged(warehouse: Warehouse, log: Table, entries: DataFrame) -> DataFrame:
-    """The entries of a saved batch that a log lacks. Only the files with such ids are read."""
+    """The entries of a saved batch that a log lacks. Only files that can hold one are read."""
     if not warehouse.paths(log):
         return entries
-    recent = in_range_of(warehouse.read(log), entries, "entry_id")
-    return absent_from_large(entries, recent, log.key)
+    candidates = warehouse.read_candidates(log, entries.select(*log.key))
+    return absent_from_large(entries, in_range_of(candidates, entries, "entry_id"), log.key)
 
 
 def _checkpoint(warehouse: Warehouse, name: str) -> str:

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.clock import time_slot
-from shelfscope.operators.joins import lookup, matching, union_all
+from shelfscope.operators.joins import lookup, union_all
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming.current_rows import CurrentRows
 from shelfscope.streaming.runner import Pace, run_stream, unlogged
-from shelfscope.tables import REVIEW_FEED, Table
+from shelfscope.tables import BY_CUSTOMER, BY_ENTRY, REVIEW_FEED, Table
 
 SESSION_ENTRIES = Table(
     "session_entry",
@@ -29,6 +29,7 @@ SESSION_ENTRIES = Table(
         "asin": "string",
     },
     key=("customer_id", "received_at", "entry_id"),
+    lookups=[BY_ENTRY, BY_CUSTOMER, ("customer_id", "asin")],
 )
 SESSIONS = CurrentRows(
     "reviewer_session",
@@ -40,6 +41,7 @@ SESSIONS = CurrentRows(
         "n_products": "bigint",
     },
     key=("customer_id", "first_at"),
+    lookups=[BY_CUSTOMER],
 )
 
 
@@ -84,7 +86,7 @@ def stream_reviewer_sessions(
     gap = F.lit(timedelta(minutes=gap_minutes))
 
     def extend(batch: DataFrame) -> None:
-        logged, time = warehouse.read(SESSION_ENTRIES), F.col("received_at")
+        before_batch, time = Warehouse(warehouse.spark, warehouse.root), F.col("received_at")
         new = unlogged(warehouse, SESSION_ENTRIES, batch.distinct())
         entries = warehouse.write(append={SESSION_ENTRIES: new})[SESSION_ENTRIES].rows
         earliest = entries.groupBy("customer_id").agg(F.min("received_at").alias("since"))
@@ -101,19 +103,20 @@ def stream_reviewer_sessions(
             base=F.min("base.first_at").cast("string"),
         )
 
-        def logged_from(start: str) -> DataFrame:
+        def logged_from(start: str, keys: DataFrame) -> DataFrame:
+            logged = before_batch.find(SESSION_ENTRIES, keys)
             return logged.where(time >= F.lit(seen[start]).cast("timestamp_ntz"))
 
         first_at, last_at = F.col("base.first_at"), F.col("base.last_at")
         later = (
-            logged_from("since")
+            logged_from("since", starts.select("customer_id"))
             .join(starts, "customer_id")
             .where(time > F.coalesce(last_at, "since"))
         )
         loose = later.unionByName(entries.join(starts, "customer_id"))
         product = ["customer_id", "asin"]
         in_bases = (
-            matching(logged_from("base"), materialize(loose.select(product).distinct()), product)
+            logged_from("base", materialize(loose.select(product).distinct()))
             .join(bases, "customer_id")
             .where(time.between(first_at, last_at))
             .groupBy(product)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -14,16 +14,21 @@ REVIEW_KEY = ("asin", "customer_id", "review_date")
 REVIEW_VALUES = ("rating", "votes", "helpful")
 PRODUCT_VALUES = ("title", "salesrank", "group_name")
 DUMP_ORDER = ("file_id", "line_no")
+BY_PRODUCT, BY_CUSTOMER, BY_ENTRY = ("asin",), ("customer_id",), ("entry_id",)
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, column types, key, and the parent table of each foreign-key column."""
+    """A table's name, column types, key, and the parent table of each foreign-key column.
+
+    `lookups` are the sets of columns by which batches search the table, and which are indexed.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     foreign_keys: tuple[tuple[str, Table], ...] = ()
+    lookups: Sequence[tuple[str, ...]] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, key: Iterable[str]) -> Table:
@@ -65,30 +70,34 @@ PRODUCT_GROUP = Table(
 CATEGORY = Table(
     "category", {"category_id": "bigint", "category_name": "string"}, key=("category_id",)
 )
-REVIEWER = Table("reviewer", {"customer_id": "string"}, key=("customer_id",))
+REVIEWER = Table("reviewer", {"customer_id": "string"}, key=("customer_id",), lookups=[BY_CUSTOMER])
 PRODUCT = Table(
     "product",
     {"asin": "string", "title": "string", "salesrank": "int", "group_id": "bigint"},
     key=("asin",),
     foreign_keys=(("group_id", PRODUCT_GROUP),),
+    lookups=[BY_PRODUCT, ("group_id",)],
 )
 PRODUCT_CATEGORY = Table(
     "product_category",
     {"asin": "string", "category_id": "bigint"},
     key=("asin", "category_id"),
     foreign_keys=(("asin", PRODUCT), ("category_id", CATEGORY)),
+    lookups=[("asin", "category_id"), BY_PRODUCT, ("category_id",)],
 )
 PRODUCT_SIMILAR = Table(
     "product_similar",
     {"asin": "string", "similar_asin": "string"},
     key=("asin", "similar_asin"),
     foreign_keys=(("asin", PRODUCT), ("similar_asin", PRODUCT)),
+    lookups=[("asin", "similar_asin"), BY_PRODUCT, ("similar_asin",)],
 )
 REVIEW = Table(
     "review",
     {**REVIEW_KEY_COLUMNS, **dict.fromkeys(REVIEW_VALUES, "int")},
     key=REVIEW_KEY,
     foreign_keys=(("asin", PRODUCT), ("customer_id", REVIEWER)),
+    lookups=[REVIEW_KEY, BY_PRODUCT, BY_CUSTOMER],
 )
 WAREHOUSE_TABLES = (
     PRODUCT_GROUP,
@@ -183,3 +192,9 @@ REMOVAL_REQUESTS = Table(
     },
     key=("request_id",),
 )
+
+# Unmoderated reviews from the shop's marketplace. No load reads them, but a purge has to.
+
+MARKETPLACE_REVIEW = Table(
+    "marketplace_review", {"review_id": "bigint", **REVIEW.columns}, key=("review_id",)
+)

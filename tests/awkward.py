@@ -162,4 +162,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "dump_lines": _dump_lines(random),
         "removal_requests": [(n, START, *target) for n, target in enumerate(targets)],
         **_feeds(random),
+        "marketplace_review": [(n, *review) for n, review in enumerate(_reviews(random) * 2)],
     }

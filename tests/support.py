@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -23,6 +26,7 @@ INPUT_TABLES = (
     tables.REVIEW_FEED,
     tables.PRODUCT_FEED,
     tables.REMOVAL_REQUESTS,
+    tables.MARKETPLACE_REVIEW,
 )
 
 # Small buffers suit a JVM that runs thousands of tiny tasks.
@@ -78,6 +82,46 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def files_of(rows: DataFrame) -> list[Path]:
+    """The local files that a DataFrame reads."""
+    return [Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()]
+
+
+def values_on_disk(folder: Path) -> set[str]:
+    """Every text in every Parquet file below a folder, whether or not a table lists the file."""
+    files = (pq.read_table(file) for file in folder.rglob("*.parquet") if file.is_file())
+    columns = (column for file in files for column in file.columns if column.type == pa.string())
+    return {value for column in columns for value in column.to_pylist()}
+
+
+@contextmanager
+def recorded_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Write Spark's event log for the length of the block; the list is filled when it ends."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, []
+    folder.mkdir()
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(log)
+        log.stop()
+    events += map(json.loads, (folder / "events").read_text().split("\n")[:-1])
+
+
+def executed_plans(events: list[dict]) -> list[str]:
+    """The first physical plan of each query in an event log."""
+    started = (event for event in events if event["Event"].endswith("SQLExecutionStart"))
+    return [event["physicalPlanDescription"] for event in started]
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table of a folder."""
     connection = duckdb.connect(config={"threads": 2})

@@ -1,26 +1,21 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.errors import MissingTableError, WarehouseWriteError
 from shelfscope.sources.scratch import LoopState, materialize, scratch_scope, shared_root
-from shelfscope.sources.warehouse import Warehouse
+from shelfscope.sources.warehouse import Revision, Warehouse
 from shelfscope.tables import PRODUCT_GROUP, REVIEWER
-from tests.support import assert_rows, frame, write_tables
+from tests.support import assert_rows, files_of, frame, write_tables
 
 
 def customers(spark, *names):
     return {REVIEWER: frame(spark, REVIEWER, [(name,) for name in names])}
 
 
-def files_of(rows):
-    return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
-
-
 @pytest.fixture
 def root(spark, tmp_path):
     return write_tables(tmp_path / "a warehouse", reviewer=[("old",)])
@@ -44,6 +39,19 @@ def test_a_failed_change_leaves_no_part_of_itself(spark, root):
         warehouse.write(append={PRODUCT_GROUP: broken})
     for reader in (warehouse, Warehouse(spark, root)):
         assert_rows(reader.read(REVIEWER), [("old",)])
+    assert not list(Path(root).glob("*/v1-*"))
+
+
+def test_a_change_removes_the_files_that_it_supersedes_itself(spark, root, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    warehouse = Warehouse(spark, root)
+    warehouse.write(append=customers(spark, "published"))
+    with warehouse.change():
+        warehouse.write(append=customers(spark, "passing", "staying"))
+        (leaving,) = customers(spark, "passing", "published").values()
+        assert warehouse.revise({REVIEWER: Revision([leaving])}) == {REVIEWER: 2}
+    assert_rows(Warehouse(spark, root).read(REVIEWER), [("old",), ("staying",)])
+    assert_rows(spark.read.parquet(f"{root}/reviewer/*"), [("published",), ("staying",)])
 
 
 def test_the_slower_of_two_writers_fails(spark, root):
