@@ -13,5 +13,13 @@ class MissingTableError(Exception):
     """A job needs a table that the folder does not hold."""
 
 
+class PurgeIncompleteError(Exception):
+    """Erased rows may still lie in `paths`. The tables are changed, but no receipt is written."""
+
+    def __init__(self, problem: str, paths: list[str]):
+        super().__init__(f"{len(paths)} path(s), such as {paths[0]}: {problem}")
+        self.paths = paths
+
+
 class WarehouseWriteError(Exception):
     """A change could not be written or published. Readers still see the state before it."""

@@ -14,6 +14,7 @@ from shelfscope.loading import (
     compaction,
     constraints,
     diff,
+    erasure,
     export,
     feeds,
     inventory,
@@ -37,6 +38,7 @@ from shelfscope.tables import (
     REVIEW,
     REVIEW_FEED,
     REVIEWER,
+    WAREHOUSE_TABLES,
     Table,
 )
 from shelfscope.views import with_group_name
@@ -166,6 +168,13 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     return removal.cascade_delete(source.copy_to(output_dir), source.read(REMOVAL_REQUESTS))
 
 
+def purge_removed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Erase the requested products and customers for good; return a receipt for each request."""
+    source = Warehouse(spark, data_dir)
+    folder = source.copy_to(output_dir, (*WAREHOUSE_TABLES, *erasure.COUNTED_TABLES))
+    return erasure.purge(folder, source.read(REMOVAL_REQUESTS))
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the feeds and the stored tables that break each rule of the schemas."""
     return constraints.count_violations(Warehouse(spark, data_dir), constraints.BEFORE_MERGE)
