@@ -12,16 +12,23 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.errors import DumpReadError, DumpWriteError, MissingTableError, WarehouseWriteError
+from shelfscope.errors import (
+    DumpReadError,
+    DumpWriteError,
+    MissingTableError,
+    PurgeIncompleteError,
+    WarehouseWriteError,
+)
 from shelfscope.ingest import lenient, strict
 from shelfscope.ingest.redaction import redact_dump_folder
+from shelfscope.loading.erasure import purge
 from shelfscope.loading.flat import rebuild_from_folder
 from shelfscope.loading.load import load_dump_folder
 from shelfscope.loading.refresh import REFUSALS, refresh_warehouse
 from shelfscope.plans import analyses, dumps, estimates, graphs, loads, predictions, reports
 from shelfscope.reports.dashboard import line_order, run_dashboard
 from shelfscope.session import build_session
-from shelfscope.sources.dump_files import read_dump_folder
+from shelfscope.sources.dump_files import read_dump_folder, reading
 from shelfscope.sources.scratch import scratch_scope
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.streaming import arrivals, boards, sessions
@@ -29,7 +36,7 @@ from shelfscope.streaming.loads import stream_dump_load, stream_review_append
 from shelfscope.streaming.runner import Pace
 from shelfscope.tables import DUMP_LINES, REMOVAL_REQUESTS
 
-READ_FAILURE, WRITE_FAILURE, JOB_FAILURE = 1, 2, 3
+READ_FAILURE, WRITE_FAILURE, JOB_FAILURE, PURGE_INCOMPLETE = 1, 2, 3, 4
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -52,7 +59,7 @@ STREAM_FOLDERS = ("dump_dir", "review_dir", "crawl_dir")
 
 # The tables that text dumps can be turned into, each with its conversion and its sort order.
 CONVERSIONS = {
-    DUMP_LINES.name: (DUMP_LINES.conform, DUMP_LINES.key),
+    DUMP_LINES.name: (lambda spark, folder: read_dump_folder(spark, folder).lines, DUMP_LINES.key),
     "dump_record": (lenient.record_texts, ("file_id", "record_no")),
     "nested_product": (strict.nested_products, ("asin",)),
 }
@@ -89,10 +96,16 @@ def _redact(spark: SparkSession, args: argparse.Namespace) -> None:
     redact_dump_folder(spark, args.dump_dir, requests, args.output_dir)
 
 
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    requests = Warehouse(spark, args.feeds).read(REMOVAL_REQUESTS)
+    purge(Warehouse(spark, args.warehouse), requests).orderBy("request_id").show()
+
+
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     convert, order = CONVERSIONS[args.to]
-    rows = convert(read_dump_folder(spark, args.dump_dir).lines)
-    Warehouse(spark, args.folder).publish(args.to, rows, order).show()
+    with reading(args.dump_dir):
+        table = Warehouse(spark, args.folder).publish(args.to, convert(spark, args.dump_dir), order)
+    table.show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, "rebuild the flat layout from text dumps", "dump_dir", "folder")
     command("refresh", _refresh, "apply all waiting input", "dump_dir", "feeds", "warehouse")
     command("redact", _redact, "erase removed rows from dumps", "dump_dir", "feeds", "output_dir")
+    command("purge", _purge, "erase products and customers for good", "feeds", "warehouse")
     convert = command("convert", _convert, "turn text dumps into one table", "dump_dir", "folder")
     convert.add_argument("--to", choices=CONVERSIONS, default=DUMP_LINES.name)
 
@@ -157,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status: 0 or one of the three kinds of failure."""
+    """Run a command and return its exit status: 0 or one of the four kinds of failure."""
     args = _parser().parse_args(argv)
     if args.action is None:
         for name, job in JOBS.items():
@@ -173,6 +187,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return _failure(READ_FAILURE, error)
     except (WarehouseWriteError, DumpWriteError) as error:
         return _failure(WRITE_FAILURE, error)
+    except PurgeIncompleteError as error:
+        print(*error.paths, sep="\n")
+        return _failure(PURGE_INCOMPLETE, error)
     except (MissingTableError, PySparkException, Py4JJavaError) as error:
         return _failure(JOB_FAILURE, error)
     return 0

@@ -10,19 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import capture_number, strip, strip_left, strip_right, words
 from shelfscope.ingest.lines import (
     CONTENT,
     RECORD,
-    carry_down,
     classified,
     is_kind,
     last_line,
     last_of_record,
-    line_chunk,
     lines_of,
     place_in_records,
     record_pieces,
@@ -31,7 +29,7 @@ from shelfscope.ingest.lines import (
     whole_record,
     with_every_chunk,
 )
-from shelfscope.operators.running import number_rows
+from shelfscope.ingest.records import read_records
 from shelfscope.tables import DUMP_ORDER
 
 # The dump format: how each kind of line starts, and a review line. "cutomer" is its own spelling.
@@ -74,13 +72,6 @@ def classify(lines: DataFrame) -> DataFrame:
     return classified(lines, {**tests, "unknown": F.isnotnull("line_text")}, REVIEW_LINE)
 
 
-def with_record_start(lines: DataFrame) -> DataFrame:
-    """Add the number of the last empty or `Id:` line so far, or -1 above the first."""
-    opens_record = line_is("id") | line_is("empty")
-    started = carry_down(lines, record_start=F.when(opens_record, F.col("line_no")))
-    return started.fillna({"record_start": -1})
-
-
 def _pieces(headers: DataFrame) -> DataFrame:
     """Each record's pieces, with its `record` and `product`. Only products have an asin."""
 
@@ -173,31 +164,16 @@ def parse_classified(lines: DataFrame, content: Sequence[str] = CONTENT) -> Pars
     return ParsedDump(entries.select(*DUMP_ORDER, "asin", "product", "links", "tokens", "review"))
 
 
-def numbered_records(lines: DataFrame) -> DataFrame:
-    """Every record with its n_lines, its record_text and its record_no, from 1 in each file.
+def record_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_id, record_no, n_lines, record_text) for every record of a dump folder, product or not.
 
-    A long record is put in order piece by piece in many tasks; only the pieces are joined in one.
+    Lines lose their trailing blanks, and `record_no` counts from 1 in each file.
     """
-
-    def joined(order: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n")
-
-    stripped = {"text": strip_right(F.col("line_text")), "is_filled": ~line_is("empty")}
-    records = (
-        with_record_start(lines.withColumns(stripped))
-        .where("is_filled")
-        .groupBy(*RECORD, line_chunk().alias("piece"))
-        .agg(F.count("*").alias("n_lines"), joined("line_no").alias("text"))
-        .withColumn("first_piece", line_chunk("record_start"))
-        .repartition("file_id", "first_piece")
-        .groupBy(*RECORD, "first_piece")
-        .agg(F.sum("n_lines").alias("n_lines"), joined("piece").alias("record_text"))
+    text = F.nullif(strip_right(F.col("line_text")), F.lit(""))
+    records = read_records(spark, folder, line_is("id") | line_is("empty"), {"lines": text})
+    return records.select(
+        "file_id",
+        "record_no",
+        F.size("lines").cast("bigint").alias("n_lines"),
+        F.array_join("lines", "\n").alias("record_text"),
     )
-    return number_rows(
-        records, "record_no", groups=["file_id"], chunk=F.col("first_piece"), order=["record_start"]
-    )
-
-
-def record_texts(lines: DataFrame) -> DataFrame:
-    """(file_id, record_no, n_lines, record_text), also for records that are no products."""
-    return numbered_records(lines).select("file_id", "record_no", "n_lines", "record_text")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.rules import first_that_applies
 from shelfscope.functions.text import UNICODE
 from shelfscope.operators.joins import union_all
-from shelfscope.operators.running import UP_TO_HERE, latest, with_running
+from shelfscope.operators.running import UP_TO_HERE
 from shelfscope.tables import DUMP_ORDER, REVIEW_VALUES
 
 RECORD = ("file_id", "record_start")
@@ -32,12 +32,6 @@ def line_chunk(line_no: str = "line_no") -> Column:
     return F.shiftright(line_no, CHUNK_BITS)
 
 
-def carry_down(lines: DataFrame, **marks: Column) -> DataFrame:
-    """Add columns that hold, for each line, the latest non-null mark at or above it in its file."""
-    filled = {name: latest(mark) for name, mark in marks.items()}
-    return with_running(lines, filled, groups=["file_id"], chunk=line_chunk(), order=["line_no"])
-
-
 def classified(lines: DataFrame, tests: Mapping[str, Column], review_pattern: str) -> DataFrame:
     """Add each line's `kind`, and its text as `header` or as `content`; all null without a kind.
 
@@ -101,7 +95,8 @@ def record_pieces(headers: DataFrame, opens_record: Column, **measures: Column)
 def place_in_records(lines: DataFrame, pieces: DataFrame, *marks: str) -> DataFrame:
     """Give each line the struct `record` of its piece, and the latest non-null value of `marks`.
 
-    The first piece of each record stays in the result, as a row of kind `record`.
+    The first piece of each record stays in the result, as a row of kind `record`. The result is
+    partitioned by `file_id` and `chunk`.
     """
     starts = pieces.withColumnRenamed("record_start", "line_no").withColumn("kind", F.lit("record"))
     chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no", F.desc("is_first"))
@@ -110,7 +105,7 @@ def place_in_records(lines: DataFrame, pieces: DataFrame, *marks: str) -> DataFr
         union_all([starts, lines])
         .withColumns({name: F.last(name, True).over(so_far) for name in ("record", *marks)})
         .where(F.coalesce("is_first", F.lit(True)))
-        .drop("chunk", "is_first")
+        .drop("is_first")
     )
 
 

@@ -51,19 +51,24 @@ def _line_marks(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def remaining_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of (file_id, line_no, line_text) that no request erases, under their old numbers.
-
-    Requests of other kinds or without a key do nothing. Only small marks are joined with the
-    requests; the text is shuffled once, by chunk, however large a record or busy a customer is.
-    """
+def _remaining_chunks(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The remaining lines with the `chunk` by which they are partitioned."""
     products = _requested(requests, "product", "asin")
     customers = _requested(requests, "customer", "customer_id")
     marks = union_all([_record_marks(lines, products), _line_marks(lines, customers)])
     placed = place_in_records(lines.withColumn("chunk", line_chunk()), marks, "erased_line")
     in_erased_record = F.col("record.is_erased") & ~lenient.line_is("empty")
     is_erased = in_erased_record | F.col("erased_line").eqNullSafe(F.col("line_no"))
-    return placed.where(F.isnotnull("line_text") & ~is_erased).select(*DUMP_ORDER, "line_text")
+    return placed.where(F.isnotnull("line_text") & ~is_erased)
+
+
+def remaining_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of (file_id, line_no, line_text) that no request erases, under their old numbers.
+
+    Requests of other kinds or without a key do nothing. Only small marks are joined with the
+    requests; the text is shuffled once, by chunk, however large a record or busy a customer is.
+    """
+    return _remaining_chunks(lines, requests).select(*DUMP_ORDER, "line_text")
 
 
 def redact_dump_folder(
@@ -77,4 +82,4 @@ def redact_dump_folder(
     with scratch_scope(spark):
         dump = read_dump_folder(spark, dump_dir)
         empty = set(dump_file_names(spark, dump_dir)).difference(dump.names.values())
-        write_dump_folder(remaining_lines(dump.lines, requests), dump.names, output_dir, empty)
+        write_dump_folder(_remaining_chunks(dump.lines, requests), dump.names, output_dir, empty)

@@ -10,14 +10,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import capture, capture_all, capture_number, matches, strip, words
 from shelfscope.ingest.lines import (
     CONTENT,
     RECORD,
-    carry_down,
     classified,
     is_kind,
     last_line,
@@ -31,6 +30,7 @@ from shelfscope.ingest.lines import (
     typed_review,
     with_every_chunk,
 )
+from shelfscope.ingest.records import read_records
 from shelfscope.operators.running import BEFORE_HERE, number_rows
 from shelfscope.tables import DUMP_ORDER
 
@@ -100,15 +100,15 @@ def _fields(last: Callable[[str], Column]) -> list[Column]:
     ]
 
 
-def _content() -> list[Column]:
-    """The `links`, `path` or `review` that a line holds."""
+def _content(review_counts: Column) -> list[Column]:
+    """The `links` or `path` that a line holds, or its `review` where that counts."""
     text = F.col("text")
     n_links = F.least(capture_number(text, SYNTAX["similar"].pattern), F.length(text)).cast("int")
     nodes = F.arrays_zip(capture_all(text, NODE, 1), capture_all(text, NODE, 2))
     return [
         F.when(is_kind("similar"), F.slice(words(text), 3, n_links)).alias("links"),
         F.when(is_kind("path"), nodes.try_cast(PATH_TYPE)).alias("path"),
-        F.when(F.col("in_reviews"), typed_review()).alias("review"),
+        F.when(review_counts, typed_review()).alias("review"),
     ]
 
 
@@ -180,46 +180,51 @@ def parse_classified(lines: DataFrame, content: Sequence[str] = CONTENT) -> Pars
         F.struct(*PRODUCT_FIELDS).alias("product"),
     )
     entries = place_in_records(wanted, pieces, "in_reviews").select(
-        *DUMP_ORDER, "kind", "record.*", "product", *_content()
+        *DUMP_ORDER, "kind", "record.*", "product", *_content(F.col("in_reviews"))
     )
     return ParsedDump(entries.where(F.isnotnull("asin") & ~is_kind(*SECTIONS)))
 
 
-def nested_products(lines: DataFrame) -> DataFrame:
-    """One row per product record, with its links, paths and reviews as lists in file order.
+def _reviews_in_sections(entries: Column) -> Column:
+    """From a record's reviews and section marks, in order: the reviews below an opening mark."""
+    marks = F.transform(entries, lambda entry, at: F.when(entry["in_reviews"].isNotNull(), at + 1))
+    starts = F.array_compact(marks)
 
-    A long record is put in order piece by piece in many tasks; only the pieces are joined in one.
-    """
+    def section(start: Column, end: Column) -> Column:
+        length = F.coalesce(end, F.size(entries) + 1) - start - 1
+        is_open = F.element_at(entries, start)["in_reviews"]
+        return F.slice(entries, start + 1, F.when(is_open, length).otherwise(0))
 
-    def in_order(name: str, order: str) -> Column:
-        numbered = F.when(F.isnotnull(name), F.struct(order, name))
-        return F.sort_array(F.collect_list(numbered))[name]
+    return F.flatten(F.zip_with(starts, F.slice(starts, 2, F.size(entries)), section))["review"]
 
-    def whole(name: str) -> Column:
-        return F.flatten(in_order(name, "piece"))
 
-    def last_of_pieces(kind: str) -> Column:
-        return F.max_by(kind, F.when(F.isnotnull(kind), F.col("piece")))
+def nested_products(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per product record of a dump folder, with lists of its links, paths and reviews.
 
-    known, start = lines_of(classify(lines), list(SYNTAX)), F.when(is_kind("id"), F.col("line_no"))
+    Lines are parsed as they are read, so only their values are gathered and shuffled.
+    """
+    is_entry = F.isnotnull("in_reviews") | F.isnotnull("review")
+
+    def parsed(lines: DataFrame) -> DataFrame:
+        known = classify(lines).withColumn("text", F.coalesce("header", "content"))
+        marked = known.withColumn("in_reviews", _review_section())
+        return marked.select("*", *_content(review_counts=F.lit(True)))
+
+    items = {
+        **{kind: F.when(is_kind(kind), F.col("text")) for kind in FIELDS},
+        **{name: F.col(name) for name in ("links", "path")},
+        "entries": F.when(is_entry, F.struct("in_reviews", "review")),
+    }
     return (
-        carry_down(known, record_start=start, in_reviews=_review_section())
-        .where(F.isnotnull("record_start"))
-        .select("*", *_content())
-        .groupBy(*RECORD, line_chunk().alias("piece"))
-        .agg(
-            *(last_line(kind).alias(kind) for kind in FIELDS),
-            *(in_order(name, "line_no").alias(name) for name in ("links", "path", "review")),
-        )
-        .groupBy(*RECORD)
-        .agg(
-            *_fields(last_of_pieces),
-            F.flatten(whole("links")).alias("similar_asins"),
-            whole("path").alias("category_paths"),
-            whole("review").alias("reviews"),
+        read_records(spark, folder, is_kind("id"), items, parsed)
+        .where((F.size("id") > 0) & (F.size("asin") > 0))
+        .select(
+            "file_id",
+            *_fields(lambda kind: F.try_element_at(kind, F.lit(-1))),
+            F.flatten("links").alias("similar_asins"),
+            F.col("path").alias("category_paths"),
+            _reviews_in_sections(F.col("entries")).alias("reviews"),
         )
-        .where(F.isnotnull("asin"))
-        .drop("record_start")
     )
 
 

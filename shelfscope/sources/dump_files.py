@@ -7,7 +7,8 @@ its block plus the lines of the blocks before it, so numbering needs no shuffle
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -18,13 +19,15 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfscope.errors import DumpReadError
+from shelfscope.errors import DumpReadError, WarehouseWriteError
+from shelfscope.sources.folders import list_files
 from shelfscope.sources.scratch import materialize_measuring
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import DUMP_LINES
 
 NUMBER_IN_NAME = re.compile(r"(?:^-)?[0-9]+")
 MAX_BROADCAST_BLOCKS = 1_000_000
+NOT_UTF8 = "not valid UTF-8: "
 
 Classifier = Callable[[DataFrame], DataFrame]
 
@@ -43,6 +46,19 @@ def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).read(DUMP_LINES)
 
 
+@contextmanager
+def reading(folder: str) -> Iterator[None]:
+    """Report Spark's failures as DumpReadError, and a write's only if bad bytes have caused it."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException, WarehouseWriteError) as error:
+        if undecodable := re.search(rf"{NOT_UTF8}(\S+)", str(error)):
+            raise DumpReadError(NOT_UTF8 + unquote(undecodable[1])) from error
+        if isinstance(error, WarehouseWriteError):
+            raise
+        raise DumpReadError(f"cannot read the dump in {folder}: {error}") from error
+
+
 def read_dump_folder(
     spark: SparkSession, folder: str, classify: Classifier | None = None
 ) -> DumpFiles:
@@ -50,21 +66,18 @@ def read_dump_folder(
 
     The lines have their `line_text`, or in its place the columns that `classify` derives from it.
     """
-    try:
+    with reading(folder):
         dump = number_lines(scan_text(spark.read, folder), classify=classify)
-    except (Py4JJavaError, PySparkException) as error:
-        raise DumpReadError(f"cannot read the dump in {folder}: {error}") from error
     if dump.undecodable:
         names = ", ".join(dump.names[file_id] for file_id in dump.undecodable)
-        raise DumpReadError(f"not valid UTF-8: {names}")
+        raise DumpReadError(NOT_UTF8 + names)
     return dump
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Lines with their file and block. Only a line feed ends a line, so a CR stays in the text."""
-    return reader.text(str(folder), lineSep="\n").select(
-        "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text")
-    )
+    place = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_block_start"))
+    return reader.text(str(folder), lineSep="\n").select(*place, F.col("value").alias("line_text"))
 
 
 def _file_name(uri: str) -> str:
@@ -91,6 +104,13 @@ def assign_file_ids(uris: Iterable[str]) -> dict[int, str]:
     return dict(enumerate(uris, start=1))
 
 
+def numbered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_id, file_path) for each non-empty file of a dump, without opening any."""
+    uris = list_files(spark, [str(folder)]).select("_metadata.file_path").toArrow()[0].to_pylist()
+    files = file_table(spark, "file_path", assign_file_ids(uris))
+    return F.broadcast(files) if len(uris) < MAX_BROADCAST_BLOCKS else files
+
+
 def continue_file_ids(arrivals: Mapping[str, int], last_id: int | None) -> dict[int, str]:
     """Ids for files that arrive at the given times, the same however they are cut into batches.
 

@@ -24,7 +24,7 @@ def _write_files(lines: DataFrame, path: str, codec: str) -> None:
     """Chunks are put in order by many tasks; a file's own task only streams them out in turn."""
     ordered = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     (
-        lines.groupBy("file_id", line_chunk().alias("chunk"))
+        lines.groupBy("file_id", "chunk")
         .agg(F.array_join(ordered, "\n").alias("text"))
         .repartition("file_id")
         .sortWithinPartitions("file_id", "chunk")
@@ -59,7 +59,11 @@ def write_dump_folder(
     Every line ends in a line feed, a name's ending chooses its compression, and a file without
     lines has no bytes. Each file appears whole or not at all. None is ever replaced: if the folder
     holds one of the names already, DumpWriteError is raised before anything is written.
+
+    Lines that bring their `chunk` and are partitioned by it are shuffled only to their files.
     """
+    if "chunk" not in lines.columns:
+        lines = lines.withColumn("chunk", line_chunk())
     by_codec: dict[str, dict[int, str]] = {}
     for file_id, name in names.items():
         by_codec.setdefault(CODECS.get(PurePosixPath(name).suffix, "none"), {})[file_id] = name

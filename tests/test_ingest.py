@@ -8,7 +8,7 @@ from shelfscope.plans import dumps
 from shelfscope.plans.sql import statements
 from shelfscope.sources.scratch import materialize
 from shelfscope.tables import DUMP_LINES
-from tests.sample_dump import TEXT
+from tests.sample_dump import TEXT, write_dump
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
 SPELLINGS = {
@@ -36,8 +36,8 @@ def test_lenient_reading(spark, spelling):
 
 
 @pytest.mark.parametrize("spelling", SPELLINGS)
-def test_strict_reading(spark, spelling):
-    nested = strict.nested_products(lines_of(spark, SPELLINGS[spelling]))
+def test_strict_reading(spark, tmp_path, spelling):
+    nested = strict.nested_products(spark, write_dump(tmp_path, SPELLINGS[spelling]))
     bare, guide, game, _ = sorted(nested.collect())
     assert tuple(bare) == (1, 0, "A0", None, None, None, [], [], [])
     assert guide.similar_asins == ["A2", "Z9"]
@@ -69,7 +69,7 @@ def test_each_dropped_line_gets_its_reason(spark):
     assert_rows(lenient.parse(lines).reviews, [(1, 7, "A1", date(2004, 2, 29), "C4", 7, None, 1)])
 
 
-def test_a_record_longer_than_a_chunk_stays_whole(spark):
+def test_a_record_longer_than_a_chunk_stays_whole(spark, tmp_path):
     n_reviews = 2 * 2**CHUNK_BITS
     review = "    2003-4-9  cutomer: C{}  rating: 5  votes: 0  helpful: 0"
     reviews = map(review.format, range(n_reviews))
@@ -77,7 +77,8 @@ def test_a_record_longer_than_a_chunk_stays_whole(spark):
     lines = materialize(lines_of(spark, text))
     for reading in (lenient, strict):
         assert_rows(reading.parse(lines).reviews.groupBy("asin").count(), [("LAST", n_reviews)])
-    assert rows_of(lenient.record_texts(lines)) == [(1, 1, n_reviews + 4, text)]
+    records = lenient.record_texts(spark, write_dump(tmp_path, text))
+    assert rows_of(records) == [(1, 1, n_reviews + 4, text)]
 
 
 @pytest.mark.parametrize(

@@ -9,14 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.ingest import audit, lenient, strict
+from shelfscope.ingest.redaction import redact_dump_folder
+from shelfscope.loading import removal
 from shelfscope.loading.compaction import read_product
 from shelfscope.operators.joins import absent_from_large, lookup
 from shelfscope.plans import analyses, dumps, estimates, reports
 from shelfscope.sources.dump_files import read_dump_folder, read_dump_lines
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
-from shelfscope.tables import REVIEW
+from shelfscope.tables import REMOVAL_REQUESTS, REVIEW
 from tests.sample_dump import TEXT, write_dump
+from tests.support import executed_plans, recorded_events
 
 LAZY_JOBS = [
     reports.top_positive_reviews,
@@ -91,6 +94,31 @@ def test_loads_save_no_copy_of_the_text_and_read_its_bulk_once(
     assert (scans_of("header", plan), scans_of("content", plan)) == (header_scans, 1)
 
 
+@pytest.mark.parametrize("read", [lenient.record_texts, strict.nested_products])
+def test_whole_records_take_one_scan_one_shuffle_and_no_copy(spark, tmp_path, plan_of, read):
+    plan = plan_of(read(spark, write_dump(tmp_path, TEXT)))
+    assert re.findall(r"FileScan (\w+)", plan) == ["text"]
+    assert re.findall(r"\bExchange|MapInArrow", plan) == ["Exchange", "MapInArrow"]
+
+
+def test_redaction_shuffles_the_text_twice(spark, folders, tmp_path):
+    requests = Warehouse(spark, folders["awkward"]).read(REMOVAL_REQUESTS)
+    with recorded_events(spark, tmp_path / "log") as events:
+        redact_dump_folder(spark, write_dump(tmp_path / "in", TEXT), requests, f"{tmp_path}/out")
+    shuffled = re.findall(r"\d\) Exchange\nInput.*", executed_plans(events)[-1])
+    assert sum("line_text#" in columns for columns in shuffled) == 1
+    assert sum(bool(re.search(r"chunk#\w+, text#", columns)) for columns in shuffled) == 1
+
+
+def test_a_removal_scans_a_table_once_to_mark_and_once_to_rewrite(spark, folders, tmp_path):
+    source = Warehouse(spark, folders["awkward"])
+    with recorded_events(spark, tmp_path / "log") as events:
+        removal.cascade_delete(source.copy_to(), source.read(REMOVAL_REQUESTS))
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", "".join(executed_plans(events)))
+    with_two_parents = ("review", "product_category", "product_similar")
+    assert [scanned.count(name) for name in with_two_parents] == [2, 2, 2]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_spreads_a_hot_key_over_several_tasks(spark, configure, how):
     configure(
