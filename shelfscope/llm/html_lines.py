@@ -1,23 +1,29 @@
 """Reading a page as lines of text, from the events of the standard library's HTML parser.
 
-A line ends at each block tag. No document tree is kept, only the stack of open elements.
+A line ends at each block tag. No document tree is kept, only the stack of open elements and the
+nesting of the *boxes* that hold lines. All visible text is read: markup that suggests page
+furniture is only noted on the box.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable
+from enum import Enum, auto
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 # Classes of HTML elements.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article div main table".split())
+LANDMARKS = frozenset("article main".split())
+CONTAINERS = LANDMARKS | frozenset("div table".split())
 CLOSED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
 FURNITURE_BLOCKS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE = FURNITURE_BLOCKS | frozenset(
+CODE = frozenset("code pre".split())
+UNNAMED = HEADINGS | CODE | frozenset("body html main".split())
+WITHOUT_TEXT = frozenset(
     """audio button canvas iframe label noscript object script select style svg template textarea
     title video""".split()
 )
@@ -39,82 +45,92 @@ _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 PAGE = 0
-# How much text counts in the elements that mark content, and outside of them.
-PROMINENCE, UNMARKED = {"article": 1.0, "main": 0.2}, 0.05
 
 
-@dataclass(frozen=True, slots=True)
-class Line:
-    """`text` lacks the words of page furniture. `n_tags` counts the tags since the last line.
+class Mark(Enum):
+    """What its markup says about a box."""
 
-    `heading` is 1 to 6 in a heading of that level, and 0 elsewhere.
-    """
+    NONE = auto()
+    # An article's own header, or an id such as "related-work" that may just as well name a topic.
+    DOUBTFUL = auto()
+    FURNITURE = auto()
+
+
+class Line(NamedTuple):
+    """`n_tags` counts the tags since the last line, and `heading` is a heading's level or 0."""
 
     text: str
     n_link_chars: int
     n_tags: int
-    region: int
-    prominence: float
+    box: int
     heading: int
 
 
-class Region(NamedTuple):
-    """A container element. Siblings with the same class are one region; `PAGE` holds them all."""
+class Box(NamedTuple):
+    """A container or a marked element. Siblings of one class are one box; `PAGE` holds them all."""
 
-    parent: int
-    is_article: bool
+    parent: int = PAGE
+    tag: str = ""
+    mark: Mark = Mark.NONE
+    has_id: bool = False
 
 
 class _Element(NamedTuple):
     tag: str = ""
-    region: int = PAGE
-    prominence: float = UNMARKED
+    box: int = PAGE
     heading: int = 0
     in_link: bool = False
-    in_furniture: bool = False
-    in_article_header: bool = False
+    is_unread: bool = False
 
 
-def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    """What, if anything, marks an element as page furniture."""
-    marks = {tag} & FURNITURE
-    if attributes and tag not in ("html", "body", "main"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        if tag not in HEADINGS:
-            marks.update(_FURNITURE_NAME.findall(_CAMEL_HUMP.sub("-", names).lower()))
-        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
-            marks.add("hidden")
-    return marks
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
 class LineReader(HTMLParser):
-    """Feed it a page and close it; it then holds the page's `lines` and `regions`."""
+    """Feed it a page and close it; it then holds the page's `lines` and `boxes`."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.regions = [Region(PAGE, False)]
-        self._named_regions: dict[tuple[int, str], int] = {}
+        self.boxes = [Box()]
+        self._classed_boxes: dict[tuple[Box, str], int] = {}
         self._open = [_Element()]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._first: _Element | None = None
+        self._holder: _Element | None = None
         self._n_link_chars = self._n_tags = 0
 
     def _end_line(self) -> None:
-        if first := self._first:
-            text = " ".join("".join(self._parts).split())
-            setting = first.region, first.prominence, first.heading
+        if holder := self._holder:
+            text, setting = " ".join("".join(self._parts).split()), (holder.box, holder.heading)
             self.lines.append(Line(text, self._n_link_chars, self._n_tags, *setting))
-            self._first, self._n_link_chars, self._n_tags = None, 0, 0
+            self._holder, self._n_link_chars, self._n_tags = None, 0, 0
         self._parts.clear()
 
-    def _region(self, parent: int, is_article: bool, name: str | None) -> int:
-        number = len(self.regions)
-        if name and not is_article:
-            number = self._named_regions.setdefault((parent, name), number)
-        if number == len(self.regions):
-            self.regions.append(Region(parent, is_article))
+    def _is_within(self, tags: Iterable[str]) -> bool:
+        return any(map(self._n_open.get, tags))
+
+    def _mark(self, tag: str, attributes: dict[str, str | None]) -> Mark:
+        words, is_topic = {tag} & FURNITURE_BLOCKS, False
+        if attributes and tag not in UNNAMED and not self._is_within(CODE):
+            for attribute in attributes.keys() & {"class", "id", "role"}:
+                name = _CAMEL_HUMP.sub("-", attributes[attribute] or "").lower()
+                found, rest = _FURNITURE_NAME.findall(name), _FURNITURE_NAME.sub("", name)
+                if (tag, attribute) == ("section", "id") and any(map(str.isalpha, rest)):
+                    is_topic = bool(found)
+                else:
+                    words.update(found)
+        if words == {"header"} and self._is_within(LANDMARKS) or is_topic and not words:
+            return Mark.DOUBTFUL
+        return Mark.FURNITURE if words else Mark.NONE
+
+    def _box(self, box: Box, name: str | None) -> int:
+        number = len(self.boxes)
+        if name and box.tag != "article":
+            number = self._classed_boxes.setdefault((box, name), number)
+        if number == len(self.boxes):
+            self.boxes.append(box)
         return number
 
     def _close(self, tag: str) -> None:
@@ -135,19 +151,16 @@ class LineReader(HTMLParser):
             self._close(innermost)
 
         outer, attributes = self._open[-1], dict(attrs)
-        marks, region = _furniture_marks(tag, attributes), outer.region
-        if tag in CONTAINERS:
-            region = self._region(region, tag == "article", attributes.get("class"))
-        heads_article = outer.prominence > UNMARKED and marks == {"header"}
-        inherited = outer.in_furniture and tag != "main"
+        box, mark = outer.box, self._mark(tag, attributes)
+        if tag in CONTAINERS or mark is not Mark.NONE:
+            box = self._box(Box(box, tag, mark, "id" in attributes), attributes.get("class"))
+        is_hidden = tag not in ("html", "body", "main") and _is_hidden(attributes)
         element = _Element(
             tag,
-            region,
-            prominence=max(outer.prominence, PROMINENCE.get(tag, UNMARKED)),
+            box,
             heading=int(tag[1]) if tag in HEADINGS else outer.heading,
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
-            in_furniture=inherited or (bool(marks) and not heads_article),
-            in_article_header=outer.in_article_header or heads_article,
+            is_unread=outer.is_unread or tag in WITHOUT_TEXT or is_hidden,
         )
         self._open.append(element)
         self._n_open[tag] += 1
@@ -159,11 +172,12 @@ class LineReader(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        """A line belongs to the outermost box in which it has text."""
         element = self._open[-1]
-        if self._first is None and data.strip():
-            self._first = element
-        if element.in_furniture or (element.in_article_header and not element.heading):
+        if element.is_unread:
             return
+        if (self._holder is None or element.box < self._holder.box) and data.strip():
+            self._holder = element
         self._parts.append(data)
         if element.in_link and not element.heading:
             self._n_link_chars += len(data.strip())

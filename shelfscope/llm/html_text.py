@@ -2,25 +2,39 @@
 
 The method follows Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each
 line's ratio is smoothed with its neighbours', and two-means clustering finds the threshold between
-dense and sparse lines. The content region is the innermost container with most of the dense text,
-so an article keeps its headings and short paragraphs. Where no <article> marks its bounds, the
-title, lead and further paragraphs around that container are added to it.
+dense and sparse lines. That is done twice, and markup only weights the lines each time.
+
+1. The dense lines locate the *region*: the box with the most weighted dense text, widened to its
+   title and to the text that goes on from it. A box that looks like furniture but holds the region
+   is a mere wrapper, and its mark is void from here on.
+2. With the region at full weight, the page falls into *passages* at menus and at marked boxes. The
+   passages with a dense line are the text, so an article keeps its headings and short paragraphs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+from operator import mul, or_
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfscope.llm.html_lines import PAGE, Line, LineReader, Region
+from shelfscope.llm.arrays import run_offsets
+from shelfscope.llm.html_lines import LANDMARKS, PAGE, Box, Line, LineReader, Mark
 from shelfscope.llm.workers import with_computed
 
-# The share of the dense text that the content region holds.
-REGION_SHARE = 2 / 3
-# A line with this many characters outside links is a paragraph, however long the others are.
-PARAGRAPH_CHARS = 80
+# How much markup raises or lowers the weight of the lines in a box, or under a title.
+MARK_WEIGHTS = {Mark.NONE: 1.0, Mark.DOUBTFUL: 0.75, Mark.FURNITURE: 0.02}
+LANDMARK_WEIGHTS = {"article": 50.0, "main": 10.0}
+TITLE_WEIGHT = 50.0
+# The region holds at least this share of the weighted dense text, and a lead less than that one.
+REGION_SHARE, LEAD_SHARE = 2 / 3, 1 / 4
+# A line with this many characters outside links is a paragraph. Shorter ones locate little.
+PARAGRAPH_CHARS, SHORT_LINE_WEIGHT = 80, 0.1
+# This many lines of links in a row are a menu.
+MENU_LINES = 3
 
 
 def gaussian_smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -30,88 +44,177 @@ def gaussian_smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def two_means_threshold(values: np.ndarray) -> float:
-    """The lowest value of the upper cluster, in the split with the least squared error."""
-    ordered = np.sort(values)
-    if len(ordered) < 2:
-        return ordered[0]
-    n_low, sums = np.arange(1, len(ordered)), np.cumsum(ordered)
-    explained = sums[:-1] ** 2 / n_low + (sums[-1] - sums[:-1]) ** 2 / n_low[::-1]
-    return ordered[np.argmax(explained) + 1]
-
-
-def _content_region(regions: Sequence[Region], lines: Sequence[Line], weights: np.ndarray) -> int:
-    """The innermost region with most of the weight, or the article that it is part of."""
-    totals = np.bincount([line.region for line in lines], weights, len(regions)).tolist()
-    for number in range(len(regions) - 1, PAGE, -1):
-        totals[regions[number].parent] += totals[number]
-    best = max(n for n, total in enumerate(totals) if total >= REGION_SHARE * totals[PAGE])
-    article = best
-    while article != PAGE and not regions[article].is_article:
-        article = regions[article].parent
-    return best if article == PAGE else article
-
-
-def _adjoining(
-    lines: Sequence[Line],
-    kept: np.ndarray,
-    prose: np.ndarray,
-    paragraph: np.ndarray,
-    enclosing: np.ndarray,
-) -> np.ndarray:
-    """The prose that goes on from the `kept` lines, out to its first and last telling line.
-
-    Links and furniture cut prose into runs. A run belongs to the text if it touches a kept line,
-    has a paragraph directly in an `enclosing` container, or has the text's title or a paragraph
-    after that title. Short lines of other containers at either end, such as an imprint, stay out.
+    """The lowest value of the upper cluster, in the split with the least squared error.
+
+    The lower cluster's centre is fixed at zero, so a page of nothing but text is not split.
+    """
+    ordered = np.sort(values)[::-1]
+    return ordered[np.argmax(np.cumsum(ordered) ** 2 / np.arange(1, len(ordered) + 1))]
+
+
+def _clustered(ratios: np.ndarray, sigma: float) -> tuple[np.ndarray, np.ndarray]:
+    """The dense lines, and those of them that do not owe that to their neighbours."""
+    smoothed = gaussian_smoothed(ratios, sigma)
+    dense = smoothed >= two_means_threshold(smoothed)
+    return dense, dense & (2 * ratios >= smoothed[dense].mean())
+
+
+class _Title(NamedTuple):
+    """The line of the text's title, and the box that it shares with its first paragraph."""
+
+    line: int
+    scope: int
+
+
+class _Page:
+    """A page's lines as arrays. A box's number is always greater than its parent's."""
+
+    def __init__(self, boxes: Sequence[Box], lines: Sequence[Line]):
+        texts, *numbers = zip(*lines)
+        n_link_chars, n_tags, self.box, self.heading = map(np.array, numbers)
+        self.boxes, self.places, self.n_tags = boxes, np.arange(len(lines)), np.maximum(n_tags, 1)
+        self.n_chars = np.maximum(np.fromiter(map(len, texts), int) - n_link_chars, 0)
+        self.prose = self.n_chars > n_link_chars
+        self.paragraph = self.prose & (self.n_chars >= PARAGRAPH_CHARS) & (self.heading == 0)
+        run_lengths = np.diff(run_offsets(self.prose))
+        self.menu = ~self.prose & np.repeat(run_lengths >= MENU_LINES, run_lengths)
+
+    def ancestry(self, box: int) -> list[int]:
+        """A box, its parent, and so on up to the page."""
+        chain = [box]
+        while chain[-1] != PAGE:
+            chain.append(self.boxes[chain[-1]].parent)
+        return chain
+
+    def inherited(self, values: Sequence, combine: Callable) -> np.ndarray:
+        """For each line, the `values` of its boxes, combined from the outermost inwards."""
+        values = list(values)
+        for number, box in enumerate(self.boxes[1:], 1):
+            values[number] = combine(values[box.parent], values[number])
+        return np.array(values)[self.box]
+
+    def inside(self, box: int) -> np.ndarray:
+        return self.inherited([number == box for number in range(len(self.boxes))], or_)
+
+    def own(self, amounts: np.ndarray) -> np.ndarray:
+        """For each box, the sum over the lines that lie directly in it."""
+        return np.bincount(self.box, amounts, len(self.boxes))
+
+    def totals(self, amounts: np.ndarray) -> list[float]:
+        """For each box, the sum over all the lines in it."""
+        totals = self.own(amounts).tolist()
+        for number in range(len(totals) - 1, PAGE, -1):
+            totals[self.boxes[number].parent] += totals[number]
+        return totals
+
+
+def _title(page: _Page, masses: np.ndarray, marks: np.ndarray) -> _Title | None:
+    """The <h1> above the weightiest text. One above a menu or in a page header names the site."""
+    stops = np.flatnonzero(page.paragraph | page.menu | (page.heading == 1))
+    leads_on = (page.heading[stops[:-1]] == 1) & page.paragraph[stops[1:]]
+    if not leads_on.any():
+        return None
+    titles, leads = stops[:-1][leads_on], stops[1:][leads_on]
+    best = np.argmax(page.own(masses)[page.box[leads]])
+    title, lead = titles[best], leads[best]
+    scope = max(set(page.ancestry(page.box[title])).intersection(page.ancestry(page.box[lead])))
+    return None if scope == PAGE and marks[title] < marks[lead] else _Title(title, scope)
+
+
+def _widened(page: _Page, chain: list[int], masses: np.ndarray, unmarked: np.ndarray) -> int:
+    """The first box of a `chain` that holds most of the mass and from which no text goes on.
+
+    Text goes on in the parent's own paragraphs, under a heading, or after a mere lead.
+    """
+    paragraph = page.paragraph & unmarked
+    held, n_paragraphs, n_own = page.totals(masses), page.totals(paragraph), page.own(paragraph)
+    n_chars = page.totals(page.n_chars * paragraph)
+    n_sections = page.totals(unmarked & (page.heading > 1) & np.append(paragraph[1:], False))
+    region = chain[0]
+    for box, parent in pairwise(chain):
+        if page.boxes[box].tag in LANDMARKS:
+            break
+        is_lead = n_paragraphs[box] < 2 and n_chars[box] < LEAD_SHARE * n_chars[parent]
+        goes_on = is_lead or n_own[parent] or n_sections[parent] > n_sections[box]
+        if goes_on or held[box] < REGION_SHARE * held[PAGE]:
+            region = parent
+        elif n_paragraphs[parent] > n_paragraphs[box]:
+            break
+    return region
+
+
+def _appendage(page: _Page, region: int, text: np.ndarray) -> np.ndarray:
+    """The lines of a component that follows the text, such as a discussion.
+
+    That is a last box with an id of its own and no heading, unless only a lead stands before it.
     """
-    places, levels = np.arange(len(lines)), np.array([line.heading for line in lines])
-    before, runs = places < np.argmax(kept), np.cumsum(~(prose | kept))
-    joining = kept | (paragraph & enclosing)
-    titles = np.flatnonzero(prose & before & (levels == 1))
-    if len(titles) and not (kept & (levels == 1)).any():
-        title = titles[-1]
-        opening = before & (places >= title)
-        # A lone heading above a menu names the site.
-        has_menu = any(lines[place].text for place in np.flatnonzero(opening & ~prose))
-        has_lead = (paragraph & (runs == runs[title])).any()
-        if has_lead or (enclosing[title] and not has_menu):
-            joining |= (places == title) | (opening & paragraph)
-    joined = prose & np.isin(runs, runs[joining])
-    telling = kept | (joined & (paragraph | enclosing | (before & (levels > 0))))
-    return joined & (np.cumsum(telling) > 0) & (np.cumsum(telling[::-1])[::-1] > 0)
-
-
-def _is_content(regions: Sequence[Region], lines: Sequence[Line], sigma: float) -> np.ndarray:
-    counts = [(len(line.text), line.n_link_chars, line.n_tags, line.prominence) for line in lines]
-    n_chars, n_link_chars, n_tags, prominence = np.array(counts, np.float64).reshape(-1, 4).T
-    plain = np.maximum(n_chars - n_link_chars, 0)
-    if not plain.any():
-        return plain > 0
-    prose = plain > n_link_chars
-    plain *= prominence / prominence[plain > 0].max()
-
-    # On a logarithmic scale one huge paragraph does not make all the others look sparse.
-    ratios = gaussian_smoothed(np.log1p(plain / np.maximum(n_tags, 1)), sigma)
-    dense = ratios >= min(two_means_threshold(ratios), ratios[plain > 0].max())
-    readable = (dense | prose) & (n_chars > 0)
-    chosen = _content_region(regions, lines, plain * dense)
-    if chosen == PAGE:
-        runs = np.cumsum(~readable)
-        return readable & np.isin(runs, runs[dense & readable])
-    inside = [False] * len(regions)
-    for number in range(chosen, len(regions)):
-        inside[number] = number == chosen or inside[regions[number].parent]
-    kept = readable & np.array([inside[line.region] for line in lines])
-    if regions[chosen].is_article:
-        return kept
-    ancestors, ancestor = [], chosen
-    while (ancestor := regions[ancestor].parent) != PAGE:
-        ancestors.append(ancestor)
-    enclosing = np.isin([line.region for line in lines], ancestors)
-    # The text goes neither out of its <main> nor into an <article>.
-    prose &= np.isin(prominence, prominence[kept])
-    paragraph = prose & (n_chars - n_link_chars >= PARAGRAPH_CHARS)
-    return kept | _adjoining(lines, kept, prose, paragraph, enclosing)
+    children = [number * (box.parent == region) for number, box in enumerate(page.boxes)]
+    child, paragraphs = page.inherited(children, max), np.flatnonzero(text & page.paragraph)
+    if len(paragraphs) and page.boxes[last := child[paragraphs[-1]]].has_id:
+        lines, sizes = child == last, page.n_chars[paragraphs]
+        before = sizes[~lines[paragraphs]]
+        is_lead = len(before) < 2 or before.sum() < LEAD_SHARE * sizes.sum()
+        if not is_lead and not page.heading[lines].any():
+            return lines
+    return np.zeros_like(text)
+
+
+def _is_credible(page: _Page, chain: list[int], is_titled: bool) -> bool:
+    """Whether the text in the first box of a chain overrules the marks on that chain."""
+    for box in (page.boxes[number] for number in chain):
+        if box.tag in LANDMARKS or is_titled:
+            break
+        if box.mark is Mark.FURNITURE:
+            has_article = any(other.tag == "article" for other in page.boxes)
+            is_alone = page.inside(chain[0])[page.prose].all()
+            return not has_article and page.own(page.paragraph)[chain[0]] + is_alone > 1
+    return True
+
+
+def _weights_by_region(page: _Page, sigma: float) -> tuple[np.ndarray, np.ndarray]:
+    """The first pass. Each line's weight, and the number of its passage."""
+    mark_weights = [MARK_WEIGHTS[box.mark] for box in page.boxes]
+    marks = np.maximum(page.inherited(mark_weights, mul), np.finfo(np.float32).tiny)
+    weights = marks * page.inherited([LANDMARK_WEIGHTS.get(box.tag, 1) for box in page.boxes], max)
+    telling = page.n_chars * np.where(page.paragraph, 1, SHORT_LINE_WEIGHT)
+    if title := _title(page, telling * weights, marks):
+        weights[page.inside(title.scope) & (page.places >= title.line)] *= TITLE_WEIGHT
+    weights /= weights[page.n_chars > 0].max()
+    _, dense = _clustered(np.log1p(weights * page.n_chars / page.n_tags), sigma)
+    masses = telling * weights * dense
+
+    chain = page.ancestry(int(np.argmax(page.own(masses))))
+    is_titled = title is not None and title.scope in chain
+    if not _is_credible(page, chain, is_titled):
+        return np.zeros_like(weights), page.box
+    for wrapper in chain:
+        mark_weights[wrapper] = 1.0
+    weights = page.inherited(mark_weights, mul)
+    if article := next((box for box in chain if page.boxes[box].tag == "article"), None):
+        text, runs = page.inside(article), np.zeros_like(page.box)
+    else:
+        from_title = page.places >= (title.line if is_titled else 0)
+        outwards = chain[chain.index(title.scope) :] if is_titled else chain
+        region = _widened(page, outwards, masses, from_title & (weights == 1))
+        text, runs = page.inside(region) & from_title, np.cumsum(page.menu)
+        text &= ~_appendage(page, region, text & (weights == 1))
+    # A header's doubt does not extend to the headings that open the text.
+    is_legible = text & (weights > MARK_WEIGHTS[Mark.FURNITURE])
+    weights[is_legible & (page.heading > 0) & (np.cumsum(is_legible & page.paragraph) == 0)] = 1
+    if is_titled:
+        weights[title.line] = 1
+    weights[~text | page.menu] *= MARK_WEIGHTS[Mark.FURNITURE]
+    marked = page.inherited([n * (weight < 1) for n, weight in enumerate(mark_weights)], max)
+    return weights, np.where(weights == 1, -1 - runs, np.where(text, marked, page.box))
+
+
+def _is_content(page: _Page, sigma: float) -> np.ndarray:
+    if not page.n_chars.any():
+        return page.prose
+    weights, passages = _weights_by_region(page, sigma)
+    dense, carrying = _clustered(weights * np.log1p(page.n_chars / page.n_tags), sigma)
+    chosen = np.isin(passages, passages[carrying & (weights > 0)])
+    return chosen & (page.prose | dense & ~page.menu)
 
 
 def main_text(html: str | None, sigma: float = 1.0, separator: str = " ") -> str:
@@ -120,7 +223,7 @@ def main_text(html: str | None, sigma: float = 1.0, separator: str = " ") -> str
     # Browsers read marked sections as comments, where the parser would raise on unknown ones.
     reader.feed((html or "").replace("<![", "<! ["))
     reader.close()
-    chosen = _is_content(reader.regions, reader.lines, sigma)
+    chosen = _is_content(_Page(reader.boxes, reader.lines), sigma) if reader.lines else []
     return separator.join(line.text for line, keep in zip(reader.lines, chosen) if keep)
 
 
@@ -129,8 +232,9 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0, separator: str = " "
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by `separator`. `sigma` is the width of the smoothing, in lines. A null page, or one
-    without an article, gives an empty text, and broken markup is read as far as it goes. Every row
-    is kept, a column named `text` is replaced, and nothing is shuffled.
+    without an article, gives an empty text, and broken markup is read as far as it goes. A page of
+    any length is read whole, in linear time. Every row is kept, repeated ones too, a column named
+    `text` is replaced, an empty table stays empty, and nothing is shuffled.
     """
     return with_computed(
         pages,

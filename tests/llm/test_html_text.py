@@ -2,13 +2,14 @@
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfscope.llm import queries
+from shelfscope.llm import html_text, queries
 from shelfscope.llm.html_text import extract_main_text, main_text, two_means_threshold
 from tests.llm.corpus import by_id, prose, sample_rows, with_clashes
 from tests.support import assert_rows, frame, sample_dir
@@ -63,6 +64,73 @@ def test_paragraphs_after_the_body_are_kept_but_not_comments_or_the_site_name():
     assert main_text(f"<div><h1>Site</h1>{LINKS}{post}</div>") == f"{LONG} More {TWO} End."
 
 
+THREAD = f"<div id=disqus_thread><p>{CHATTER}</p><p>{prose(6, 30)}</p></div>"
+MISLEADING_LAYOUTS = {
+    "category": f'<article class="post category-social">{STORY}</article>',
+    "tag": f'<article class="post tag-cookies">{STORY}</article>',
+    "wrapper": f'<div class="content-sidebar-wrap"><article>{STORY}</article></div>',
+    "wrapper without article": f"""<div class="content-sidebar-wrap"><div>{STORY}</div>
+        <div class="sidebar">{CHATTER}</div></div>""",
+    "form": f"<form><article>{STORY}</article><label>Search</label></form>",
+    "form without article": f"<form>{STORY}<button>Send</button></form>",
+    "unclosed menu": f"<nav>{LINKS}<article>{STORY}</article><footer>{CHATTER}</footer>",
+    "unclosed menu without article": f"<nav>{LINKS}<div>{STORY}</div>",
+    "thread beside": f"<div class=post>{STORY}</div>{THREAD}",
+    "thread inside": f"<div class=post>{STORY}{THREAD}</div>",
+    "thread below": STORY + THREAD,
+    "comments as articles": f"""<article>{STORY}</article><div id=comments>
+        {f"<article><p>{CHATTER}<p>{CHATTER}</article>" * 30}</div>""",
+    "lead in header": f"""<article><header><h1>Title</h1><p>{ONE}</header>
+        Yes.<p>{TWO}<p>End.</article>""",
+    "topic": f"""<article><h1>Title</h1><p>{ONE}<section id="related-work"><h2>Yes.</h2><p>{TWO}
+        </section><p>End.<section id="related-posts"><h2>More</h2>{LINKS}</section></article>""",
+    "code": f"""<article><h1>Title</h1><p>{ONE}<pre><code><span class="hljs-comment">Yes.</span>
+        </code></pre><p>{TWO} <span class="notice">End.</span><p><b class=ad>Buy</b></article>""",
+    "chapters": f"""<div class=intro><h1>Title</h1><p>{ONE}</div>
+        <div class=chapter><h2>Yes.</h2><p>{TWO}<p>End.</div>""",
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
+@pytest.mark.parametrize("site", ["{}", f"{LINKS}{{}}{LINKS}<p>Imprint"], ids=["bare", "menus"])
+def test_misleading_markup_is_overruled(layout, site):
+    assert main_text(site.format(MISLEADING_LAYOUTS[layout])) == EXPECTED
+
+
+def test_a_page_with_an_empty_article_has_no_text():
+    page = f"<div class=ad>{ONE}</div><article><p></article><div id=comments><p>{ONE}<p>{TWO}</div>"
+    assert main_text(page) == ""
+
+
+def without_hints(page: str) -> str:
+    page = re.sub(r'\s(class|id|role)="[^"]*"', "", page)
+    return re.sub("<(/?)(article|aside|footer|header|main|nav)>", r"<\1div>", page)
+
+
+def article_text(page: str) -> str:
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+@pytest.mark.parametrize("heading", ["h1>", "p>"], ids=["with titles", "without titles"])
+def test_sample_pages_are_read_well_without_any_hint_in_the_markup(heading):
+    n_right = n_found = n_wanted = 0
+    for (page,) in sample_rows("pages", "html"):
+        found = Counter(main_text(without_hints(page).replace("h1>", heading)).split())
+        wanted = Counter(article_text(page).split())
+        n_right += (found & wanted).total()
+        n_found, n_wanted = n_found + found.total(), n_wanted + wanted.total()
+    assert n_right > 0.98 * max(n_found, n_wanted)
+
+
+def test_the_ratios_tell_text_from_a_longer_clutter_of_tags(monkeypatch):
+    clutter = "".join(f"<span><i></i>{word}</span> " for word in CHATTER.split())
+    page = f"<div><p>{clutter}<p>{clutter}</div><div><p>{ONE}<p>{TWO}</div>{LINKS}Imprint"
+    assert main_text(page) == f"{ONE} {TWO}"
+    monkeypatch.setattr(html_text, "gaussian_smoothed", lambda values, _: np.zeros_like(values))
+    assert CHATTER in main_text(page) and "Imprint" in main_text(page)
+
+
 def test_inline_markup_references_and_white_space():
     page = "<title>T</title><p>un<b>bro</b>ken &amp;amp; <a href=x>a\n\t link</a> &#233;<br>next"
     assert main_text(page + "<script>s='<p>'</script><!-- c -->") == "unbroken &amp; a link é next"
@@ -80,9 +148,7 @@ def test_broken_markup_never_raises(parts):
 
 def test_sample_pages_give_the_text_of_their_article_element(spark):
     def expected(page_id, url, page):
-        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        return page_id, url, text, len(text)
+        return page_id, url, article_text(page), len(article_text(page))
 
     rows = sample_rows("pages", "page_id", "url", "html")
     assert_rows(queries.page_texts(spark, sample_dir("sf0.01")), (expected(*row) for row in rows))
