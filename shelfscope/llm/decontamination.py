@@ -8,7 +8,11 @@ Around each close passage, the stretch of text that covers the item best is then
 *copy* if their longest common subsequence is most of the item, and a *paraphrase* if that is
 shorter but the item's answer stands there too. Either needs half of the item's words by IDF weight,
 so scattered common words never match. Failing both, a long unbroken run of the item's words is a
-*quote*, however small a part of the item it is.
+*quote*, however small a part of the item it is. An item too short for these tests to tell it from
+chance has to stand in the text whole.
+
+The corpus is tokenised once, and one space is fitted to it and the whole benchmark. Only the search
+goes shard by shard, over the stored terms, so the size of a shard has no bearing on the result.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.arrays import lists, offsets_of
+from shelfscope.llm.arrays import byte_parts, lists, offsets_of
 from shelfscope.llm.frames import Steps, bucket, saved, text_key, with_findings
 from shelfscope.llm.latent import (
     OTHER,
@@ -42,6 +46,12 @@ from shelfscope.operators.joins import union_all
 _MATCH = "key binary, item_id long, kind string, cosine double, lcs_share double"
 # Corpus passages that meet the benchmark's in one matrix product.
 _PASSAGES_PER_BLOCK = 1024
+# The benchmark's distinct words are broadcast, so they may take at most this many bytes.
+MAX_VOCABULARY_BYTES = 64 << 20
+
+# A character of a script that is written without spaces, and about how many of them make a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_CHARACTERS_PER_WORD = 3
 
 
 @dataclass(frozen=True)
@@ -50,7 +60,8 @@ class Retrieval:
 
     Shares are of the item's words. An item without an answer has its `closing_words` as one.
     A run of `quote_words` consecutive words of an item matches whatever its share.
-    Benchmarks beyond `shard_characters` are searched shard by shard, which bounds every broadcast.
+    An item with fewer than `min_common_words` words matches only whole. Words beyond `max_columns`
+    share columns of the TF-IDF matrix. With `shard_characters`, that bounds the broadcasts.
     """
 
     rank: int = 256
@@ -63,11 +74,22 @@ class Retrieval:
     closing_words: int = 3
     shard_characters: int = 500_000
     quote_words: int = 13
+    max_columns: int = 32_768
+
+
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The texts with each character of an unspaced script set apart. None has under three bytes."""
+    offsets, data = byte_parts(texts)
+    is_wide = np.diff(np.searchsorted(np.flatnonzero(data >= 0xE0), offsets)) > 0
+    if not is_wide.any():
+        return texts
+    spaced = pc.replace_substring_regex(texts.filter(is_wide), _UNSPACED, r" \0 ")
+    return pc.replace_with_mask(texts, pa.array(is_wide), spaced)
 
 
 def _plain_words(texts: pa.Array) -> Words:
     """Words in lower case without punctuation. The vocabulary may list one several times."""
-    words = Words.split(texts)
+    words = Words.split(_spaced(texts))
     plain = pc.utf8_lower(words.vocabulary)
     marked = pc.invert(pc.utf8_is_alnum(plain))
     cleaned = pc.replace_substring_regex(plain.filter(marked), r"[^\pL\pN\pM]+", "")
@@ -99,10 +121,15 @@ def _runs(terms: Sequence[int], length: int) -> Iterator[tuple[int, ...]]:
 
 
 class _Item:
-    """A benchmark item as term numbers, with each distinct term's share of its IDF weight."""
+    """A benchmark item as term numbers, with each distinct term's share of its IDF weight.
 
-    def __init__(self, item_id: int, terms: list[int], answer: list[int], idf: np.ndarray):
-        self.item_id, self.terms, self.answer = item_id, terms, answer
+    `grain` is how many of its terms make a word, which is more than one in an unspaced script.
+    """
+
+    def __init__(
+        self, item_id: int, terms: list[int], answer: list[int], grain: float, idf: np.ndarray
+    ):
+        self.item_id, self.terms, self.answer, self.grain = item_id, terms, answer, grain
         distinct = sorted(set(terms))
         self.weights = dict(zip(distinct, (idf[distinct] / idf[distinct].sum()).tolist()))
 
@@ -136,9 +163,11 @@ class _Item:
 
     def judge(self, region: list[int], settings: Retrieval) -> tuple[str, float] | None:
         """The kind of match in a region and the item's share that stands there in order, if any."""
+        if len(self.terms) < settings.min_common_words * self.grain:
+            return ("copy", 1.0) if self.is_quoted_in(region, len(self.terms)) else None
         if match := self._judge_whole(region, settings):
             return match
-        if self.is_quoted_in(region, settings.quote_words):
+        if self.is_quoted_in(region, round(settings.quote_words * self.grain)):
             return "quote", lcs_length(self.terms, region) / len(self.terms)
         return None
 
@@ -146,8 +175,8 @@ class _Item:
         if self.coverage(region) < settings.min_coverage:
             return None
         stretch = self.best_stretch(region)
-        n_common = lcs_length(self.terms, stretch)
-        if n_common < settings.min_common_words or self.coverage(stretch) < settings.min_coverage:
+        n_common, needed = lcs_length(self.terms, stretch), settings.min_common_words * self.grain
+        if n_common < needed or self.coverage(stretch) < settings.min_coverage:
             return None
         share = n_common / len(self.terms)
         if share >= settings.copy_share:
@@ -163,25 +192,27 @@ class _Searcher:
 
     settings: Retrieval
     space: LatentSpace
+    n_terms: int
     items: list[_Item]
     vectors: np.ndarray
     owners: np.ndarray
-    triples: TripleIndex
+    indexes: list[TripleIndex]
+    min_shared: np.ndarray
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         embedded = self.space.embed(passages)
-        # As many as a verbatim copy of the shortest item that can be found has.
-        min_shared = self.settings.min_common_words - TRIPLE + 1
-        blocks = self.triples.shared(passages, _PASSAGES_PER_BLOCK)
+        blocks = zip(*(index.shared(passages, _PASSAGES_PER_BLOCK) for index in self.indexes))
         for first, shared in zip(range(0, len(embedded), _PASSAGES_PER_BLOCK), blocks):
             cosines = embedded[first : first + _PASSAGES_PER_BLOCK] @ self.vectors.T
-            close = np.flatnonzero((cosines >= self.settings.min_cosine) | (shared >= min_shared))
+            is_literal = reduce(np.add, shared) >= self.min_shared
+            close = np.flatnonzero((cosines >= self.settings.min_cosine) | is_literal)
             rows, columns = np.divmod(close, len(self.vectors))
             found = (rows + first, self.owners[columns], cosines.ravel()[close])
             yield from zip(*(column.tolist() for column in found))
 
     def matches(self, texts: pa.RecordBatch) -> list[Sequence]:
-        keys, passages, found = texts["key"], Passages.unpacked(texts, len(self.space.idf)), []
+        keys, found = texts["key"], []
+        passages = Passages.unpacked(texts, self.n_terms, len(self.space.idf))
         owners, starts = passages.owners.tolist(), passages.starts.tolist()
         borders = passages.offsets.tolist()
         for passage, number, cosine in self._candidates(passages):
@@ -195,32 +226,63 @@ class _Searcher:
         return list(zip(*found)) or [()] * 5
 
 
-def _search_shard(texts: DataFrame, shard: pa.Table, settings: Retrieval) -> DataFrame:
-    """Only the shard's own words can add to an inner product with it, so they are the terms."""
-    spark = texts.sparkSession
-    shard = shard.sort_by([(name, "ascending") for name in shard.column_names])
-    questions, answers = shard["text"].combine_chunks(), shard["answer"].combine_chunks()
-    vocabulary = _plain_words(pa.concat_arrays([questions, answers])).vocabulary.unique()
-    to_terms, steps = partial(_terms, vocabulary), Steps()
-
-    def pack(keys: pa.Array, batch: pa.Array) -> list[pa.Array]:
-        return [keys, *Passages(to_terms(batch)).packed(len(vocabulary))]
-
-    corpus, _ = steps.save(map_batches(texts, pack, f"key binary, {PACKED}"))
-    questions, answers = to_terms(questions), to_terms(answers)
-    passages = Passages(questions)
-    space = fit_latent_space(corpus, passages, len(vocabulary), settings.rank, settings.svd_passes)
-    rows = zip(shard["item_id"].to_pylist(), questions.to_pylist(), answers.to_pylist())
-    items = [
-        _Item(item_id, terms, answer or terms[-settings.closing_words :], space.idf)
-        for item_id, terms, answer in rows
-    ]
-    vectors, triples = space.embed(passages), TripleIndex(passages)
-    searcher = spark.sparkContext.broadcast(
-        _Searcher(settings, space, items, vectors, passages.owners, triples)
+def _searcher(
+    shard: pa.Table, vocabulary: pa.Array, space: LatentSpace, settings: Retrieval
+) -> _Searcher:
+    questions, answers = (
+        _terms(vocabulary, shard[name].combine_chunks()) for name in ("text", "answer")
     )
-    matches = map_partitions(corpus, lambda batches: map(searcher.value.matches, batches), _MATCH)
-    return steps.save(matches)[0]
+    is_character = pc.match_substring_regex(vocabulary, _UNSPACED).to_numpy(zero_copy_only=False)
+    word_shares, items = np.where(is_character, 1 / _CHARACTERS_PER_WORD, 1), []
+    rows = zip(shard["item_id"].to_pylist(), questions.to_pylist(), answers.to_pylist())
+    for item_id, terms, answer in rows:
+        grain = round(len(terms) / (word_shares[terms].sum() or 1), 6)
+        closing = terms[-round(settings.closing_words * grain) :]
+        items.append(_Item(item_id, terms, answer or closing, grain, space.idf))
+
+    passages = Passages(questions, len(space.idf))
+    lengths = np.diff(passages.offsets)[passages.owners]
+    indexes = [TripleIndex(passages, width) for width in {TRIPLE, *lengths[lengths < TRIPLE]}]
+    # As many triples as the shortest stretch of the item that can match has.
+    min_shared = np.maximum(np.minimum(lengths, settings.min_common_words) - TRIPLE + 1, 1)
+    search = space.embed(passages), passages.owners, indexes, min_shared.astype(np.uint8)
+    return _Searcher(settings, space, len(vocabulary), items, *search)
+
+
+def _vocabulary(items: DataFrame) -> pa.Array:
+    """Only the benchmark's own words can add to an inner product with it, so they are the terms."""
+    texts = items.select(F.concat_ws(" ", "text", "answer"))
+    words = map_batches(texts, lambda batch: [_plain_words(batch).vocabulary], "word string")
+    words, seen = Steps().save(words.distinct(), n_bytes=F.sum(F.octet_length("word")))
+    if seen["n_bytes"] > MAX_VOCABULARY_BYTES:
+        raise ValueError("the benchmark has too many distinct words; search for its parts in turn")
+    return words.toArrow()[0].combine_chunks().sort()
+
+
+def _matches(
+    texts: DataFrame, items: DataFrame, n_shards: int, settings: Retrieval, steps: Steps
+) -> Iterator[DataFrame]:
+    """A saved table of matches for each shard of the items. `steps` holds the tokenised corpus."""
+    context, vocabulary = texts.sparkSession.sparkContext, _vocabulary(items)
+    words, n_columns = context.broadcast(vocabulary), min(len(vocabulary), settings.max_columns)
+
+    def pack(batch: pa.Array, *keys: pa.Array) -> list[pa.Array]:
+        return [*Passages(_terms(words.value, batch), n_columns).packed(len(words.value)), *keys]
+
+    def search(shard: pa.Table) -> DataFrame:
+        searcher = context.broadcast(_searcher(shard, vocabulary, space, settings))
+        found = map_partitions(corpus, lambda batches: map(searcher.value.matches, batches), _MATCH)
+        found = saved(found)
+        searcher.unpersist()
+        return found
+
+    corpus, _ = steps.save(map_batches(texts, pack, f"{PACKED}, key binary"))
+    questions = saved(map_batches(items.select("text"), pack, PACKED))
+    space = fit_latent_space(corpus, questions, n_columns, settings.rank, settings.svd_passes)
+    for number in range(n_shards):
+        shard = items.where(bucket(n_shards, *items.columns) == number).toArrow()
+        if shard.num_rows:
+            yield search(shard)
 
 
 def find_leaks(
@@ -228,10 +290,14 @@ def find_leaks(
 ) -> DataFrame:
     """Add `leaks`: the (item_id, kind, cosine, lcs_share) of each item found in `text`, by item.
 
-    `benchmark` has item_id, text and optionally answer. Case and punctuation are ignored. Null and
-    empty texts hold no item, and an item with fewer than `min_common_words` words is never found,
-    as it cannot be told from chance. Repeated items count once, and a null item id is reported as
-    it is. Every row of `docs` is kept, and a column named `leaks` is replaced.
+    `benchmark` has item_id, text and optionally answer. Case and punctuation are ignored, so an
+    item without a letter or digit is never found. Every other item is, however short: take a common
+    phrase out of the benchmark unless every text with it is to count. Repeated items count once,
+    and a null item id is reported as it is.
+
+    Null and empty texts hold no item, and a long text is searched whole, passage by passage. Every
+    row of `docs` is kept, repeated ones too, and a column named `leaks` is replaced. With an empty
+    benchmark nothing is found, and empty `docs` stay empty.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items, seen = Steps().save(
@@ -241,17 +307,14 @@ def find_leaks(
         .distinct(),
         n_characters=F.zeroifnull(F.sum(F.length(F.concat_ws(" ", "text", "answer")))),
     )
-    texts = docs.select(text_key().alias("key"), "text")
-    n_shards = math.ceil(seen["n_characters"] / settings.shard_characters)
-    matches = [docs.sparkSession.createDataFrame([], _MATCH).limit(0)]
-    for number in range(n_shards):
-        shard = items.where(bucket(n_shards, *items.columns) == number).toArrow()
-        if shard.num_rows:
-            matches.append(_search_shard(texts, shard, settings))
+    matches, steps = [docs.sparkSession.createDataFrame([], _MATCH).limit(0)], Steps()
+    if n_shards := math.ceil(seen["n_characters"] / settings.shard_characters):
+        texts = docs.select("text", text_key().alias("key"))
+        matches += _matches(texts, items, n_shards, settings, steps)
 
     leak = F.struct("item_id", "best.kind", "best.cosine", "best.lcs_share")
     is_whole = (F.col("kind") != "quote").alias("is_whole")
-    leaks = saved(
+    leaks, _ = steps.save(
         union_all(matches)
         .groupBy("key", "item_id")
         .agg(F.max(F.struct(is_whole, "lcs_share", "cosine", "kind")).alias("best"))

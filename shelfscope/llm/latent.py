@@ -114,9 +114,6 @@ class SplitRows:
         product[self.common] += self.dense.T @ columns
         return product
 
-    def gram_times(self, basis: np.ndarray) -> np.ndarray:
-        return self.transposed_times(self @ basis, len(basis))
-
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     """Unit rows, with logarithmic term frequencies."""
@@ -140,11 +137,15 @@ class Passages:
     """Overlapping windows that cover some texts, given as lists of term numbers.
 
     Passage `i` starts at `terms[starts[i]]` and belongs to text `owners[i]`. `counts` holds its
-    term frequencies, which are counted here unless they are given.
+    term frequencies, which are counted here unless they are given. It has at most `n_columns`
+    columns: further terms share those of the first ones.
     """
 
-    def __init__(self, texts: pa.ListArray, counts: SparseRows | None = None):
+    def __init__(
+        self, texts: pa.ListArray, n_columns: int = 2**31 - 1, counts: SparseRows | None = None
+    ):
         self.offsets, self.terms = list_parts(texts)
+        self._n_columns = n_columns
         lengths = np.diff(self.offsets)
         n_more = -(-np.maximum(lengths - PASSAGE_WORDS, 0) // PASSAGE_STRIDE)
         per_text = n_more + (lengths > 0)
@@ -157,7 +158,7 @@ class Passages:
         ends = np.minimum(self.starts + PASSAGE_WORDS, self.offsets[self.owners + 1])
         known = np.flatnonzero(self.terms != OTHER)
         first, last = np.searchsorted(known, self.starts), np.searchsorted(known, ends)
-        terms = self.terms[known][ranges(first, last - first)]
+        terms = (self.terms[known] % self._n_columns)[ranges(first, last - first)]
         cells = np.sort(owners_of(offsets_of(last - first)) << 32 | terms)
         runs = run_offsets(cells)
         cells = cells[runs[:-1]]
@@ -173,20 +174,22 @@ class Passages:
     def packed(self, n_terms: int) -> list[pa.BinaryArray]:
         """The columns of PACKED, with one row per text."""
         counts, term_type = self.counts, _term_type(n_terms)
+        column_type = _term_type(min(n_terms, self._n_columns))
         first_passages = np.searchsorted(self.owners, np.arange(len(self.offsets)))
         first_cells = counts.offsets[first_passages]
         return [
             binaries(self.offsets, self.terms.astype(term_type)),
             binaries(first_passages, np.diff(counts.offsets).astype(np.uint8)),
-            binaries(first_cells, counts.columns.astype(term_type)),
+            binaries(first_cells, counts.columns.astype(column_type)),
             binaries(first_cells, counts.values.astype(np.uint8)),
         ]
 
     @classmethod
-    def unpacked(cls, batch: pa.RecordBatch, n_terms: int) -> Passages:
+    def unpacked(cls, batch: pa.RecordBatch, n_terms: int, n_columns: int) -> Passages:
         offsets, data = byte_parts(batch["terms"])
         terms = data.view(_term_type(n_terms))
-        return cls(lists(offsets // terms.itemsize, terms), _unpacked_counts(batch, n_terms))
+        texts = lists(offsets // terms.itemsize, terms)
+        return cls(texts, n_columns, _unpacked_counts(batch, n_columns))
 
 
 @dataclass(frozen=True)
@@ -241,9 +244,14 @@ def _tree_sum(slabs: DataFrame, n_tasks: int) -> DataFrame:
 
 
 class GramMatrix:
-    """The Gram matrix of all TF-IDF passages of some PACKED texts, which `n_tasks` tasks read."""
+    """The Gram matrix of all TF-IDF passages of some PACKED texts, which `n_tasks` tasks read.
+
+    A text's share is multiplied by its `weight`, if there is such a column.
+    """
 
     def __init__(self, texts: DataFrame, n_tasks: int, idf: np.ndarray):
+        if "weight" not in texts.columns:
+            texts = texts.withColumn("weight", F.lit(1.0))
         self._texts, self._n_tasks, self._idf = texts, n_tasks, idf
         self._is_common = is_common = np.zeros(len(idf), bool)
         is_common[np.argsort(idf, kind="stable")[:COMMON_TERMS]] = True
@@ -261,7 +269,11 @@ class GramMatrix:
         def add_up(batches: Iterator[pa.RecordBatch]):
             total = np.zeros((n_terms, width), np.float32)
             for batch in batches:
-                total += share(_tf_idf(_unpacked_counts(batch, n_terms), idf))
+                weights = batch["weight"].to_numpy()
+                for first, last in pairwise(run_offsets(weights)):
+                    rows = _tf_idf(_unpacked_counts(batch[first:last], n_terms), idf)
+                    rows.values[:] *= np.float32(weights[first] ** 0.5)
+                    total += share(rows)
             for first in range(0, n_terms, _ROWS_PER_SLAB):
                 cells = total[first : first + _ROWS_PER_SLAB].ravel()
                 yield [[first], lists([0, len(cells)], cells)]
@@ -287,24 +299,24 @@ class GramMatrix:
 
 
 def fit_latent_space(
-    corpus: DataFrame, queries: Passages, n_terms: int, rank: int, passes: int, seed: int = 0
+    corpus: DataFrame, queries: DataFrame, n_terms: int, rank: int, passes: int, seed: int = 0
 ) -> LatentSpace:
-    """The SVD of all passages of `corpus` (PACKED) stacked on `queries`, with the corpus's IDF.
+    """The SVD of all passages of `corpus` stacked on `queries`, both PACKED, with the corpus's IDF.
 
     The two parts weigh the same in total. Otherwise the few queries would leave no trace in the
     leading singular vectors, and the space could not tell them apart.
     """
-    texts = corpus.select(*_COUNTS)
-    frequencies, n_passages, n_tasks = _passage_frequencies(texts, n_terms)
+    frequencies, n_passages, n_tasks = _passage_frequencies(corpus.select(*_COUNTS), n_terms)
     idf = np.log1p((n_passages + 1) / (frequencies + 1)).astype(np.float32)
-    query_rows = queries.tf_idf(idf)
-    gram = GramMatrix(texts, n_tasks, idf) if n_passages else None
+    n_asked = queries.agg(F.sum(F.length("n_cells"))).first()[0]
+    corpus, queries = (
+        texts.select(*_COUNTS, F.lit(1 / (n or 1)).alias("weight"))
+        for texts, n in ((corpus, n_passages), (queries, n_asked))
+    )
+    gram = GramMatrix(corpus.union(queries), max(n_tasks, 1), idf)
     shape = (n_terms, min(rank + OVERSAMPLING, n_terms))
     sketch = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(passes):
-        basis = np.ascontiguousarray(np.linalg.qr(sketch).Q)
-        sketch = query_rows.gram_times(basis) / len(queries)
-        if gram:
-            sketch += gram @ basis / n_passages
+        sketch = gram @ np.ascontiguousarray(np.linalg.qr(sketch).Q)
     singular_vectors = np.linalg.svd(sketch, full_matrices=False).U
     return LatentSpace(idf, np.ascontiguousarray(singular_vectors[:, :rank]))

@@ -16,30 +16,35 @@ _SIEVE_BITS = 20
 _PAIRS_AT_ONCE = 1 << 21
 
 
-def _hashes(passages: Passages) -> np.ndarray:
+def _hashes(passages: Passages, width: int) -> np.ndarray:
     terms = passages.terms.astype(np.uint64)
-    return sliding(chain_hashes(terms, terms), TRIPLE, chain_hashes)
+    return sliding(chain_hashes(terms, terms), width, chain_hashes)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
 
 
-def _held(passages: Passages, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _held(passages: Passages, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each passage beside each of the triples at the sorted `places` that it holds, by number."""
     ends = np.minimum(passages.starts + PASSAGE_WORDS, passages.offsets[passages.owners + 1])
     first = np.searchsorted(places, passages.starts)
-    counts = np.maximum(np.searchsorted(places, ends - TRIPLE, "right") - first, 0)
+    counts = np.maximum(np.searchsorted(places, ends - width, "right") - first, 0)
     return owners_of(offsets_of(counts)), ranges(first, counts)
 
 
 class TripleIndex:
-    """For each triple of consecutive words in some passages, the passages that hold it."""
+    """For each triple of consecutive words in some passages, the passages that hold it.
 
-    def __init__(self, passages: Passages):
-        hashes = _hashes(passages)
-        holders, places = _held(passages, np.arange(len(hashes)))
-        self._n_passages = len(passages)
+    Texts that are too short for a triple need an index of their own `width`, which holds just them.
+    """
+
+    def __init__(self, passages: Passages, width: int = TRIPLE):
+        hashes = _hashes(passages, width)
+        whole_texts = passages.offsets[:-1][np.diff(passages.offsets) == width]
+        starts = np.arange(len(hashes)) if width == TRIPLE else whole_texts
+        holders, numbers = _held(passages, starts, width)
+        places, self._n_passages, self._width = starts[numbers], len(passages), width
         self._hashes, triples = np.unique(hashes[places], return_inverse=True)
         cells = np.unique(triples << 32 | holders)
         self._offsets, self._holders = run_offsets(cells >> 32), cells & 0xFFFFFFFF
@@ -48,11 +53,11 @@ class TripleIndex:
 
     def _known_triples(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """Each passage beside the number of each of its triples that is in the index."""
-        hashes = _hashes(passages)
+        hashes = _hashes(passages, self._width)
         places = np.flatnonzero(self._sieve[_slots(hashes)])
         triples = np.searchsorted(self._hashes, hashes[places], "right") - 1
         known = self._hashes[triples] == hashes[places]
-        rows, numbers = _held(passages, places[known])
+        rows, numbers = _held(passages, places[known], self._width)
         return rows, triples[known][numbers]
 
     def shared(self, passages: Passages, block: int) -> Iterator[np.ndarray]:

@@ -19,9 +19,10 @@ from shelfscope.llm.latent import (
     SplitRows,
     fit_latent_space,
 )
+from shelfscope.llm.tables import read_table
 from shelfscope.llm.triples import TripleIndex
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sample_rows, with_clashes
-from tests.support import frame, rows_of, sample_dir
+from tests.support import executed_plans, frame, recorded_events, rows_of, sample_dir
 
 SHORT_LISTS = st.lists(st.integers(0, 3), max_size=12).map(tuple)
 
@@ -40,6 +41,10 @@ def test_longest_common_subsequence(one, other):
     assert lcs_length(one, other) == lcs_by_recursion(one, other)
 
 
+def gram_times(rows: SplitRows, basis):
+    return rows.transposed_times(rows @ basis, len(basis))
+
+
 @pytest.mark.parametrize("n_rows, filled", [(0, 1), (5, 0), (1, 1), (400, 0.02), (400, 1)])
 def test_split_products_equal_dense_ones(n_rows, filled):
     generator = np.random.default_rng(2)
@@ -49,7 +54,7 @@ def test_split_products_equal_dense_ones(n_rows, filled):
     offsets = np.searchsorted(rows, np.arange(n_rows + 1))
     split = SplitRows(SparseRows(offsets, columns, matrix[rows, columns].astype(np.float32)))
     np.testing.assert_allclose(split @ basis, matrix @ basis, atol=1e-4)
-    np.testing.assert_allclose(split.gram_times(basis), matrix.T @ matrix @ basis, atol=1e-3)
+    np.testing.assert_allclose(gram_times(split, basis), matrix.T @ matrix @ basis, atol=1e-3)
 
 
 def packed(spark, texts, n_terms):
@@ -65,7 +70,7 @@ def test_the_gram_matrix_of_stored_texts_multiplies_like_the_plain_one(spark, n_
     idf = 1 + generator.random(n_terms, np.float32)
     basis = generator.standard_normal((n_terms, 3), np.float32)
     gram = GramMatrix(packed(spark, texts, n_terms).repartition(2), 2, idf)
-    expected = Passages(pa.array(texts)).tf_idf(idf).gram_times(basis)
+    expected = gram_times(Passages(pa.array(texts)).tf_idf(idf), basis)
     np.testing.assert_allclose(gram @ basis, expected, atol=1e-3)
 
 
@@ -76,7 +81,7 @@ def test_randomised_svd_captures_as_much_as_the_exact_one(spark, monkeypatch, fa
     texts = [(generator.integers(0, 12, 90) + 10 * (i % 5)).tolist() for i in range(60)]
     asked = Passages(pa.array(texts[:5]))
     corpus = packed(spark, texts, 52).repartition(3)
-    space = fit_latent_space(corpus, asked, n_terms=52, rank=5, passes=2)
+    space = fit_latent_space(corpus, packed(spark, texts[:5], 52), n_terms=52, rank=5, passes=2)
 
     parts = (Passages(pa.array(texts)), asked)
     matrix = np.vstack([(p.tf_idf(space.idf) @ np.eye(52)) / len(p) ** 0.5 for p in parts])
@@ -87,7 +92,7 @@ def test_randomised_svd_captures_as_much_as_the_exact_one(spark, monkeypatch, fa
 def test_a_tree_of_sums_gives_the_space_that_a_single_task_finds(spark, monkeypatch):
     monkeypatch.setattr("shelfscope.llm.latent.FAN_IN", 2)
     texts = (np.random.default_rng(1).zipf(1.3, (70, 80)) % 1_500).tolist()
-    corpus, asked = packed(spark, texts, 1_500), Passages(pa.array(texts[:5]))
+    corpus, asked = packed(spark, texts, 1_500), packed(spark, texts[:5], 1_500)
     single, tree = (
         fit_latent_space(corpus.repartition(n_tasks), asked, n_terms=1_500, rank=4, passes=2).basis
         for n_tasks in (1, 7)
@@ -123,6 +128,7 @@ def test_copies_and_answered_paraphrases_are_found_and_others_are_not(spark, sha
         return edited(" ".join(words[15:] + words[:15]), 0, 3)
 
     cases = {text: [] for text in ODD_TEXTS} | {
+        "one": [(32, "copy")],
         within(items[0][1]): [(0, "copy")],
         within(items[1][1].upper().replace(" ", "!! | ")): [(1, "copy")],
         within(edited(items[2][1], 0, 7)): [(2, "copy")],
@@ -195,3 +201,51 @@ def test_long_quotes_are_found_whatever_their_share_of_the_item(spark):
     leaks = by_id(find_leaks(documents(spark, list(cases)), benchmark), "leaks")
     found = [[(leak["item_id"], leak["kind"], leak["lcs_share"]) for leak in own] for own in leaks]
     assert found == list(cases.values())
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    question = "小明有十二个苹果，他把其中的三分之一送给了妹妹，又吃掉了两个，请问他现在还剩下多少个苹果？"
+    items = ["What is the capital city?", "Name four rivers", "Why so?", "Zebra", question, "床前明月光"]
+    cases = {
+        "So WHAT is the capital city, then": [0],
+        "what is the other capital city": [],
+        "name four rivers, zebra! Why so": [1, 2, 3],
+        "name rivers four so why zebras": [],
+        f"今天的作业是{question}请明天交。": [4],
+        f"作业：{question.replace('苹果', '梨').replace('小明', '老王')}": [4],
+        "他念道：“床前明月光”。": [5],
+        "明月照在床前，光很亮。他还剩下多少个苹果？": [],
+    }
+    texts = [f"{prose(n, 60 + n)} {case} {prose(99, 80)}" for case in cases for n in range(8)]
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+    leaks = by_id(find_leaks(documents(spark, [*items, *texts]), benchmark), "leaks")
+    expected = [[n] for n in range(len(items))] + [ids for ids in cases.values() for _ in range(8)]
+    assert [[leak["item_id"] for leak in own] for own in leaks] == expected
+
+
+def test_retrieval_finds_what_judging_every_pair_finds_at_any_shard_size(spark, record_property):
+    """Every third word of the planted items is replaced, so that only the cosine can find them."""
+    hosts, texts = (text.split() for (text,) in sample_rows("documents", "text")), []
+    benchmark = read_table(spark, sample_dir("sf0.1"), "benchmark")
+    for (item,), host in zip(rows_of(benchmark, "text"), hosts):
+        reworded = ["other" if place % 3 == 2 else word for place, word in enumerate(item.split())]
+        texts.append(" ".join([*host[:70], *reworded, *host[70:140]]))
+    docs = documents(spark, texts)
+
+    def found(settings: Retrieval) -> dict:
+        leaks = by_id(find_leaks(docs, benchmark, settings), "leaks")
+        return {(n, leak["item_id"]): leak["cosine"] for n, own in enumerate(leaks) for leak in own}
+
+    every_pair, whole = found(Retrieval(min_cosine=-2)), found(Retrieval())
+    record_property("found", (len(whole), len(every_pair)))
+    assert len(every_pair) > 150 and len(whole.keys() & every_pair) >= 0.9 * len(every_pair)
+    assert found(Retrieval(shard_characters=15_000)) == pytest.approx(whole, abs=1e-3)
+    assert len(found(Retrieval(max_columns=1024)).keys() & every_pair) >= 0.9 * len(every_pair)
+
+
+def test_the_texts_are_read_once_however_many_shards_there_are(spark, tmp_path):
+    folder = sample_dir("sf0.001")
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    with recorded_events(spark, tmp_path / "log") as events:
+        find_leaks(docs, benchmark, Retrieval(shard_characters=3_000))
+    assert sum("documents.parquet" in plan for plan in executed_plans(events)) == 1
