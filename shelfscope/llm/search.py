@@ -1,12 +1,14 @@
 """Exact top-k inner-product search over a forest of M-trees, stored as a table of page entries.
 
-Vectors are dealt to trees by id, and queries to blocks, both of bounded size whatever the vectors
-are. Each block searches each tree, and Spark merges the short lists.
+Vectors are dealt to trees of bounded size by their nearest pivot. A query first searches the most
+promising tree. Its k-th score there is a bar, and it goes on only to the trees that can reach it.
+A tree is copied once per block of the queries that come to it, and Spark merges the short lists.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,22 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfscope.llm.arrays import list_parts, lists
-from shelfscope.llm.frames import Steps, bucket, each_below
+from shelfscope.llm.arrays import list_parts, lists, run_offsets
+from shelfscope.llm.frames import Steps, bucket, each_below, saved
 from shelfscope.llm.mtree import MTree, split_nearby
-from shelfscope.llm.workers import map_groups
+from shelfscope.llm.routing import Routing, nearest_pivots, spread_pivots
+from shelfscope.llm.workers import map_groups, map_partitions, with_computed
 from shelfscope.operators.ranking import first_per_key, top_k
 
 # Queries that descend a tree together.
 QUERIES_PER_DESCENT = 512
+# Pivots are picked from a sample and sent to every task, so both have a fixed bound.
+PIVOTS_PER_TREE, MAX_PIVOTS, SAMPLE_PER_PIVOT = 16, 4096, 8
 
 
 @dataclass(frozen=True)
 class MetricIndex:
-    """The `entries` of `n_trees` trees, whose vectors hold `long` or `double` components."""
+    """The `entries` of all trees, whose vectors hold `long` or `double` components."""
 
     entries: DataFrame
-    n_trees: int
+    routing: Routing
     component: str
 
 
@@ -56,6 +61,37 @@ def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _at_least_as_wide(vectors: pa.ListArray, pivots: np.ndarray) -> np.ndarray:
+    return _matrix(vectors, max(pivots.shape[1], vectors.value_lengths().to_numpy().max()))
+
+
+def _pivots(rows: DataFrame, n_trees: int) -> np.ndarray:
+    n_pivots = min(PIVOTS_PER_TREE * n_trees, MAX_PIVOTS)
+    drawn = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_PER_PIVOT * n_pivots).toArrow()
+    sample = _matrix(drawn["vector"].combine_chunks()) if drawn.num_rows else np.zeros((1, 1))
+    return spread_pivots(sample, n_pivots)
+
+
+def _in_trees(rows: DataFrame, n_rows: int, tree_size: int, steps: Steps):
+    """The rows with their `tree`, and the routing that leads there."""
+    n_trees = max(math.ceil(n_rows / tree_size), 1)
+    pivots = _pivots(rows, n_trees)
+
+    def place(vectors: pa.ListArray):
+        return nearest_pivots(_at_least_as_wide(vectors, pivots), pivots)
+
+    placed, _ = steps.save(with_computed(rows, ["vector"], place, "ball long, distance double"))
+    balls, farthest, counts = placed.groupBy("ball").agg(F.max("distance"), F.count("*")).toArrow()
+    radii, sizes = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
+    radii[balls.to_numpy()], sizes[balls.to_numpy()] = farthest.to_numpy(), counts.to_numpy()
+    routing = Routing(pivots, radii, sizes, max(math.ceil(n_rows / n_trees), 1))
+
+    def deal(own_balls: pa.Array, draws: pa.Array):
+        return [routing.trees_in(own_balls.to_numpy(), draws.to_numpy())]
+
+    return with_computed(placed, ["ball", F.xxhash64("vec_id")], deal, "tree int"), routing
+
+
 def _tree_entries(page_size: int, fanout: int, rows: pa.RecordBatch):
     rows = rows.sort_by("vec_id")
     tree = MTree.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), page_size, fanout)
@@ -72,20 +108,20 @@ def build_index(
     Integer vectors get exact 64-bit scores, and others doubles. A short vector counts as padded
     with zeros. Rows with a null id or vector, with null or non-finite components, or whose squared
     length overflows the score, take no part. An id counts once, with its smallest vector. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives an index in which nothing is found.
     """
     integral = isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
     component, steps = "long" if integral else "double", Steps()
     rows, seen = steps.save(_usable(vectors, component), n_rows=F.count("*"))
-    n_trees = max(math.ceil(seen["n_rows"] / tree_size), 1)
+    dealt, routing = _in_trees(rows, seen["n_rows"], tree_size, steps)
     entries = map_groups(
-        rows.withColumn("tree", bucket(n_trees, "vec_id")),
+        dealt.select("tree", "vec_id", "vector"),
         ["tree"],
         partial(_tree_entries, page_size, fanout),
         f"tree int, page int, child int, vec_id long, vector array<{component}>,"
         " radius double, parent_distance double",
     )
-    return MetricIndex(steps.save(entries)[0], n_trees, component)
+    return MetricIndex(steps.save(entries)[0], routing, component)
 
 
 def _search_tree(k: int, skip_own_id: bool, entries: pa.Table, queries: pa.Table) -> pa.Table:
@@ -108,6 +144,34 @@ def _search_tree(k: int, skip_own_id: bool, entries: pa.Table, queries: pa.Table
     return pa.Table.from_batches(batches)
 
 
+def _shortlists(index: MetricIndex, queries: DataFrame, search_tree: Callable, block_size: int):
+    """What the queries find in the trees that the routing sends them to, given any `bar` column."""
+    routing = index.routing
+
+    def route(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            points = _at_least_as_wide(batch["vector"], routing.pivots)
+            bars = batch["bar"].to_numpy() if "bar" in batch.column_names else None
+            for rows, trees in routing.visits(points, batch["draw"].to_numpy(), bars):
+                offsets = run_offsets(rows)
+                going = batch.take(rows[offsets[:-1]])
+                yield [going["vec_id"], going["vector"], lists(offsets, trees.astype(np.int32))]
+
+    drawn = queries.withColumn("draw", F.xxhash64("vec_id"))
+    routed = f"vec_id long, vector array<{index.component}>, trees array<int>"
+    visits = saved(map_partitions(drawn, route, routed)).withColumn("tree", F.explode("trees"))
+    n_blocks = F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks")
+    crowds = saved(visits.groupBy("tree").agg(n_blocks))
+    block = bucket(F.col("n_blocks"), "tree", "vec_id").alias("block")
+    asking = visits.join(crowds, "tree").select("tree", block, "vec_id", "vector")
+    trees = index.entries.join(crowds, "tree").withColumn("block", each_below(F.col("n_blocks")))
+    return (
+        trees.groupBy("tree", "block")
+        .cogroup(asking.groupBy("tree", "block"))
+        .applyInArrow(search_tree, f"query_id long, vec_id long, score {index.component}")
+    )
+
+
 def search(
     index: MetricIndex,
     queries: DataFrame,
@@ -120,14 +184,15 @@ def search(
     Ties go to the smaller `vec_id`. `queries` (vec_id, embedding) are read as in `build_index`.
     With `skip_own_id`, a query never finds the vector with its own id.
     """
-    rows, seen = Steps().save(_usable(queries, index.component), n_rows=F.count("*"))
-    n_blocks = max(math.ceil(seen["n_rows"] / block_size), 1)
-    blocks = rows.withColumn("block", bucket(n_blocks, "vec_id"))
-    asking = blocks.withColumn("tree", each_below(index.n_trees)).groupBy("tree", "block")
-    trees = index.entries.withColumn("block", each_below(n_blocks)).groupBy("tree", "block")
-    shortlists = trees.cogroup(asking).applyInArrow(
-        lambda entries, block: _search_tree(k, skip_own_id, entries, block),
-        f"query_id long, vec_id long, score {index.component}",
-    )
+
+    def search_tree(entries: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_tree(k, skip_own_id, entries, block)
+
+    rows = saved(_usable(queries, index.component))
+    nearest = saved(_shortlists(index, rows, search_tree, block_size))
+    bar = F.when(F.count("*") == k, F.min("score").cast("double")).alias("bar")
+    bars = nearest.groupBy(F.col("query_id").alias("vec_id")).agg(bar)
+    barred = rows.join(bars, "vec_id", "left").fillna({"bar": -math.inf})
+    shortlists = nearest.union(_shortlists(index, barred, search_tree, block_size))
     best = top_k(shortlists, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

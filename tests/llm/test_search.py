@@ -6,9 +6,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from shelfscope.llm.mtree import MTree
+from shelfscope.llm.queries import top_inner_products
 from shelfscope.llm.search import build_index, search
-from tests.llm.corpus import with_clashes
-from tests.support import assert_rows, frame
+from tests.llm.corpus import sample_rows, with_clashes
+from tests.support import assert_rows, frame, recorded_events, rows_of, sample_dir
 
 
 def brute_force(vectors, queries, k, skip_own_id=False):
@@ -63,3 +64,31 @@ def test_doubles_and_fewer_candidates_than_asked_for(spark):
     rows = [*vectors.items(), (4, [math.nan, 1.0]), (5, [math.inf, 0.0])]
     table = frame(spark, "vec_id long, embedding array<double>", rows)
     assert_rows(search(build_index(table), table, k=10), brute_force(vectors, vectors, 10))
+
+
+def test_on_clustered_vectors_the_shuffle_grows_in_proportion(spark, tmp_path, record_property):
+    def shuffled_rows(n_clusters: int) -> int:
+        random = np.random.default_rng(n_clusters)
+        centres = random.choice([-1000, 1000], (n_clusters, 32))
+        vectors = random.permutation(np.repeat(centres, 100, axis=0))
+        vectors += random.integers(-20, 20, vectors.shape)
+        table = frame(spark, "vec_id long, embedding array<long>", enumerate(vectors.tolist()))
+        index = build_index(table, tree_size=200, page_size=32)
+        with recorded_events(spark, tmp_path / str(n_clusters)) as events:
+            found = rows_of(search(index, table.where("vec_id % 5 = 0"), k=3, block_size=50))
+        best = np.argsort(-vectors[::5] @ vectors.T, axis=1, kind="stable")[:, :3]
+        assert [vec_id for _, _, vec_id, _ in sorted(found)] == best.ravel().tolist()
+        tasks = filter(None, (event.get("Task Metrics") for event in events))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+    small, large = shuffled_rows(20), shuffled_rows(80)
+    record_property("shuffled rows", (small, large))
+    assert large < 5 * small
+
+
+def test_the_job_agrees_with_brute_force(spark):
+    rows = sample_rows("embeddings", "vec_id", "embedding")
+    vectors = {vec_id: [math.floor(64 * x) for x in vector] for vec_id, vector in rows}
+    asking = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 20 == 0}
+    expected = brute_force(vectors, asking, 20, skip_own_id=True)
+    assert_rows(top_inner_products(spark, sample_dir("sf0.01")), expected)
