@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import copy_context
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.session import temporary_settings
-from shelfscope.sources.scratch import LoopState
+from shelfscope.sources.scratch import LoopState, scratch_scope
 
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -21,6 +23,12 @@ class Steps(LoopState):
         with temporary_settings(rows.sparkSession, _DROP_SHUFFLES):
             return super().save(rows, **measures)
 
+    def run(self, spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+        """Save a step's result, and then remove the tables that the step has made on the way."""
+        outside = copy_context()
+        with scratch_scope(spark):
+            return outside.run(self.save, step())[0]
+
 
 def saved(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, into the shared checkpoint folder, and free their shuffle files."""

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.arrays import binaries, byte_parts, list_parts, lists, offsets_of
+from shelfscope.llm.arrays import binaries, byte_parts, list_parts, lists
 from shelfscope.llm.frames import Steps
 from shelfscope.llm.workers import map_partitions, with_computed
 

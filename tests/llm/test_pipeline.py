@@ -5,8 +5,17 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfscope.llm.frames import saved
 from shelfscope.llm.tables import BYTE_BPE, read_table, tokenizer_file
-from tests.llm.corpus import by_id, document_rows, edited, prose, with_clashes, write_corpus
-from tests.support import rows_of
+from shelfscope.sources.scratch import scratch_scope
+from tests.llm.corpus import (
+    by_id,
+    document_rows,
+    documents,
+    edited,
+    prose,
+    with_clashes,
+    write_corpus,
+)
+from tests.support import files_of, rows_of
 
 
 def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, tmp_path):
@@ -31,12 +40,31 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, tmp_path
     assert by_id(docs, "n_chars") == [len(texts[doc_id] or "") for doc_id in staying]
 
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
-    encoded = rows_of(corpus_pipeline.run(spark, folder))
+    with scratch_scope(spark):
+        result = corpus_pipeline.run(spark, folder)
+        table, encoded = files_of(result)[0].parent, rows_of(result)
+        assert list(table.parent.iterdir()) == [table]
     assert sorted(doc_id for doc_id, *_ in encoded) == staying
     for doc_id, token_ids, n_tokens, lossless in encoded:
         assert token_ids == tokenizer.encode(texts[doc_id] or "").ids
         assert n_tokens == len(token_ids) and lossless
 
 
+def test_empty_and_very_long_texts_and_clashing_columns_pass_every_stage(spark, tmp_path):
+    texts = [None, "", " \n", prose(1, 150), prose(2, 200_000)]
+    folder = write_corpus(
+        tmp_path,
+        documents=document_rows(enumerate(texts[:4])),
+        labels=[(doc_id, 1, 0) for doc_id in range(4)],
+        benchmark=[(0, prose(500, 25))],
+    )
+    docs = documents(spark, texts, "token_ids", "n_tokens", "lossless", "predicted")
+    *cleaned, encoded = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    assert all(by_id(rows, "text") == texts for rows in cleaned)
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
+    expected = [(n, tokenizer.encode(text or "").ids) for n, text in enumerate(texts)]
+    assert rows_of(encoded, "doc_id", "token_ids") == expected
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0

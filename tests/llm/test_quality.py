@@ -3,7 +3,13 @@ import pyarrow as pa
 import pytest
 
 from shelfscope.llm import queries
-from shelfscope.llm.quality import Training, _Features, classify, train_classifier
+from shelfscope.llm.quality import (
+    SubwordClassifier,
+    Training,
+    _Features,
+    classify,
+    train_classifier,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -79,3 +85,24 @@ def test_without_labels_every_text_scores_a_half(spark):
     docs = documents(spark, ODD_TEXTS)
     model = train_classifier(docs, frame(spark, LABELS, []))
     assert set(by_id(classify(docs, model), "score")) == {0.5}
+
+
+def random_model() -> SubwordClassifier:
+    generator = np.random.default_rng(1)
+    return SubwordClassifier(*map(generator.standard_normal, [(256, 4), (4, 2), (2,)]))
+
+
+def test_a_learning_step_follows_the_numerical_gradient():
+    rows, weights = np.array([3, 200]), np.array([0.25, 0.75])
+
+    def loss(model: SubwordClassifier) -> float:
+        logits = weights @ model.embeddings[rows] @ model.output + model.bias
+        return np.logaddexp.reduce(logits) - logits[1]
+
+    before, after = random_model(), random_model()
+    after.learn(rows, weights, label=1, rate=1.0)
+    for part, cell in [(0, (3, 0)), (0, (200, 3)), (0, (4, 0)), (1, (2, 1)), (2, 0)]:
+        nudged = random_model()
+        nudged.parameters[part][cell] += 1e-6
+        step = before.parameters[part][cell] - after.parameters[part][cell]
+        assert step == pytest.approx((loss(nudged) - loss(before)) / 1e-6, abs=1e-5)
