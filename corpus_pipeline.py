@@ -1,11 +1,14 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, mask and encode.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the corpus folder with `documents`,
-`labels` and `benchmark`. All but the last return the columns that they were given.
+`labels` and `benchmark`. All but the last return the columns that they were given, whatever their
+names. Every stage reads texts whole, however long, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,25 +30,34 @@ def _packed(docs: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, trained on the folder's labelled documents, rejects.
 
-    A null or empty text is judged by the model's bias alone.
+    A null or empty text is judged by the model's bias alone. Repeated rows share their fate.
     """
     scored = classify(_packed(docs), quality_model(spark, sf_dir))
     return scored.where("predicted = 1").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies keep that with the smallest id. Texts without words all stay."""
+    """Of exact and near copies keep that with the smallest id, and of repeated rows one.
+
+    Null and blank texts are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay. Repeated rows share their fate.
+    """
     found = find_leaks(_packed(docs), read_table(spark, sf_dir, "benchmark"))
     return found.where(F.size("leaks") == 0).select("row.*")
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data, and update `n_chars` where the text changes. A null text stays null."""
+    """Mask personal data, and update `n_chars` where the text changes.
+
+    Every row stays, repeated ones too. A null text stays null, and an empty one empty.
+    """
     masked = mask_personal_data(find_personal_data(_packed(docs)))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -55,7 +67,10 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, token_ids, n_tokens, lossless), the last saying that the ids decode to the text."""
+    """(doc_id, token_ids, n_tokens, lossless), the last saying that the ids decode to the text.
+
+    Every row gives one, repeated ones too. A null or empty text has no tokens. Other columns go.
+    """
     codec = bpe.build_codec(docs, tokenizer_file(BYTE_BPE))
     return bpe.encode_checked(docs, codec).select(
         "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "lossless"
@@ -72,8 +87,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is saved as Parquet and read by the next."""
+    """Apply the stages to `documents`. Each result is saved as Parquet and read by the next.
+
+    A stage's input and working tables are removed once its result is saved.
+    """
     docs, steps = read_table(spark, sf_dir, "documents"), Steps()
     for _, stage in STAGES:
-        docs, _ = steps.save(stage(spark, docs, sf_dir))
+        docs = steps.run(spark, partial(stage, spark, docs, sf_dir))
     return docs
