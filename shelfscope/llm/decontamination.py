@@ -131,7 +131,8 @@ class _Item:
     ):
         self.item_id, self.terms, self.answer, self.grain = item_id, terms, answer, grain
         distinct = sorted(set(terms))
-        self.weights = dict(zip(distinct, (idf[distinct] / idf[distinct].sum()).tolist()))
+        rarities = idf.take(distinct, mode="wrap")
+        self.weights = dict(zip(distinct, (rarities / rarities.sum()).tolist()))
 
     def coverage(self, terms: Sequence[int]) -> float:
         return sum(map(self.weights.get, self.weights.keys() & terms))
