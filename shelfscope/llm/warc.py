@@ -8,6 +8,7 @@ over files, so captures are assembled by joins and not by the order of records.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,7 +118,7 @@ def archive_pages(
 
     Null html is an empty payload, and a null url is `about:blank`. A null id counts as the largest.
     Rows that tie on the smallest id are all responses, and a repeated row repeats its records.
-    Other columns are ignored.
+    Other columns are ignored. A page is stored whole, however long, and no rows give no records.
     """
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
     transactions = _transaction(moment.strftime("%Y-%m-%dT%H:%M:%SZ"))
@@ -162,15 +163,18 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
-    """Add `original`, the (response, metadata) of the capture that a revisit refers to, or null."""
-    captures = saved(captures)
+    """Add `original`, the (response, metadata) of the capture that a revisit refers to, or null.
+
+    Every row is kept with its other columns, and one of that name is replaced.
+    """
+    captures, key = saved(captures.drop("original")), f"target_{uuid4().hex}"
     originals = captures.dropna(subset="capture_id").select(
-        F.col("capture_id").alias("target"), F.struct("response", "metadata").alias("original")
+        F.col("capture_id").alias(key), F.struct("response", "metadata").alias("original")
     )
     target = F.col("response.refers_to")
-    revisits = captures.where(target.isNotNull()).withColumn("target", target)
-    wanted = originals.join(revisits.select("target").distinct(), "target", "left_semi")
-    resolved = lookup(revisits, wanted.dropDuplicates(["target"]), "target", "left").drop("target")
+    revisits = captures.where(target.isNotNull()).withColumn(key, target)
+    wanted = originals.join(revisits.select(key).distinct(), key, "left_semi")
+    resolved = lookup(revisits, wanted.dropDuplicates([key]), key, "left").drop(key)
     return captures.where(target.isNull()).unionByName(resolved, allowMissingColumns=True)
 
 

@@ -1,6 +1,7 @@
 """Reading and writing WARC files (ISO 28500), one file per task and one record at a time.
 
 Tasks reach the files through Arrow, so a folder may be on a shared mount, HDFS or an object store.
+Arrow takes a store's credentials from the environment, not from Hadoop's settings.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
@@ -31,7 +33,11 @@ BLANK_LINE = b"\r\n\r\n"
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe=":/@"))
+    """Arrow knows S3 only as `s3`, where Hadoop says `s3a` or `s3n`."""
+    try:
+        return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"archives must lie where Arrow can reach them, not at {path}") from error
 
 
 def _write_archive(folder: str, prefix: str, level: int, batches: Iterator[pa.RecordBatch]):

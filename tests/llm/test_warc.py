@@ -2,14 +2,17 @@
 
 import gzip
 import zlib
+from hashlib import sha256
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
 
+from shelfscope.llm import queries, warc_files
 from shelfscope.llm.warc import archive_pages, assemble_captures, resolve_revisits
 from shelfscope.llm.warc_files import read_records
-from tests.llm.corpus import with_clashes
-from tests.support import assert_rows, frame, rows_of
+from tests.llm.corpus import by_id, sample_rows, with_clashes
+from tests.support import assert_rows, frame, rows_of, sample_dir
 
 
 def record(kind, record_id, *fields, block=b""):
@@ -81,3 +84,28 @@ def test_a_damaged_archive_fails_with_its_name(spark, tmp_path, content):
     (tmp_path / "damaged.warc").write_bytes(content)
     with pytest.raises(PythonException, match="damaged.warc"):
         read_records(spark, str(tmp_path)).collect()
+
+
+def test_revisits_are_resolved_beside_columns_of_any_name(spark):
+    ddl = "capture_id string, response struct<refers_to: string>, metadata string"
+    rows = [("a", {"refers_to": None}, "first"), ("b", {"refers_to": "a"}, "again")]
+    resolved = resolve_revisits(with_clashes(frame(spark, ddl, rows), "target", "original"))
+    assert by_id(resolved, "target", "capture_id") == ["extra", "extra"]
+    assert rows_of(resolved, "capture_id", "original.metadata") == [("a", None), ("b", "first")]
+
+
+def test_hadoop_schemes_are_translated_or_clearly_refused(monkeypatch):
+    with pytest.raises(ValueError, match="not at elsewhere://bucket"):
+        warc_files._locate("elsewhere://bucket/crawl")
+    monkeypatch.setattr(warc_files, "FileSystem", SimpleNamespace(from_uri=str))
+    assert warc_files._locate("s3a://bucket/a crawl") == "s3://bucket/a%20crawl"
+
+
+def test_the_job_agrees_with_a_plain_loop(spark):
+    expected, firsts = [], {}
+    for page_id, html in sorted(sample_rows("pages", "page_id", "html")):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), sha256(payload).hexdigest(), *kind))
+    assert_rows(queries.warc_round_trip(spark, sample_dir("sf0.01")), expected)
