@@ -91,7 +91,7 @@ def encode(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     """Add `token_ids` for the whole `text`, in place of any such column, without a shuffle.
 
     A null or empty text has no tokens. A special token's string becomes its id, and none is added.
-    Every row is kept.
+    A text is encoded whole, however long. Every row is kept, and an empty table stays empty.
     """
     return with_computed(
         docs, ["text"], lambda texts: [codec.encode(texts)], "token_ids array<int>"

@@ -284,7 +284,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Ja
     than a shingle has one shingle of them all. A null or blank text has none and links with
     nothing. A similarity equal to the threshold links. Repeated rows are copies of each other, rows
     that share an id are still judged by their own texts, and a null id never names a component.
-    Other columns are ignored.
+    Other columns are ignored. A text counts whole, however long, and no rows give no rows.
     """
     texts = docs.select("doc_id", text_key().alias("key"), "text")
     probe, steps = partial(_sizes_and_probes, settings), Steps()

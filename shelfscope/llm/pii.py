@@ -256,7 +256,7 @@ def find_personal_data(
 
     They come by kind, then by start, and count code points from 0 with the end excluded. Spans of
     different kinds may overlap. A null or empty text has none. Every row is kept, and a column of
-    that name is replaced.
+    that name is replaced. A text is searched whole, however long, and an empty table stays empty.
     """
     text = F.coalesce("text", F.lit(""))
     spans = F.concat(*(recognizer.spans(text) for recognizer in recognizers))

@@ -203,6 +203,7 @@ def classify(
 
     `predicted` is 1 from `threshold` on. A null or empty text gets the score of the bias alone.
     Every row is kept, and columns with the two names are replaced. Nothing is shuffled.
+    A text is scored whole, however long, and an empty table stays empty.
     """
     hash_bits, bias = len(model.embeddings).bit_length() - 1, model.bias
     # Averaging and the output layer are both linear, so the layer is applied to the table once.

@@ -192,7 +192,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, **sizes: int) -> DataFr
     separated by ASCII white space and compared unchanged. `sizes` are those of `find_repeats`.
 
     All occurrences go, also those within one text, and repeated rows are copies of each other. A
-    null text has no words. Every row is kept, and ids play no part.
+    null text has no words. Every row is kept, and ids play no part. A text is searched whole,
+    however long, and an empty table stays empty.
     """
     found = with_findings(docs, find_repeats(docs, min_words, **sizes))
     return with_computed(

@@ -114,7 +114,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add `n_tokens` for the whole `text`, in place of any such column, without a shuffle.
 
     A null or empty text has none. Every row is kept. Scores add up in double precision, as in the
-    tokenizers library.
+    tokenizers library. A text is counted whole, however long, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -1,8 +1,12 @@
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from shelfscope.llm import queries
+from shelfscope.llm.arrays import chain_hashes
 from shelfscope.llm.quality import (
     SubwordClassifier,
     Training,
@@ -17,6 +21,7 @@ from tests.llm.corpus import (
     documents,
     prose,
     sample_rows,
+    words_of,
     write_corpus,
 )
 from tests.support import frame, rows_of, sample_dir
@@ -106,3 +111,26 @@ def test_a_learning_step_follows_the_numerical_gradient():
         nudged.parameters[part][cell] += 1e-6
         step = before.parameters[part][cell] - after.parameters[part][cell]
         assert step == pytest.approx((loss(nudged) - loss(before)) / 1e-6, abs=1e-5)
+
+
+def test_scores_are_those_of_a_plain_loop(spark):
+    def chained(first: int, second: int) -> int:
+        return int(chain_hashes(np.array([first], np.uint64), np.array([second], np.uint64))[0])
+
+    def gram_hash(gram: str) -> int:
+        half = 1 << (len(gram) - 1).bit_length() >> 1
+        return chained(gram_hash(gram[:half]), gram_hash(gram[-half:])) if half else ord(gram)
+
+    def score(text: str | None) -> float:
+        words, parts = words_of(text), []
+        hashes = [xxh3_64_intdigest(word.encode()) for word in words]
+        for marked, own in zip((f"<{word}>" for word in words), hashes):
+            grams = [marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)]
+            parts.append(model.embeddings[[h >> 56 for h in (own, *map(gram_hash, grams))]].mean(0))
+        parts += [model.embeddings[(a != b) * chained(a, b) >> 56] for a, b in pairwise(hashes)]
+        logits = np.mean(parts or [np.zeros(4)], axis=0) @ model.output + model.bias
+        return 1 / (1 + np.exp(logits[0] - logits[1]))
+
+    model, texts = random_model(), [*ODD_TEXTS, prose(1, 50), shouted(2), stuttered(3)]
+    scores = by_id(classify(documents(spark, texts), model), "score")
+    assert scores == pytest.approx(list(map(score, texts)))
