@@ -12,6 +12,9 @@ marketplace reviews and in whatever jobs have derived from those. A purge takes
 The library never deletes a file that it has not written in the same run. Where earlier runs or
 other tools have left superseded or half-written files, step 3 stops and lists them. Their owner
 deletes them and runs the purge again.
+
+A receipt speaks for the columns in NAMING_COLUMNS. It does not cover dump text, which `redaction`
+rewrites, the lists inside nested exports, or the keys in a stream's checkpointed state.
 """
 
 from __future__ import annotations

@@ -69,6 +69,17 @@ def _parent(path: str) -> str:
     return path.rpartition("/")[0]
 
 
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring the rows of one product or customer into one file, if the table is searched by them.
+
+    Spark splits a partition that is too large for a file, with all the keys that share it, and
+    needs no sample as it would for ranges.
+    """
+    if len(table.key) > 1 and table.key[:1] in table.lookups:
+        return table.conform(rows).hint("rebalance", table.key[0])
+    return rows
+
+
 @dataclass(frozen=True)
 class Written:
     """What one write put into a table: its folders, and their rows as read back."""
@@ -240,13 +251,14 @@ class Warehouse:
                 folder.keep_only(names_in[folder.path])
             elif folder.path not in listed:
                 folder.remove()
+                self._own_folders.remove(folder)
 
     def reclaim(self) -> None:
         """Delete the files that this object has written and that its version no longer lists.
 
         Readers of earlier versions, and copies that share those files, lose them.
         """
-        self._remove_unused(self._own_folders)
+        self._remove_unused(list(self._own_folders))
 
     def leftovers(self) -> list[str]:
         """The files and folders under `root` that no table lists: superseded or unfinished ones."""
@@ -309,9 +321,12 @@ class Warehouse:
     def write(
         self, *, append: Rows | None = None, replace: Rows | None = None
     ) -> dict[Table, Written]:
-        """Append to some tables and replace others, side by side and in one change."""
+        """Append to some tables and replace others, side by side and in one change.
+
+        Rows that replace a table are written in the partitions that the caller has chosen.
+        """
         append, replace = append or {}, replace or {}
-        rows = {**append, **replace}
+        rows = {**{table: _gathered(table, append[table]) for table in append}, **replace}
         with self.change():
             written = concurrently(self.spark, lambda table: self._save(table, rows[table]), rows)
             for table, result in written.items():
@@ -327,7 +342,7 @@ class Warehouse:
         gone = broken_up.union(paths)
         kept = [path for path in (*current, *sorted(files)) if path not in gone]
         with self.change():
-            self._set_paths(table, kept + self._save(table, rows).paths)
+            self._set_paths(table, kept + self._save(table, _gathered(table, rows)).paths)
 
     def revise(self, revisions: Mapping[Table, Revision]) -> dict[Table, int]:
         """Change some tables at once, and return how many rows have left each.

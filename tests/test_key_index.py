@@ -11,10 +11,29 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfscope.loading import compaction, merge, removal
+from shelfscope.plans import loads
+from shelfscope.plans.sql import statements
+from shelfscope.session import concurrently
 from shelfscope.sources import key_index
 from shelfscope.sources.warehouse import UNINDEXED_BYTES_SETTING, Revision, Warehouse
-from shelfscope.tables import PRODUCT, REMOVAL_REQUESTS, REVIEW, REVIEW_FEED, REVIEWER
-from tests.support import arrow_table, assert_rows, files_of, frame, rows_of, write_tables
+from shelfscope.tables import (
+    PRODUCT,
+    REMOVAL_REQUESTS,
+    REVIEW,
+    REVIEW_FEED,
+    REVIEWER,
+    WAREHOUSE_TABLES,
+)
+from tests.awkward import awkward_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    files_of,
+    frame,
+    rows_of,
+    write_tables,
+)
 
 DAY, NOW = date(2025, 1, 1), datetime(2025, 1, 2)
 ROWS_PER_FILE = 100
@@ -151,3 +170,28 @@ def test_the_index_follows_revisions_compaction_and_moves(
     assert_finds(Warehouse(spark, str(moved)), 2)
     latest = json.loads(max(moved.glob("_versions/*.json")).read_text())
     assert len(latest["indexes"]["review"]) == 1
+
+
+def test_an_append_gathers_each_product_but_splits_a_hot_one(spark, tmp_path, configure):
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    configure({f"spark.sql.adaptive.{size}": "64k" for size in sizes})
+    reviews = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'HOT', 'P' || id % 500)", "id", f"DATE '{DAY}'", "5", "0", "0"
+    )
+    written = Warehouse(spark, str(tmp_path)).write(append={REVIEW: reviews.toDF(*REVIEW.columns)})
+    places = written[REVIEW].rows.select("asin", "_metadata.file_name").distinct()
+    n_files = dict(rows_of(places.groupBy("asin").count()))
+    # One of the eight shuffle partitions is the hot product's, and is split as a whole.
+    assert n_files["HOT"] > 2 and list(n_files.values()).count(1) > 400
+
+
+def test_jobs_agree_with_their_sql_on_many_indexed_files(spark, tmp_path, configure):
+    def compare(job):
+        assert_matches_sql(job(spark, folder), statements()[job.__name__], folder)
+
+    folder = write_tables(tmp_path, **awkward_tables())
+    warehouse = Warehouse(spark, folder)
+    configure({UNINDEXED_BYTES_SETTING: "0", "spark.sql.files.maxRecordsPerFile": "20"})
+    warehouse.write(replace={table: warehouse.read(table) for table in WAREHOUSE_TABLES})
+    jobs = "append_if_absent upsert_reviews upsert_products cascade_delete load_review".split()
+    concurrently(spark, compare, [getattr(loads, name) for name in jobs])
