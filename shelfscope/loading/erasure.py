@@ -60,7 +60,8 @@ _TARGET = ["target_kind", "target_key"]
 
 
 def _naming_columns(table: Table) -> dict[str, str]:
-    return {column: kind for column, kind in NAMING_COLUMNS.items() if column in table.columns}
+    texts = [column for column, data_type in table.columns.items() if data_type == "string"]
+    return {column: kind for column, kind in NAMING_COLUMNS.items() if column in texts}
 
 
 def _naming_tables(warehouse: Warehouse) -> list[Table]:

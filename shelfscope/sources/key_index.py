@@ -5,7 +5,7 @@ and a column of filters for each of the table's `lookups`. Both building and pro
 that shuffle no key.
 
 An index can only rule files out. It knows a file by name, size and modification time, and a file
-that it does not know is always read. A missing or outdated index therefore costs time, never rows.
+that it does not know is always read. A partial or outdated index therefore costs time, never rows.
 """
 
 from __future__ import annotations

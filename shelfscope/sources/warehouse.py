@@ -69,6 +69,11 @@ def _parent(path: str) -> str:
     return path.rpartition("/")[0]
 
 
+def _folders_above(paths: Iterable[str]) -> set[str]:
+    parents = {f"{_parent(path)}/" for path in paths}
+    return {path[:end] for path in parents for end in range(len(path)) if path[end] == "/"}
+
+
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     """Bring the rows of one product or customer into one file, if the table is searched by them.
 
@@ -264,7 +269,7 @@ class Warehouse:
         """The files and folders under `root` that no table lists: superseded or unfinished ones."""
         entries = (entry for name in self.table_names() for entry in self._entries(name))
         current = self._listed_paths().union(map(self._absolute, entries))
-        holders = {path[:end] for path in current for end in range(len(path)) if path[end] == "/"}
+        holders = _folders_above(current)
 
         def unlisted(folder: str) -> Iterator[str]:
             for name in Folder(self.spark, folder).names():
@@ -337,7 +342,7 @@ class Warehouse:
     def rewrite(self, table: Table, paths: Collection[str], rows: DataFrame) -> None:
         """Put `rows` in the place of some of a table's folders or files."""
         current = self.paths(table)
-        broken_up = set(map(_parent, paths)).intersection(current)
+        broken_up = _folders_above(paths).intersection(current)
         files = map(_plain, read_files(self.spark, table, sorted(broken_up)).inputFiles())
         gone = broken_up.union(paths)
         kept = [path for path in (*current, *sorted(files)) if path not in gone]

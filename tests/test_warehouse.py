@@ -9,7 +9,7 @@ from shelfscope.errors import MissingTableError, WarehouseWriteError
 from shelfscope.sources.scratch import LoopState, materialize, scratch_scope, shared_root
 from shelfscope.sources.warehouse import Revision, Warehouse
 from shelfscope.tables import PRODUCT_GROUP, REVIEWER
-from tests.support import assert_rows, files_of, frame, write_tables
+from tests.support import assert_rows, files_of, frame, rows_of, write_tables
 
 
 def customers(spark, *names):
@@ -54,6 +54,14 @@ def test_a_change_removes_the_files_that_it_supersedes_itself(spark, root, confi
     assert_rows(spark.read.parquet(f"{root}/reviewer/*"), [("published",), ("staying",)])
 
 
+def test_a_table_in_partition_folders_can_be_revised(spark, tmp_path):
+    rows = frame(spark, "customer_id string, year int", [("a", 1), ("b", 1), ("c", 2)])
+    rows.write.partitionBy("year").parquet(str(tmp_path / "reviewer.parquet"))
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.revise({REVIEWER: Revision([*customers(spark, "a").values()])})
+    assert rows_of(warehouse.read(REVIEWER), "customer_id") == [("b",), ("c",)]
+
+
 def test_the_slower_of_two_writers_fails(spark, root):
     faster, slower = Warehouse(spark, root), Warehouse(spark, root)
     faster.write(append=customers(spark, "first"))
