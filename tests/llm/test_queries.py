@@ -11,6 +11,9 @@ WITH_SQL = {
     queries.substring_dedup: sql.SUBSTRING_DEDUP,
     queries.top_inner_products: sql.TOP_INNER_PRODUCTS,
     queries.warc_round_trip: sql.WARC_ROUND_TRIP,
+    queries.vector_codes: sql.VECTOR_CODES,
+    queries.minhash_components: sql.MINHASH_COMPONENTS,
+    queries.spelling_variants: sql.SPELLING_VARIANTS,
 }
 PER_DOCUMENT = [
     queries.quality_scores,
@@ -19,7 +22,6 @@ PER_DOCUMENT = [
     queries.jaccard_components,
     queries.personal_data,
     queries.benchmark_leaks,
-    queries.minhash_components,
 ]
 TEXTS = [*enumerate(ODD_TEXTS), *[(8, prose(1, 40))] * 2, (8, prose(2, 40)), (None, prose(3, 40))]
 
@@ -33,7 +35,7 @@ def awkward(spark, tmp_path_factory):
         documents=document_rows(TEXTS),
         labels=[(8, 1, None), (None, 0, 0), (3, None, 0)],
         benchmark=[(1, prose(1, 40)), (None, None)],
-        embeddings=[(10 * i, vector, None) for i, vector in enumerate(vectors * 2)],
+        embeddings=[(10 * i, v and v * 8, i % 3 or None) for i, v in enumerate(vectors * 2)],
         pages=[(9 - i, None, html) for i, html in [*enumerate(pages), (4, pages[4]), (6, pages[6])]]
         + [(None, "http://a.example/", pages[4])],
     )
@@ -53,8 +55,7 @@ def test_null_and_repeated_ids_still_give_one_row_each(spark, awkward):
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
-    folder = write_corpus(tmp_path)
-    jobs = [*WITH_SQL, *PER_DOCUMENT, queries.page_texts, queries.vector_codes]
+    folder, jobs = write_corpus(tmp_path), [*WITH_SQL, *PER_DOCUMENT, queries.page_texts]
     counts = concurrently(spark, lambda job: job(spark, folder).toArrow().num_rows, jobs)
     assert set(counts.values()) == {0}
 
