@@ -100,7 +100,7 @@ def merge_appends(warehouse: Warehouse, tables: Iterable[Table]) -> None:
     )
 
 
-def _paths_holding(warehouse: Warehouse, table: Table, asins: DataFrame) -> list[str]:
+def _paths_in_range(warehouse: Warehouse, table: Table, asins: DataFrame) -> list[str]:
     """The compacted files whose ranges hold one of `asins`, and all that was written since."""
     paths = warehouse.paths(table)
     if not warehouse.has(FILE_RANGES):
@@ -121,8 +121,12 @@ def _paths_holding(warehouse: Warehouse, table: Table, asins: DataFrame) -> list
     return sorted(wanted) + [path for path in paths if not lies_in(path, compacted)]
 
 
+def _paths_holding(warehouse: Warehouse, table: Table, asins: DataFrame) -> list[str]:
+    return warehouse.narrowed(table, _paths_in_range(warehouse, table, asins), asins)
+
+
 def read_product(warehouse: Warehouse, table: Table, asin: str) -> DataFrame:
-    """One product's rows of a table, from the files that the last compaction does not rule out."""
+    """One product's rows of a table, from the files that neither ranges nor index rule out."""
     wanted = warehouse.spark.range(1, numPartitions=1).select(F.lit(asin).alias("asin"))
     rows = read_files(warehouse.spark, table, _paths_holding(warehouse, table, wanted))
     return rows.where(F.col("asin") == asin)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfscope.errors import DumpWriteError
 from shelfscope.ingest.lines import line_chunk
 from shelfscope.operators.joins import matching
+from shelfscope.session import concurrently
 from shelfscope.sources.dump_files import file_table
 from shelfscope.sources.folders import Folder, FreshFolder
 
@@ -39,14 +40,17 @@ def _deliver(lines: DataFrame, names: dict[int, str], codec: str, output: Folder
     """Readers skip the drafts, as the name of their folder starts with an underscore."""
     spark = lines.sparkSession
     drafts = FreshFolder(spark, output.path, "_drafts")
+
+    def hand_over(file_id: int) -> None:
+        if part := drafts.last_match(f"file_id={file_id}/part-*"):
+            drafts.hand_over(f"file_id={file_id}/{part}", output, names[file_id])
+        else:
+            output.create_bytes(names[file_id], b"")
+
     try:
         own = matching(lines, file_table(spark, "name", names), ["file_id"])
         _write_files(own, drafts.path, codec)
-        for file_id, name in names.items():
-            if part := drafts.last_match(f"file_id={file_id}/part-*"):
-                drafts.hand_over(f"file_id={file_id}/{part}", output, name)
-            else:
-                output.create_bytes(name, b"")
+        concurrently(spark, hand_over, names)
     finally:
         drafts.remove()
 

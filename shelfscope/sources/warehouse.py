@@ -176,10 +176,14 @@ class Warehouse:
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
+    def narrowed(self, table: Table, paths: list[str], keys: DataFrame) -> list[str]:
+        """Those of a table's `paths`, or of the files in them, that can hold one of the `keys`."""
+        return files_that_may_hold(table, paths, list(self._indexes(table.name)), keys)
+
     def _candidates(self, table: Table, *lists: DataFrame) -> list[str]:
-        paths, indexes, files = self.paths(table), list(self._indexes(table.name)), set()
+        paths, files = self.paths(table), set()
         for keys in lists:
-            narrowed = files_that_may_hold(table, paths, indexes, keys)
+            narrowed = self.narrowed(table, paths, keys)
             if narrowed == paths:
                 return paths
             files.update(narrowed)

@@ -98,6 +98,7 @@ def test_a_batch_opens_the_same_files_at_ten_times_the_size(spark, warehouse, in
         assert len(files_of(warehouse.read(REVIEW))) == n_files + 1
         assert len(files_of(warehouse.read_candidates(REVIEW, batch))) == 2
         assert rows_of(warehouse.find(REVIEW, batch), "asin") == [("P1",), ("P399",)]
+        assert len(files_of(compaction.read_product(warehouse, REVIEW, "P1"))) == 1
 
 
 def test_an_append_opens_no_file_without_one_of_its_keys(spark, warehouse):
