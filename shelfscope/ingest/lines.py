@@ -124,10 +124,10 @@ def last_of_record(kind: str) -> Column:
     return F.last(kind, True).over(whole_record())
 
 
-def typed_review() -> Column:
-    """The review on a classified line; null for any other line, or if the date is impossible."""
+def review_of(fields: Column) -> Column:
+    """The review in the five fields that `classified` leaves; null if the date is impossible."""
     day, customer, *numbers = (
-        F.substring_index(F.substring_index("text", " ", nth), " ", -1) for nth in range(1, 6)
+        F.substring_index(F.substring_index(fields, " ", nth), " ", -1) for nth in range(1, 6)
     )
     review_date = day.try_cast("date")
     review = F.struct(
@@ -135,8 +135,12 @@ def typed_review() -> Column:
         customer.alias("customer_id"),
         *(number.try_cast("bigint").alias(name) for number, name in zip(numbers, REVIEW_VALUES)),
     )
-    is_possible = F.year(review_date) >= date.min.year
-    return F.when(is_kind("review") & is_possible, review).alias("review")
+    return F.when(F.year(review_date) >= date.min.year, review)
+
+
+def typed_review() -> Column:
+    """The review on a classified line; null for any other line."""
+    return F.when(is_kind("review"), review_of(F.col("text"))).alias("review")
 
 
 def review_rows(entries: DataFrame) -> DataFrame:

@@ -112,13 +112,15 @@ def read_records(
     opens: Column,
     items: Mapping[str, Column],
     prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    parse: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
 ) -> DataFrame:
     """One row per record of a dump folder: file_id, record_no, and a list for each of the `items`.
 
     `opens` and the `items` are computed for each line, from `line_text` and whatever columns
     `prepare` adds row by row. A record runs from an opening line, or from the start of its file, to
     the next opening line. Its lists hold its lines' non-null values in file order. Records without
-    any are left out, and `record_no` counts the others from 1 in each file.
+    any are left out, and `record_no` counts the others from 1 in each file. `parse` may convert the
+    lists' elements, one by one, before the pieces are shuffled.
 
     The result is lazy. Compute it inside `dump_files.reading` to get DumpReadError for a file that
     is not UTF-8.
@@ -140,9 +142,10 @@ def read_records(
         "is_border boolean, is_filled boolean",
         *(f"`{name}` array<{kind}>" for name, kind in lines.select(*items).dtypes),
     ]
+    pieces = parse(lines.mapInArrow(_gather, ", ".join(columns)))
     stitched = (F.flatten(f"pieces.{name}").alias(name) for name in items)
     return (
-        _numbered(_in_lanes(lines.mapInArrow(_gather, ", ".join(columns)), items))
+        _numbered(_in_lanes(pieces, items))
         .where(F.col("is_filled") & F.isnotnull("content"))
         .groupBy("file", "lane", "record_no")
         .agg(F.sort_array(F.collect_list("content")).alias("pieces"))

@@ -26,6 +26,7 @@ from shelfscope.ingest.lines import (
     pieces_of_record,
     place_in_records,
     record_pieces,
+    review_of,
     review_rows,
     typed_review,
     with_every_chunk,
@@ -100,15 +101,21 @@ def _fields(last: Callable[[str], Column]) -> list[Column]:
     ]
 
 
-def _content(review_counts: Column) -> list[Column]:
-    """The `links` or `path` that a line holds, or its `review` where that counts."""
-    text = F.col("text")
+def _links(text: Column) -> Column:
     n_links = F.least(capture_number(text, SYNTAX["similar"].pattern), F.length(text)).cast("int")
-    nodes = F.arrays_zip(capture_all(text, NODE, 1), capture_all(text, NODE, 2))
+    return F.slice(words(text), 3, n_links)
+
+
+def _path(text: Column) -> Column:
+    return F.arrays_zip(capture_all(text, NODE, 1), capture_all(text, NODE, 2)).try_cast(PATH_TYPE)
+
+
+def _content() -> list[Column]:
+    """The `links`, `path` or `review` that a line holds."""
     return [
-        F.when(is_kind("similar"), F.slice(words(text), 3, n_links)).alias("links"),
-        F.when(is_kind("path"), nodes.try_cast(PATH_TYPE)).alias("path"),
-        F.when(review_counts, typed_review()).alias("review"),
+        F.when(is_kind("similar"), _links(F.col("text"))).alias("links"),
+        F.when(is_kind("path"), _path(F.col("text"))).alias("path"),
+        F.when(F.col("in_reviews"), typed_review()).alias("review"),
     ]
 
 
@@ -180,48 +187,52 @@ def parse_classified(lines: DataFrame, content: Sequence[str] = CONTENT) -> Pars
         F.struct(*PRODUCT_FIELDS).alias("product"),
     )
     entries = place_in_records(wanted, pieces, "in_reviews").select(
-        *DUMP_ORDER, "kind", "record.*", "product", *_content(F.col("in_reviews"))
+        *DUMP_ORDER, "kind", "record.*", "product", *_content()
     )
     return ParsedDump(entries.where(F.isnotnull("asin") & ~is_kind(*SECTIONS)))
 
 
+def _parsed_lists(pieces: DataFrame) -> DataFrame:
+    """Turn gathered lines into values. An entry is a review line, or the name of a section."""
+
+    def entry(text: Column) -> Column:
+        section = F.when(text.isin(*SECTIONS), text == "reviews").alias("in_reviews")
+        return F.struct(section, review_of(text).alias("review"))
+
+    parsers = {"similar": _links, "path": _path, "entries": entry}
+    return pieces.withColumns({name: F.transform(name, parsers[name]) for name in parsers})
+
+
 def _reviews_in_sections(entries: Column) -> Column:
-    """From a record's reviews and section marks, in order: the reviews below an opening mark."""
+    """Of a record's entries, the reviews between a `reviews:` line and the next section."""
     marks = F.transform(entries, lambda entry, at: F.when(entry["in_reviews"].isNotNull(), at + 1))
     starts = F.array_compact(marks)
 
     def section(start: Column, end: Column) -> Column:
         length = F.coalesce(end, F.size(entries) + 1) - start - 1
         is_open = F.element_at(entries, start)["in_reviews"]
-        return F.slice(entries, start + 1, F.when(is_open, length).otherwise(0))
+        return F.slice(entries, start + 1, F.when(is_open, length).otherwise(0))["review"]
 
-    return F.flatten(F.zip_with(starts, F.slice(starts, 2, F.size(entries)), section))["review"]
+    sections = F.zip_with(starts, F.slice(starts, 2, F.size(entries)), section)
+    return F.array_compact(F.flatten(sections))
 
 
 def nested_products(spark: SparkSession, folder: str) -> DataFrame:
     """One row per product record of a dump folder, with lists of its links, paths and reviews.
 
-    Lines are parsed as they are read, so only their values are gathered and shuffled.
+    Lines are parsed by the tasks that read them, also those of a record that spans many splits.
     """
-    is_entry = F.isnotnull("in_reviews") | F.isnotnull("review")
-
-    def parsed(lines: DataFrame) -> DataFrame:
-        known = classify(lines).withColumn("text", F.coalesce("header", "content"))
-        marked = known.withColumn("in_reviews", _review_section())
-        return marked.select("*", *_content(review_counts=F.lit(True)))
-
-    items = {
-        **{kind: F.when(is_kind(kind), F.col("text")) for kind in FIELDS},
-        **{name: F.col(name) for name in ("links", "path")},
-        "entries": F.when(is_entry, F.struct("in_reviews", "review")),
-    }
+    kinds = (*FIELDS, "similar", "path")
+    items = {kind: F.when(is_kind(kind), F.col("line_text")) for kind in kinds}
+    entry = F.when(is_kind("review"), F.col("content")).when(is_kind(*SECTIONS), F.col("kind"))
+    items["entries"] = entry
     return (
-        read_records(spark, folder, is_kind("id"), items, parsed)
+        read_records(spark, folder, is_kind("id"), items, classify, _parsed_lists)
         .where((F.size("id") > 0) & (F.size("asin") > 0))
         .select(
             "file_id",
             *_fields(lambda kind: F.try_element_at(kind, F.lit(-1))),
-            F.flatten("links").alias("similar_asins"),
+            F.flatten("similar").alias("similar_asins"),
             F.col("path").alias("category_paths"),
             _reviews_in_sections(F.col("entries")).alias("reviews"),
         )
