@@ -9,8 +9,9 @@
 4. Only the sets of surviving pairs fetch their texts. Those pairs are verified on the real words,
    unless they are connected already.
 5. Steps 3 and 4 run once more between the tiles of a block, for the sets that are not yet in the
-   block's main component. A huge group of near copies therefore costs linear work, and no bucket
-   is ever capped.
+   block's main component. Sets with too many shingles of their own to link do not meet either. A
+   huge group of near copies, or of texts from one template, therefore costs linear work, and no
+   bucket is ever capped.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from shelfscope.graph.components import smallest_connected
 from shelfscope.llm.arrays import (
     binaries,
     byte_parts,
+    lists,
     offsets_of,
     owners_of,
     ranges,
@@ -76,7 +78,10 @@ class NearCopies:
 
 
 class ExactSets:
-    """The shingle sets of some texts. Shingles are numbered by their words, not hashed."""
+    """The shingle sets of some texts. Shingles are numbered by their words, not hashed.
+
+    `n_shared` counts those of a set's shingles that any other of these sets has too.
+    """
 
     def __init__(self, texts: pa.Array, width: int):
         words = Words.split(pc.ascii_lower(texts))
@@ -93,6 +98,8 @@ class ExactSets:
         self._offsets, self._shingles = run_offsets(cells >> 32), cells & 0xFFFFFFFF
         self._is_held = np.zeros(numbers.max() + 1, bool)
         self.sizes = np.diff(self._offsets)
+        is_shared = (np.bincount(self._shingles) > 1)[self._shingles]
+        self.n_shared = np.add.reduceat(is_shared, self._offsets[:-1], dtype=np.int64)
 
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
         """How many shingles one set shares with each of some others."""
@@ -128,8 +135,8 @@ class _Tiles:
             starts, counts = self._first_partners[first:last], self._n_partners[first:last]
             yield np.stack([np.repeat(np.arange(first, last), counts), ranges(starts, counts)])
 
-    def survivors(self, matters: Callable = lambda pairs: True) -> Iterator[np.ndarray]:
-        """The unconnected candidates that pass the Bayesian test, in portions.
+    def survivors(self, matters: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+        """The unconnected candidates that matter and pass the Bayesian test, in portions.
 
         A pair can share many blocks. It is left to that of its first equal band, unless it holds
         the hub, through which the tiles of a block connect.
@@ -153,17 +160,24 @@ def _screen(hashing: MinHashing, rows: pa.RecordBatch, tasks: np.ndarray):
 
 def _verify(hashing: MinHashing, rows: pa.RecordBatch, tasks: np.ndarray):
     """Confirmed links, each of which joins two components: those labelled `low` and `high`."""
-    tiles, sets = _Tiles(hashing, rows, tasks), ExactSets(rows["text"], hashing.shingle_words)
-    ids, labels, links = tiles.ids, tiles.labels, []
-    share, whole = hashing.threshold.as_integer_ratio()
-    for pairs in tiles.survivors():
+    tiles, links = _Tiles(hashing, rows, tasks), []
+    ids, labels, (share, whole) = tiles.ids, tiles.labels, hashing.threshold.as_integer_ratio()
+    _, firsts, numbers = np.unique(ids, return_index=True, return_inverse=True)
+    sets = ExactSets(rows["text"].take(firsts), hashing.shingle_words)
+    sizes, n_shared = sets.sizes[numbers], sets.n_shared[numbers]
+
+    def can_link(pairs: np.ndarray) -> np.ndarray:
+        """Texts from one template may be too close for signatures, but fail on their own words."""
+        return (whole + share) * np.minimum(*n_shared[pairs]) >= share * np.add(*sizes[pairs])
+
+    for pairs in tiles.survivors(can_link):
         for first, last in pairwise(run_offsets(pairs[0])):
             one, others = pairs[0, first], pairs[1, first:last]
             others = others[labels[others] != labels[one]]
             if not len(others):
                 continue
-            n_common = sets.overlaps(one, others)
-            n_union = sets.sizes[one] + sets.sizes[others] - n_common
+            n_common = sets.overlaps(numbers[one], numbers[others])
+            n_union = sizes[one] + sizes[others] - n_common
             for at in np.flatnonzero(whole * n_common >= share * n_union):
                 low, high = sorted((labels[one], labels[others[at]]))
                 if low < high:
@@ -203,26 +217,77 @@ def _within_tiles(members: DataFrame, cut_blocks: DataFrame) -> DataFrame:
     return tiled.withColumns({"low_tile": tiled.tile, "high_tile": tiled.tile, "label": set_id})
 
 
-def _across_tiles(labelled: DataFrame, tiling: Tiling) -> DataFrame:
-    """Tile anew: the *loose* sets, outside the block's main component, then meet all others."""
-    weight, n_loose, n_main = F.col("weight"), F.col("n_loose"), F.col("n_main")
+def _without_loners(members: DataFrame, texts: DataFrame, hashing: MinHashing) -> DataFrame:
+    """Judge sets by their shingles that none of the other `texts` has.
+
+    A set with too many of them links with nothing and is left out. With about half as many it
+    `is_distant`, and cannot link with another such set.
+    """
+
+    def hashed(batch: pa.Array) -> list[pa.Array]:
+        return [lists(*shingle_sets(batch, hashing.shingle_words))]
+
+    share, whole = hashing.threshold.as_integer_ratio()
+    size = F.min("size").cast("long")
+    n_shared = size - F.count("*")
+    reaches = saved(
+        with_computed(texts, ["text"], hashed, "shingles array<long>")
+        .select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("set_id").alias("set_id"), F.min("size").alias("size"))
+        .where("n = 1")
+        .groupBy("set_id")
+        .agg(
+            (whole * n_shared < share * size).alias("is_loner"),
+            ((whole + share) * n_shared < 2 * share * size).alias("is_distant"),
+        )
+        .where("is_distant")
+    )
+    judged = members.join(reaches, "set_id", "left").fillna(False)
+    return judged.where("NOT is_loner").drop("is_loner")
+
+
+def _across_tiles(members: DataFrame, tiling: Tiling) -> DataFrame:
+    """Tile anew: first the *loose* sets, then the distant ones, then the block's main component.
+
+    Loose tiles meet all tiles. The others meet all but those of their own kind.
+    """
+    weight, distant = F.col("weight"), F.col("distant")
+    n_loose, n_distant, n_main = map(F.col, ("n_loose", "n_distant", "n_main"))
+    main = F.max(F.struct(weight, "label", distant))
+    other_distant = F.sum(distant) - main["distant"]
     blocks = saved(
-        labelled.groupBy("block", "label")
-        .agg(F.sum(weight).alias("weight"))
+        members.groupBy("block", "label")
+        .agg(
+            F.sum(weight).alias("weight"),
+            F.sum(F.when(F.col("is_distant"), weight).otherwise(0)).alias("distant"),
+        )
         .groupBy("block")
         .agg(
-            F.max_by("label", F.struct(weight, "label")).alias("main"),
-            tiling.n_tiles(F.max(weight)).alias("n_main"),
-            tiling.n_tiles(F.sum(weight) - F.max(weight)).alias("n_loose"),
+            main["label"].alias("main"),
+            tiling.n_tiles(main["weight"]).alias("n_main"),
+            tiling.n_tiles(other_distant).alias("n_distant"),
+            tiling.n_tiles(F.sum(weight) - main["weight"] - other_distant).alias("n_loose"),
+            F.bool_and(distant == weight).alias("all_distant"),
         )
-        .where(n_loose > 0)
+        .where("NOT all_distant")
+    )
+
+    def by_kind(in_main: Column, if_distant: Column, if_loose: Column | int) -> Column:
+        is_main, is_distant = F.col("label") == F.col("main"), F.col("is_distant")
+        return F.when(is_main, in_main).when(is_distant, if_distant).otherwise(if_loose)
+
+    first, n_skipped = by_kind(n_loose + n_distant, n_loose, 0), by_kind(n_main, n_distant, 0)
+    tile = first + bucket(by_kind(n_main, n_distant, n_loose), "set_id")
+    nth, n_partners = F.col("nth"), n_loose + n_distant + n_main - n_skipped
+    partner = nth + F.when(nth >= first, n_skipped).otherwise(0)
+    paired = members.join(blocks, "block").where(n_partners > 0)
+    return paired.withColumn("nth", each_below(n_partners)).select(
+        *members.drop("is_distant").columns,
+        tile.alias("tile"),
+        F.least(tile, partner).alias("low_tile"),
+        F.greatest(tile, partner).alias("high_tile"),
     )
-    is_loose = F.col("label") != F.col("main")
-    tile = F.when(is_loose, bucket(n_loose, "set_id")).otherwise(n_loose + bucket(n_main, "set_id"))
-    partner = each_below(n_loose + F.when(is_loose, n_main).otherwise(0))
-    paired = labelled.join(blocks, "block").select("*", tile.alias("tile"), partner.alias("other"))
-    low, high = F.least("tile", "other"), F.greatest("tile", "other")
-    return paired.select(*labelled.columns, "tile", low.alias("low_tile"), high.alias("high_tile"))
 
 
 def _first_rows(rows: DataFrame, sets: DataFrame) -> DataFrame:
@@ -263,13 +328,22 @@ def _connect(
     cut_blocks, seen = Steps().save(sizes.where("n_tiles > 1"), n_cut=F.count("*"))
     links, _ = _links(_within_tiles(members, cut_blocks), texts, hashing)
     stars = smallest_connected(links.select("low", "high"))
-    if seen["n_cut"]:
-        labelled = saved(_with_label(members.join(cut_blocks, "block", "left_semi"), stars))
-        more, n_more = _links(_across_tiles(labelled, tiling), texts, hashing)
-        if n_more:
-            links = links.union(more)
-            stars = smallest_connected(stars.union(more.select("low", "high")))
-    return links, stars
+    if not seen["n_cut"]:
+        return links, stars
+
+    labelled = saved(_with_label(members.join(cut_blocks, "block", "left_semi"), stars))
+    spans = labelled.groupBy("block").agg((F.min("label") < F.max("label")).alias("is_divided"))
+    divided, seen = Steps().save(
+        lookup(labelled, spans.where("is_divided"), "block", "left_semi"), n_rows=F.count("*")
+    )
+    if not seen["n_rows"]:
+        return links, stars
+    texts = saved(_first_rows(texts, divided).join(sets.select("key", "set_id"), "key"))
+    tasks = _across_tiles(_without_loners(divided, texts, hashing), tiling)
+    more, n_more = _links(tasks, texts.drop("set_id"), hashing)
+    if not n_more:
+        return links, stars
+    return links.union(more), smallest_connected(stars.union(more.select("low", "high")))
 
 
 def _named_links(links: DataFrame, sets: DataFrame) -> DataFrame:

@@ -126,7 +126,9 @@ def test_components_are_those_of_all_pairs(spark, configure, tiling):
         assert 5 * n_common >= 4 * n_union
 
 
-def test_a_large_group_costs_linear_work(spark, monkeypatch):
+@pytest.fixture
+def task_rows(monkeypatch) -> list[int]:
+    """How many rows each pass sends to its tasks."""
     n_rows, links = [], near_copies._links
 
     def counting(tasks, *others):
@@ -134,10 +136,36 @@ def test_a_large_group_costs_linear_work(spark, monkeypatch):
         return links(tasks, *others)
 
     monkeypatch.setattr(near_copies, "_links", counting)
+    return n_rows
+
+
+def test_a_large_group_costs_linear_work(spark, task_rows):
     texts = [edited(prose(1, 200), seed, 1) for seed in range(2000)]
     members = find_near_copies(documents(spark, texts), PAIRS, SMALL_TILES).members
     assert set(rows_of(members, "component_id")) == {(0,)}
-    assert sum(n_rows) < 12 * len(texts)
+    assert sum(task_rows) < 12 * len(texts)
+
+
+def test_near_misses_from_one_template_never_meet_across_tiles(spark, task_rows):
+    texts = [f"{prose(1, 85)} {prose(seed, 15)}" for seed in range(100, 1100)]
+    members = find_near_copies(documents(spark, texts), PAIRS, SMALL_TILES).members
+    assert set(rows_of(members, "kept")) == {(True,)} and task_rows[1] == 0
+
+
+def test_across_tiles_each_pair_that_may_link_meets_once(spark):
+    sets = [(7, n, 100 * (n < 30) or n, n % 2 == 0, SMALL_TILES.n_bytes // 8) for n in range(70)]
+    ddl = "block long, set_id long, label long, is_distant boolean, weight int"
+    tasks = near_copies._across_tiles(frame(spark, ddl, sets), SMALL_TILES)
+    rows = sorted(rows_of(tasks, "low_tile", "high_tile", "set_id", "tile"))
+    met = [
+        (one[2], other[2])
+        for one, other in combinations(rows, 2)
+        if one[:2] == other[:2] == tuple(sorted((one[3], other[3])))
+    ]
+    may_link = (pair for pair in combinations(sets, 2) if not (pair[0][3] and pair[1][3]))
+    needed = {(one[1], other[1]) for one, other in may_link if one[2] != other[2]}
+    assert len(set(met)) == len(met) and needed <= set(met)
+    assert not any(other < 30 or (one >= 30 and one % 2 == other % 2 == 0) for one, other in met)
 
 
 def test_null_and_repeated_ids(spark):
