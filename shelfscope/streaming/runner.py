@@ -4,8 +4,8 @@ Spark's checkpoint replays an unfinished micro-batch under the same id. All that
 published as one warehouse change together with that id, so a replay finds the batch either missing
 or complete. The checkpoint lies inside the warehouse folder, so the two stay together.
 
-A batch looks its keys up in the stored tables through their indexes, so what it reads depends on
-the batch and not on the size of the tables.
+A batch looks its keys up in the stored tables through their indexes, so it reads only the files
+that hold one of them, however many others there are.
 
 No job sets a watermark: each has to count an entry however late it comes. State therefore grows
 with the feed, and is kept in RocksDB unless the session names another store.

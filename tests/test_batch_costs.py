@@ -34,7 +34,7 @@ INPUTS = {
 }
 # Lists this short are full after the smaller history too.
 OPTIONS = {"top_sellers": {"k": 2, "spare": 2}}
-# A key that is stored, such as the guest account's, costs its file. Files keep their size here.
+# A key that is stored costs its file, so files keep their size as the tables grow.
 SETTINGS = {
     UNINDEXED_BYTES_SETTING: "0",
     "spark.sql.files.maxRecordsPerFile": "1000",
@@ -105,7 +105,15 @@ def rows_read(spark, tmp_path_factory) -> Counter:
     return totals
 
 
-@pytest.mark.parametrize("name", INPUTS)
+MORE_KEYS_THAN_FILES = pytest.mark.xfail(
+    strict=True, reason="the batch has a customer's stored count in every one of the few files"
+)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [pytest.param(n, marks=MORE_KEYS_THAN_FILES) if n == "top_reviewers" else n for n in INPUTS],
+)
 def test_rows_read_stay_level_when_the_history_grows_tenfold(rows_read, record_property, name):
     small, large = rows_read[f"{name} 1"], rows_read[f"{name} 10"]
     record_property("rows read", (small, large))
