@@ -14,6 +14,7 @@ from shelfscope.sources.folders import patterns_for
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.sources.warehouse import Revision, Warehouse
 from shelfscope.streaming.current_rows import CurrentRows
+from shelfscope.streaming.leaders import Leaders
 from shelfscope.streaming.runner import Pace, first_arrivals, run_stream
 from shelfscope.tables import (
     CATEGORY,
@@ -42,11 +43,7 @@ DAILY_RATINGS = Table(
 LATEST_CRAWLS = CurrentRows(
     "latest_crawl", {**PRODUCT_FEED.columns, "salesrank": "int"}, key=("asin",)
 )
-REVIEW_COUNTS = CurrentRows(
-    "review_count",
-    {"group_name": "string", "customer_id": "string", "num_reviews": "bigint"},
-    key=("group_name", "customer_id"),
-)
+MOST_ACTIVE = Leaders("review_count", "group_name", "customer_id", "num_reviews")
 PLACE_COLUMNS = {"group_name": "string", "place": "int"}
 TOP_SELLERS = Table(
     "top_seller",
@@ -163,26 +160,22 @@ def stream_top_sellers(
 
 
 def stream_top_reviewers(
-    warehouse: Warehouse, review_dir: str, pace: Pace = Pace(), k: int = 10
+    warehouse: Warehouse, review_dir: str, pace: Pace = Pace(), k: int = 10, spare: int = 200
 ) -> DataFrame:
     """The `k` most active customers of each group, over the stored and the arriving reviews.
 
-    Counts only rise, so each new list is drawn from the old one and the customers of the batch.
+    Counts only rise, so each new list is drawn from the old one, its `spare` runners-up and the
+    customers of the batch. A group's stored counts are read only if a newcomer may have got in.
     """
-    name = "top_reviewers"
+    name = "most_active"
 
     def count(reviews: DataFrame) -> None:
         products = warehouse.find(PRODUCT, reviews.select("asin").distinct())
         grouped = grouped_reviews(reviews, products, warehouse.read(PRODUCT_GROUP))
-        counts = materialize(catalogue.reviews_per_customer(grouped))
-        contenders = (
-            union_all([REVIEW_COUNTS.add(warehouse, counts), warehouse.read(TOP_REVIEWERS)])
-            .groupBy("group_name", "customer_id")
-            .agg(F.max("num_reviews").alias("num_reviews"))
-        )
-        warehouse.write(replace={TOP_REVIEWERS: catalogue.most_active(contenders, k=k)})
+        lists = MOST_ACTIVE.add(warehouse, catalogue.reviews_per_customer(grouped), k, spare)
+        warehouse.write(replace={TOP_REVIEWERS: lists})
 
-    warehouse.create_missing([REVIEW_COUNTS.table, TOP_REVIEWERS])
+    warehouse.create_missing([*MOST_ACTIVE.tables, TOP_REVIEWERS])
     warehouse.index(PRODUCT)
     keys = first_arrivals(_stored_and_new(warehouse, name, review_dir, pace), REVIEW_KEY)
     run_stream(warehouse, name, keys, count, pace)

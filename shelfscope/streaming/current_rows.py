@@ -36,14 +36,14 @@ class CurrentRows:
         stamped = {**columns, "revision": "bigint", "removed": "boolean"}
         self.table = Table(name, stamped, key, lookups=lookups or [key])
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.table.key, [F.desc("revision")])
 
     def read(self, warehouse: Warehouse, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match `only`, whose columns are part of the key."""
         rows = warehouse.read(self.table) if only is None else warehouse.find(self.table, only)
         if len(warehouse.paths(self.table)) > 1:
-            rows = self._latest(rows)
+            rows = self._current(rows)
         return rows.where(~F.col("removed")).select(self.columns)
 
     def _fold(self, warehouse: Warehouse) -> None:
@@ -51,7 +51,7 @@ class CurrentRows:
         sizes, first = [Folder(warehouse.spark, path).usage()[1] for path in paths], len(paths) - 2
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
-        rows = self._latest(read_files(warehouse.spark, self.table, paths[first:]))
+        rows = self._current(read_files(warehouse.spark, self.table, paths[first:]))
         # A removal has to stay as long as an older folder may hold the row.
         warehouse.rewrite(self.table, paths[first:], rows if first else rows.where("NOT removed"))
 
@@ -65,9 +65,11 @@ class CurrentRows:
             written = warehouse.write(append={self.table: revised})[self.table]
         return written.rows.where(~F.col("removed")).select(self.columns)
 
-    def add(self, warehouse: Warehouse, amounts: DataFrame) -> DataFrame:
-        """Add `amounts` to the stored values of their keys, and return the new totals."""
-        key = self.table.key
-        stored = self.read(warehouse, only=amounts.select(*key))
-        totals = sums(*(name for name in self.columns if name not in key))
-        return self.update(warehouse, union_all([stored, amounts]).groupBy(*key).agg(*totals))
+
+class RunningTotals(CurrentRows):
+    """Rows whose values add up. An update holds amounts to add, so it needs no stored row."""
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        totals = sums(*(name for name in self.columns if name not in self.table.key))
+        summed = rows.groupBy(*self.table.key).agg(*totals, F.max("revision").alias("revision"))
+        return summed.withColumn("removed", F.lit(False))
