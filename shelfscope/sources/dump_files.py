@@ -7,9 +7,10 @@ its block plus the lines of the blocks before it, so numbering needs no shuffle
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import takewhile
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfscope.errors import DumpReadError, WarehouseWriteError
-from shelfscope.sources.folders import list_files
+from shelfscope.sources.folders import Folder, list_files
 from shelfscope.sources.scratch import materialize_measuring
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import DUMP_LINES
@@ -111,25 +112,48 @@ def numbered_files(spark: SparkSession, folder: str) -> DataFrame:
     return F.broadcast(files) if len(uris) < MAX_BROADCAST_BLOCKS else files
 
 
-def continue_file_ids(arrivals: Mapping[str, int], last_id: int | None) -> dict[int, str]:
-    """Ids for files that arrive at the given times, the same however they are cut into batches.
+def arrivals_in_batch(folder: str, scanned: Iterable[str], logged: DataFrame) -> list[str]:
+    """The files that a batch of a watched folder accounts for, as URIs in order of arrival.
+
+    These are the `scanned` ones and some empty ones, which give no line and show only in a listing.
+    An empty file is due once each file before it is in the batch or `logged` by its file_name.
+    """
+    spark, scanned = logged.sparkSession, set(scanned)
+    listing = spark.read.format("binaryFile").load(str(folder))
+    arrival = F.unix_millis("modificationTime")
+    times = dict(listing.where("length > 0").select("_metadata.file_path", arrival).collect())
+    empty = {uri.replace(":///", ":/", 1) for uri in listing.inputFiles()} - times.keys()
+    done = set(logged.select("file_name").toArrow()[0].to_pylist()) if empty else set()
+    empty = {uri for uri in empty if _file_name(uri) not in done}
+    times |= {uri: Folder(spark, unquote(uri)).modified_at() for uri in empty}
+
+    waiting = scanned.union(uri for uri in times if _file_name(uri) not in done)
+    in_order = sorted(waiting, key=lambda uri: (times.get(uri, 0), _natural_order(uri)))
+    due = scanned.union(takewhile(lambda uri: uri in scanned or uri in empty, in_order))
+    return [uri for uri in in_order if uri in due]
+
+
+def continue_file_ids(arrivals: Iterable[str], last_id: int | None) -> dict[int, str]:
+    """Ids for files that arrive in the given order, the same however they are cut into batches.
 
     A file takes the only number in its name if that exceeds the last id, and else the next id.
     """
     ids = {}
-    for uri in sorted(arrivals, key=lambda uri: (arrivals[uri], _natural_order(uri))):
+    for uri in arrivals:
         numbers = [int(number) for number in NUMBER_IN_NAME.findall(_file_name(uri))]
         lowest = -(2**63) if last_id is None else last_id + 1
         is_own = len(numbers) == 1 and lowest <= numbers[0] < 2**63
         last_id = numbers[0] if is_own else (last_id or 0) + 1
-        ids[last_id] = uri.replace(":///", ":/", 1)
+        ids[last_id] = uri
     return ids
 
 
 def number_lines(
-    scan: DataFrame, uris: dict[int, str] | None = None, classify: Classifier | None = None
+    scan: DataFrame,
+    identify: Callable[[list[str]], dict[int, str]] = assign_file_ids,
+    classify: Classifier | None = None,
 ) -> DumpFiles:
-    """Number the lines of `scan_text` within their files, whose ids `uris` may prescribe.
+    """Number the lines of `scan_text` within their files, to whose URIs `identify` gives ids.
 
     The files are read once, as a second scan could cut them into other blocks. With `classify`,
     only what it makes of the lines is saved, and not their text.
@@ -145,7 +169,7 @@ def number_lines(
         undecodable=F.collect_set(F.when(~F.col("is_valid"), F.col("file_path"))),
         last_task=F.max(F.spark_partition_id()),
     )
-    uris, undecodable = uris or assign_file_ids(seen["uris"]), set(seen["undecodable"])
+    uris, undecodable = identify(seen["uris"]), set(seen["undecodable"])
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     blocks = (
         saved.groupBy(block)

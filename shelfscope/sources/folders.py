@@ -53,6 +53,10 @@ class Folder:
         summary = self._files.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
+    def modified_at(self) -> int:
+        """When the path was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name in the folder that fits a glob pattern."""
         in_name_order = self._files.globStatus(self._child(pattern))

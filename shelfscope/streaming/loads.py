@@ -14,6 +14,7 @@ from shelfscope.loading.merge import admit_reviews
 from shelfscope.operators.joins import in_range_of, lookup, matching, union_all
 from shelfscope.sources.dump_files import (
     DumpFiles,
+    arrivals_in_batch,
     continue_file_ids,
     file_table,
     number_lines,
@@ -21,7 +22,7 @@ from shelfscope.sources.dump_files import (
 )
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
-from shelfscope.streaming.runner import Pace, batch_files, run_stream, unlogged
+from shelfscope.streaming.runner import Pace, run_stream, unlogged
 from shelfscope.tables import (
     BY_ENTRY,
     PRODUCT,
@@ -69,10 +70,13 @@ def stream_dump_load(warehouse: Warehouse, dump_dir: str, pace: Pace = Pace()) -
     Ids go on from those in the log, and an empty file is logged as loaded.
     """
 
-    def number(batch: DataFrame, batch_id: int) -> DumpFiles:
-        last_id = warehouse.read(FILE_LOG).agg(F.max("file_id")).first()[0]
-        arrivals = batch_files(warehouse, "dump_load", batch_id)
-        return number_lines(batch, continue_file_ids(arrivals, last_id), lenient.classify)
+    def identify(scanned: list[str]) -> dict[int, str]:
+        log = warehouse.read(FILE_LOG)
+        last_id = log.agg(F.max("file_id")).first()[0]
+        return continue_file_ids(arrivals_in_batch(dump_dir, scanned, log), last_id)
+
+    def number(batch: DataFrame) -> DumpFiles:
+        return number_lines(batch, identify, lenient.classify)
 
     def load(files: DumpFiles) -> None:
         result = load_batch(warehouse, prepare_batch(files), links_within_file=True)

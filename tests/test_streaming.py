@@ -131,6 +131,17 @@ def test_dated_and_empty_dump_files_give_one_log_in_any_batches(spark, tmp_path,
     assert rows_of(log, "file_id", "file_name", "loaded", "n_products") == expected
 
 
+def test_empty_dump_files_are_logged_once_and_in_turn_across_outages(tmp_path, run_with_outages):
+    texts = {"a 100%.txt": "", "b.txt": "", "c.txt": TEXT, "d.txt": "", "e.txt": ""}
+    (tmp_path / "dumps").mkdir()
+    for name, text in (texts | {"_SUCCESS": ""}).items():
+        (tmp_path / "dumps" / name).write_text(text)
+    folder = in_name_order(tmp_path / "dumps")
+    log = run_with_outages(loads.stream_dump_load, folder, files_per_batch=2)
+    expected = list(zip(range(100, 105), texts, [0, 0, 4, 0, 0]))
+    assert rows_of(log, "file_id", "file_name", "n_products") == expected
+
+
 @pytest.mark.parametrize("job", [boards.stream_top_reviewers, boards.stream_category_usefulness])
 def test_later_batches_do_not_read_the_stored_reviews(spark, root, feed, job):
     folder, pace = feed(REVIEW_FEED), Pace(state_partitions=2)
