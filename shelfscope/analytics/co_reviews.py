@@ -7,27 +7,33 @@ reductions remove the ways in which that happens, before the remaining small bas
 - Busy accounts, however many, are never paired. A product's *crowd* is the set of those that
   reviewed it. Distinct crowds are compared tile by tile in one matrix product, and only each
   crowd's best partners leave the task.
+
+Two crowds with two accounts in common share one that is the busiest in neither. A crowd therefore
+visits only the tiles in which one of its *rarer* accounts occurs, and tiles gather the crowds that
+begin with the same rarer account. An account that has reviewed everything brings nothing together.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.joins import absent, lookup, matching
+from shelfscope.functions.means import quotient
+from shelfscope.operators.joins import absent, lookup
 from shelfscope.operators.pairs import TILE_SIZE, both_ways, tiled_pairs
 from shelfscope.operators.ranking import top_k
+from shelfscope.operators.running import number_rows, total, with_running
 from shelfscope.operators.sets import equal_sets
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.views import audiences
 
 MIN_SHARED = 2
 CROWDS_PER_TILE = 2048
+# So many of the busiest accounts have a bit of their own in a product's mask.
+MASK_BITS = 64
 
 
 def _copies(audience: DataFrame, k: int) -> DataFrame:
@@ -50,6 +56,61 @@ def _pair_counts(audience: DataFrame) -> DataFrame:
     return pairs.groupBy("low", "high").agg(F.count("*").alias("n_shared"))
 
 
+def _crowds(audience: DataFrame, busy: DataFrame) -> DataFrame:
+    """(asin, crowd, mask, rest), with the accounts numbered from 0, about the busiest first.
+
+    `mask` has the bits of the first MASK_BITS accounts, and in `rest` all others share theirs.
+    """
+    level, draw = -F.floor(2 * F.log2("count")), F.pmod(F.xxhash64("customer_id"), F.lit(64))
+    sorted_into = busy.withColumn("lot", 64 * level + draw)
+    numbered = number_rows(sorted_into, "nth", chunk=F.col("lot"), order=["lot", "customer_id"])
+    account = (F.col("nth") - 1).cast("int")
+
+    def bits(applies: Column) -> Column:
+        own = F.call_function("shiftleft", F.lit(1).cast("long"), account % MASK_BITS)
+        return F.bit_or(F.when(applies, own).otherwise(0))
+
+    return (
+        audience.join(materialize(numbered.select("customer_id", "nth")), "customer_id")
+        .groupBy("asin")
+        .agg(
+            F.sort_array(F.collect_list(account)).alias("crowd"),
+            bits(account < MASK_BITS).alias("mask"),
+            bits(account >= MASK_BITS).alias("rest"),
+        )
+    )
+
+
+def _tiled(products: DataFrame) -> DataFrame:
+    """Add `tile`. Crowds lie side by side by their first rarer account, and are cut by count."""
+    anchored = products.withColumn("anchor", F.col("crowd")[MIN_SHARED - 1])
+    stretches = with_running(
+        anchored.groupBy("anchor").count(),
+        {"end": total(F.col("count"))},
+        chunk=quotient(F.col("anchor"), CROWDS_PER_TILE),
+        order=["anchor"],
+    )
+    position = F.col("end") - 1 - F.pmod(F.xxhash64("asin"), "count")
+    tile = quotient(position, CROWDS_PER_TILE).alias("tile")
+    return lookup(anchored, stretches, "anchor").select(*products.columns, tile)
+
+
+def _meetings(asking: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both as (asin, crowd, tile, party). A tile's visitors come in parties of its own size."""
+    rarer = F.explode(F.slice("crowd", MIN_SHARED, F.size("crowd"))).alias("account")
+    homes = offered.select("tile", rarer).distinct()
+    routes = asking.select("asin", rarer).join(homes, "account")
+    visits = materialize(routes.select("asin", "tile").distinct())
+    parties = visits.groupBy("tile").agg(F.ceil(F.count("*") / CROWDS_PER_TILE).alias("n_parties"))
+    own = F.pmod(F.xxhash64("tile", "asin"), "n_parties")
+    every = F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1))
+    visitors = visits.join(asking.select("asin", "crowd"), "asin")
+    return tuple(
+        lookup(rows, parties, "tile").select("asin", "crowd", "tile", party.alias("party"))
+        for rows, party in ((visitors, own), (offered, every))
+    )
+
+
 def _partners_by_crowd(crowds: DataFrame, k: int) -> DataFrame:
     """(asin, other_asin, n_shared) for the partners that can be listed on busy accounts alone.
 
@@ -84,19 +145,13 @@ def _partners_by_crowd(crowds: DataFrame, k: int) -> DataFrame:
             }
         )
 
-    foremost, seen = materialize_measuring(
-        top_k(crowds.where(F.size("crowd") >= MIN_SHARED), ["crowd"], ["asin"], k + 1),
-        n=F.count("*"),
-    )
-    n_tiles = max(math.ceil(seen["n"] / CROWDS_PER_TILE), 1)
-    own = F.pmod(F.xxhash64("asin"), F.lit(n_tiles)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))
+    crowds = crowds.select("asin", "crowd").where(F.size("crowd") >= MIN_SHARED)
+    foremost = materialize(_tiled(materialize(top_k(crowds, ["crowd"], ["asin"], k + 1))))
     firsts = foremost.where(F.col("place") == 1)
-    asking = firsts.select("asin", "crowd", own.alias("row"), every.alias("column"))
-    offered = foremost.select("asin", "crowd", every, own).toDF(*asking.columns)
+    asking, offered = _meetings(firsts, foremost)
     partners = (
-        asking.groupBy("row", "column")
-        .cogroup(offered.groupBy("row", "column"))
+        asking.groupBy("tile", "party")
+        .cogroup(offered.toDF(*asking.columns).groupBy("tile", "party"))
         .applyInArrow(best_in_tile, "first string, other_asin string, n_shared bigint")
     )
     best = top_k(partners, ["first"], [F.desc("n_shared"), "other_asin"], k + 1)
@@ -108,6 +163,41 @@ def _partners_by_crowd(crowds: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _with_busy_accounts(pairs: DataFrame, crowds: DataFrame, n_busy: int) -> DataFrame:
+    """Add the busy accounts that both ends have to (low, high, n_shared); keep those with enough.
+
+    Masks settle a pair unless its ends may share an account without a bit of its own. Only then
+    are the crowds fetched, the smaller one first, so that the larger is never shuffled with a pair.
+    """
+
+    def common(bits: str) -> Column:
+        return F.zeroifnull(F.bit_count(F.col(f"low_{bits}").bitwiseAND(F.col(f"high_{bits}"))))
+
+    n_shared, facts = F.col("n_shared"), crowds.select("asin", "mask", "rest", F.size("crowd"))
+    for end in ("low", "high"):
+        pairs = pairs.join(facts.toDF(end, f"{end}_mask", f"{end}_rest", f"{end}_n"), end, "left")
+    pairs = pairs.withColumn("n_shared", n_shared + common("mask"))
+    if n_busy <= MASK_BITS:
+        return pairs.select("low", "high", "n_shared").where(n_shared >= MIN_SHARED)
+
+    in_order, is_open = F.col("low_n") <= F.col("high_n"), F.col("is_open")
+    pairs = materialize(
+        pairs.select(
+            F.when(in_order, F.col("low")).otherwise(F.col("high")).alias("low"),
+            F.when(in_order, F.col("high")).otherwise(F.col("low")).alias("high"),
+            n_shared,
+            (common("rest") > 0).alias("is_open"),
+        ).where(is_open | (n_shared >= MIN_SHARED))
+    )
+    others = crowds.select("asin", F.filter("crowd", lambda account: account >= MASK_BITS))
+    opened = pairs.where(is_open)
+    for end in ("low", "high"):
+        opened = opened.join(others.toDF(end, f"{end}_crowd"), end)
+    n_others = F.size(F.array_intersect("high_crowd", "low_crowd"))
+    counted = opened.select("low", "high", (n_shared + n_others).alias("n_shared"))
+    return pairs.where(~is_open).drop("is_open").union(counted).where(n_shared >= MIN_SHARED)
+
+
 def _candidates(audience: DataFrame, busy_from: int, k: int) -> DataFrame:
     """(asin, other_asin, n_shared) with exact counts, including every pair that can be listed."""
     enough, account = F.col("n_shared") >= MIN_SHARED, ["customer_id"]
@@ -117,15 +207,10 @@ def _candidates(audience: DataFrame, busy_from: int, k: int) -> DataFrame:
     if not seen["n"]:
         return both_ways(_pair_counts(audience).where(enough), "asin", "other_asin")
 
-    crowd = F.sort_array(F.collect_list("customer_id")).alias("crowd")
-    crowds = materialize(matching(audience, busy, account).groupBy("asin").agg(crowd))
-    paired = _pair_counts(absent(audience, busy, account))
-    for end in ("low", "high"):
-        paired = paired.join(crowds.toDF(end, f"{end}_crowd"), end, "left")
-    n_busy = F.zeroifnull(F.array_size(F.array_intersect("low_crowd", "high_crowd")))
-    paired = paired.select("low", "high", (F.col("n_shared") + n_busy).alias("n_shared"))
+    crowds = materialize(_crowds(audience, busy))
+    paired = _with_busy_accounts(_pair_counts(absent(audience, busy, account)), crowds, seen["n"])
     return (
-        both_ways(paired.where(enough), "asin", "other_asin")
+        both_ways(paired, "asin", "other_asin")
         .unionByName(_partners_by_crowd(crowds, k))
         .groupBy("asin", "other_asin")
         .agg(F.max("n_shared").alias("n_shared"))

@@ -10,7 +10,7 @@ from shelfscope.analytics.co_reviews import co_reviewed_products
 from shelfscope.plans.sql import statements
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import PRODUCT_SIMILAR, REVIEW
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import assert_matches_sql, frame, rows_of, write_tables
 
 DAY = date(2020, 1, 1)
 
@@ -62,3 +62,15 @@ def test_over_a_hundred_busy_accounts_with_different_products(spark, tmp_path, m
     inputs = Warehouse(spark, folder).read_all(REVIEW, PRODUCT_SIMILAR)
     result = co_reviewed_products(*inputs, busy_from=50)
     assert_matches_sql(result, statements()["co_reviewed_products"], folder)
+
+
+def test_a_crowd_visits_no_more_tiles_when_unrelated_ones_are_added(spark, monkeypatch):
+    """Account 0 has reviewed everything, and each niche of 40 products has six of its own."""
+    monkeypatch.setattr(co_reviews, "CROWDS_PER_TILE", 50)
+    random = Random(8)
+    for n_products in (400, 4000):
+        niches = (range(1 + n // 40 * 6, 7 + n // 40 * 6) for n in range(n_products))
+        rows = [(f"P{n}", [0, *sorted(random.sample(own, 3))]) for n, own in enumerate(niches)]
+        products = co_reviews._tiled(frame(spark, "asin string, crowd array<int>", rows))
+        visitors, _ = co_reviews._meetings(products, products)
+        assert n_products <= visitors.count() <= 2 * n_products
