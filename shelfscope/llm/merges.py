@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+from array import array
+from functools import cached_property
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +20,9 @@ _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))
 }
 _NO_MERGE = np.iinfo(np.uint32).max
+_NO_SYMBOL = -1
+# A word of more bytes is merged through a queue. The ids are the same either way.
+LONG_WORD = 256
 
 
 def _require_plain_byte_level(spec: dict) -> None:
@@ -70,12 +76,64 @@ class MergeRules:
         possible = (ranks >= 0) & (following > places) & (owners[places] == owners[following])
         return np.where(possible, ranks, _NO_MERGE).astype(np.uint32)
 
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
+    def _merge_queued(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids of one word, whose symbols form a linked list and whose pairs wait by rank.
+
+        A merge makes only pairs of later ranks, so each rank is visited once.
+        """
+        rank_of, width, length = self._rank_of, len(self.tokens), len(symbols)
+        ids = array("i", symbols.astype(np.intc).tobytes())
+        before, after = array("i", range(-1, length)), array("i", range(1, length + 1))
+        waiting, ranks = {}, []
+
+        def rank_at(place: int) -> int | None:
+            if place < 0 or ids[place] == _NO_SYMBOL or after[place] == length:
+                return None
+            return rank_of.get(ids[place] * width + ids[after[place]])
+
+        def offer(place: int) -> None:
+            if (rank := rank_at(place)) is None:
+                return
+            if rank not in waiting:
+                waiting[rank] = array("i")
+                heappush(ranks, rank)
+            waiting[rank].append(place)
+
+        for place in range(length):
+            offer(place)
+        while ranks:
+            rank = heappop(ranks)
+            merged = int(self._merged[rank])
+            for place in sorted(waiting.pop(rank)):
+                if rank_at(place) == rank:
+                    gone = after[place]
+                    ids[place], ids[gone] = merged, _NO_SYMBOL
+                    after[place], before[after[gone]] = after[gone], place
+                    offer(before[place])
+                    offer(place)
+        left = np.frombuffer(ids, np.intc)
+        return left[left != _NO_SYMBOL]
+
     def encode(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word. A step applies every word's best merge, from left to right."""
+        """The ids of each word. A step applies every word's best merge, from left to right.
+
+        That scans a word once for each distinct merge, so long words are set aside first.
+        """
         offsets, data = byte_parts(words)
         ids, owners = self._byte_ids[data], owners_of(offsets).astype(np.int32)
-        ranks = self._ranks(ids, owners, np.arange(len(ids)))
         done_ids, done_owners = [ids[:0]], [owners[:0]]
+        is_long = np.diff(offsets) > LONG_WORD
+        for word in np.flatnonzero(is_long):
+            done_ids.append(self._merge_queued(ids[offsets[word] : offsets[word + 1]]))
+            done_owners.append(np.full(len(done_ids[-1]), word, np.int32))
+        in_short_word = ~is_long[owners]
+        ids, owners = ids[in_short_word], owners[in_short_word]
+
+        ranks = self._ranks(ids, owners, np.arange(len(ids)))
         while len(ids):
             borders = run_offsets(owners)
             best = np.repeat(np.minimum.reduceat(ranks, borders[:-1]), np.diff(borders))

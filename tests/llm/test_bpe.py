@@ -1,6 +1,8 @@
 import struct
 from functools import cache
 from hashlib import sha256
+from random import Random
+from string import ascii_letters, digits
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 
 from shelfscope.llm import bpe, queries
 from shelfscope.llm.lexicon import Lexicon, compile_lexicon
-from shelfscope.llm.merges import MergeRules
+from shelfscope.llm.merges import LONG_WORD, MergeRules
 from shelfscope.llm.tables import BYTE_BPE, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows
 from tests.support import assert_rows, frame, rows_of, sample_dir
@@ -61,6 +63,15 @@ def test_odd_and_very_long_texts_make_the_round_trip(spark, codec):
     assert all(by_id(bpe.encode_checked(documents(spark, texts), codec), "lossless"))
 
 
+@pytest.mark.parametrize("letters", [ascii_letters, digits, "acgt", "a", "-=", "éß語"])
+def test_long_words_among_short_ones_get_the_ids_of_the_library(letters):
+    random, lengths = Random(0), [3, 60_000, 0, LONG_WORD, LONG_WORD + 1, LONG_WORD + 2, 9]
+    words = ["".join(random.choices(letters, k=length)) for length in lengths]
+    rules = MergeRules(tokenizer_file(BYTE_BPE))
+    ids = rules.encode(pa.array([word.encode() for word in ["unused", *words]])[1:])
+    assert ids.to_pylist() == [library_ids(word) for word in words]
+
+
 def test_broken_ids_decode_as_in_the_library(spark, codec):
     half_a_character = library_ids("🙂")[:1]
     rows = [(0, None), (1, [64, None, -5, 10**6, 65]), (2, half_a_character)]
