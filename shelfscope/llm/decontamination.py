@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.arrays import byte_parts, lists, offsets_of
+from shelfscope.llm.arrays import byte_parts, lists, offsets_of, ranges
 from shelfscope.llm.frames import Steps, bucket, saved, text_key, with_findings
 from shelfscope.llm.latent import (
     OTHER,
@@ -52,6 +52,10 @@ MAX_VOCABULARY_BYTES = 64 << 20
 # A character of a script that is written without spaces, and about how many of them make a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 _CHARACTERS_PER_WORD = 3
+# Apostrophes and invisible characters stand within words. Anything else but letters and digits
+# divides them, and so does a line break or tab that JSON or source code has escaped.
+_WITHIN_WORDS = r"['’\p{Cf}]+"
+_BETWEEN_WORDS = r"\\[nrt]|[^\pL\pN\pM]"
 
 
 @dataclass(frozen=True)
@@ -88,14 +92,16 @@ def _spaced(texts: pa.Array) -> pa.Array:
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    """Words in lower case without punctuation. The vocabulary may list one several times."""
-    words = Words.split(_spaced(texts))
-    plain = pc.utf8_lower(words.vocabulary)
+    """Words in lower case. Each distinct chunk between ASCII blanks is cut into its words once."""
+    chunks = Words.split(_spaced(texts))
+    plain = pc.utf8_lower(chunks.vocabulary)
     marked = pc.invert(pc.utf8_is_alnum(plain))
-    cleaned = pc.replace_substring_regex(plain.filter(marked), r"[^\pL\pN\pM]+", "")
-    plain = pc.replace_with_mask(plain, marked, cleaned)
-    keep = (pc.binary_length(plain).to_numpy() > 0)[words.codes]
-    return Words(plain, words.codes[keep], offsets_of(keep)[words.offsets])
+    cleaned = pc.replace_substring_regex(plain.filter(marked), _WITHIN_WORDS, "")
+    cleaned = pc.replace_substring_regex(cleaned, _BETWEEN_WORDS, " ")
+    words = Words.split(pc.replace_with_mask(plain, marked, cleaned))
+    lengths = words.lengths[chunks.codes]
+    codes = words.codes[ranges(words.offsets[chunks.codes], lengths)]
+    return Words(words.vocabulary, codes, offsets_of(lengths)[chunks.offsets])
 
 
 def _terms(vocabulary: pa.Array, texts: pa.Array) -> pa.ListArray:
@@ -291,10 +297,11 @@ def find_leaks(
 ) -> DataFrame:
     """Add `leaks`: the (item_id, kind, cosine, lcs_share) of each item found in `text`, by item.
 
-    `benchmark` has item_id, text and optionally answer. Case and punctuation are ignored, so an
-    item without a letter or digit is never found. Every other item is, however short: take a common
-    phrase out of the benchmark unless every text with it is to count. Repeated items count once,
-    and a null item id is reported as it is.
+    `benchmark` has item_id, text and optionally answer. Case is ignored and punctuation only
+    divides words, so an item is found inside JSON, CSV or markup too, and one without a letter or
+    digit never. Every other item is, however short: take a common phrase out of the benchmark
+    unless every text with it is to count. Repeated items count once, and a null item id is reported
+    as it is.
 
     Null and empty texts hold no item, and a long text is searched whole, passage by passage. Every
     row of `docs` is kept, repeated ones too, and a column named `leaks` is replaced. With an empty

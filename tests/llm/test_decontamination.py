@@ -223,6 +223,26 @@ def test_short_items_and_items_without_spaces_are_found(spark):
     assert [[leak["item_id"] for leak in own] for own in leaks] == expected
 
 
+def test_items_are_found_where_only_punctuation_or_other_blanks_set_them_off(spark):
+    items = ["Who wrote the Iliad?", "What's the well-known name of H2O?"]
+    # Made-up leaks, in the formats in which benchmarks are passed around.
+    cases = {
+        '{"question":"Who wrote the Iliad?","answer":"Homer"}': [0],
+        "17,Who wrote the Iliad?,Homer": [0],
+        "<td>Who wrote the Iliad?</td>": [0],
+        r"prompt='Answer this:\nWho wrote\tthe Iliad?\nA:'": [0],
+        "Who\u00a0wrote\u2003the Il\u00adiad": [0],
+        "Q:What’s the well known name of H2O?A:water": [1],
+        "whats the well\u2011known name of h2o": [1],
+        "Who wrote the Iliads?": [],
+        "Who rewrote the Iliad?": [],
+    }
+    texts = [f"{prose(n, 60 + n)} {case} {prose(99, 80)}" for n, case in enumerate(cases)]
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+    leaks = by_id(find_leaks(documents(spark, texts), benchmark), "leaks")
+    assert [[leak["item_id"] for leak in own] for own in leaks] == list(cases.values())
+
+
 def test_retrieval_finds_what_judging_every_pair_finds_at_any_shard_size(spark, record_property):
     """Every third word of the planted items is replaced, so that only the cosine can find them."""
     hosts, texts = (text.split() for (text,) in sample_rows("documents", "text")), []
