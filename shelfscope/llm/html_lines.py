@@ -18,7 +18,8 @@ from typing import NamedTuple
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LANDMARKS = frozenset("article main".split())
-CONTAINERS = LANDMARKS | frozenset("div table".split())
+LISTS, TABLE_PARTS = frozenset("ol ul".split()), frozenset("table td".split())
+CONTAINERS = LANDMARKS | LISTS | TABLE_PARTS | {"div"}
 CLOSED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
 FURNITURE_BLOCKS = frozenset("aside dialog footer form header menu nav".split())
 CODE = frozenset("code pre".split())
@@ -51,19 +52,27 @@ class Mark(Enum):
     """What its markup says about a box."""
 
     NONE = auto()
-    # An article's own header, or an id such as "related-work" that may just as well name a topic.
+    # The header of the site, of an article, of a section or of a table.
+    HEADER = auto()
+    # A section's id such as "related-work", which may just as well name a topic.
     DOUBTFUL = auto()
+    # Furniture by its id alone, which may also have been made from a heading.
+    NAMED = auto()
     FURNITURE = auto()
 
 
 class Line(NamedTuple):
-    """`n_tags` counts the tags since the last line, and `heading` is a heading's level or 0."""
+    """`n_tags` counts the tags since the last line, and `heading` is a heading's level or 0.
+
+    A line `has_words` if it has a letter outside its links.
+    """
 
     text: str
     n_link_chars: int
     n_tags: int
     box: int
     heading: int
+    has_words: bool
 
 
 class Box(NamedTuple):
@@ -72,14 +81,13 @@ class Box(NamedTuple):
     parent: int = PAGE
     tag: str = ""
     mark: Mark = Mark.NONE
-    has_id: bool = False
+    id: str = ""
 
 
 class _Element(NamedTuple):
     tag: str = ""
     box: int = PAGE
     heading: int = 0
-    in_link: bool = False
     is_unread: bool = False
 
 
@@ -94,25 +102,36 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.boxes = [Box()]
-        self._classed_boxes: dict[tuple[Box, str], int] = {}
+        self._classed_boxes: dict[tuple[Box, str, bool], int] = {}
         self._open = [_Element()]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._holder: _Element | None = None
         self._n_link_chars = self._n_tags = 0
+        self._has_words = False
+        self._link_line: int | None = None
 
     def _end_line(self) -> None:
         if holder := self._holder:
             text, setting = " ".join("".join(self._parts).split()), (holder.box, holder.heading)
-            self.lines.append(Line(text, self._n_link_chars, self._n_tags, *setting))
-            self._holder, self._n_link_chars, self._n_tags = None, 0, 0
+            line = Line(text, self._n_link_chars, self._n_tags, *setting, self._has_words)
+            self.lines.append(line)
+            self._holder, self._n_link_chars, self._n_tags, self._has_words = None, 0, 0, False
         self._parts.clear()
 
+    def _give_up_link(self) -> None:
+        """A link that is never closed counts for its first line only."""
+        if self._link_line is not None and self._link_line < len(self.lines):
+            later = slice(self._link_line + 1, None)
+            self.lines[later] = [line._replace(n_link_chars=0) for line in self.lines[later]]
+            self._n_link_chars = 0
+        self._link_line = None
+
     def _is_within(self, tags: Iterable[str]) -> bool:
         return any(map(self._n_open.get, tags))
 
     def _mark(self, tag: str, attributes: dict[str, str | None]) -> Mark:
-        words, is_topic = {tag} & FURNITURE_BLOCKS, False
+        words, in_id, is_topic = {tag} & FURNITURE_BLOCKS, set(), False
         if attributes and tag not in UNNAMED and not self._is_within(CODE):
             for attribute in attributes.keys() & {"class", "id", "role"}:
                 name = _CAMEL_HUMP.sub("-", attributes[attribute] or "").lower()
@@ -120,15 +139,18 @@ class LineReader(HTMLParser):
                 if (tag, attribute) == ("section", "id") and any(map(str.isalpha, rest)):
                     is_topic = bool(found)
                 else:
-                    words.update(found)
-        if words == {"header"} and self._is_within(LANDMARKS) or is_topic and not words:
-            return Mark.DOUBTFUL
-        return Mark.FURNITURE if words else Mark.NONE
+                    (in_id if attribute == "id" else words).update(found)
+        if words | in_id == {"header"}:
+            return Mark.HEADER
+        if words or in_id:
+            return Mark.FURNITURE if words else Mark.NAMED
+        return Mark.DOUBTFUL if is_topic else Mark.NONE
 
     def _box(self, box: Box, name: str | None) -> int:
         number = len(self.boxes)
         if name and box.tag != "article":
-            number = self._classed_boxes.setdefault((box, name), number)
+            kind = box if box.mark is Mark.NAMED else box._replace(id="")
+            number = self._classed_boxes.setdefault((kind, name, bool(box.id)), number)
         if number == len(self.boxes):
             self.boxes.append(box)
         return number
@@ -153,13 +175,16 @@ class LineReader(HTMLParser):
         outer, attributes = self._open[-1], dict(attrs)
         box, mark = outer.box, self._mark(tag, attributes)
         if tag in CONTAINERS or mark is not Mark.NONE:
-            box = self._box(Box(box, tag, mark, "id" in attributes), attributes.get("class"))
+            described = Box(box, tag, mark, attributes.get("id") or "")
+            box = self._box(described, attributes.get("class"))
+        if tag == "a" and "href" in attributes:
+            self._give_up_link()
+            self._link_line = len(self.lines)
         is_hidden = tag not in ("html", "body", "main") and _is_hidden(attributes)
         element = _Element(
             tag,
             box,
             heading=int(tag[1]) if tag in HEADINGS else outer.heading,
-            in_link=outer.in_link or (tag == "a" and "href" in attributes),
             is_unread=outer.is_unread or tag in WITHOUT_TEXT or is_hidden,
         )
         self._open.append(element)
@@ -168,6 +193,8 @@ class LineReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
+        if tag == "a":
+            self._link_line = None
         if self._n_open[tag]:
             self._close(tag)
 
@@ -179,9 +206,12 @@ class LineReader(HTMLParser):
         if (self._holder is None or element.box < self._holder.box) and data.strip():
             self._holder = element
         self._parts.append(data)
-        if element.in_link and not element.heading:
+        if self._link_line is not None and not element.heading:
             self._n_link_chars += len(data.strip())
+        elif not self._has_words:
+            self._has_words = any(map(str.isalpha, data))
 
     def close(self) -> None:
         super().close()
         self._end_line()
+        self._give_up_link()

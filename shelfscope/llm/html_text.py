@@ -9,32 +9,36 @@ dense and sparse lines. That is done twice, and markup only weights the lines ea
    is a mere wrapper, and its mark is void from here on.
 2. With the region at full weight, the page falls into *passages* at menus and at marked boxes. The
    passages with a dense line are the text, so an article keeps its headings and short paragraphs.
+
+`html_layout` holds what the first pass reads from the nesting of the boxes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import pairwise
-from operator import mul, or_
+from collections import Counter
+from operator import mul
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfscope.llm.arrays import run_offsets
-from shelfscope.llm.html_lines import LANDMARKS, PAGE, Box, Line, LineReader, Mark
+from shelfscope.llm import html_layout as layout
+from shelfscope.llm.html_layout import Page
+from shelfscope.llm.html_lines import LineReader, Mark
 from shelfscope.llm.workers import with_computed
 
 # How much markup raises or lowers the weight of the lines in a box, or under a title.
-MARK_WEIGHTS = {Mark.NONE: 1.0, Mark.DOUBTFUL: 0.75, Mark.FURNITURE: 0.02}
+MARK_WEIGHTS = {
+    Mark.NONE: 1.0,
+    Mark.HEADER: 0.75,
+    Mark.DOUBTFUL: 0.75,
+    Mark.NAMED: 0.02,
+    Mark.FURNITURE: 0.02,
+}
 LANDMARK_WEIGHTS = {"article": 50.0, "main": 10.0}
 TITLE_WEIGHT = 50.0
-# The region holds at least this share of the weighted dense text, and a lead less than that one.
-REGION_SHARE, LEAD_SHARE = 2 / 3, 1 / 4
-# A line with this many characters outside links is a paragraph. Shorter ones locate little.
-PARAGRAPH_CHARS, SHORT_LINE_WEIGHT = 80, 0.1
-# This many lines of links in a row are a menu.
-MENU_LINES = 3
+# Lines that are shorter than a paragraph locate little.
+SHORT_LINE_WEIGHT = 0.1
 
 
 def gaussian_smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -59,125 +63,30 @@ def _clustered(ratios: np.ndarray, sigma: float) -> tuple[np.ndarray, np.ndarray
     return dense, dense & (2 * ratios >= smoothed[dense].mean())
 
 
-class _Title(NamedTuple):
-    """The line of the text's title, and the box that it shares with its first paragraph."""
-
-    line: int
-    scope: int
-
-
-class _Page:
-    """A page's lines as arrays. A box's number is always greater than its parent's."""
-
-    def __init__(self, boxes: Sequence[Box], lines: Sequence[Line]):
-        texts, *numbers = zip(*lines)
-        n_link_chars, n_tags, self.box, self.heading = map(np.array, numbers)
-        self.boxes, self.places, self.n_tags = boxes, np.arange(len(lines)), np.maximum(n_tags, 1)
-        self.n_chars = np.maximum(np.fromiter(map(len, texts), int) - n_link_chars, 0)
-        self.prose = self.n_chars > n_link_chars
-        self.paragraph = self.prose & (self.n_chars >= PARAGRAPH_CHARS) & (self.heading == 0)
-        run_lengths = np.diff(run_offsets(self.prose))
-        self.menu = ~self.prose & np.repeat(run_lengths >= MENU_LINES, run_lengths)
-
-    def ancestry(self, box: int) -> list[int]:
-        """A box, its parent, and so on up to the page."""
-        chain = [box]
-        while chain[-1] != PAGE:
-            chain.append(self.boxes[chain[-1]].parent)
-        return chain
-
-    def inherited(self, values: Sequence, combine: Callable) -> np.ndarray:
-        """For each line, the `values` of its boxes, combined from the outermost inwards."""
-        values = list(values)
-        for number, box in enumerate(self.boxes[1:], 1):
-            values[number] = combine(values[box.parent], values[number])
-        return np.array(values)[self.box]
-
-    def inside(self, box: int) -> np.ndarray:
-        return self.inherited([number == box for number in range(len(self.boxes))], or_)
-
-    def own(self, amounts: np.ndarray) -> np.ndarray:
-        """For each box, the sum over the lines that lie directly in it."""
-        return np.bincount(self.box, amounts, len(self.boxes))
-
-    def totals(self, amounts: np.ndarray) -> list[float]:
-        """For each box, the sum over all the lines in it."""
-        totals = self.own(amounts).tolist()
-        for number in range(len(totals) - 1, PAGE, -1):
-            totals[self.boxes[number].parent] += totals[number]
-        return totals
-
-
-def _title(page: _Page, masses: np.ndarray, marks: np.ndarray) -> _Title | None:
-    """The <h1> above the weightiest text. One above a menu or in a page header names the site."""
-    stops = np.flatnonzero(page.paragraph | page.menu | (page.heading == 1))
-    leads_on = (page.heading[stops[:-1]] == 1) & page.paragraph[stops[1:]]
-    if not leads_on.any():
-        return None
-    titles, leads = stops[:-1][leads_on], stops[1:][leads_on]
-    best = np.argmax(page.own(masses)[page.box[leads]])
-    title, lead = titles[best], leads[best]
-    scope = max(set(page.ancestry(page.box[title])).intersection(page.ancestry(page.box[lead])))
-    return None if scope == PAGE and marks[title] < marks[lead] else _Title(title, scope)
+def _prior_weights(page: Page, marks: list[Mark]) -> np.ndarray:
+    """What markup alone says about each line. Short articles side by side are mere teasers."""
+    n_alike = Counter((box.parent, box.tag) for box in page.boxes)
+    landmarks = [
+        1 if n_alike[box.parent, box.tag] > 1 >= n_paragraphs else LANDMARK_WEIGHTS.get(box.tag, 1)
+        for box, n_paragraphs in zip(page.boxes, page.totals(page.paragraph))
+    ]
+    lowered = page.inherited([MARK_WEIGHTS[mark] for mark in marks], mul)
+    return np.maximum(lowered, np.finfo(np.float32).tiny) * page.inherited(landmarks, max)
 
 
-def _widened(page: _Page, chain: list[int], masses: np.ndarray, unmarked: np.ndarray) -> int:
-    """The first box of a `chain` that holds most of the mass and from which no text goes on.
+class _Region(NamedTuple):
+    """Its lines, every line's weight without the wrappers' marks, and where menus divide it."""
 
-    Text goes on in the parent's own paragraphs, under a heading, or after a mere lead.
-    """
-    paragraph = page.paragraph & unmarked
-    held, n_paragraphs, n_own = page.totals(masses), page.totals(paragraph), page.own(paragraph)
-    n_chars = page.totals(page.n_chars * paragraph)
-    n_sections = page.totals(unmarked & (page.heading > 1) & np.append(paragraph[1:], False))
-    region = chain[0]
-    for box, parent in pairwise(chain):
-        if page.boxes[box].tag in LANDMARKS:
-            break
-        is_lead = n_paragraphs[box] < 2 and n_chars[box] < LEAD_SHARE * n_chars[parent]
-        goes_on = is_lead or n_own[parent] or n_sections[parent] > n_sections[box]
-        if goes_on or held[box] < REGION_SHARE * held[PAGE]:
-            region = parent
-        elif n_paragraphs[parent] > n_paragraphs[box]:
-            break
-    return region
-
-
-def _appendage(page: _Page, region: int, text: np.ndarray) -> np.ndarray:
-    """The lines of a component that follows the text, such as a discussion.
-
-    That is a last box with an id of its own and no heading, unless only a lead stands before it.
-    """
-    children = [number * (box.parent == region) for number, box in enumerate(page.boxes)]
-    child, paragraphs = page.inherited(children, max), np.flatnonzero(text & page.paragraph)
-    if len(paragraphs) and page.boxes[last := child[paragraphs[-1]]].has_id:
-        lines, sizes = child == last, page.n_chars[paragraphs]
-        before = sizes[~lines[paragraphs]]
-        is_lead = len(before) < 2 or before.sum() < LEAD_SHARE * sizes.sum()
-        if not is_lead and not page.heading[lines].any():
-            return lines
-    return np.zeros_like(text)
-
-
-def _is_credible(page: _Page, chain: list[int], is_titled: bool) -> bool:
-    """Whether the text in the first box of a chain overrules the marks on that chain."""
-    for box in (page.boxes[number] for number in chain):
-        if box.tag in LANDMARKS or is_titled:
-            break
-        if box.mark is Mark.FURNITURE:
-            has_article = any(other.tag == "article" for other in page.boxes)
-            is_alone = page.inside(chain[0])[page.prose].all()
-            return not has_article and page.own(page.paragraph)[chain[0]] + is_alone > 1
-    return True
-
-
-def _weights_by_region(page: _Page, sigma: float) -> tuple[np.ndarray, np.ndarray]:
-    """The first pass. Each line's weight, and the number of its passage."""
-    mark_weights = [MARK_WEIGHTS[box.mark] for box in page.boxes]
-    marks = np.maximum(page.inherited(mark_weights, mul), np.finfo(np.float32).tiny)
-    weights = marks * page.inherited([LANDMARK_WEIGHTS.get(box.tag, 1) for box in page.boxes], max)
+    lines: np.ndarray
+    weights: np.ndarray
+    runs: np.ndarray
+
+
+def _find_region(page: Page, marks: list[Mark], sigma: float) -> _Region | None:
+    """The first pass, which also voids the `marks` of the region's wrappers."""
+    weights = _prior_weights(page, marks)
     telling = page.n_chars * np.where(page.paragraph, 1, SHORT_LINE_WEIGHT)
-    if title := _title(page, telling * weights, marks):
+    if title := layout.find_title(page, telling * weights, weights):
         weights[page.inside(title.scope) & (page.places >= title.line)] *= TITLE_WEIGHT
     weights /= weights[page.n_chars > 0].max()
     _, dense = _clustered(np.log1p(weights * page.n_chars / page.n_tags), sigma)
@@ -185,36 +94,49 @@ def _weights_by_region(page: _Page, sigma: float) -> tuple[np.ndarray, np.ndarra
 
     chain = page.ancestry(int(np.argmax(page.own(masses))))
     is_titled = title is not None and title.scope in chain
-    if not _is_credible(page, chain, is_titled):
-        return np.zeros_like(weights), page.box
+    if not layout.is_credible(page, chain, marks, is_titled):
+        return None
     for wrapper in chain:
-        mark_weights[wrapper] = 1.0
-    weights = page.inherited(mark_weights, mul)
-    if article := next((box for box in chain if page.boxes[box].tag == "article"), None):
-        text, runs = page.inside(article), np.zeros_like(page.box)
+        marks[wrapper] = Mark.NONE
+    weights = page.inherited([MARK_WEIGHTS[mark] for mark in marks], mul)
+    outwards = chain[chain.index(title.scope) :] if is_titled else chain
+    articles = [box for box in (*outwards, *chain) if page.boxes[box].tag == "article"]
+    if articles:
+        region, runs = articles[0], np.zeros_like(page.box)
+        lines = page.inside(region)
     else:
         from_title = page.places >= (title.line if is_titled else 0)
-        outwards = chain[chain.index(title.scope) :] if is_titled else chain
-        region = _widened(page, outwards, masses, from_title & (weights == 1))
-        text, runs = page.inside(region) & from_title, np.cumsum(page.menu)
-        text &= ~_appendage(page, region, text & (weights == 1))
-    # A header's doubt does not extend to the headings that open the text.
-    is_legible = text & (weights > MARK_WEIGHTS[Mark.FURNITURE])
-    weights[is_legible & (page.heading > 0) & (np.cumsum(is_legible & page.paragraph) == 0)] = 1
+        region = layout.widened(page, outwards, masses, from_title & (weights == 1))
+        lines, runs = page.inside(region) & from_title, np.cumsum(page.menu)
+        lines &= ~layout.appendage(page, region, lines & (weights == 1))
     if is_titled:
-        weights[title.line] = 1
-    weights[~text | page.menu] *= MARK_WEIGHTS[Mark.FURNITURE]
-    marked = page.inherited([n * (weight < 1) for n, weight in enumerate(mark_weights)], max)
-    return weights, np.where(weights == 1, -1 - runs, np.where(text, marked, page.box))
+        lead = title.line + np.argmax(page.paragraph[title.line :])
+        weights[title.line], runs[title.line] = 1, runs[lead]
+    lines |= layout.opening(page, region, weights > MARK_WEIGHTS[Mark.FURNITURE], title)
+    return _Region(lines, weights, runs)
 
 
-def _is_content(page: _Page, sigma: float) -> np.ndarray:
-    if not page.n_chars.any():
-        return page.prose
-    weights, passages = _weights_by_region(page, sigma)
+def _is_content(page: Page, sigma: float) -> np.ndarray:
+    marks = layout.settled_marks(page)
+    if not page.n_chars.any() or not (region := _find_region(page, marks, sigma)):
+        return np.zeros_like(page.prose)
+    text, weights, runs = region
+    is_legible = text & (weights > MARK_WEIGHTS[Mark.FURNITURE])
+    # Doubt extends neither to the headings that lead into the body nor to what lies amid it.
+    body = text & (weights == 1) & page.prose
+    leads_in = (np.cumsum(is_legible & page.paragraph) == 0) | np.append(body[1:], False)
+    opens, n_above = is_legible & (page.heading > 0) & leads_in, np.cumsum(body & page.paragraph)
+    amid = is_legible & (n_above > 0) & (n_above < n_above[-1])
+    weights[opens | amid] = 1
+    prose = page.prose | amid & page.has_words
+    menu = page.menu & ~prose
+    weights[~text | menu] *= MARK_WEIGHTS[Mark.FURNITURE]
+
+    marked = page.inherited([n * (mark is not Mark.NONE) for n, mark in enumerate(marks)], max)
+    passages = np.where(weights == 1, -1 - runs, np.where(text, marked, page.box))
     dense, carrying = _clustered(weights * np.log1p(page.n_chars / page.n_tags), sigma)
     chosen = np.isin(passages, passages[carrying & (weights > 0)])
-    return chosen & (page.prose | dense & ~page.menu)
+    return chosen & (prose | dense & ~menu)
 
 
 def main_text(html: str | None, sigma: float = 1.0, separator: str = " ") -> str:
@@ -223,7 +145,7 @@ def main_text(html: str | None, sigma: float = 1.0, separator: str = " ") -> str
     # Browsers read marked sections as comments, where the parser would raise on unknown ones.
     reader.feed((html or "").replace("<![", "<! ["))
     reader.close()
-    chosen = _is_content(_Page(reader.boxes, reader.lines), sigma) if reader.lines else []
+    chosen = _is_content(Page(reader.boxes, reader.lines), sigma) if reader.lines else []
     return separator.join(line.text for line, keep in zip(reader.lines, chosen) if keep)
 
 
