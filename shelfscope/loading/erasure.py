@@ -4,7 +4,8 @@ A cascading delete only makes rows invisible: they stay in superseded files, in
 marketplace reviews and in whatever jobs have derived from those. A purge takes four steps.
 
 1. One change erases the rows from every table of the folder that names products or customers, and
-   records how many each request has lost. A rerun therefore still knows those numbers.
+   records how many each request has lost. A rerun therefore still knows those numbers. In nested
+   tables, such as the exports, the other products' lists lose the items that name a target.
 2. The superseded files that this `Warehouse` object has written are deleted.
 3. The folder is checked: nothing may lie there but current files, and none of those names a target.
 4. Only then are the receipts published. They hold no key.
@@ -13,23 +14,26 @@ The library never deletes a file that it has not written in the same run. Where
 other tools have left superseded or half-written files, step 3 stops and lists them. Their owner
 deletes them and runs the purge again.
 
-A receipt speaks for the columns in NAMING_COLUMNS. It does not cover dump text, which `redaction`
-rewrites, the lists inside nested exports, or the keys in a stream's checkpointed state.
+A receipt speaks for NAMING_COLUMNS, also as fields of a list's items, and for NAMING_LISTS. It does
+not cover dump text, which `redaction` rewrites, or the keys in a stream's checkpointed state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from shelfscope.errors import PurgeIncompleteError
 from shelfscope.functions.means import sums
 from shelfscope.operators.joins import absent, lookup, matching, matching_any, union_all
+from shelfscope.operators.lists import ListedKeys, without_items
 from shelfscope.session import concurrently
 from shelfscope.sources.scratch import materialize, scratch_scope
-from shelfscope.sources.warehouse import Revision, Warehouse
+from shelfscope.sources.warehouse import Revision, Warehouse, plain_path, read_files
 from shelfscope.tables import (
     MARKETPLACE_REVIEW,
     PRODUCT,
@@ -44,6 +48,7 @@ from shelfscope.tables import (
 
 # The columns by which a row names a target, with the target's kind.
 NAMING_COLUMNS = {"asin": "product", "similar_asin": "product", "customer_id": "customer"}
+NAMING_LISTS = {"similar_asins": "product"}
 # The numbers on a receipt, each with the tables whose rows it counts.
 COUNTED = {
     "n_warehouse": (PRODUCT, REVIEWER, PRODUCT_CATEGORY, PRODUCT_SIMILAR, REVIEW),
@@ -64,8 +69,45 @@ def _naming_columns(table: Table) -> dict[str, str]:
     return {column: kind for column, kind in NAMING_COLUMNS.items() if column in texts}
 
 
-def _naming_tables(warehouse: Warehouse) -> list[Table]:
-    """The counted tables, and all others with a naming column, such as quarantines and logs."""
+def _naming_lists(table: Table) -> Iterator[tuple[str, str | None, str]]:
+    """Each list whose items name targets, the field by which they do if any, and the kind."""
+    for column in StructType.fromDDL(table.ddl) if "array<" in table.ddl else ():
+        item = column.dataType.elementType if isinstance(column.dataType, ArrayType) else None
+        if item == StringType() and column.name in NAMING_LISTS:
+            yield column.name, None, NAMING_LISTS[column.name]
+        for field in item if isinstance(item, StructType) else ():
+            if field.dataType == StringType() and field.name in NAMING_COLUMNS:
+                yield column.name, field.name, NAMING_COLUMNS[field.name]
+
+
+@dataclass(frozen=True)
+class _Traces:
+    """What has to leave a table: whole rows, as lists for `matching_any`, and items of lists."""
+
+    rows: list[DataFrame]
+    items: list[ListedKeys]
+
+    @classmethod
+    def of(cls, table: Table, keys: Mapping[str, DataFrame]) -> _Traces:
+        return cls(
+            [keys[kind].toDF(name) for name, kind in _naming_columns(table).items()],
+            [ListedKeys(name, field, keys[kind]) for name, field, kind in _naming_lists(table)],
+        )
+
+    def files(self, warehouse: Warehouse, table: Table) -> list[str]:
+        """The table's files that hold any of them."""
+        if not (warehouse.paths(table) and (self.rows or self.items)):
+            return []
+        located = warehouse.read(table).withColumn("_file", F.col("_metadata.file_path"))
+        hits = [listed.places(located, "_file") for listed in self.items]
+        if self.rows:
+            hits.append(matching_any(located, self.rows).select(F.col("_file").alias("tag")))
+        uris = union_all(hits).select("tag").distinct().collect()
+        return sorted(plain_path(uri) for (uri,) in uris)
+
+
+def _stored_tables(warehouse: Warehouse) -> list[Table]:
+    """The counted tables that the folder has, and all others, such as quarantines and exports."""
     declared = {table.name: table for table in (*COUNTED_TABLES, RECEIPTS, ERASURE_LOG)}
 
     def described(name: str) -> Table:
@@ -77,8 +119,7 @@ def _naming_tables(warehouse: Warehouse) -> list[Table]:
         rows = warehouse.spark.read.parquet(*paths)
         return Table.like(name, rows, rows.columns[:1])
 
-    tables = concurrently(warehouse.spark, described, warehouse.table_names()).values()
-    return list(filter(_naming_columns, tables))
+    return list(concurrently(warehouse.spark, described, warehouse.table_names()).values())
 
 
 def _counts(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -98,7 +139,7 @@ def _counts(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return RECEIPTS.conform(lookup(requests, totals, _TARGET, "left").fillna(0))
 
 
-def _erase(warehouse: Warehouse, requests: DataFrame, leaving: Mapping[Table, Revision]) -> None:
+def _erase(warehouse: Warehouse, requests: DataFrame, leaving: Mapping[Table, _Traces]) -> None:
     """The log gains a row for each new request, and for an old one whose target has come back."""
     with warehouse.change():
         warehouse.create_missing([ERASURE_LOG])
@@ -106,24 +147,23 @@ def _erase(warehouse: Warehouse, requests: DataFrame, leaving: Mapping[Table, Re
         erases_something = F.greatest(*COUNTED) > 0
         idle = absent(counts.where(~erases_something), warehouse.read(ERASURE_LOG), RECEIPTS.key)
         warehouse.write(append={ERASURE_LOG: counts.where(erases_something).union(idle)})
-        warehouse.revise(leaving)
+        warehouse.revise({table: Revision(own.rows) for table, own in leaving.items() if own.rows})
+        for table, own in leaving.items():
+            if files := _Traces([], own.items).files(warehouse, table):
+                stored = read_files(warehouse.spark, table, files)
+                warehouse.rewrite(table, files, without_items(stored, own.items))
         warehouse.drop_outdated_indexes()
         warehouse.index(*leaving)
 
 
-def _verify(warehouse: Warehouse, leaving: Mapping[Table, Revision]) -> None:
+def _verify(warehouse: Warehouse, leaving: Mapping[Table, _Traces]) -> None:
     keyless = tuple(f"{warehouse.root}/{table.name}/" for table in (RECEIPTS, ERASURE_LOG))
     if left := [path for path in warehouse.leftovers() if not f"{path}/".startswith(keyless)]:
         problem = "superseded or half-written, but not by this run; delete them and purge again"
         raise PurgeIncompleteError(problem, left)
 
-    def files_naming_targets(table: Table) -> list[str]:
-        located = warehouse.read(table).select("*", "_metadata.file_path")
-        hits = matching_any(located, leaving[table].leaving)
-        return [uri for (uri,) in hits.select("file_path").distinct().collect()]
-
-    found = concurrently(warehouse.spark, files_naming_targets, filter(warehouse.paths, leaving))
-    if files := sorted(uri for uris in found.values() for uri in uris):
+    found = concurrently(warehouse.spark, lambda one: leaving[one].files(warehouse, one), leaving)
+    if files := sorted(path for paths in found.values() for path in paths):
         raise PurgeIncompleteError("a row still names an erased target", files)
 
 
@@ -144,12 +184,10 @@ def purge(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     def requested_keys(kind: str) -> DataFrame:
         return materialize(used.where(F.col("target_kind") == kind).select("target_key").distinct())
 
-    def revision(table: Table) -> Revision:
-        return Revision([keys[kind].toDF(name) for name, kind in _naming_columns(table).items()])
-
     with scratch_scope(warehouse.spark):
         keys = concurrently(warehouse.spark, requested_keys, set(NAMING_COLUMNS.values()))
-        leaving = {table: revision(table) for table in _naming_tables(warehouse)}
+        traces = {table: _Traces.of(table, keys) for table in _stored_tables(warehouse)}
+        leaving = {table: own for table, own in traces.items() if own.rows or own.items}
         _erase(warehouse, used, leaving)
         warehouse.reclaim()
         _verify(warehouse, leaving)

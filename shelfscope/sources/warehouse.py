@@ -60,7 +60,7 @@ def read_files(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame
     return spark.read.schema(table.ddl).parquet(*paths) if paths else empty(spark, table)
 
 
-def _plain(uri: str) -> str:
+def plain_path(uri: str) -> str:
     """A file's URI in the form in which `Folder` spells paths."""
     return unquote(uri).replace(":///", ":/", 1)
 
@@ -347,7 +347,7 @@ class Warehouse:
         """Put `rows` in the place of some of a table's folders or files."""
         current = self.paths(table)
         broken_up = _folders_above(paths).intersection(current)
-        files = map(_plain, read_files(self.spark, table, sorted(broken_up)).inputFiles())
+        files = map(plain_path, read_files(self.spark, table, sorted(broken_up)).inputFiles())
         gone = broken_up.union(paths)
         kept = [path for path in (*current, *sorted(files)) if path not in gone]
         with self.change():
@@ -366,8 +366,8 @@ class Warehouse:
         n_leaving: dict[str, int] = {}
         if candidates := self._candidates(table, *revision.leaving):
             located = read_files(self.spark, table, candidates).select("*", "_metadata.file_path")
-            hits = matching_any(located, revision.leaving)
-            n_leaving = {_plain(uri): n for uri, n in hits.groupBy("file_path").count().collect()}
+            hits = matching_any(located, revision.leaving).groupBy("file_path").count()
+            n_leaving = {plain_path(uri): n for uri, n in hits.collect()}
         rows = read_files(self.spark, table, sorted(n_leaving))
         for keys in revision.leaving:
             rows = absent(rows, keys, keys.columns)

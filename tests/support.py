@@ -89,9 +89,16 @@ def files_of(rows: DataFrame) -> list[Path]:
 
 def values_on_disk(folder: Path) -> set[str]:
     """Every text in every Parquet file below a folder, whether or not a table lists the file."""
+
+    def texts(value: object) -> Iterator[str]:
+        if isinstance(value, str):
+            yield value
+        elif isinstance(value, (list, dict)):
+            for part in value.values() if isinstance(value, dict) else value:
+                yield from texts(part)
+
     files = (pq.read_table(file) for file in folder.rglob("*.parquet") if file.is_file())
-    columns = (column for file in files for column in file.columns if column.type == pa.string())
-    return {value for column in columns for value in column.to_pylist()}
+    return set(texts([file.to_pylist() for file in files]))
 
 
 @contextmanager

@@ -8,11 +8,12 @@ import pytest
 
 from shelfscope.cli import PURGE_INCOMPLETE, main
 from shelfscope.errors import PurgeIncompleteError, WarehouseWriteError
-from shelfscope.loading import erasure, merge
+from shelfscope.loading import erasure, export, merge
 from shelfscope.loading.erasure import COUNTED_TABLES, RECEIPTS, purge
 from shelfscope.loading.feeds import REVIEW_QUARANTINE
+from shelfscope.operators.lists import ListedKeys, without_items
 from shelfscope.sources.warehouse import UNINDEXED_BYTES_SETTING, Warehouse
-from shelfscope.tables import REMOVAL_REQUESTS, REVIEW, REVIEW_FEED, REVIEWER
+from shelfscope.tables import REMOVAL_REQUESTS, REVIEW, REVIEW_FEED, REVIEWER, Table
 from tests.support import assert_rows, files_of, frame, rows_of, values_on_disk, write_tables
 
 DAY, NOW = date(2025, 1, 1), datetime(2025, 1, 2)
@@ -104,6 +105,42 @@ def test_derived_tables_old_versions_and_indexes_go_too(source, requests, tmp_pa
     assert contents(tmp_path / "source") == before
 
 
+def test_nested_exports_end_as_if_they_were_made_after_the_purge(source, requests, tmp_path):
+    def exported(output: Warehouse) -> dict:
+        whole = export.export_catalogue(warehouse, output)
+        parts = export.export_parts(warehouse, output, max_items=100)
+        return {"nested_catalogue": whole, "catalogue_part": parts}
+
+    warehouse = source.copy_to(str(folder := tmp_path / "with exports"))
+    exported(warehouse)
+    assert {"GONE", "LEFT"} <= values_on_disk(folder)
+
+    purge(warehouse, requests)
+    assert not ERASED & values_on_disk(folder)
+    for name, fresh in exported(Warehouse.for_output(source.spark)).items():
+        assert rows_of(warehouse.read(Table.like(name, fresh, ["asin"]))) == rows_of(fresh) != []
+
+
+def test_a_target_that_is_left_in_a_list_withholds_the_receipts(
+    source, requests, tmp_path, monkeypatch
+):
+    warehouse = source.copy_to(str(tmp_path / "with exports"))
+    export.export_catalogue(warehouse, warehouse)
+    monkeypatch.setattr(erasure, "without_items", lambda rows, _: rows)
+    with pytest.raises(PurgeIncompleteError, match="still names"):
+        purge(warehouse, requests)
+    assert not warehouse.has(RECEIPTS)
+
+
+def test_lists_keep_their_other_items_in_order(spark):
+    lists = [None, [], ["x"], ["b", "x", None, "a", "b", "y", "x"], ["X"], ["x"]]
+    rows = frame(spark, "tag int, key array<string>", [(None, items) for items in lists])
+    keys = frame(spark, "name string", [("x",), ("x",), ("y",), (None,)])
+    cleaned = rows_of(without_items(rows, [ListedKeys("key", None, keys)]))
+    expected = [(None, items) for items in (None, [], [], ["b", None, "a", "b"], ["X"], [])]
+    assert sorted(cleaned, key=repr) == sorted(expected, key=repr)
+
+
 def test_files_of_earlier_runs_are_listed_for_their_owner_to_delete(source, tmp_path, capsys):
     folder = Path(write_tables(tmp_path / "older", **TABLES | {"removal_requests": []}))
     # A file that is cut short on purpose, as a stopped write would leave it.
