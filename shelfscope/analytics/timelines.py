@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.means import mean_rating, rating_totals, sums
 from shelfscope.operators.joins import union_all
+from shelfscope.operators.partitions import task_count
 
 ROLLUP_LEVELS = ("group_name", "review_year", "review_month")
 GRAINS = ("all", "group", "year", "month")
@@ -69,7 +70,7 @@ def reviewer_cohorts(review: DataFrame) -> DataFrame:
     )
 
 
-def _with_first_sightings(monthly: DataFrame, key: str) -> DataFrame:
+def _with_first_sightings(monthly: DataFrame, key: str, n_tasks: int) -> DataFrame:
     """For each grain, flag the one row of each of its cells in which a `key` first appears.
 
     The flags add up to exact distinct counts, so the rows need not be copied once per grain.
@@ -80,19 +81,24 @@ def _with_first_sightings(monthly: DataFrame, key: str) -> DataFrame:
     for grain, level in zip(GRAINS[1:], ROLLUP_LEVELS):
         is_new = is_new | (F.lag(level).over(in_order) != F.col(level))
         flags[f"{key}_{grain}"] = is_new.cast("int")
-    return monthly.withColumns(flags).drop(key)
+    return monthly.repartition(n_tasks, key).withColumns(flags).drop(key)
 
 
-def review_rollup(grouped_reviews: DataFrame) -> DataFrame:
-    """Reviews, distinct customers and products, and mean rating, by group, year and month."""
+def review_rollup(grouped_reviews: DataFrame, n_reviews: int | None = None) -> DataFrame:
+    """Reviews, distinct customers and products, and mean rating, by group, year and month.
+
+    `n_reviews` only sizes the tasks. An estimate will do, and saves counting the rows.
+    """
+    n_tasks = task_count(grouped_reviews.sparkSession, n_reviews or grouped_reviews.count())
     dated = grouped_reviews.withColumns(
         {"review_year": F.year("review_date"), "review_month": F.month("review_date")}
     )
-    products = dated.groupBy("asin", *ROLLUP_LEVELS).agg(*rating_totals())
-    customers = dated.select("customer_id", *ROLLUP_LEVELS).distinct()
-    flagged = union_all(
-        [_with_first_sightings(products, "asin"), _with_first_sightings(customers, "customer_id")]
-    )
+    of_product, of_customer = ((key, *ROLLUP_LEVELS) for key in ("asin", "customer_id"))
+    monthly = {
+        "asin": dated.repartition(n_tasks, *of_product).groupBy(*of_product).agg(*rating_totals()),
+        "customer_id": dated.select(*of_customer).repartition(n_tasks, *of_customer).distinct(),
+    }
+    flagged = union_all(_with_first_sightings(monthly[key], key, n_tasks) for key in monthly)
     totals = sums(*(name for name in flagged.columns if name not in ROLLUP_LEVELS))
     n_levels = len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())
     months = flagged.groupBy(*ROLLUP_LEVELS).agg(*totals)

@@ -48,8 +48,8 @@ def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review volume, audience and rating by group, year and month, with subtotals."""
-    tables = Warehouse(spark, data_dir).read_all(REVIEW, PRODUCT, PRODUCT_GROUP)
-    return timelines.review_rollup(grouped_reviews(*tables))
+    review, *groups = Warehouse(spark, data_dir).read_all(REVIEW, PRODUCT, PRODUCT_GROUP)
+    return timelines.review_rollup(grouped_reviews(review, *groups), review.count())
 
 
 def product_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

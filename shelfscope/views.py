@@ -18,8 +18,12 @@ def with_group_name(rows: DataFrame, product_group: DataFrame, how: str = "inner
 
 
 def grouped_reviews(review: DataFrame, product: DataFrame, product_group: DataFrame) -> DataFrame:
-    """The reviews whose product and group are stored, with `group_name`."""
-    return with_group_name(review.join(product.select("asin", "group_id"), "asin"), product_group)
+    """The reviews whose product and group are stored, with `group_name`.
+
+    The reviews stream past a hash table of each task's products, so no task holds or sorts them.
+    """
+    groups = product.select("asin", "group_id").hint("shuffle_hash")
+    return with_group_name(review.join(groups, "asin"), product_group)
 
 
 def category_members(product_category: DataFrame, category: DataFrame) -> DataFrame:
