@@ -4,6 +4,9 @@ Modularity is raised in the manner of the Louvain method (Blondel et al., 2008),
 pass made at once. Passes alternate: whole communities join a neighbour, then single products move
 to the community that suits them best. Coin flips decide who may move, so that neighbours do not
 just swap places. They are hashes, so the same input always gives the same division.
+
+Products are numbered in ASIN order, and a community's label is such a number. The arcs stay in the
+partitions of their sources, so a pass shuffles only the labels that travel along them.
 """
 
 from __future__ import annotations
@@ -14,8 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.graph.components import name_clusters
+from shelfscope.operators.codes import with_code
 from shelfscope.operators.joins import lookup
 from shelfscope.operators.pairs import both_ways
+from shelfscope.operators.partitions import pinned, task_count
+from shelfscope.operators.sets import with_both_ends
 from shelfscope.sources.scratch import LoopState, materialize_measuring
 from shelfscope.views import stored_links, undirected
 
@@ -24,62 +30,84 @@ def _coin(name: str, salt: str, percent: int) -> Column:
     return F.pmod(F.xxhash64(name, F.lit(salt)), F.lit(100)) < percent
 
 
-def _volumes(members: DataFrame, label: str, volume: str) -> DataFrame:
-    return members.groupBy(F.col("label").alias(label)).agg(F.sum("degree").alias(volume))
+def _volumes(members: DataFrame) -> DataFrame:
+    return members.groupBy("label").agg(F.sum("degree").alias("volume"))
 
 
 def _ties(arcs: DataFrame, members: DataFrame) -> DataFrame:
-    """(asin, other, n_links): how many links each product has into each community."""
-    targets = members.select(F.col("asin").alias("target"), F.col("label").alias("other"))
-    return arcs.join(targets, "target").select("asin", "other", F.lit(1).alias("n_links"))
+    """(low, high, n_links): the links between each two communities, and within each."""
+    labels = members.select("node", "label").hint("shuffle_hash")
+    upward = arcs.where(F.col("node") < F.col("target")).join(labels, "node")
+    ends = ("label", "other")
+    return (
+        upward.select(F.col("target").alias("node"), F.col("label").alias("other"))
+        .join(labels, "node")
+        .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .agg(F.count("*").alias("n_links"))
+    )
 
 
-def _merge_communities(arcs: DataFrame, n_arcs: int, members: DataFrame, salt: str) -> DataFrame:
+def _merge_communities(
+    nodes: DataFrame, ties: DataFrame, n_arcs: int, members: DataFrame, salt: str
+) -> DataFrame:
     """Half of the communities each join the one in the other half that gains the most, if any."""
-    between = (
-        _ties(arcs, members)
-        .join(members, "asin")
-        .where(_coin("label", salt, 50) & ~_coin("other", salt, 50))
-        .groupBy("label", "other")
-        .agg(F.sum("n_links").alias("n_links"))
+
+    def of_end(joins: bool, name: str) -> Column:
+        is_low = F.col("low_joins") == joins
+        return F.when(is_low, F.col(f"low_{name}")).otherwise(F.col(f"high_{name}"))
+
+    coins = nodes.select(F.col("node").alias("label"), _coin("asin", salt, 50).alias("joins"))
+    communities = coins.join(_volumes(members).hint("shuffle_hash"), "label")
+    sized = with_both_ends(ties.where(F.col("low") != F.col("high")), communities, "label")
+    gain = F.col("n_links") - of_end(True, "volume") / n_arcs * of_end(False, "volume")
+    low_joins = F.col("low_joins")
+    label = F.when(low_joins, F.col("low")).otherwise(F.col("high")).alias("label")
+    other = F.when(low_joins, F.col("high")).otherwise(F.col("low")).alias("other")
+    moves = (
+        sized.where((low_joins != F.col("high_joins")) & (gain > 0))
+        .groupBy(label)
+        .agg(F.max(F.struct(gain, other))["other"].alias("other"))
     )
-    sized = lookup(between, _volumes(members, "label", "own_volume"), "label")
-    sized = lookup(sized, _volumes(members, "other", "volume"), "other")
-    gain = (F.col("n_links") - F.col("own_volume") / n_arcs * F.col("volume")).alias("gain")
-    moves = sized.where(gain > 0).groupBy("label").agg(F.max(F.struct(gain, "other")).alias("best"))
     return lookup(members, moves, "label", "left").select(
-        "asin", "degree", F.coalesce("best.other", "label").alias("label")
+        "node", "degree", F.coalesce("other", "label").alias("label")
     )
 
 
-def _move_products(arcs: DataFrame, n_arcs: int, members: DataFrame, salt: str) -> DataFrame:
+def _move_products(
+    nodes: DataFrame, arcs: DataFrame, n_arcs: int, members: DataFrame, salt: str
+) -> DataFrame:
     """Three in four products each go to the adjacent community that gains the most, or stay."""
-    staying = members.select("asin", "label", F.lit(0))
-    is_own = F.col("other") == F.col("label")
+    is_loop, is_own = F.col("node") == F.col("target"), F.col("is_own")
     options = (
-        _ties(arcs, members)
-        .union(staying)
-        .groupBy("asin", "other")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(members, "asin")
-        .where(is_own | _coin("asin", salt, 75))
+        arcs.where(is_loop | _coin("target_asin", salt, 75))
+        .join(lookup(members, _volumes(members), "label").hint("shuffle_hash"), "node")
+        .select(F.col("target").alias("node"), "label", "volume", is_loop.alias("is_own"))
+        .repartition(task_count(arcs.sparkSession, n_arcs), "node")
+        .groupBy("node", "label", "volume")
+        .agg(F.count_if(~is_own).alias("n_links"), F.bool_or(is_own).alias("is_own"))
+        .join(nodes.hint("shuffle_hash"), "node")
     )
     without_self = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("n_links") - F.col("degree") / n_arcs * without_self
-    return (
-        lookup(options, _volumes(members, "other", "volume"), "other")
-        .groupBy("asin", "degree")
-        .agg(F.max(F.struct(gain, is_own, "other"))["other"].alias("label"))
-    )
+    best = F.max(F.struct(gain, is_own, "label"))["label"]
+    return options.groupBy("node", "degree").agg(best.alias("label"))
 
 
-def _modularity(arcs: DataFrame, n_arcs: int, members: DataFrame) -> float:
-    inside = _ties(arcs, members).join(members, "asin").where(F.col("label") == F.col("other"))
-    expected = _volumes(members, "label", "volume").select(-((F.col("volume") / n_arcs) ** 2))
-    terms = inside.select((F.col("n_links") / n_arcs).alias("term")).union(expected)
+def _modularity(ties: DataFrame, n_arcs: int, members: DataFrame) -> float:
+    inside = ties.where(F.col("low") == F.col("high"))
+    expected = _volumes(members).select(-((F.col("volume") / n_arcs) ** 2))
+    terms = inside.select((2 * F.col("n_links") / n_arcs).alias("term")).union(expected)
     return round(terms.agg(F.sum("term")).first()[0] or 0.0, 9)
 
 
+def _arcs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, target, target_asin) along each edge in both directions, and a loop at each node."""
+    named = nodes.select("asin", F.struct("node", "asin").alias("end"))
+    ends = with_both_ends(edges, named, "asin").select("low_end", "high_end").toDF("low", "high")
+    arcs = both_ways(ends, "start", "end").select("start.node", "end.*")
+    return arcs.toDF("node", "target", "target_asin").union(nodes.select("node", "node", "asin"))
+
+
 def similar_communities(
     product: DataFrame, product_similar: DataFrame, min_gain: float = 0.002
 ) -> DataFrame:
@@ -88,14 +116,23 @@ def similar_communities(
     Levels go on until two in a row gain less than `min_gain` in modularity on average, as one may
     just have had bad luck with its coins.
     """
-    edges = undirected(stored_links(product_similar, product))
-    arcs, seen = materialize_measuring(both_ways(edges, "asin", "target"), n_arcs=F.count("*"))
-    state, n_arcs, history = LoopState(), max(seen["n_arcs"], 1), []
-    degrees = arcs.groupBy("asin").agg(F.count("*").alias("degree"))
-    members, _ = state.save(degrees.withColumn("label", F.col("asin")))
-    for level in count():
-        members, _ = state.save(_merge_communities(arcs, n_arcs, members, f"merge {level}"))
-        members, _ = state.save(_move_products(arcs, n_arcs, members, f"move {level}"))
-        history.append(_modularity(arcs, n_arcs, members))
-        if level >= 2 and history[-1] - history[-3] < 2 * min_gain:
-            return name_clusters(product, members, "community")
+    links = stored_links(product_similar, product)
+    edges, seen = materialize_measuring(undirected(links), n_edges=F.count("*"))
+    state, tie_state, n_arcs, history = LoopState(), LoopState(), max(2 * seen["n_edges"], 1), []
+    n_tasks = task_count(product.sparkSession, n_arcs)
+    degrees = both_ways(edges, "asin", "target").groupBy("asin").agg(F.count("*").alias("degree"))
+    numbered = with_code(degrees, "node", "asin")
+    with (
+        pinned(numbered.repartition(n_tasks, "node")) as nodes,
+        pinned(_arcs(edges, numbered).repartition(n_tasks, "node")) as arcs,
+    ):
+        members = numbered.select("node", "degree", F.col("node").alias("label"))
+        ties, _ = tie_state.save(_ties(arcs, members))
+        for level in count():
+            merged = _merge_communities(nodes, ties, n_arcs, members, f"merge {level}")
+            members, _ = state.save(merged)
+            members, _ = state.save(_move_products(nodes, arcs, n_arcs, members, f"move {level}"))
+            ties, _ = tie_state.save(_ties(arcs, members))
+            history.append(_modularity(ties, n_arcs, members))
+            if level >= 2 and history[-1] - history[-3] < 2 * min_gain:
+                return name_clusters(product, members.join(numbered, "node"), "community")
