@@ -6,11 +6,12 @@ by their best chance. A catalogue-wide list fills the places that nothing more s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import lookup, matching, union_all
 from shelfscope.operators.pairs import both_ways
+from shelfscope.operators.partitions import crowded, task_count
 from shelfscope.operators.shortlists import best_unseen
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.views import audiences, stored_links, undirected
@@ -23,14 +24,30 @@ def _list(kind: str, *of: str) -> Column:
     return F.concat_ws(":", F.lit(kind), *of).alias("list")
 
 
+def _by_customer(review: DataFrame) -> DataFrame:
+    """Distinct (item, user, weight), where a user's weights are equal and add up to 1.
+
+    They are saved user by user, which makes every later shuffle smaller.
+    """
+    n_reviews, account = review.count(), "customer_id"
+    n_tasks = task_count(review.sparkSession, n_reviews)
+    is_busy = crowded(review, account, n_reviews, n_tasks)
+    ordinary = audiences(review.where(~is_busy).repartition(n_tasks, account))
+    ordinary = ordinary.withColumn("count", F.count("*").over(Window.partitionBy(account)))
+    busy = audiences(review.where(is_busy))
+    counted = ordinary.union(lookup(busy, busy.groupBy(account).count(), account))
+    weighted = counted.select("asin", account, 1 / F.col("count"))
+    return materialize(weighted.toDF("item", "user", "weight"))
+
+
 def recommend_products(review: DataFrame, product_similar: DataFrame, k: int = 10) -> DataFrame:
     """(customer_id, place, asin): `k` reviewed products that the customer has not reviewed.
 
     A customer is taken to start from one of their products and follow a link, in either direction,
     preferring popular targets; or to pick from the whole catalogue by popularity alone.
     """
-    audience = materialize(audiences(review).toDF("item", "user"))
-    popularity = audience.groupBy("item").agg(F.count("*").alias("n_customers"))
+    audience = _by_customer(review)
+    popularity = materialize(audience.groupBy("item").agg(F.count("*").alias("n_customers")))
     neighbours = both_ways(undirected(product_similar), "asin", "item")
     entries = union_all(
         [
@@ -42,14 +59,14 @@ def recommend_products(review: DataFrame, product_similar: DataFrame, k: int = 1
     lists = lookup(entries, totals, "list").select(
         "list", "item", (F.col("n_customers") / F.col("total")).alias("score")
     )
-    customers = audience.groupBy("user").agg((1 / F.count("*")).alias("weight"))
+    customers = materialize(audience.select("user").distinct())
     readers = union_all(
         [
-            lookup(audience, customers, "user").select("user", _list("near", "item"), "weight"),
+            audience.select("user", _list("near", "item"), "weight"),
             customers.select("user", _list("all"), F.lit(1.0).alias("weight")),
         ]
     )
-    recommended = best_unseen(readers, materialize(lists), audience, k)
+    recommended = best_unseen(readers, materialize(lists), audience.drop("weight"), k)
     return recommended.toDF("customer_id", "place", "asin")
 
 

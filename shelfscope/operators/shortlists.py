@@ -2,29 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.means import quotient
-from shelfscope.operators.joins import lookup, union_all
+from shelfscope.functions.means import quotient, sums
+from shelfscope.operators.joins import absent, lookup, matching, union_all
+from shelfscope.operators.partitions import task_count
 from shelfscope.operators.ranking import top_k
 from shelfscope.operators.running import number_rows
-from shelfscope.sources.scratch import materialize
+from shelfscope.sources.scratch import materialize, materialize_measuring
 
 PAGE_SIZE = 32
 # Items with one score are numbered in up to 2 ** TIE_BITS tasks.
 TIE_BITS = 12
+# Up to this depth, Spark trims a list in every task before it is shuffled.
+TRIMMED_DEPTH = 1000
+READERS_PER_COPY = 20_000
+# A user who has seen more items than this is not ranked in a single task.
+BUSY_FROM = 20_000
 
 
-def _paged(lists: DataFrame) -> DataFrame:
-    """Number each list from its best item down. Equal scores are split into chunks by hash."""
+def _numbered(lists: DataFrame, long: DataFrame, depth: int) -> DataFrame:
+    """The first `depth` items of each list, with a place. Long lists are numbered in chunks."""
     keyed = lists.withColumns({"worse": -F.col("score"), "draw": F.xxhash64("item")})
+    order = ["worse", "draw", "item"]
+    if depth <= TRIMMED_DEPTH:
+        return top_k(keyed, ["list"], order, depth)
     chunk = F.struct("worse", F.shiftright("draw", 64 - TIE_BITS).alias("draws"))
-    numbered = number_rows(
-        keyed, "position", groups=["list"], chunk=chunk, order=["worse", "draw", "item"]
+    chunked = number_rows(
+        matching(keyed, long, ["list"]), "place", groups=["list"], chunk=chunk, order=order
     )
-    page = quotient(F.col("position") - 1, PAGE_SIZE).alias("page")
-    return numbered.select("list", page, "position", "item", "score")
+    whole = top_k(absent(keyed, long, ["list"]), ["list"], order, depth)
+    return whole.unionByName(chunked.where(F.col("place") <= depth))
+
+
+def _pages(lists: DataFrame, large: DataFrame, depth: int) -> DataFrame:
+    """(list, page, copy, items, scores), best first."""
+    numbered = _numbered(lists, large.where(F.col("length") > TRIMMED_DEPTH), depth)
+    copy = F.explode(F.sequence(F.lit(0), _n_copies() - 1)).alias("copy")
+    return (
+        numbered.groupBy("list", quotient(F.col("place") - 1, PAGE_SIZE).alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "item", "score"))).alias("entries"))
+        .join(large, "list", "left")
+        .select("list", "page", copy, "entries.item", "entries.score")
+        .toDF("list", "page", "copy", "items", "scores")
+    )
+
+
+def _n_copies() -> Column:
+    """A much-read page is copied to several tasks. The further down, the fewer get that far."""
+    return quotient(F.zeroifnull("n_readers"), READERS_PER_COPY * (F.col("page") + 1)) + 1
+
+
+def _best(rows: DataFrame, k: int) -> DataFrame:
+    """From rows of (user, items) that have either `weight` and `scores`, or `is_seen`."""
+    worth = F.col("weight") * F.get("scores", "index")
+    unseen = (
+        rows.select("*", F.posexplode("items").alias("index", "item"))
+        .groupBy("user", "item")
+        .agg(F.max(worth).alias("worth"), F.max("is_seen").alias("is_seen"))
+        .where(F.isnull("is_seen"))
+        .withColumn("draw", F.xxhash64("item"))
+    )
+    listed = top_k(unseen, ["user"], [F.desc("worth"), "draw", "item"], k)
+    return listed.select("user", "place", "item")
 
 
 def best_unseen(readers: DataFrame, lists: DataFrame, seen: DataFrame, k: int) -> DataFrame:
@@ -33,24 +74,37 @@ def best_unseen(readers: DataFrame, lists: DataFrame, seen: DataFrame, k: int) -
     `lists` holds (list, item, score) and `readers` (user, list, weight). An item is worth its
     highest weight * score among the user's lists. The result is exact, although a user who has seen
     n items reads only the first n + k of each list: anything further down has k better ones ahead.
+    Items travel to their users in pages, and become single rows only in the task that ranks them.
     """
-    lists = materialize(_paged(lists))
-    lengths = lists.groupBy("list").agg(F.max("position").alias("length"))
-    n_seen = seen.groupBy("user").agg(F.count("*").alias("n_seen"))
-    pages = F.sequence(F.lit(0), quotient(F.col("depth") - 1, PAGE_SIZE))
-    offers = (
-        lookup(lookup(readers, n_seen, "user", "left"), lengths, "list")
-        .withColumn("depth", F.least("length", F.coalesce("n_seen", F.lit(0)) + k))
-        .withColumn("page", F.explode(pages))
-        .join(lists, ["list", "page"])
-        .where(F.col("position") <= F.col("depth"))
-        .select("user", "item", (F.col("weight") * F.col("score")).alias("worth"))
+    n_seen, users = materialize_measuring(
+        seen.groupBy("user").agg(F.count("*").alias("n_seen")), most=F.zeroifnull(F.max("n_seen"))
     )
-    unseen = (
-        union_all([offers, seen.withColumn("is_seen", F.lit(True))])
-        .groupBy("user", "item")
-        .agg(F.max("worth").alias("worth"), F.max("is_seen").alias("is_seen"))
-        .where(F.isnull("is_seen"))
+    counted = {"length": lists, "n_readers": readers}
+    ones = union_all(rows.select("list", F.lit(1).alias(name)) for name, rows in counted.items())
+    is_large = (F.col("length") > PAGE_SIZE) | (F.col("n_readers") >= READERS_PER_COPY)
+    large = materialize(ones.groupBy("list").agg(*sums(*counted)).where(is_large))
+
+    # Many lists are shorter than k, so a reader is taken to get half as many items.
+    n_tasks, key = task_count(seen.sparkSession, readers.count() * k / 2), ["list", "page", "copy"]
+    pages = _pages(lists, large, users["most"] + k).repartition(n_tasks, *key)
+    depth = F.least(F.coalesce("length", F.lit(PAGE_SIZE)), F.zeroifnull("n_seen") + k)
+    n_read = F.least(F.col("depth") - F.col("page") * PAGE_SIZE, F.lit(PAGE_SIZE)).cast("int")
+    read = (F.slice(name, 1, n_read).alias(name) for name in ("items", "scores"))
+    offers = (
+        lookup(readers, n_seen.hint("shuffle_hash"), "user", "left")
+        .join(large, "list", "left")
+        .withColumn("depth", depth)
+        .withColumn("page", F.explode(F.sequence(F.lit(0), quotient(depth - 1, PAGE_SIZE))))
+        .withColumn("copy", F.pmod(F.xxhash64("user"), _n_copies()))
+        .repartition(n_tasks, *key)
+        # Sorting puts the readers of a page side by side, where its repeats compress well.
+        .join(pages.hint("merge"), key)
+        .select("user", "weight", *read)
     )
-    listed = top_k(unseen, ["user"], [F.desc("worth"), F.xxhash64("item"), "item"], k)
-    return listed.select("user", "place", "item")
+    known = seen.select("user", F.array("item").alias("items"), F.lit(True).alias("is_seen"))
+    rows = union_all([offers, known])
+    if users["most"] <= BUSY_FROM:
+        return _best(rows.repartition(n_tasks, "user"), k)
+    busy = materialize(n_seen.where(F.col("n_seen") > BUSY_FROM))
+    ordinary = absent(rows, busy, ["user"]).repartition(n_tasks, "user")
+    return _best(ordinary, k).union(_best(matching(rows, busy, ["user"]), k))
