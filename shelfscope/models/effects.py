@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.joins import lookup
-from shelfscope.sources.scratch import LoopState, materialize_measuring
+from shelfscope.functions.means import sums
+from shelfscope.models.customer_blocks import CustomerBlocks, customer_blocks
+from shelfscope.operators.joins import lookup, union_all
+from shelfscope.sources.scratch import LoopState, materialize
 
 
 @dataclass(frozen=True)
@@ -36,22 +38,35 @@ class Effects:
         return rows
 
 
-def _customer_effects(cells: DataFrame, shrinkage: float, *amounts: str) -> DataFrame:
-    """For each column of `amounts` that the cells leave unexplained, the customer's best effect."""
-    weight = F.sum("n") + shrinkage
-    effects = ((F.sum(name) / weight).alias(f"{name}_effect") for name in amounts)
-    return cells.groupBy("customer_id").agg(*effects)
+def _per_product(*parts: DataFrame) -> DataFrame:
+    rows = union_all(parts)
+    return rows.groupBy("asin").agg(*sums(*rows.drop("asin").columns))
 
 
-def _left_to_products(cells: DataFrame, shrinkage: float, **amounts: Column) -> DataFrame:
-    """Per product: n_values, and what the customers' effects leave of each amount."""
-    cells = cells.withColumns(amounts)
-    remains = (F.sum(F.col(x) - F.col("n") * F.col(f"{x}_effect")).alias(x) for x in amounts)
-    return (
-        lookup(cells, _customer_effects(cells, shrinkage, *amounts), "customer_id")
-        .groupBy("asin")
-        .agg(F.sum("n").alias("n_values"), *remains)
-    )
+def _solve(
+    blocks: CustomerBlocks, products: DataFrame, shrinkage: float, tolerance: float
+) -> DataFrame:
+    """Add the `effect` to rows of (asin, n_values, residual, stiffness)."""
+    residual, direction = F.col("residual"), F.col("direction")
+    scaled = residual / (F.col("n_values") + shrinkage)
+    error_bound = F.coalesce(F.max(F.abs(residual) / F.col("stiffness")), F.lit(0.0))
+
+    state, last_size = LoopState(), math.inf
+    products, _ = state.save(products.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
+    while True:
+        error, size = products.agg(error_bound, F.sum(residual * scaled)).first()
+        if error <= tolerance:
+            return products
+        products = products.withColumn("direction", scaled + size / last_size * direction)
+        responses = blocks.rests(products.withColumn("amount", direction), shrinkage)
+        response = F.col("rest") + shrinkage * direction
+        products, seen = state.save(
+            _per_product(products, responses), curvature=F.sum(direction * response)
+        )
+        step, last_size = size / seen["curvature"], size
+        products = products.withColumns(
+            {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
+        ).drop("rest")
 
 
 def fit_effects(
@@ -65,38 +80,25 @@ def fit_effects(
     dominant, the largest residual per stiffness bounds every error. `default` is the mean if there
     are no values at all.
     """
-    n, residual, direction = F.col("n"), F.col("residual"), F.col("direction")
-    cells, overall = materialize_measuring(
-        reviews.where(value.isNotNull())
-        .groupBy("asin", "customer_id")
-        .agg(F.count("*").alias("n"), F.sum(value).alias("total")),
-        mean=F.coalesce(F.try_divide(F.sum("total"), F.sum(n)), F.lit(default)),
-    )
-    centred = F.col("total") - n * overall["mean"]
-    products = _left_to_products(cells, shrinkage, residual=centred, stiffness=n).withColumns(
-        {"stiffness": F.col("stiffness") + shrinkage, "effect": F.lit(0.0), "direction": F.lit(0.0)}
-    )
-    scaled = residual / (F.col("n_values") + shrinkage)
-    error_bound = F.coalesce(F.max(F.abs(residual) / F.col("stiffness")), F.lit(0.0))
-
-    state, last_size = LoopState(), math.inf
-    products, _ = state.save(products)
-    while True:
-        error, size = products.agg(error_bound, F.sum(residual * scaled)).first()
-        if error <= tolerance:
-            break
-        products = products.withColumn("direction", scaled + size / last_size * direction)
-        moved = cells.join(products.select("asin", "direction"), "asin")
-        responses = _left_to_products(moved, shrinkage, response=n * direction).drop("n_values")
-        response = F.col("response") + shrinkage * direction
-        products, seen = state.save(
-            products.join(responses, "asin"), curvature=F.sum(direction * response)
+    values = reviews.select("asin", "customer_id", value.cast("double").alias("value"))
+    values = values.where(F.isnotnull("value"))
+    n_values, mean = values.agg(F.count("*"), F.coalesce(F.avg("value"), F.lit(default))).first()
+    values = values.where(F.isnotnull("asin"))
+    counts = materialize(values.groupBy("asin").agg(F.count("*").alias("n_values")))
+    with customer_blocks(values, n_values) as blocks:
+        centred = blocks.rests(counts.withColumn("amount", F.lit(-mean)), shrinkage, own_weight=1.0)
+        row_sums = blocks.rests(counts.withColumn("amount", F.lit(1.0)), shrinkage)
+        start = _per_product(
+            counts.withColumn("stiffness", F.lit(shrinkage)),
+            centred.toDF("asin", "residual"),
+            row_sums.toDF("asin", "stiffness"),
         )
-        step, last_size = size / seen["curvature"], size
-        products = products.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
-        ).drop("response")
+        products = _solve(blocks, start, shrinkage, tolerance).select("asin", "n_values", "effect")
 
-    unexplained = cells.join(products, "asin").withColumn("rest", centred - n * F.col("effect"))
-    customers = _customer_effects(unexplained, shrinkage, "rest").toDF("customer_id", "effect")
-    return Effects(overall["mean"], products.select("asin", "n_values", "effect"), customers)
+    rest = F.col("value") - mean - F.col("effect")
+    customers = (
+        values.join(products.hint("shuffle_hash"), "asin")
+        .groupBy("customer_id")
+        .agg((F.sum(rest) / (F.count("*") + shrinkage)).alias("effect"))
+    )
+    return Effects(mean, products, customers)
