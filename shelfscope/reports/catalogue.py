@@ -20,9 +20,9 @@ def top_sellers_per_group(named_products: DataFrame, k: int = 10) -> DataFrame:
     return listed.select("group_name", "place", "asin", "title", "salesrank")
 
 
-def reviews_per_customer(reviews: DataFrame, per: str = "group_name") -> DataFrame:
-    """(`per`, customer_id, num_reviews)"""
-    return reviews.groupBy(per, "customer_id").agg(F.count("*").alias("num_reviews"))
+def reviews_per_customer(reviews: DataFrame, per: str = "group_name", *more: str) -> DataFrame:
+    """(`per`, any `more` columns, customer_id, num_reviews)"""
+    return reviews.groupBy(per, *more, "customer_id").agg(F.count("*").alias("num_reviews"))
 
 
 def most_active(counts: DataFrame, per: str = "group_name", k: int = 10) -> DataFrame:
