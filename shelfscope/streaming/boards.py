@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions import means
 from shelfscope.loading import feeds
 from shelfscope.operators.joins import absent, union_all
+from shelfscope.operators.partitions import task_count
 from shelfscope.operators.ranking import top_k
 from shelfscope.reports import catalogue
 from shelfscope.sources.folders import patterns_for
@@ -76,17 +77,24 @@ def _valid_entries(warehouse: Warehouse, review_dir: str, pace: Pace) -> DataFra
     return feeds.valid_reviews(feeds.with_defaults(feed))
 
 
+def _n_unread(warehouse: Warehouse, name: str) -> int:
+    """How many stored reviews a stream has yet to take in."""
+    return warehouse.read(REVIEW).count() if warehouse.last_batch(name) < 0 else 0
+
+
 def _stored_and_new(warehouse: Warehouse, name: str, review_dir: str, pace: Pace) -> DataFrame:
     """The reviews that were stored when a stream first ran, ahead of the valid entries.
 
     The stored ones come once, in the first batch, and lack `is_added`. From then on Spark's state
     knows their keys, so no later batch reads the table. However many files it has, they are one
-    source.
+    source, and however large those are, a task gets a bounded number of their rows.
     """
     entries = _valid_entries(warehouse, review_dir, pace).withColumn("is_added", F.lit(True))
     reader = warehouse.spark.readStream.schema(REVIEW.ddl).option("maxFileAge", "36500d")
-    paths = warehouse.copy_to(f"{warehouse.root}/_starts/{name}").paths(REVIEW)
-    stored = map(reader.parquet, patterns_for(paths))
+    start = warehouse.copy_to(f"{warehouse.root}/_starts/{name}")
+    n_tasks = task_count(warehouse.spark, _n_unread(warehouse, name))
+    sources = map(reader.parquet, patterns_for(start.paths(REVIEW)))
+    stored = (rows.repartition(n_tasks, *REVIEW_KEY) for rows in sources)
     return union_all([entries, *(rows.withColumn("entry_id", F.lit(-(2**63))) for rows in stored)])
 
 
@@ -177,6 +185,7 @@ def stream_top_reviewers(
 
     warehouse.create_missing([*MOST_ACTIVE.tables, TOP_REVIEWERS])
     warehouse.index(PRODUCT)
+    pace = pace.with_room_for(warehouse.spark, _n_unread(warehouse, name))
     keys = first_arrivals(_stored_and_new(warehouse, name, review_dir, pace), REVIEW_KEY)
     run_stream(warehouse, name, keys, count, pace)
     return warehouse.read(TOP_REVIEWERS)
@@ -205,6 +214,7 @@ def stream_category_usefulness(
 
     warehouse.create_missing([CATEGORY_USEFULNESS])
     warehouse.index(PRODUCT_CATEGORY)
+    pace = pace.with_room_for(warehouse.spark, _n_unread(warehouse, name))
     entries = _stored_and_new(warehouse, name, review_dir, pace)
     firsts = first_arrivals(entries, REVIEW_KEY, ["votes", "helpful", "is_added"])
     run_stream(warehouse, name, firsts, add, pace)

@@ -14,13 +14,14 @@ with the feed, and is kept in RocksDB unless the session names another store.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfscope.operators.joins import absent_from_large, in_range_of
+from shelfscope.operators.partitions import task_count
 from shelfscope.session import set_where_unset, temporary_settings
 from shelfscope.sources.scratch import materialize, scratch_scope
 from shelfscope.sources.warehouse import Warehouse
@@ -31,6 +32,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every state partition has a buffer of its own outside the heap, and there may be hundreds.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
 
 
@@ -41,12 +44,18 @@ class Pace:
     With an `interval` such as "1 minute" the job keeps watching. Without one it works off the files
     that are there and returns, which suits a scheduler. `state_partitions` replaces the session's
     number of shuffle partitions for the stream's state, and counts only on the very first run.
+    A stream that starts from a stored table takes more if that table needs them.
     """
 
     files_per_batch: int = 10_000
     interval: str | None = None
     state_partitions: int | None = None
 
+    def with_room_for(self, spark: SparkSession, n_keys: int) -> Pace:
+        """The same pace, with enough state partitions for a first batch of `n_keys`."""
+        chosen = self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return replace(self, state_partitions=max(chosen, task_count(spark, n_keys)))
+
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """Files are taken in order of modification time, and none is ignored for its age."""
         return spark.readStream.options(
