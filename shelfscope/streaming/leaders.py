@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import absent, union_all
+from shelfscope.operators.partitions import task_count
 from shelfscope.operators.ranking import top_k
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.sources.warehouse import Warehouse
@@ -47,8 +48,10 @@ class Leaders:
         ceilings = reserve.where("place = capacity").select(self._group, amount.alias("ceiling"))
         stays_exact = F.bool_and(is_exact & (F.col("capacity") == capacity))
         unseen = F.zeroifnull(F.when(is_exact.isNull(), F.col("ceiling")))
+        n_tasks = task_count(amounts.sparkSession, reserve.count() + amounts.count())
         return (
             union_all([reserve, amounts])
+            .repartition(n_tasks, self._group, self._member)
             .groupBy(self._group, self._member)
             .agg(F.sum(amount).alias(self._amount), stays_exact.alias("is_exact"))
             .join(ceilings, self._group, "left")
