@@ -9,6 +9,7 @@ from shelfscope.ingest.lenient import ParsedDump
 from shelfscope.operators.joins import absent_from_large, lookup
 from shelfscope.operators.keys import assign_surrogate_keys, with_surrogate_key
 from shelfscope.operators.ranking import first_per_key
+from shelfscope.operators.sieves import Sieve, are_many
 from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import (
@@ -58,10 +59,18 @@ def first_offers(table: Table, offered: DataFrame) -> DataFrame:
     return first_per_key(offered, table.key, DUMP_ORDER)
 
 
-def unstored(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose key the warehouse does not hold yet. Only files that can hold one are read."""
+def unstored(
+    warehouse: Warehouse, table: Table, rows: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose key the warehouse does not hold yet. Only files that can hold one are read.
+
+    `origin` is a saved table with all the keys of `rows`. If it is large, the stored rows are
+    sifted by those keys before they are shuffled.
+    """
     if warehouse.has(table) and warehouse.paths(table):
         stored = warehouse.read_candidates(table, rows.select(*table.key))
+        if origin is not None and are_many(origin):
+            stored = Sieve(table.conform(origin).select(*table.key)).sift(stored)
         return absent_from_large(rows, stored, table.key)
     return rows
 
@@ -84,7 +93,7 @@ def new_rows(warehouse: Warehouse, table: Table, offered: DataFrame) -> DataFram
         products = unstored(warehouse, table, first_offers(table, offered))
         return with_surrogate_key(products, warehouse.read(PRODUCT_GROUP))
     if table is REVIEW:
-        return unstored(warehouse, table, first_offers(table, offered))
+        return unstored(warehouse, table, first_offers(table, offered), origin=offered)
     if table is REVIEWER:
         return unstored(warehouse, table, offered)
     if table is PRODUCT_CATEGORY:

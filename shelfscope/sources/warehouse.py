@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.errors import MissingTableError, WarehouseWriteError
 from shelfscope.operators.joins import absent, matching, matching_any
+from shelfscope.operators.sieves import Sieve, are_many
 from shelfscope.session import concurrently
 from shelfscope.sources.folders import Folder, FreshFolder
 from shelfscope.sources.key_index import build_index, files_that_may_hold
@@ -85,6 +86,23 @@ def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _sifted(rows: DataFrame, sieves: Sequence[Sieve]) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass one of the sieves, and the others."""
+    names, marks = rows.columns, [f"_passes_{number}" for number in range(len(sieves))]
+    for mark, sieve in zip(marks, sieves):
+        rows = sieve.mark(rows, mark)
+    passes = F.array_contains(F.array(*marks), True)
+    return rows.where(passes).select(names), rows.where(~passes).select(names)
+
+
+def _sieves(table: Table, lists: Sequence[DataFrame]) -> list[Sieve]:
+    """A sieve for each list of keys, or none if all are short."""
+    if not any(map(are_many, lists)):
+        return []
+    typed = {name: F.col(name).try_cast(kind).alias(name) for name, kind in table.columns.items()}
+    return [Sieve(keys.select(*map(typed.get, keys.columns))) for keys in lists]
+
+
 @dataclass(frozen=True)
 class Written:
     """What one write put into a table: its folders, and their rows as read back."""
@@ -345,36 +363,49 @@ class Warehouse:
 
     def rewrite(self, table: Table, paths: Collection[str], rows: DataFrame) -> None:
         """Put `rows` in the place of some of a table's folders or files."""
+        self._substitute(table, paths, _gathered(table, rows))
+
+    def _substitute(self, table: Table, paths: Collection[str], rows: DataFrame) -> None:
         current = self.paths(table)
         broken_up = _folders_above(paths).intersection(current)
         files = map(plain_path, read_files(self.spark, table, sorted(broken_up)).inputFiles())
         gone = broken_up.union(paths)
         kept = [path for path in (*current, *sorted(files)) if path not in gone]
         with self.change():
-            self._set_paths(table, kept + self._save(table, _gathered(table, rows)).paths)
+            self._set_paths(table, kept + self._save(table, rows).paths)
 
     def revise(self, revisions: Mapping[Table, Revision]) -> dict[Table, int]:
         """Change some tables at once, and return how many rows have left each.
 
         One scan of a table's candidate files finds those that hold a leaving row, and only they
-        are rewritten.
+        are rewritten. If the leaving keys are many, only the rows that pass a sieve of them are
+        shuffled, and the others are copied in the order in which they lie.
         """
         with self.change():
             return concurrently(self.spark, lambda t: self._revise(t, revisions[t]), revisions)
 
     def _revise(self, table: Table, revision: Revision) -> int:
         n_leaving: dict[str, int] = {}
+        sieves = []
         if candidates := self._candidates(table, *revision.leaving):
             located = read_files(self.spark, table, candidates).select("*", "_metadata.file_path")
+            if sieves := _sieves(table, revision.leaving):
+                located, _ = _sifted(located, sieves)
             hits = matching_any(located, revision.leaving).groupBy("file_path").count()
             n_leaving = {plain_path(uri): n for uri, n in hits.collect()}
-        rows = read_files(self.spark, table, sorted(n_leaving))
+        if not n_leaving and revision.arriving is None:
+            return 0
+        rows, untouched = read_files(self.spark, table, sorted(n_leaving)), None
+        if sieves and n_leaving:
+            rows, untouched = _sifted(rows, sieves)
         for keys in revision.leaving:
             rows = absent(rows, keys, keys.columns)
         if revision.arriving is not None:
-            self.rewrite(table, n_leaving, rows.unionByName(table.conform(revision.arriving)))
-        elif n_leaving:
-            self.rewrite(table, n_leaving, rows)
+            rows = rows.unionByName(table.conform(revision.arriving))
+        rows = _gathered(table, rows)
+        if untouched is not None:
+            rows = untouched.unionByName(rows)
+        self._substitute(table, n_leaving, rows)
         return sum(n_leaving.values())
 
     def publish(self, name: str, rows: DataFrame, key: Iterable[str]) -> DataFrame:
