@@ -95,7 +95,9 @@ def suggest_similar_links(
         )
     )
     known = links.union(product.select("asin", "asin")).toDF("asin", "item")
-    votes = memberships.join(known, "asin").groupBy("list", "item").count()
+    n_votes = memberships.count() * (1 + seen["n_links"] / max(product.count(), 1))
+    voters = memberships.repartition(task_count(product.sparkSession, n_votes), "asin")
+    votes = voters.join(known, "asin").groupBy("list", "item").count()
     sizes = memberships.groupBy("list").agg((F.count("*") + CATEGORY_PRIOR).alias("size"))
     by_category = lookup(votes, sizes, "list").select(
         "list", "item", (F.col("count") / F.col("size")).alias("score")
