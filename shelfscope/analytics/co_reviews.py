@@ -22,16 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.means import quotient
+from shelfscope.operators.codes import with_code
 from shelfscope.operators.joins import absent, lookup
-from shelfscope.operators.pairs import TILE_SIZE, both_ways, tiled_pairs
+from shelfscope.operators.pairs import TILE_SIZE, both_ways
+from shelfscope.operators.partitions import task_count
 from shelfscope.operators.ranking import top_k
 from shelfscope.operators.running import number_rows, total, with_running
-from shelfscope.operators.sets import equal_sets
+from shelfscope.operators.sets import equal_sets, with_both_ends
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.views import audiences
 
 MIN_SHARED = 2
 CROWDS_PER_TILE = 2048
+# The pairs of a product in more baskets than this are counted in several tasks.
+MAX_BASKETS = 10_000
 # So many of the busiest accounts have a bit of their own in a product's mask.
 MASK_BITS = 64
 
@@ -51,9 +55,43 @@ def _copies(audience: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _pair_counts(audience: DataFrame) -> DataFrame:
-    pairs = tiled_pairs(audience, "customer_id", "asin")
-    return pairs.groupBy("low", "high").agg(F.count("*").alias("n_shared"))
+def _pair_counts(audience: DataFrame, n_pairs: float, crowds: DataFrame | None = None) -> DataFrame:
+    """(low, high, n_shared) for the pairs that share enough customers, or that both have a crowd.
+
+    Products are coded from the rarest up, with odd codes for those in `crowds`. Each gets the rest
+    of its baskets as lists, so a pair first becomes a row in the task that counts it, and that task
+    belongs to its rarer end. The lists of a product with very many are split by partner.
+    """
+    n_tasks = task_count(audience.sparkSession, n_pairs)
+    products = audience.groupBy("asin").count()
+    marks = products.limit(0) if crowds is None else crowds
+    marked = products.join(marks.select("asin", F.lit(1).alias("odd")), "asin", "left")
+    codes = with_code(marked, "code", "count", "asin").select(
+        "asin",
+        (2 * F.col("code") + F.zeroifnull("odd")).alias("code"),
+        (F.col("count") > MAX_BASKETS).alias("is_split"),
+    )
+    rest = F.slice("basket.code", F.col("index") + 2, F.size("basket"))
+    parts = F.when(F.col("own.is_split"), F.transform(rest, lambda code: F.array(code)))
+    counts = (
+        audience.join(codes.hint("shuffle_hash"), "asin")
+        .repartition(n_tasks, "customer_id")
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(F.struct("code", "is_split"))).alias("basket"))
+        .select("basket", F.posexplode("basket").alias("index", "own"))
+        .where(F.col("index") + 1 < F.size("basket"))
+        .select("own", F.explode(parts.otherwise(F.array(rest))).alias("rest"))
+        .withColumn("piece", F.when(F.col("own.is_split"), F.col("rest")[0]))
+        .select(F.col("own.code").alias("low"), "piece", "rest")
+        .repartition(n_tasks, "low", "piece")
+        .withColumn("high", F.explode("rest"))
+        .groupBy("low", "piece", "high")
+        .agg(F.count("*").alias("n_shared"))
+    )
+    both_odd = F.col("low").bitwiseAND(F.col("high")) % 2 == 1
+    kept = counts.where((F.col("n_shared") >= MIN_SHARED) | both_odd)
+    named = with_both_ends(kept, codes.select("code", "asin"), "code")
+    return named.select("low_asin", "high_asin", "n_shared").toDF("low", "high", "n_shared")
 
 
 def _crowds(audience: DataFrame, busy: DataFrame) -> DataFrame:
@@ -200,15 +238,19 @@ def _with_busy_accounts(pairs: DataFrame, crowds: DataFrame, n_busy: int) -> Dat
 
 def _candidates(audience: DataFrame, busy_from: int, k: int) -> DataFrame:
     """(asin, other_asin, n_shared) with exact counts, including every pair that can be listed."""
-    enough, account = F.col("n_shared") >= MIN_SHARED, ["customer_id"]
-    busy, seen = materialize_measuring(
-        audience.groupBy(account).count().where(F.col("count") >= busy_from), n=F.count("*")
+    account, size = ["customer_id"], F.col("count")
+    sizes, seen = materialize_measuring(
+        audience.groupBy(account).count().where(size >= min(busy_from, 2)),
+        n=F.count_if(size >= busy_from),
+        n_pairs=F.zeroifnull(F.sum(F.when(size < busy_from, size * (size - 1) / 2))),
     )
     if not seen["n"]:
-        return both_ways(_pair_counts(audience).where(enough), "asin", "other_asin")
+        return both_ways(_pair_counts(audience, seen["n_pairs"]), "asin", "other_asin")
 
+    busy = materialize(sizes.where(size >= busy_from))
     crowds = materialize(_crowds(audience, busy))
-    paired = _with_busy_accounts(_pair_counts(absent(audience, busy, account)), crowds, seen["n"])
+    pairs = _pair_counts(absent(audience, busy, account), seen["n_pairs"], crowds)
+    paired = _with_busy_accounts(pairs, crowds, seen["n"])
     return (
         both_ways(paired, "asin", "other_asin")
         .unionByName(_partners_by_crowd(crowds, k))
