@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from shelfscope.operators.joins import lookup, union_all
 from shelfscope.operators.pairs import both_ways
 from shelfscope.operators.ranking import top_k, top_k_distinct
-from shelfscope.operators.sets import probe_shared, with_both_ends
-from shelfscope.sources.scratch import materialize
-from shelfscope.views import audiences, ranked_links, undirected
+from shelfscope.operators.sets import gathered_sets, shared_members, with_both_ends
+from shelfscope.tables import GUEST_ACCOUNT
+from shelfscope.views import ranked_links, undirected
+
+# The letter that begins a trait of each kind.
+NEIGHBOUR, REVIEWER, CATEGORY = "nrc"
 
 
 def two_hop_alternatives(product_similar: DataFrame, product: DataFrame, k: int = 10) -> DataFrame:
@@ -42,18 +45,26 @@ def two_hop_alternatives(product_similar: DataFrame, product: DataFrame, k: int
 
 
 def _traits(links: DataFrame, product_category: DataFrame, review: DataFrame) -> DataFrame:
-    """Distinct (asin, kind, trait) for the neighbours, reviewers and categories of each product."""
+    """(asin, trait) for the neighbours, reviewers and categories of each product, with repeats.
+
+    A null category counts as one that no other product has.
+    """
     kinds = {
-        "neighbour": both_ways(undirected(links), "asin", "neighbour"),
-        "reviewer": audiences(review),
-        "category": product_category.distinct(),
+        NEIGHBOUR: both_ways(undirected(links), "asin", "neighbour"),
+        REVIEWER: review.select("asin", "customer_id").where(F.col("customer_id") != GUEST_ACCOUNT),
+        CATEGORY: product_category,
     }
+    name = F.coalesce(F.col("name").cast("string"), F.concat(F.lit("?"), "asin"))
     return union_all(
-        rows.toDF("asin", "trait").select(
-            "asin", F.lit(kind).alias("kind"), F.col("trait").cast("string")
-        )
+        rows.toDF("asin", "name").select("asin", F.concat(F.lit(kind), name).alias("trait"))
         for kind, rows in kinds.items()
-    )
+    ).where(F.isnotnull("asin"))
+
+
+def _n_of_kind(traits: str, kind: str) -> Column:
+    """Aggregate: how many traits of one kind a column of lists holds."""
+    of_kind = F.filter(traits, lambda trait: trait.startswith(kind))
+    return F.zeroifnull(F.sum(F.array_size(of_kind)))
 
 
 def link_evidence(
@@ -62,7 +73,7 @@ def link_evidence(
     """For each link between two products: whether it is returned, and what its ends share."""
 
     def n_shared(kind: str) -> Column:
-        return F.count_if(F.col("is_shared") & (F.col("kind") == kind))
+        return _n_of_kind("shared", kind)
 
     ends = ("asin", "similar_asin")
     pairs = (
@@ -73,18 +84,18 @@ def link_evidence(
             F.bool_or(F.col("asin") > F.col("similar_asin")).alias("downward"),
         )
     )
-    traits = materialize(_traits(product_similar, product_category, review))
-    sizes = traits.groupBy("asin").agg(
-        F.count("*").alias("size"), F.count_if(F.col("kind") == "category").alias("categories")
+    traits = gathered_sets(_traits(product_similar, product_category, review), "asin", "trait")
+    sizes = traits.groupBy("asin", "n_pieces").agg(
+        F.sum(F.size("members")).alias("size"), _n_of_kind("members", CATEGORY).alias("categories")
     )
-    in_either = F.col("low_categories") + F.col("high_categories") - n_shared("category")
+    in_either = F.col("low_categories") + F.col("high_categories") - n_shared(CATEGORY)
     evidence = (
-        probe_shared(with_both_ends(pairs, sizes, "asin"), traits, "asin")
+        shared_members(with_both_ends(pairs, sizes, "asin"), traits, "asin")
         .groupBy(*pairs.columns, "low_categories", "high_categories")
         .agg(
-            n_shared("neighbour").alias("n_common_neighbours"),
-            n_shared("reviewer").alias("n_shared_reviewers"),
-            F.try_divide(n_shared("category"), in_either).alias("category_overlap"),
+            n_shared(NEIGHBOUR).alias("n_common_neighbours"),
+            n_shared(REVIEWER).alias("n_shared_reviewers"),
+            F.try_divide(n_shared(CATEGORY), in_either).alias("category_overlap"),
         )
     )
     upward, downward = F.col("upward"), F.col("downward")

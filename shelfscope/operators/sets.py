@@ -1,4 +1,4 @@
-"""Compare the sets that belong to keys, without ever gathering a set in one row."""
+"""Compare the sets that belong to keys, without ever gathering a large set in one row."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.joins import lookup
+from shelfscope.sources.scratch import materialize
+
+# A set with more members than this is cut into pieces of about PIECE_SIZE.
+MAX_WHOLE_SET = 512
+PIECE_SIZE = 32
 
 
 def set_fingerprint(columns: Sequence[str]) -> Column:
@@ -60,6 +65,48 @@ def probe_shared(pairs: DataFrame, members: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _piece(member: Column) -> Column:
+    return F.pmod(F.xxhash64(member), "n_pieces")
+
+
+def gathered_sets(members: DataFrame, key: str, member: str) -> DataFrame:
+    """(`key`, n_pieces, piece, members): each key's distinct members in short lists, saved."""
+    n_rows = F.col("count")
+    large = members.groupBy(key).count().where(n_rows > MAX_WHOLE_SET)
+    cuts = materialize(large.select(key, F.ceil(n_rows / PIECE_SIZE).alias("n_pieces")))
+    return materialize(
+        members.join(cuts, key, "left")
+        .fillna({"n_pieces": 1})
+        .groupBy(key, "n_pieces", _piece(F.col(member)).alias("piece"))
+        .agg(F.collect_set(member).alias("members"))
+    )
+
+
+def shared_members(pairs: DataFrame, sets: DataFrame, key: str) -> DataFrame:
+    """Each pair in one or more rows, whose lists `shared` make up the intersection of its sets.
+
+    `pairs` is as for `probe_shared`, and also has each end's `n_pieces` of the `gathered_sets`. The
+    smaller set travels to the larger: whole, or member by member to the pieces of a cut one.
+    """
+
+    def of_end(is_smaller: bool, suffix: str = "") -> Column:
+        is_low = (F.col("low_size") <= F.col("high_size")) == is_smaller
+        return F.when(is_low, F.col(f"low{suffix}")).otherwise(F.col(f"high{suffix}"))
+
+    ends = {"smaller": of_end(True), "larger": of_end(False)}
+    singly = F.transform("walked", lambda member: F.array(member))
+    parts = F.when(F.col("n_pieces") > 1, singly).otherwise(F.array("walked"))
+    held = sets.select(key, "piece", "members").toDF("larger", "piece", "held")
+    return (
+        pairs.withColumns({**ends, "n_pieces": of_end(False, "_n_pieces")})
+        .join(sets.select(key, "members").toDF("smaller", "walked"), "smaller")
+        .withColumn("part", F.explode(parts))
+        .withColumn("piece", _piece(F.col("part")[0]))
+        .join(held, ["larger", "piece"], "left")
+        .select(*pairs.columns, F.array_intersect("held", "part").alias("shared"))
+    )
+
+
 def with_both_ends(pairs: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Add the `facts` about each end of (low, high), as `low_<column>` and `high_<column>`."""
     for end in ("low", "high"):
