@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.codes import with_code
 from shelfscope.operators.joins import lookup
-from shelfscope.sources.scratch import LoopState, materialize
-from shelfscope.views import stored_links
+from shelfscope.operators.partitions import pinned, task_count
+from shelfscope.sources.scratch import LoopState, materialize_measuring
 
 STEPS_PER_SAVE = 6
 
 
+def _walk(links: DataFrame, received: DataFrame, n_steps: int) -> DataFrame:
+    """(node, received) after more steps. The links stay in the partitions of their sources."""
+    portion = F.col("share") * (F.col("jump") + F.zeroifnull("received"))
+    for _ in range(n_steps):
+        passed = links.join(received.hint("shuffle_hash"), "node", "left")
+        received = passed.groupBy("target").agg(F.sum(portion)).toDF("node", "received")
+    return received
+
+
 def similar_pagerank(
     product: DataFrame, product_similar: DataFrame, damping: float = 0.85, tolerance: float = 0.005
 ) -> DataFrame:
@@ -25,26 +35,28 @@ def similar_pagerank(
     If a pass adds at most a share c of the first pass's scores, each later pass adds at most c of
     the pass as far back. All that is missing is then at most c of every product's exact score.
     """
-    links = stored_links(product_similar, product).distinct()
-    shares = links.groupBy("asin").agg((damping / F.count("*")).alias("share"))
-    links = materialize(lookup(links, shares, "asin"))
-    jump = product.select("asin", F.lit(1.0).alias("score"))
-
-    def walk(scores: DataFrame, n_steps: int) -> DataFrame:
-        portion = F.col("share") * F.col("score")
-        for _ in range(n_steps):
-            passed = lookup(links, scores, "asin").select("similar_asin", portion)
-            scores = jump.union(passed).groupBy("asin").agg(F.sum("score").alias("score"))
-        return scores
-
-    state = LoopState()
-    saved, _ = state.save(walk(jump, STEPS_PER_SAVE - 1).withColumn("first", F.col("score")))
-    while True:
-        scores = walk(saved.select("asin", "score"), STEPS_PER_SAVE)
-        saved, seen = state.save(
-            scores.join(saved.select("asin", "first", F.col("score").alias("before")), "asin"),
-            share=F.max((F.col("score") - F.col("before")) / F.col("first")),
-            mean=F.avg("score"),
-        )
-        if (seen["share"] or 0) <= tolerance / (1 + tolerance):
-            return saved.select("asin", (F.col("score") / F.lit(seen["mean"])).alias("score"))
+    nodes = with_code(product.groupBy("asin").agg(F.count("*").alias("jump")), "node", "asin")
+    targets = nodes.select("asin", "node").toDF("similar_asin", "target")
+    stored = product_similar.join(nodes, "asin").join(targets, "similar_asin")
+    links, seen = materialize_measuring(
+        stored.select("node", "jump", "target").distinct(), n_links=F.count("*")
+    )
+    shares = links.groupBy("node").agg((damping / F.count("*")).alias("share"))
+    n_tasks = task_count(product.sparkSession, seen["n_links"])
+    state, score = LoopState(), F.col("jump") + F.zeroifnull("received")
+    with pinned(lookup(links, shares, "node").repartition(n_tasks, "node")) as links:
+        nothing = nodes.select("node", F.lit(0.0).alias("received"))
+        received = _walk(links, nothing, STEPS_PER_SAVE - 1)
+        start = nodes.drop("asin").join(received, "node", "left")
+        saved, _ = state.save(start.withColumn("first", score))
+        while True:
+            received = _walk(links, saved.select("node", "received"), STEPS_PER_SAVE)
+            earlier = saved.withColumn("before", score).drop("received")
+            saved, seen = state.save(
+                earlier.join(received, "node", "left"),
+                share=F.max((score - F.col("before")) / F.col("first")),
+                mean=F.avg(score),
+            )
+            if (seen["share"] or 0) <= tolerance / (1 + tolerance):
+                scores = saved.select("node", (score / F.lit(seen["mean"])).alias("score"))
+                return nodes.join(scores, "node").select("asin", "score")
