@@ -51,13 +51,15 @@ def _routes(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     while seen["n_open"] not in (0, n_open_earlier):
         n_open_earlier = seen["n_open"]
         earlier = routes.toDF("before", "far_origin", "far_length", "far_before")
-        doubled = routes.join(earlier, "before", "left").select(
+        # Closed routes stay out of the join, where their null key would send them all to one task.
+        closed, still_open = routes.where(F.isnull("before")), routes.where(F.isnotnull("before"))
+        doubled = still_open.join(earlier, "before", "left").select(
             "edge",
             F.coalesce("far_origin", "origin").alias("origin"),
             (F.col("length") + F.zeroifnull("far_length")).alias("length"),
             F.col("far_before").alias("before"),
         )
-        routes, seen = state.save(doubled, n_open=n_open)
+        routes, seen = state.save(closed.unionByName(doubled), n_open=n_open)
     closed = routes.where(F.isnull("before"))
     return closed.select(F.col("origin").alias("asin"), "edge.target", F.col("length").cast("int"))
 
