@@ -17,6 +17,7 @@ from shelfscope.loading.normalize import new_names, unstored
 from shelfscope.operators.joins import matching, union_all
 from shelfscope.operators.keys import with_surrogate_key
 from shelfscope.operators.ranking import first_per_key
+from shelfscope.operators.sieves import Sieve, are_many
 from shelfscope.sources.scratch import materialize, materialize_measuring
 from shelfscope.sources.warehouse import Revision, Warehouse
 from shelfscope.tables import (
@@ -92,7 +93,10 @@ def upsert_reviews(warehouse: Warehouse, review_feed: DataFrame) -> DataFrame:
         checked = admit_reviews(warehouse, feeds.review_entries(review_feed))
         accepted = checked.where(F.isnull("reason"))
         winners = REVIEW.conform(first_per_key(accepted, REVIEW_KEY, [F.desc("entry_id")]))
-        stored = warehouse.read_candidates(REVIEW, accepted.select(*REVIEW_KEY))
+        keys = REVIEW.conform(accepted).select(*REVIEW_KEY)
+        stored = warehouse.read_candidates(REVIEW, keys)
+        if are_many(keys):
+            stored = Sieve(keys).sift(stored)
         changes, rewrite = _changes(stored, winners, REVIEW_KEY, REVIEW_VALUES)
         _apply(warehouse, REVIEW, changes, rewrite)
     return changes
