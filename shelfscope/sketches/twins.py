@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators.joins import matching
 from shelfscope.operators.pairs import tiled_pairs
 from shelfscope.operators.sets import equal_sets, probe_shared, with_both_ends
+from shelfscope.operators.sieves import Sieve
 from shelfscope.sources.scratch import materialize
 from shelfscope.views import audiences
 
@@ -46,17 +47,23 @@ def _buckets(audience: DataFrame, n_hashes: int) -> DataFrame:
 def _close_pairs(
     audience: DataFrame, sizes: DataFrame, min_overlap: float, n_hashes: int
 ) -> DataFrame:
-    """(low, high, audience_overlap) for the pairs that share a bucket and overlap enough."""
+    """(low, high, audience_overlap) for the pairs that share a bucket and overlap enough.
+
+    Few buckets have two products and few products are in a pair, so the others are sifted out
+    before they would be shuffled.
+    """
     buckets = materialize(_buckets(matching(audience, sizes, ["asin"]), n_hashes))
-    candidates = tiled_pairs(buckets, "bucket", "asin").select("low", "high").distinct()
+    shared = materialize(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
+    pairs = tiled_pairs(Sieve(shared).sift(buckets), "bucket", "asin")
+    candidates = pairs.select("low", "high").distinct()
     both = ("low_size", "high_size")
-    plausible = with_both_ends(candidates, sizes, "asin").where(
-        F.least(*both) / F.greatest(*both) >= min_overlap
-    )
+    is_plausible = F.least(*both) / F.greatest(*both) >= min_overlap
+    plausible = materialize(with_both_ends(candidates, sizes, "asin").where(is_plausible))
+    paired = Sieve(plausible.select(F.explode(F.array("low", "high")).alias("asin")))
     in_both = F.count("is_shared")
     overlap = in_both / (F.col("low_size") + F.col("high_size") - in_both)
     return (
-        probe_shared(plausible, audience, "asin")
+        probe_shared(plausible, paired.sift(audience), "asin")
         .groupBy("low", "high", *both)
         .agg(overlap.alias("audience_overlap"))
         .where(F.col("audience_overlap") >= min_overlap)
