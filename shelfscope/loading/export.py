@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.means import quotient
-from shelfscope.operators.joins import lookup, union_all
+from shelfscope.operators.joins import absent, matching, union_all
 from shelfscope.operators.running import number_rows
+from shelfscope.sources.scratch import materialize
 from shelfscope.sources.warehouse import Warehouse
 from shelfscope.tables import (
     CATEGORY,
@@ -60,23 +61,28 @@ def export_parts(warehouse: Warehouse, output: Warehouse, max_items: int) -> Dat
     """Write and return `catalogue_part`: each product in `n_parts` records, numbered from 1.
 
     No record has over `max_items` in its LISTS together, and all but a product's last are full.
+    Only the items of the products that need several records are numbered.
     """
     lists = _list_items(warehouse)
     items = union_all(rows.withColumnRenamed("item", name) for name, rows in lists.items())
+    n_parts = F.ceil(F.count("*") / max_items).cast("int").alias("n_parts")
+    large = materialize(items.groupBy("asin").agg(n_parts).where("n_parts > 1"))
     numbered = number_rows(
-        items.withColumn("draw", F.xxhash64(*LISTS)),
+        matching(items, large, ["asin"]).withColumn("draw", F.xxhash64(*LISTS)),
         "item_no",
         groups=["asin"],
         chunk=F.shiftright("draw", 64 - CHUNK_BITS),
         order=["draw", *LISTS],
     )
     part_no = (quotient(F.col("item_no") - 1, max_items) + 1).cast("int").alias("part_no")
-    parts = numbered.groupBy("asin", part_no).agg(
-        *(F.sort_array(F.collect_list(name)).alias(name) for name in LISTS)
+    parts = (
+        union_all([numbered, absent(items, large, ["asin"]).withColumn("item_no", F.lit(1))])
+        .groupBy("asin", part_no)
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in LISTS))
     )
-    sizes = items.groupBy("asin").agg(F.ceil(F.count("*") / max_items).cast("int").alias("n_parts"))
     records = (
-        lookup(_products(warehouse), sizes, "asin", "left")
+        _products(warehouse)
+        .join(large, "asin", "left")
         .fillna({"n_parts": 1})
         .withColumn("part_no", F.explode(F.sequence(F.lit(1), "n_parts")))
         .join(parts, ["asin", "part_no"], "left")
