@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from math import ceil
 
@@ -37,6 +37,23 @@ def crowded(rows: DataFrame, key: str, n_rows: int, n_tasks: int) -> Column:
     return lot.isin(numbers or [-1])
 
 
+def in_sized_tasks(
+    summarise: Callable[[DataFrame], DataFrame], rows: DataFrame, key: str, like: DataFrame
+) -> DataFrame:
+    """`summarise(rows)`, which groups by `key` at least, with hash tables of bounded size.
+
+    Ordinary keys are dealt to tasks before they are grouped. Crowded ones are few, so they are
+    summed where their rows lie. The keys of `like`, which may be cheaper to read, size the tasks.
+    """
+    n_rows = like.count()
+    if n_rows <= ROWS_PER_TASK:
+        return summarise(rows)
+    n_tasks = task_count(rows.sparkSession, n_rows)
+    is_crowded = crowded(like, key, n_rows, n_tasks)
+    ordinary = rows.where(~is_crowded).repartition(n_tasks, key)
+    return summarise(ordinary).union(summarise(rows.where(is_crowded)))
+
+
 @contextmanager
 def pinned(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache partitioned rows for a loop, so that its passes shuffle only what they join to them."""

@@ -61,8 +61,8 @@ def top_useful_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_reviewers_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most reviews in each group."""
-    tables = Warehouse(spark, data_dir).read_all(REVIEW, PRODUCT, PRODUCT_GROUP)
-    return catalogue.top_reviewers_per_group(grouped_reviews(*tables))
+    review, *groups = Warehouse(spark, data_dir).read_all(REVIEW, PRODUCT, PRODUCT_GROUP)
+    return catalogue.top_reviewers_per_group(grouped_reviews(review, *groups), review=review)
 
 
 def dashboard_global(

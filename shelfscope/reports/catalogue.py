@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.means import merged_usefulness, rounded_usefulness, sums, usefulness_total
+from shelfscope.operators.partitions import in_sized_tasks
 from shelfscope.operators.ranking import top_k
 
 
@@ -25,15 +26,29 @@ def reviews_per_customer(reviews: DataFrame, per: str = "group_name", *more: str
     return reviews.groupBy(per, *more, "customer_id").agg(F.count("*").alias("num_reviews"))
 
 
+def group_review_counts(grouped_reviews: DataFrame, review: DataFrame | None = None) -> DataFrame:
+    """`reviews_per_customer` by group, in tasks that do not grow with the number of reviews.
+
+    `review`, the rows before they got their group, only sizes the tasks without running that join.
+    """
+    like = grouped_reviews if review is None else review
+    return in_sized_tasks(reviews_per_customer, grouped_reviews, "customer_id", like)
+
+
 def most_active(counts: DataFrame, per: str = "group_name", k: int = 10) -> DataFrame:
     """The `k` highest of `reviews_per_customer` for each value of `per`."""
     listed = top_k(counts, [per], [F.desc("num_reviews"), "customer_id"], k)
     return listed.select(per, "place", "customer_id", "num_reviews")
 
 
-def top_reviewers_per_group(grouped_reviews: DataFrame, k: int = 10) -> DataFrame:
-    """The customers with the most reviews, among reviews that carry their `group_name`."""
-    return most_active(reviews_per_customer(grouped_reviews), k=k)
+def top_reviewers_per_group(
+    grouped_reviews: DataFrame, k: int = 10, review: DataFrame | None = None
+) -> DataFrame:
+    """The customers with the most reviews, among reviews that carry their `group_name`.
+
+    `review` only sizes the tasks, as in `group_review_counts`.
+    """
+    return most_active(group_review_counts(grouped_reviews, review), k=k)
 
 
 def product_usefulness(review: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def _catalogue_reports(warehouse: Warehouse) -> Reports:
     members = category_members(*warehouse.read_all(PRODUCT_CATEGORY, CATEGORY))
     yield "useful_categories", catalogue.top_useful_categories(per_product, members)
     in_groups = grouped_reviews(reviews, products, groups)
-    yield "top_reviewers", catalogue.top_reviewers_per_group(in_groups)
+    yield "top_reviewers", catalogue.top_reviewers_per_group(in_groups, review=reviews)
 
 
 def line_order(report: DataFrame) -> list[str]:

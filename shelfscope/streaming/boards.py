@@ -180,7 +180,8 @@ def stream_top_reviewers(
     def count(reviews: DataFrame) -> None:
         products = warehouse.find(PRODUCT, reviews.select("asin").distinct())
         grouped = grouped_reviews(reviews, products, warehouse.read(PRODUCT_GROUP))
-        lists = MOST_ACTIVE.add(warehouse, catalogue.reviews_per_customer(grouped), k, spare)
+        counts = catalogue.group_review_counts(grouped, reviews)
+        lists = MOST_ACTIVE.add(warehouse, counts, k, spare)
         warehouse.write(replace={TOP_REVIEWERS: lists})
 
     warehouse.create_missing([*MOST_ACTIVE.tables, TOP_REVIEWERS])

@@ -1,5 +1,7 @@
 from shelfscope.plans import reports
-from tests.support import write_tables
+from shelfscope.reports.catalogue import top_reviewers_per_group
+from shelfscope.sources.scratch import materialize
+from tests.support import frame, rows_of, write_tables
 
 
 def test_reviews_are_not_sorted_to_find_their_group(spark, tmp_path, configure, capsys):
@@ -7,3 +9,25 @@ def test_reviews_are_not_sorted_to_find_their_group(spark, tmp_path, configure,
     reports.top_reviewers_per_group(spark, write_tables(tmp_path)).explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin [asin" in plan and "Sort [asin" not in plan
+
+
+def test_counting_tasks_do_not_grow_with_the_reviews(spark, cost_of, rows_per_task, monkeypatch):
+    """One crowded account, a crowd without any account, and 400 customers in each of 20 groups."""
+    monkeypatch.setattr("shelfscope.operators.partitions.MIN_ROWS_PER_TASK", 50)
+    rows_per_task(1000)
+    groups = [f"G{n:02}" for n in range(20)]
+    authors = ["BOT"] * 150 + [None] * 100 + ["C7"] * 2 + [f"C{n}" for n in range(400)]
+    rows = [(group, who) for who in authors for group in groups]
+    grouped = materialize(frame(spark, "group_name string, customer_id string", rows))
+    cost = cost_of(lambda: top_reviewers_per_group(grouped, k=3))
+    leaders = [(1, "BOT", 150), (2, None, 100), (3, "C7", 3)]
+    assert cost.rows == [(group, *leader) for group in groups for leader in leaders]
+    assert cost.largest_task < 1000
+
+
+def test_sized_tasks_give_the_same_lists(spark, folders, rows_per_task, monkeypatch):
+    in_one_go = rows_of(reports.top_reviewers_per_group(spark, folders["awkward"]))
+    monkeypatch.setattr("shelfscope.operators.partitions.MIN_ROWS_PER_TASK", 5)
+    rows_per_task(20)
+    result = reports.top_reviewers_per_group(spark, folders["awkward"])
+    assert in_one_go and rows_of(result) == in_one_go
