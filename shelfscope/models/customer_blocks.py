@@ -1,131 +1,285 @@
 """Reviews that stay in place while a fit passes values from products to customers and back.
 
 All reviews of a customer lie in one *block*, where that customer's effect is worked out. Each
-product has a *home*. A home and a block agree once on the order of the products that they have in
-common, so a pass shuffles only lists of numbers. No block holds a crowded account: the reviews of
-those are joined instead, which Spark spreads over many tasks.
+product has a *home*. Blocks and homes are cached as one row of lists each. They agree once on the
+order of the products that they have in common, so a pass shuffles only lists of numbers.
+
+No block holds the reviews of a crowded account. Those stay with their products, and each home sends
+their sum to the account's block as if it were one more product.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.joins import lookup
+from shelfscope.functions.means import sums
+from shelfscope.operators.joins import union_all
 from shelfscope.operators.partitions import crowded, pinned, task_count
-from shelfscope.sources.scratch import materialize_measuring
+from shelfscope.sources.scratch import materialize
 
 # A block's rows are a few numbers each, so it takes as many as so many ordinary tasks.
 TASKS_PER_BLOCK = 2
+# The first letter of a key tells a product from a crowded account.
+PRODUCT, ACCOUNT = "p", "c"
+# `slots` and `customers` have an item per review, and the next three lists one per customer.
+BLOCK = """slots array<int>, customers array<int>,
+    names array<string>, weights array<double>, totals array<double>,
+    routes array<struct<
+        home int, keys array<string>, counts array<int>, rests array<double>, pulls array<double>
+    >>"""
+# `places` has an item per slot, the busy lists one per product and crowded account, and the last
+# four one per product.
+HOME = """blocks array<int>, sizes array<int>, places array<int>,
+    busy_products array<int>, busy_places array<int>, busy_n array<bigint>,
+    asin array<string>, n_values array<bigint>, residual array<double>, stiffness array<double>"""
+ROUTING = ("home", "blocks", "sizes", "places", "busy_products", "busy_places", "busy_n")
 MESSAGE = "home int, block int, amounts array<double>"
 
 # Tasks carry this module's functions along, so the workers need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _messages(routes: pa.Table, like: str, amounts: np.ndarray) -> pa.Table:
-    """Cut `amounts` into lists as long as those of the column `like`."""
-    ends = np.cumsum(pc.list_value_length(routes[like]).to_numpy())
-    lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), amounts)
-    return pa.table({"home": routes["home"], "block": routes["block"], "amounts": lists})
+def _cut(items: np.ndarray | pa.Array, sizes: np.ndarray | list[int]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), items)
+
+
+def _items(lists: pa.ChunkedArray) -> pa.Array:
+    return lists.combine_chunks().flatten()
+
+
+def _one_row(**fields) -> pa.Table:
+    return pa.table(
+        {
+            name: [value] if np.isscalar(value) else _cut(value, [len(value)])
+            for name, value in fields.items()
+        }
+    )
+
+
+def _numbers(*tables: pa.Table) -> SimpleNamespace:
+    """Each column of lists of numbers as one array."""
+    arrays = {
+        name: _items(column).to_numpy()
+        for table in tables
+        for name, column in zip(table.column_names, table.columns)
+        if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type)
+    }
+    return SimpleNamespace(**arrays)
+
+
+def _add_up(places: np.ndarray, amounts: np.ndarray, n_places: int = 0) -> np.ndarray:
+    return np.bincount(places, amounts, n_places).astype(float, copy=False)
 
 
-def _send(routes: pa.Table, products: pa.Table) -> pa.Table:
-    places = pc.index_in(pc.list_flatten(routes["asins"]), products["asin"].combine_chunks())
-    return _messages(routes, "asins", products["amount"].take(places).to_numpy())
+def _per_slot(home: SimpleNamespace, amounts: np.ndarray) -> np.ndarray:
+    by_place = _add_up(home.busy_places, home.busy_n * amounts[home.busy_products], len(amounts))
+    by_place[: len(amounts)] = amounts
+    return by_place[home.places]
 
 
-def _reply(reviews: pa.Table, messages: pa.Table, shrinkage: float) -> pa.Table:
+def _per_product(home: SimpleNamespace, amounts: np.ndarray, n_products: int) -> np.ndarray:
+    by_place = _add_up(home.places, amounts, n_products)
+    of_busy = _add_up(home.busy_products, home.busy_n * by_place[home.busy_places], n_products)
+    return by_place[:n_products] + of_busy
+
+
+def _block(rows: pa.Table, n_homes: int, mean: float, shrinkage: float) -> pa.Table:
+    names = rows["customer_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    keys = rows["key"].combine_chunks().dictionary_encode()
+    customers, codes = names.indices.to_numpy(), keys.indices.to_numpy()
+    homes = np.empty(len(keys.dictionary), np.int32)
+    homes[codes] = rows["home"].to_numpy()
+    by_home, sizes = np.argsort(homes, kind="stable"), np.bincount(homes, minlength=n_homes)
+    slots = np.argsort(by_home).astype(np.int32)[codes]
+
+    n = rows["n"].fill_null(1).to_numpy()
+    centred = rows["value"].to_numpy() - n * mean
+    weights, totals = _add_up(customers, n) + shrinkage, _add_up(customers, centred)
+    own = np.where(rows["n"].is_null().to_numpy(), centred, 0.0)
+    per_slot = {
+        "keys": keys.dictionary.take(by_home),
+        "counts": np.bincount(slots).astype(np.int32),
+        "rests": _add_up(slots, own - (totals / weights)[customers]),
+        "pulls": _add_up(slots, (shrinkage / weights)[customers]),
+    }
+    routes = pa.StructArray.from_arrays(
+        [np.arange(n_homes, dtype=np.int32), *(_cut(items, sizes) for items in per_slot.values())],
+        ["home", *per_slot],
+    )
+    per_customer = {"names": names.dictionary, "weights": weights, "totals": totals}
+    return _one_row(slots=slots, customers=customers, **per_customer, routes=routes)
+
+
+def _home(rows: pa.Table, mean: float, shrinkage: float) -> pa.Table:
+    routes = rows.filter(rows["block"].is_valid()).sort_by("block")
+    busy = rows.filter(rows["block"].is_null())
+    keys, sent = _items(routes["keys"]), _numbers(routes)
+    reviewed = keys.filter(pc.starts_with(keys, PRODUCT))
+    products = pa.chunked_array([reviewed, *busy["key"].chunks]).unique()
+    known = pa.concat_arrays([products, busy["account"].unique()])
+    home = SimpleNamespace(
+        blocks=routes["block"].to_numpy(),
+        sizes=pc.list_value_length(routes["keys"]).to_numpy(),
+        places=pc.index_in(keys, known).to_numpy(),
+        busy_products=pc.index_in(busy["key"], known).to_numpy(),
+        busy_places=pc.index_in(busy["account"], known).to_numpy(),
+        busy_n=busy["n"].to_numpy(),
+    )
+    own = _add_up(home.busy_products, busy["value"].to_numpy() - home.busy_n * mean, len(products))
+    return _one_row(
+        **vars(home),
+        asin=pc.binary_replace_slice(products, 0, len(PRODUCT), ""),
+        n_values=_per_product(home, sent.counts, len(products)).astype(np.int64),
+        residual=_per_product(home, sent.rests, len(products)) + own,
+        stiffness=_per_product(home, sent.pulls, len(products)) + shrinkage,
+    )
+
+
+def _send(routing: pa.Table, products: pa.Table) -> pa.Table:
+    home = _numbers(routing, products)
+    sender = pa.repeat(routing["home"][0], len(home.blocks))
+    amounts = _cut(_per_slot(home, home.amounts), home.sizes)
+    return pa.table({"home": sender, "block": home.blocks, "amounts": amounts})
+
+
+def _reply(reviews: pa.Table, messages: pa.Table) -> pa.Table:
     messages = messages.sort_by("home")
-    slots, customers = reviews["slot"].to_numpy(), reviews["customer"].to_numpy()
-    amounts = pc.list_flatten(messages["amounts"]).to_numpy()[slots] + reviews["own"].to_numpy()
-    effects = np.bincount(customers, amounts) / (np.bincount(customers) + shrinkage)
-    return _messages(messages, "amounts", np.bincount(slots, amounts - effects[customers]))
+    block = _numbers(reviews, messages)
+    totals = _add_up(block.customers, block.amounts[block.slots])
+    effects = totals / block.weights
+    sizes = pc.list_value_length(messages["amounts"]).to_numpy()
+    return pa.table(
+        {
+            "home": messages["home"],
+            "block": messages["block"],
+            "amounts": _cut(_add_up(block.slots, effects[block.customers]), sizes),
+            "overlap": np.full(len(messages), np.sum(totals * effects)),
+        }
+    )
 
 
-def _receive(routes: pa.Table, replies: pa.Table) -> pa.Table:
-    asins = pc.list_flatten(routes.sort_by("block")["asins"]).combine_chunks().dictionary_encode()
-    amounts = pc.list_flatten(replies.sort_by("block")["amounts"]).to_numpy()
-    rests = np.bincount(asins.indices.to_numpy(), amounts)
-    return pa.table({"asin": asins.dictionary, "rest": rests})
+def _customer_effects(reviews: pa.Table, messages: pa.Table) -> pa.Table:
+    block = _numbers(reviews, messages.sort_by("home"))
+    rests = block.totals - _add_up(block.customers, block.amounts[block.slots])
+    return pa.table({"customer_id": _items(reviews["names"]), "effect": rests / block.weights})
 
 
-def _place(key: str, n_places: int) -> Column:
+def _place(key: Column | str, n_places: int) -> Column:
     return F.pmod(F.hash(key), F.lit(n_places))
 
 
+def _packed(
+    rows: DataFrame, place: str, pack: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """One row per `place`. An aggregate, unlike `applyInArrow`, keeps the rows' partitioning."""
+    names = rows.drop(place).columns
+
+    @F.arrow_udf(schema)
+    def aggregate(*columns: pa.Array) -> pa.StructScalar:
+        return pack(pa.table(list(columns), names)).to_struct_array()[0]
+
+    return rows.groupBy(place).agg(aggregate(*names).alias("packed")).select(place, "packed.*")
+
+
 @dataclass(frozen=True)
 class CustomerBlocks:
-    """`routes` lists the products of each home and block, and `busy` sums up crowded accounts."""
+    """The cached layout. Values of products come as a row per home, in lists like its `asin`.
+
+    A home's `residual` is what the mean and the customers' best effects leave of each product's
+    values. Its `stiffness` is the shrinkage plus what those effects would leave of values of 1.
+    """
 
     n_blocks: int
-    reviews: DataFrame
-    routes: DataFrame
-    busy: DataFrame | None
+    blocks: DataFrame
+    homes: DataFrame
 
     def _meet(self, staying: DataFrame, arriving: DataFrame, place: str):
         arriving = arriving.toDF(*arriving.columns).repartitionById(self.n_blocks, place)
         return staying.toDF(*staying.columns).groupBy(place).cogroup(arriving.groupBy(place))
 
-    def rests(self, products: DataFrame, shrinkage: float, own_weight: float = 0.0) -> DataFrame:
-        """Rows of (asin, rest) that add up to what the customers' best effects leave unexplained.
+    def _in_blocks(self, products: DataFrame, amounts: str, *more: str):
+        leaving = products.select("home", F.col(amounts).alias("amounts"))
+        sent = self._meet(self.homes.select(*ROUTING), leaving, "home").applyInArrow(_send, MESSAGE)
+        reviews = self.blocks.select("block", "slots", "customers", "weights", *more)
+        return self._meet(reviews, sent, "block")
 
-        A review has to explain the `amount` of its product plus `own_weight` times its own value.
+    def round_trip(
+        self, products: DataFrame, amounts: str, update: Callable[..., dict], schema: str
+    ) -> DataFrame:
+        """Let the customers' effects explain their products' `amounts`, and `update` each home.
+
+        `update` gets the home's lists, the sum of those effects over each product's reviews, and
+        the inner product of such sums with the amounts over all homes. It returns `schema`.
         """
-        homes = products.select(_place("asin", self.n_blocks).alias("home"), "asin", "amount")
-        sent = self._meet(self.routes, homes, "home").applyInArrow(_send, MESSAGE)
-        own = F.col("value") * own_weight
-        reviews = self.reviews.select("block", "slot", "customer", own.alias("own"))
-        replies = self._meet(reviews, sent, "block").applyInArrow(
-            lambda block, messages: _reply(block, messages, shrinkage), MESSAGE
-        )
-        received = self._meet(self.routes, replies, "home")
-        rests = received.applyInArrow(_receive, "asin string, rest double")
-        if self.busy is None:
-            return rests
-        n = F.col("n")
-        amount = n * F.col("amount") + own
-        cells = lookup(self.busy, products.select("asin", "amount"), "asin")
-        effect = (F.sum(amount) / (F.sum(n) + shrinkage)).alias("effect")
-        cells = lookup(cells, cells.groupBy("customer_id").agg(effect), "customer_id")
-        return rests.union(cells.select("asin", amount - n * F.col("effect")))
 
+        def receive(staying: pa.Table, arriving: pa.Table) -> pa.Table:
+            arriving = arriving.sort_by("block")
+            home = _numbers(staying, arriving)
+            explained = _per_product(home, home.amounts, len(home.n_values))
+            fields = update(home, explained, pc.sum(arriving["overlap"]).as_py())
+            return _one_row(**fields).append_column("home", staying["home"])
 
-@contextmanager
-def customer_blocks(values: DataFrame, n_values: int) -> Iterator[CustomerBlocks]:
-    """Lay out `n_values` rows of (asin, customer_id, value) for the length of the block."""
+        visits = self._in_blocks(products, amounts)
+        replies = visits.applyInArrow(_reply, f"{MESSAGE}, overlap double")
+        homes = self.homes.select(*ROUTING, "n_values", "stiffness")
+        returned = self._meet(homes, union_all([replies, products]), "home")
+        return returned.applyInArrow(receive, f"{schema}, home int")
+
+    def product_effects(self, products: DataFrame) -> DataFrame:
+        """(asin, n_values, effect) from the homes' lists of `effect`."""
+
+        def unpack(home: pa.Table, fitted: pa.Table) -> pa.Table:
+            lists = {"asin": home["asin"], "n_values": home["n_values"], "effect": fitted["effect"]}
+            return pa.table({name: _items(column) for name, column in lists.items()})
 
-    def number(*order: str) -> Column:
-        return F.dense_rank().over(Window.partitionBy("block").orderBy(*order)) - 1
+        homes = self.homes.select("home", "asin", "n_values")
+        met = self._meet(homes, products.select("home", "effect"), "home")
+        return met.applyInArrow(unpack, "asin string, n_values bigint, effect double")
 
+    def customer_effects(self, products: DataFrame) -> DataFrame:
+        """The best (customer_id, effect) for the homes' lists of `effect`."""
+        visits = self._in_blocks(products, "effect", "names", "totals")
+        return visits.applyInArrow(_customer_effects, "customer_id string, effect double")
+
+
+@contextmanager
+def customer_blocks(
+    values: DataFrame, n_values: int, mean: float, shrinkage: float
+) -> Iterator[CustomerBlocks]:
+    """Lay out `n_values` rows of (asin, customer_id, value) for the length of the block."""
     n_blocks = task_count(values.sparkSession, n_values / TASKS_PER_BLOCK)
     is_busy = crowded(values, "customer_id", n_values, n_blocks)
-    busy, seen = materialize_measuring(
+    values = values.select(F.concat(F.lit(PRODUCT), "asin").alias("key"), "customer_id", "value")
+    home = _place("key", n_blocks)
+    busy = materialize(
         values.where(is_busy)
-        .groupBy("asin", "customer_id")
-        .agg(F.count("*").alias("n"), F.sum("value").alias("value")),
-        n=F.count("*"),
+        .groupBy("key", "customer_id")
+        .agg(F.count("*").alias("n"), F.sum("value").alias("value"))
+        .withColumn("home", home)
+        .withColumn("account", F.concat_ws(":", F.lit(ACCOUNT), "home", "customer_id"))
     )
-    numbered = (
-        values.where(~is_busy)
+    accounts = busy.groupBy("home", F.col("account").alias("key"), "customer_id")
+    in_blocks = (
+        union_all([values.where(~is_busy), accounts.agg(*sums("n", "value"))])
         .withColumn("block", _place("customer_id", n_blocks))
         .repartitionById(n_blocks, "block")
-        .select("block", "asin", "value", number("customer_id").alias("customer"))
-        .withColumn("home", _place("asin", n_blocks))
-        .withColumn("slot", number("home", "asin"))
+        .withColumn("home", F.coalesce("home", home))
     )
-    with ExitStack() as stack:
-        reviews = stack.enter_context(pinned(numbered))
-        lists = reviews.groupBy("home", "block").agg(F.sort_array(F.collect_set("asin")))
-        lists = lists.toDF("home", "block", "asins").repartitionById(n_blocks, "home")
-        routes = stack.enter_context(pinned(lists))
-        yield CustomerBlocks(n_blocks, reviews, routes, busy if seen["n"] else None)
+    packed = _packed(in_blocks, "block", lambda own: _block(own, n_blocks, mean, shrinkage), BLOCK)
+    with pinned(packed) as blocks:
+        routes = blocks.select("block", F.inline("routes"))
+        at_home = union_all([routes, busy.drop("customer_id")]).repartitionById(n_blocks, "home")
+        packed = _packed(at_home, "home", lambda own: _home(own, mean, shrinkage), HOME)
+        with pinned(packed) as homes:
+            yield CustomerBlocks(n_blocks, blocks, homes)

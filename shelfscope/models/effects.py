@@ -8,23 +8,27 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.means import sums
 from shelfscope.models.customer_blocks import CustomerBlocks, customer_blocks
-from shelfscope.operators.joins import lookup, union_all
+from shelfscope.operators.joins import lookup
 from shelfscope.sources.scratch import LoopState, materialize
 
+# `scaled` is the residual divided by the diagonal of the equations.
+STATE = """scaled array<double>, direction array<double>, effect array<double>,
+    error double, size double"""
+
 
 @dataclass(frozen=True)
 class Effects:
-    """`products` holds (asin, n_values, effect) and `customers` (customer_id, effect)."""
+    """`products` holds (asin, n_values, effect) and `customers`, if kept, (customer_id, effect)."""
 
     mean: float
     products: DataFrame
-    customers: DataFrame
+    customers: DataFrame | None
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the expected value as `name`. An unseen product or customer has no effect."""
@@ -38,39 +42,66 @@ class Effects:
         return rows
 
 
-def _per_product(*parts: DataFrame) -> DataFrame:
-    rows = union_all(parts)
-    return rows.groupBy("asin").agg(*sums(*rows.drop("asin").columns))
+def _start(blocks: CustomerBlocks, shrinkage: float) -> DataFrame:
+    """Each home's STATE while no product has an effect."""
+    zeros = F.array_repeat(F.lit(0.0), F.size("residual"))
+    scaled = F.zip_with("residual", "n_values", lambda residual, n: residual / (n + shrinkage))
+    errors = F.zip_with("residual", "stiffness", lambda residual, own: F.abs(residual) / own)
+    squares = F.zip_with("residual", scaled, lambda residual, own: residual * own)
+    return blocks.homes.select(
+        "home",
+        scaled.alias("scaled"),
+        zeros.alias("direction"),
+        zeros.alias("effect"),
+        F.array_max(errors).alias("error"),
+        F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("size"),
+    )
 
 
-def _solve(
-    blocks: CustomerBlocks, products: DataFrame, shrinkage: float, tolerance: float
+def _step(
+    blocks: CustomerBlocks, products: DataFrame, shrinkage: float, size: float, length: float
 ) -> DataFrame:
-    """Add the `effect` to rows of (asin, n_values, residual, stiffness)."""
-    residual, direction = F.col("residual"), F.col("direction")
-    scaled = residual / (F.col("n_values") + shrinkage)
-    error_bound = F.coalesce(F.max(F.abs(residual) / F.col("stiffness")), F.lit(0.0))
-
-    state, last_size = LoopState(), math.inf
-    products, _ = state.save(products.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
-    while True:
-        error, size = products.agg(error_bound, F.sum(residual * scaled)).first()
-        if error <= tolerance:
-            return products
-        products = products.withColumn("direction", scaled + size / last_size * direction)
-        responses = blocks.rests(products.withColumn("amount", direction), shrinkage)
-        response = F.col("rest") + shrinkage * direction
-        products, seen = state.save(
-            _per_product(products, responses), curvature=F.sum(direction * response)
-        )
-        step, last_size = size / seen["curvature"], size
-        products = products.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
-        ).drop("rest")
+    """Move to the lowest point along `direction`, whose squared `length` is by the diagonal."""
+
+    def update(home: SimpleNamespace, explained, overlap: float) -> dict:
+        diagonal, step = home.n_values + shrinkage, size / (length - overlap)
+        scaled = home.scaled - step * (home.direction - explained / diagonal)
+        residual = scaled * diagonal
+        return {
+            "scaled": scaled,
+            "direction": home.direction,
+            "effect": home.effect + step * home.direction,
+            "error": (abs(residual) / home.stiffness).max(initial=0.0),
+            "size": (residual * scaled).sum(),
+        }
+
+    return blocks.round_trip(products.drop("error", "size"), "direction", update, STATE)
+
+
+def _solve(blocks: CustomerBlocks, shrinkage: float, tolerance: float) -> DataFrame:
+    """Each home's STATE once every `effect` is within the `tolerance`."""
+    measures = {"error": F.coalesce(F.max("error"), F.lit(0.0)), "size": F.sum("size")}
+    state, last_size, length = LoopState(), math.inf, 0.0
+    products = _start(blocks, shrinkage)
+    error, size = products.agg(*measures.values()).first()
+    while error > tolerance:
+        kept = size / last_size
+        direction = F.zip_with("scaled", "direction", lambda scaled, last: scaled + kept * last)
+        # The residual is orthogonal to the last direction, so their squared lengths add up.
+        length = size + kept**2 * length
+        moved = _step(blocks, products.withColumn("direction", direction), shrinkage, size, length)
+        products, seen = state.save(moved, **measures)
+        error, size, last_size = seen["error"], seen["size"], size
+    return products
 
 
 def fit_effects(
-    reviews: DataFrame, value: Column, shrinkage: float, tolerance: float, default: float = 0.0
+    reviews: DataFrame,
+    value: Column,
+    shrinkage: float,
+    tolerance: float,
+    default: float = 0.0,
+    keep_customers: bool = True,
 ) -> Effects:
     """Fit the non-null `value` until every effect is within `tolerance` of the exact minimum.
 
@@ -78,27 +109,12 @@ def fit_effects(
     alone. They are solved by preconditioned conjugate gradients, one pass over the reviews per
     step. A product's `stiffness` is its row sum in those equations; as they are diagonally
     dominant, the largest residual per stiffness bounds every error. `default` is the mean if there
-    are no values at all.
+    are no values at all. Only predictions need `keep_customers`, which saves their effects too.
     """
     values = reviews.select("asin", "customer_id", value.cast("double").alias("value"))
     values = values.where(F.isnotnull("value"))
     n_values, mean = values.agg(F.count("*"), F.coalesce(F.avg("value"), F.lit(default))).first()
-    values = values.where(F.isnotnull("asin"))
-    counts = materialize(values.groupBy("asin").agg(F.count("*").alias("n_values")))
-    with customer_blocks(values, n_values) as blocks:
-        centred = blocks.rests(counts.withColumn("amount", F.lit(-mean)), shrinkage, own_weight=1.0)
-        row_sums = blocks.rests(counts.withColumn("amount", F.lit(1.0)), shrinkage)
-        start = _per_product(
-            counts.withColumn("stiffness", F.lit(shrinkage)),
-            centred.toDF("asin", "residual"),
-            row_sums.toDF("asin", "stiffness"),
-        )
-        products = _solve(blocks, start, shrinkage, tolerance).select("asin", "n_values", "effect")
-
-    rest = F.col("value") - mean - F.col("effect")
-    customers = (
-        values.join(products.hint("shuffle_hash"), "asin")
-        .groupBy("customer_id")
-        .agg((F.sum(rest) / (F.count("*") + shrinkage)).alias("effect"))
-    )
-    return Effects(mean, products, customers)
+    with customer_blocks(values.where(F.isnotnull("asin")), n_values, mean, shrinkage) as blocks:
+        fitted = _solve(blocks, shrinkage, tolerance)
+        customers = materialize(blocks.customer_effects(fitted)) if keep_customers else None
+        return Effects(mean, materialize(blocks.product_effects(fitted)), customers)

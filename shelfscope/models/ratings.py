@@ -26,7 +26,9 @@ def _within(value: Column, low: float, high: float) -> Column:
 
 def debiased_product_ratings(review: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """Each product's rating, corrected for harsh or generous customers and for having few."""
-    effects = fit_effects(review, F.col("rating"), RATING_SHRINKAGE, tolerance)
+    effects = fit_effects(
+        review, F.col("rating"), RATING_SHRINKAGE, tolerance, keep_customers=False
+    )
     fair_rating = (F.col("effect") + effects.mean).alias("fair_rating")
     return effects.products.select("asin", F.col("n_values").alias("n_ratings"), fair_rating)
 

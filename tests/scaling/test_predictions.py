@@ -1,4 +1,12 @@
-from shelfscope.models.ratings import predict_ratings
+from datetime import date
+from random import Random
+
+import numpy as np
+import pytest
+
+from shelfscope.models.ratings import RATING_SHRINKAGE, predict_ratings
+from shelfscope.tables import REVIEW
+from tests.support import frame, rows_of
 
 
 def test_training_reviews_are_shuffled_twice(cost_of, reviews):
@@ -6,3 +14,48 @@ def test_training_reviews_are_shuffled_twice(cost_of, reviews):
     cost = cost_of(lambda: predict_ratings(training, wanted, tolerance=0.01), broadcasts=False)
     assert len(cost.rows) == 10 and all(2 < row[3] < 4 for row in cost.rows)
     assert cost.n_shuffled < 2.3 * 6000
+
+
+def test_customers_effects_need_no_second_shuffle_of_the_reviews(cost_of, reviews):
+    training, wanted = reviews(6000, 20, 30), reviews(10, 10, 1)
+    cost = cost_of(lambda: predict_ratings(training, wanted, tolerance=0.01), broadcasts=False)
+    assert len(cost.rows) == 10
+    assert cost.n_shuffled < 1.1 * 6000
+
+
+def test_further_steps_shuffle_no_row_per_product(cost_of, reviews):
+    training, wanted = reviews(6000, 2000, 30), reviews(10, 10, 1)
+    rough, fine = (
+        cost_of(lambda: predict_ratings(training, wanted, tolerance), broadcasts=False)
+        for tolerance in (0.1, 1e-5)
+    )
+    assert rough.rows != fine.rows
+    assert fine.n_shuffled - rough.n_shuffled < 200
+
+
+def test_crowds_null_keys_and_repeats_reach_the_minimum(spark, monkeypatch, rows_per_task):
+    """Made-up reviews, in which products and customers go by the same names."""
+    monkeypatch.setattr("shelfscope.operators.partitions.MIN_ROWS_PER_TASK", 50)
+    rows_per_task(60)
+    random, day = Random(3), date(2020, 1, 1)
+    names = [None, "", "BOT", "c:0:BOT", "p", "\u00e9", *map(str, range(20))]
+    rated = [
+        (random.choice(names), who, day, random.randint(1, 5), 0, 0)
+        for who in ["BOT", None, ""] * 120 + names * 8
+    ]
+    rated += [*rated[:50], ("ONLY", "BOT", day, 5, 0, 0)]
+    asked = [(asin, who, day, None, 0, 0) for asin in [*names, "ONLY"] for who in [*names, "NEW"]]
+
+    def design(rows):
+        asins = [*names[1:], "ONLY"]
+        flags = [[row[0] == a for a in asins] + [row[1] == who for who in names] for row in rows]
+        return np.array(flags, float)
+
+    mean, known = np.mean([row[3] for row in rated]), [row for row in rated if row[0] is not None]
+    x, centred = design(known), np.array([row[3] for row in known]) - mean
+    effects = np.linalg.solve(x.T @ x + RATING_SHRINKAGE * np.eye(x.shape[1]), x.T @ centred)
+    expected = {row[:2]: value for row, value in zip(asked, mean + design(asked) @ effects)}
+    training, wanted = (frame(spark, REVIEW, rows) for rows in (rated, asked))
+    result = rows_of(predict_ratings(training, wanted, tolerance=1e-7))
+    assert len(result) == len(asked)
+    assert {row[:2]: row[3] for row in result} == pytest.approx(expected, abs=1e-6)
